@@ -2,6 +2,7 @@
 
 import os
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -87,16 +88,21 @@ class SharedPath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, name: str) -> "SharedPath":
-        """Make a new folder in this one, which is removed when the application ends."""
-        folder = self / name
-        file_system, path = folder._resolve()
-        if file_system.exists(path):
-            raise FileExistsError(str(folder))
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return folder
-
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: SharedPath):
+        super().__init__(parent.spark, str(parent / f"lagledger-work-{uuid4().hex}"))
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

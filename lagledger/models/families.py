@@ -76,7 +76,8 @@ def _closest_costlier(shapes: DataFrame, min_similarity: float) -> DataFrame:
 
         return F.xxhash64(band, *map(min_hash, range(HASHES_PER_BAND)))
 
-    buckets = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket)
+    same_traits = F.xxhash64(F.sort_array("traits"))
+    buckets = F.array_append(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket), same_traits)
     placed = materialize(shapes.select("subject", F.explode(buckets).alias("bucket"), "total_us", "node", "traits"))
     leaders = placed.groupBy("subject", "bucket").agg(F.max(F.struct("total_us", "node", "traits")).alias("leader"))
 

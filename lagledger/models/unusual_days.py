@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagledger.functions.numbers import positive_part
-from lagledger.operators.lookups import user_names
-from lagledger.plans.users.activity import user_events
+from lagledger.functions.numbers import quotient
+from lagledger.plans.users.activity import daily_user_activity
 from lagledger.sinks.scratch import materialize
-from lagledger.sources import Logs, Source
+from lagledger.sources import Source
 
 # The daily measures, each with the least amount that is worth a look, however quiet the account usually is.
 MEASURES = {"audit_rows": 20, "query_seconds": 600, "calls": 50, "unfinished_calls": 10}
 # The least spread assumed of a measure's logarithm, so that a steady account isn't flagged for a small rise.
-MIN_SPREAD = 0.4
+MIN_SPREAD = 0.3
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
@@ -22,53 +21,56 @@ def unusual_user_days(
 ) -> DataFrame:
     """The days on which an account's use departs from its normal, such as those of a runaway script.
 
-    An account's normal is the median of its active days, and its spread the median deviation from that, both
-    on a logarithmic scale, so the unusual days themselves don't move them. An account with fewer than
-    ``min_days`` active days is compared with all accounts instead. ``score`` is the number of spreads by
-    which a day exceeds the normal. Each listed day shows its highest-scoring ``measure``.
-    """
-    logs = Logs(spark, source)
-    days = materialize(_daily_measures(logs)).withColumn("level", F.log1p("observed"))
-    everyone = days.groupBy("measure").agg(F.avg("level").alias("all_normal"), F.std("level").alias("all_spread"))
+    For each measure, an account's normal is the median of the days on which it had any, and its spread the
+    median deviation from that, on a logarithmic scale. The unusual days themselves don't move either. The
+    spread is never less than that of the average account. With fewer than ``min_days`` such days, an account
+    is compared with all accounts instead.
 
-    # An account has one row per day and measure, and the broadcast one row per measure.
-    own_days = Window.partitionBy("user_id", "measure")
-    level, established = F.col("level"), F.col("active_days") >= min_days
+    ``score`` is the number of spreads by which a day exceeds the normal. Each listed day shows its
+    highest-scoring ``measure``.
+    """
+    days = materialize(_with_own_normal(_daily_levels(daily_user_activity(spark, source))))
+    established = F.col("own_days") >= min_days
+    per_measure = days.groupBy("measure").agg(
+        F.avg("level").alias("all_normal"),
+        F.std("level").alias("all_spread"),
+        F.avg(F.when(established, F.col("own_spread"))).alias("average_spread"),
+    )
     normal = F.when(established, F.col("own_normal")).otherwise(F.col("all_normal"))
-    spread = F.when(established, F.col("own_spread")).otherwise(F.col("all_spread"))
-    scored = (
-        days.withColumns({"own_normal": F.median(level).over(own_days), "active_days": F.count("*").over(own_days)})
-        .withColumn("own_spread", _MAD_TO_SIGMA * F.median(F.abs(level - F.col("own_normal"))).over(own_days))
-        .join(F.broadcast(everyone), "measure")
-        .withColumns(
-            {
-                "score": F.round((level - normal) / F.greatest(spread, F.lit(MIN_SPREAD)), 2),
-                "usual": F.round(F.expm1(normal), 1),
-                "compared_with": F.when(established, "own days").otherwise("all accounts"),
-            }
-        )
+    spread = F.when(established, F.greatest("own_spread", "average_spread")).otherwise(F.col("all_spread"))
+    finding = F.struct(
+        F.round((F.col("level") - normal) / F.greatest(spread, F.lit(MIN_SPREAD)), 2).alias("score"),
+        "measure",
+        "observed",
+        F.round(F.exp(normal), 1).alias("usual"),
+        F.when(established, "own days").otherwise("all accounts").alias("compared_with"),
     )
-    least = F.create_map(*(F.lit(part) for entry in MEASURES.items() for part in entry))[F.col("measure")]
-    finding = F.struct("score", "measure", "observed", "usual", "compared_with")
+    least = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(list(MEASURES.values())))[F.col("measure")]
     return (
-        scored.where((F.col("score") >= min_score) & (F.col("observed") >= least))
-        .groupBy("user_id", "log_date")
+        days.where(F.col("observed") >= least)
+        .join(F.broadcast(per_measure), "measure")
+        .groupBy("log_date", "user_id", "name")
         .agg(F.max(finding).alias("finding"))
-        .join(user_names(logs.users), "user_id")
         .select("log_date", "user_id", "name", "finding.*")
+        .where(F.col("score") >= min_score)
     )
 
 
-def _daily_measures(logs: Logs) -> DataFrame:
-    is_call = F.col("is_call")
+def _daily_levels(activity: DataFrame) -> DataFrame:
+    """One row per user, day and measure that is above zero; ``level`` is its logarithm."""
     return (
-        user_events(logs)
-        .groupBy("user_id", F.col("time").cast("date").alias("log_date"))
-        .agg(
-            F.count_if(~is_call).alias("audit_rows"),
-            F.floor(F.sum(positive_part(F.col("time_to_finish"))) / 1_000).alias("query_seconds"),
-            F.count_if(is_call).alias("calls"),
-            F.count_if(is_call & F.col("call_end_time").isNull()).alias("unfinished_calls"),
-        )
-        .unpivot(["user_id", "log_date"], list(MEASURES), "measure", "observed")
+        activity.withColumn("audit_rows", F.col("saved_rows") + F.col("ad_hoc_rows"))
+        .withColumn("query_seconds", quotient(F.col("query_ms") + 999, 1_000))
+        .unpivot(["log_date", "user_id", "name"], list(MEASURES), "measure", "observed")
+        .where(F.col("observed") > 0)
+        .withColumn("level", F.log("observed"))
     )
+
+
+def _with_own_normal(days: DataFrame) -> DataFrame:
+    """Each window holds one row per day at most."""
+    own_days = Window.partitionBy("user_id", "measure")
+    deviation = F.abs(F.col("level") - F.col("own_normal"))
+    return days.withColumns(
+        {"own_normal": F.median("level").over(own_days), "own_days": F.count("*").over(own_days)}
+    ).withColumn("own_spread", _MAD_TO_SIGMA * F.median(deviation).over(own_days))

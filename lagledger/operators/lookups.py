@@ -1,6 +1,7 @@
 """Joining many rows to a table with one row per key, when a few keys own most of the rows."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from lagledger.sources import Logs
 # A key is split into one lane per this fraction of all rows. That also bounds the number of split keys.
 LANES_PER_TABLE = 10_000
 
+# Busy keys by the rows and columns they were counted in, so that repeated joins count them once.
+_counted_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", origin: DataFrame | None = None
@@ -29,7 +33,10 @@ def lookup(
     if origin is None:
         rows = origin = materialize(rows)
 
-    busy = F.broadcast(_busy_keys(origin, on))
+    counted = _counted_keys.setdefault(origin, {})
+    if tuple(on) not in counted:
+        counted[tuple(on)] = _busy_keys(origin, on)
+    busy = F.broadcast(counted[tuple(on)])
     lanes = F.coalesce("_lanes", F.lit(1))
     # The salt is the input partition: unlike a hash of the row it also parts exact copies, and unlike a
     # random number it comes out the same when a task is run again.

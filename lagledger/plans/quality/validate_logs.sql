@@ -19,7 +19,16 @@ WITH checked AS (
     FROM slow_log logged
 ), judged AS (
     SELECT *, list_bool_or(list_value(*COLUMNS(* EXCLUDE (table_name)))) AS "any" FROM checked
+), rules AS (
+    SELECT table_name,
+        unnest(['no_time', 'no_duration', 'negative_duration', 'no_text', 'repeated', 'any'] || own) AS rule
+    FROM (
+        VALUES ('query_audit', ['unknown_user', 'unknown_query']), ('api_calls', ['unknown_user']),
+            ('slow_log', ['bad_utf8'])
+    ) logs (table_name, own)
 )
-SELECT table_name, rule, count(*) FILTER (broken) AS failing_rows, count(*) AS total_rows
-FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE broken)
+SELECT table_name, rule, count(*) FILTER (broken) AS failing_rows, count(broken) AS total_rows
+FROM rules
+LEFT JOIN (UNPIVOT judged ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE broken)
+    USING (table_name, rule)
 GROUP BY ALL

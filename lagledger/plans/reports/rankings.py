@@ -16,7 +16,7 @@ from lagledger.plans.reports.standard import (
     Report,
     dated_statements,
 )
-from lagledger.sinks.html import write_html_table
+from lagledger.sinks.html import write_short_html_table
 from lagledger.sinks.scratch import Output, checkpoint, output_folder
 from lagledger.sources import Logs, Source
 
@@ -106,5 +106,5 @@ def _publish(report: Report, logs: Logs, limit: int | None, link_base: str, outp
     """Rank one day, overwrite the report's HTML file with its at most ``limit`` rows, and return them."""
     ranked = checkpoint(report.rank(logs, limit).drop("report_date").orderBy("rank"))
     shown = present(ranked.drop("rank"), link_base, report.hidden)
-    write_html_table(shown, output_folder(logs.spark, output) / report.file_name)
+    write_short_html_table(shown, output_folder(logs.spark, output) / report.file_name)
     return ranked

@@ -1,5 +1,7 @@
 """Index candidates: the columns that slow statements filter and join on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,19 @@ from lagledger.sources import Logs, Source
 USES = ("equality", "range", "join")
 
 
-def suggest_indexes(spark: SparkSession, source: Source) -> DataFrame:
+def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[str] = ("id",)) -> DataFrame:
     """Rank the table columns that slow statements filter and join on, as candidates for new indexes.
 
     A statement's time, less its lock waits, which no index shortens, is divided equally among the columns
     that an index could serve in it. Columns are ranked by that time, ``attributed_us``. ``rows_examined``
     against ``rows_sent`` shows how much reading an index might save. The log doesn't show which indexes
-    exist already.
+    exist, so ``indexed`` names the columns to pass over, as ``column`` or ``table.column``.
     """
+
+    def is_new(use: Column) -> Column:
+        names = F.array(use.column_name, F.concat_ws(".", use.table_name, use.column_name))
+        return ~F.arrays_overlap(names, F.lit(list(indexed)).cast("array<string>"))
+
     work = positive_part(F.col("query_time") - positive_part(F.col("lock_time")))
     outlines = (
         without_backups(Logs(spark, source).slow_log)
@@ -31,7 +38,7 @@ def suggest_indexes(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("rows_examined").alias("rows_examined"),
             F.sum("rows_sent").alias("rows_sent"),
         )
-        .withColumn("uses", compared_columns(F.col("outline")))
+        .withColumn("uses", F.filter(compared_columns(F.col("outline")), is_new))
         .withColumn("columns", F.array_distinct(F.transform("uses", lambda use: use.dropFields("use"))))
     )
 

@@ -32,10 +32,19 @@ def slow_time_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("hour")
     )
     keys, sums = ["db", "log_date", "log_hour"], ["statements", "total_us", "lock_us"]
-    totals = hours.rollup(*keys).agg(
-        level.alias("level"), *(F.sum(name).alias(name) for name in sums), F.max("longest_us").alias("longest_us")
+    # A row that counts for nothing gives even an empty log its grand total.
+    nothing = spark.range(0, 1, numPartitions=1).toDF("statements")
+    return (
+        hours.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*keys)
+        .agg(
+            level.alias("level"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.max("longest_us").alias("longest_us"),
+        )
+        .where((F.col("statements") > 0) | (F.col("level") == "all"))
+        .select("level", *keys, *sums, "longest_us")
     )
-    return totals.select("level", *keys, *sums, "longest_us")
 
 
 def database_busy_periods(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,23 +1,22 @@
 """Finding slow hours, and what accounts for their extra time."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lagledger.functions.numbers import quotient
 from lagledger.functions.times import MILLISECOND, hour_start
 from lagledger.functions.urls import api_route
-from lagledger.operators.filters import timed_calls
+from lagledger.operators.filters import call_millis
 from lagledger.operators.lookups import lookup, user_names
 from lagledger.operators.ranking import largest_first, top_k_per_group
 from lagledger.plans.statements.shapes import shaped_statements
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
 
-# A kind of work's usual time is pulled toward its log's as if by this many more rows, so that a kind which
-# ran only once, and slowly, is not its own yardstick.
+# A piece of work's usual time is pulled toward that of its kind as if by this many more rows, so that work
+# which ran only once, and slowly, is not its own yardstick.
 PRIOR_ROWS = 1
-# An hour's slowdown is pulled toward none as if by this many more rows, so that a few rows don't make it slow.
+# An hour's slowdown is pulled toward none as if by this many more rows, so that a few rows can't make it slow.
 CALM_ROWS = 5
 
 
@@ -28,23 +27,17 @@ def explain_slowdowns(
 
     Every saved query, endpoint and statement shape has a usual duration: its geometric mean. An hour's
     ``slowdown`` is the geometric mean of actual over usual duration, in the log where that is highest. An
-    hour that merely has more work, or heavier kinds of it, is therefore not slow.
+    hour that merely has more work, or heavier kinds of it, is therefore not slow. ``recurring`` tells a time
+    of day that is slow on most days, such as that of a nightly job, from an incident.
 
     For each slow hour, log and ``dimension``, the result names up to ``limit`` culprits by ``extra_ms``: the
     time they took beyond the usual. ``share`` is their part of the extra time of all who had some.
     """
     logs = Logs(spark, source)
-    cells = materialize(_compared_with_usual(_hourly_work(logs)))
-    slowdown = F.exp(F.sum("log_ratio") / (F.sum("rows") + CALM_ROWS))
-    slow_hours = (
-        cells.groupBy("hour_start", "table_name")
-        .agg(slowdown.alias("slowdown"))
-        .groupBy("hour_start")
-        .agg(F.round(F.max("slowdown"), 3).alias("slowdown"))
-        .where(F.col("slowdown") >= min_slowdown)
-    )
+    cells = _compared_with_usual(materialize(_hourly_work(logs)))
+    slow_hours = _slow_hours(cells, min_slowdown)
 
-    lists = ["hour_start", "slowdown", "table_name", "dimension"]
+    lists = [*slow_hours.columns, "table_name", "dimension"]
     views = F.stack(F.lit(2), "kind", "work", F.lit("user"), F.col("user_id").cast("string"))
     # The calendar bounds both broadcasts: one row per hour, and five per hour.
     culprits = materialize(
@@ -56,9 +49,9 @@ def explain_slowdowns(
         .where(F.col("extra_ms") > 0)
     )
     totals = culprits.groupBy(lists).agg(F.sum("extra_ms").alias("all_extra_ms"))
-    worst = top_k_per_group(culprits, lists, largest_first("extra_ms", "culprit"), limit)
     return (
-        worst.join(F.broadcast(totals), lists)
+        top_k_per_group(culprits, lists, largest_first("extra_ms", "culprit"), limit)
+        .join(F.broadcast(totals), lists)
         .join(_labels(logs), ["dimension", "culprit"], "left")
         .select(
             *lists,
@@ -74,37 +67,36 @@ def explain_slowdowns(
 
 def _hourly_work(logs: Logs) -> DataFrame:
     """The timed rows of all logs, summed per hour, user and ``work``: a saved query, endpoint or shape."""
-
-    def timed(rows: DataFrame, log: str, kind: str, time: str, user: Column, work: Column, ms: Column) -> DataFrame:
-        return rows.where(F.col(time).isNotNull() & (ms >= 0)).select(
-            F.lit(log).alias("table_name"),
-            F.lit(kind).alias("kind"),
-            work.alias("work"),
-            hour_start(F.col(time)).alias("hour_start"),
-            user.cast("long").alias("user_id"),
-            ms.cast("long").alias("ms"),
-        )
-
-    query = F.coalesce(F.col("query_id").cast("string"), F.lit("ad hoc"))
+    queries = logs.query_audit.select(
+        F.lit("query_audit").alias("table_name"),
+        F.lit("saved_query").alias("kind"),
+        F.coalesce(F.col("query_id").cast("string"), F.lit("ad hoc")).alias("work"),
+        F.col("run_by").alias("user_id"),
+        F.col("time_of_exec").alias("start"),
+        F.col("time_to_finish").alias("ms"),
+    )
     endpoint = F.concat_ws(" ", "method", api_route(F.col("url")))
-    statement_ms = F.col("query_time") / MILLISECOND
-    parts = [
-        timed(logs.query_audit, "query_audit", "saved_query", "time_of_exec", F.col("run_by"), query, F.col("time_to_finish")),
-        timed(timed_calls(logs.api_calls), "api_calls", "endpoint", "call_start_time", F.col("user_id"), endpoint, F.col("call_ms")),
-        timed(shaped_statements(logs), "slow_log", "statement", "start_time", F.lit(None), F.col("shape"), statement_ms),
-    ]
-    return materialize(
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("table_name", "kind", "work", "hour_start", "user_id")
+    calls = logs.api_calls.select(
+        F.lit("api_calls"), F.lit("endpoint"), endpoint, "user_id", "call_start_time", call_millis()
+    )
+    statement_ms = quotient(F.col("query_time"), MILLISECOND)
+    statements = shaped_statements(logs).select(
+        F.lit("slow_log"), F.lit("statement"), "shape", F.lit(None), "start_time", statement_ms
+    )
+    return (
+        queries.union(calls)
+        .union(statements)
+        .where(F.col("start").isNotNull() & (F.col("ms") >= 0))
+        .groupBy("table_name", "kind", "work", "user_id", hour_start(F.col("start")).alias("hour_start"))
         .agg(F.count("*").alias("rows"), F.sum("ms").alias("ms"), F.sum(F.log1p("ms")).alias("log_ms"))
     )
 
 
 def _compared_with_usual(cells: DataFrame) -> DataFrame:
     """Add the cells' summed ``log_ratio`` of actual to usual duration, and their ``extra_ms``."""
-    kinds = cells.groupBy("kind").agg((F.sum("log_ms") / F.sum("rows")).alias("prior"))
+    three_kinds = cells.groupBy("kind").agg((F.sum("log_ms") / F.sum("rows")).alias("prior"))
     usual = (F.sum("log_ms") + F.max("prior") * PRIOR_ROWS) / (F.sum("rows") + PRIOR_ROWS)
-    works = cells.join(F.broadcast(kinds), "kind").groupBy("kind", "work").agg(usual.alias("usual"))
+    works = cells.join(F.broadcast(three_kinds), "kind").groupBy("kind", "work").agg(usual.alias("usual"))
     return lookup(cells, materialize(works), ["kind", "work"], origin=cells).withColumns(
         {
             "log_ratio": F.col("log_ms") - F.col("rows") * F.col("usual"),
@@ -113,6 +105,19 @@ def _compared_with_usual(cells: DataFrame) -> DataFrame:
     )
 
 
+def _slow_hours(cells: DataFrame, min_slowdown: float) -> DataFrame:
+    slowdown = F.exp(F.sum("log_ratio") / (F.sum("rows") + CALM_ROWS))
+    same_time_of_day = Window.partitionBy(F.hour("hour_start"))
+    return (
+        cells.groupBy("hour_start", "table_name")
+        .agg(slowdown.alias("slowdown"))
+        .groupBy("hour_start")
+        .agg(F.round(F.max("slowdown"), 3).alias("slowdown"))
+        .withColumn("recurring", F.median("slowdown").over(same_time_of_day) >= min_slowdown)
+        .where(F.col("slowdown") >= min_slowdown)
+    )
+
+
 def _labels(logs: Logs) -> DataFrame:
     names = user_names(logs.users).select(F.lit("user"), F.col("user_id").cast("string"), "name")
     titles = logs.saved_queries.select(F.lit("saved_query"), F.col("query_id").cast("string"), "title")

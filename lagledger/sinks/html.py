@@ -10,20 +10,25 @@ from lagledger.operators.presentation import TABLE_END, html_rows, table_start
 SINGLE_FILE_BYTES = 8 * 1024 * 1024
 
 
+def write_short_html_table(shown: DataFrame, file: SharedPath) -> None:
+    """Overwrite a file with rows known to be few, such as a top ten, as an HTML table."""
+    lines = (line.html for line in html_rows(shown).collect())
+    file.write_text("".join([table_start(shown.columns), *lines, TABLE_END]))
+
+
 def write_html_table(shown: DataFrame, file: SharedPath) -> None:
     """Overwrite a file with rows of any number, in their order, as an HTML table. The rows are read twice.
 
     A table of more than ``SINGLE_FILE_BYTES`` is instead written by the executors to ``<file>.parts``, as
     files that form the table when joined in name order. The file itself then says where to find them.
     """
-    start = table_start(shown.columns)
     lines = html_rows(shown)
     (size,) = lines.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
     if size <= SINGLE_FILE_BYTES:
-        file.write_text("".join([start, *(line.html for line in lines.collect()), TABLE_END]))
+        write_short_html_table(shown, file)
         return
     parts = SharedPath(file.spark, f"{file}.parts")
     lines.write.mode("overwrite").text(str(parts))
-    (parts / "head.txt").write_text(start)
+    (parts / "head.txt").write_text(table_start(shown.columns))
     (parts / "tail.txt").write_text(TABLE_END)
     file.write_text(f"<p>The table has {size:,} bytes. Its parts are in {escape_label(parts.name)}.</p>")

@@ -1,70 +1,93 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import logging
 import os
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lagledger.files import SharedPath
+from lagledger.files import SharedPath, TemporaryFolder
+
+logger = logging.getLogger(__name__)
 
 Output = str | os.PathLike | None
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_working_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lagledger-"))
-        location = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lagledger-"))
+        location = context.getCheckpointDir()
     return SharedPath(spark, location)
 
 
 def output_folder(spark: SparkSession, output: Output) -> SharedPath:
     """The folder a job writes to: the one given, or else a new one in the shared folder."""
-    if output is None:
-        return shared_folder(spark) / f"lagledger-output-{uuid4().hex}"
-    return SharedPath(spark, output)
+    if output is not None:
+        return SharedPath(spark, output)
+    folder = shared_folder(spark) / f"lagledger-output-{uuid4().hex}"
+    logger.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, and return them as read from a table that lasts until the application ends.
+
+    This cuts the lineage and survives lost executors. Being Parquet, the table also lets each reader skip
+    columns, and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them, in their order, in the shared folder. The cheaper way for few rows."""
+    """Like :func:`materialize`, but keeps the rows' order and any column names, and suits only few rows."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(str(shared_folder(rows.sparkSession)))
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, and return them as read from a table that lasts until the application ends.
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within a block as soon as the block ends."""
+    folder = TemporaryFolder(shared_folder(spark))
+    token = _block_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
-    Like :func:`checkpoint` this cuts the lineage and survives lost executors. Being Parquet, the table also
-    lets each reader skip columns, and tells the planner its true size.
-    """
-    spark = rows.sparkSession
-    if spark.sparkContext not in _working_folders:
-        folder = shared_folder(spark).make_temporary_folder(f"lagledger-work-{uuid4().hex}")
-        _working_folders[spark.sparkContext] = str(folder)
-    path = f"{_working_folders[spark.sparkContext]}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    if spark.sparkContext not in _application_folders:
+        _application_folders[spark.sparkContext] = str(TemporaryFolder(shared_folder(spark)))
+    return _application_folders[spark.sparkContext]

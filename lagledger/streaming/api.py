@@ -41,7 +41,7 @@ def stream_ingest_api_calls(
             dated = arrived.where(start.isNotNull()).withColumn("log_date", start.cast("date"))
             days, lowest, highest = dated.agg(F.collect_set("log_date"), F.min("call_id"), F.max("call_id")).first()
             stored = calls.read_before(number, days).where(F.col("call_id").between(lowest, highest))
-            calls.append(number, dated.distinct().join(stored, "call_id", "left_anti"))
+            calls.append(number, dated.dropDuplicates(["call_id"]).join(stored, "call_id", "left_anti"))
 
     run_stream(stream_parquet(spark, source, API_CALLS, files_per_batch), folder, handle, every)
     return calls.read().drop("logged_at", "batch")

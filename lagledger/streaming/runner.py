@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lagledger.files import SharedPath
+from lagledger.sinks.scratch import short_lived_tables
 
 Folder = str | os.PathLike
 
@@ -18,7 +19,13 @@ def run_stream(
     After a stop the unfinished batch comes again, with the same rows and number, so handling a batch twice
     must change nothing.
     """
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", str(folder / "progress"))
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_tables(folder.spark):
+            handle(batch, number)
+
+    writer = rows.writeStream.foreachBatch(handle_and_tidy)
+    writer = writer.option("checkpointLocation", str(folder / "progress"))
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()

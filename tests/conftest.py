@@ -6,7 +6,11 @@ from pathlib import Path
 import pytest
 
 from lagledger.session import start_session
-from tests.support import SPREAD_OUT, session_settings
+from tests.awkward import awkward_tables
+from tests.examples import EXAMPLE_TABLES
+from tests.support import SPREAD_OUT, session_settings, write_source
+
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +19,11 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny queries, which gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with an odd offset and daylight saving shows up any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -41,6 +48,21 @@ def sample_logs(data_dir) -> Path:
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def example_logs(tmp_path_factory) -> Path:
+    return write_source(tmp_path_factory.mktemp("example"), **EXAMPLE_TABLES)
+
+
+@pytest.fixture(scope="session")
+def awkward_logs(tmp_path_factory) -> Path:
+    return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_logs(tmp_path_factory) -> Path:
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def spread_out(spark):
     """Make a few rows behave like many: no broadcasts, every partition kept, tiny Arrow batches."""

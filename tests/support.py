@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def at(text: str) -> datetime:
+    """A time in January 2024, from its day and clock reading: ``at("15 23:59:59.5")``."""
+    return datetime.fromisoformat(f"2024-01-{text}")
+
+
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows for a source table, from space-separated column names and tuples of values."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that was finally used."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to a source table. Columns that a row leaves out are null."""
     directory = folder / f"{name}.parquet"
