@@ -1,5 +1,7 @@
 """Recognising and simplifying logged SQL text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ FIRST_PAGE_CLAUSE = "limit 0, 101"
 # The hint that backup tools put in their reads. It is a LIKE pattern: an underscore is any one character.
 BACKUP_PATTERN = "%SQL_NO_CACHE%"
 
-_NAMED_TABLE = r"(?<!\w)(?:from|join|into|update)(?=\s+(?:\w+\.)?(\w+))"
+# A table after its keyword. The opening look-ahead only lets most positions fail sooner.
+_NAMED_TABLE = r"(?=[fjiu])(?<!\w)(?:from|join|into|update)(?=\s+(?:\w+\.)?(\w+))"
 # A table and the word after it, which is its alias if it has one.
 _ALIASED_TABLE = r"(?<!\w)(?:from|join|update) (?=(?:\w+\.)?(\w+)(?: (?:as )?(\w+))?)"
 # A column, qualified or not, that opens a condition, and a qualified column that it is equated with.
@@ -27,7 +30,9 @@ _INDEXABLE = (
 
 def is_paged(query_sql: Column, clause: str = FIRST_PAGE_CLAUSE) -> Column:
     """Whether a statement holds the first-page clause, in any case; null for a missing text."""
-    return query_sql.rlike(rf"(?i)\Q{clause}\E")
+    # A byte search for the part that has no case spares most rows the pattern match.
+    caseless = max(re.split("[A-Za-z]+", clause), key=len).strip()
+    return query_sql.contains(caseless) & query_sql.rlike(f"(?i){re.escape(clause)}")
 
 
 def is_backup(sql_text: Column) -> Column:

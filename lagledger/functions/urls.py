@@ -10,7 +10,7 @@ UNKNOWN_SERVER = "Unknown Server URL"
 # Scheme, authority and path, after RFC 3986 appendix B. Spark's parse_url rejects many logged URLs.
 _URL_PARTS = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)"
 _PATH_WITHOUT_SERVER = r"^(?:[A-Za-z]+://[^/?#;]*)?([^?#;]*)"
-_NUMERIC_SEGMENT = r"(?<![^/])[0-9]++(?![^/])"
+_NUMERIC_SEGMENT = r"(?=[0-9])(?<![^/])[0-9]++(?![^/])"
 
 
 def saved_query_url(query_id: Column, link_base: str) -> Column:

@@ -11,7 +11,9 @@ from lagledger.plans.statements.indexes import suggest_indexes
 from lagledger.plans.system.slowdowns import explain_slowdowns
 from tests.support import at, query_source, records, tuples, write_source
 
-USERS = records("user_id first_name last_name", (1, "Ann", "Lee"), (2, "Cy", "Diaz"), (3, "Sync", None), (4, "Di", "New"))
+USERS = records(
+    "user_id first_name last_name", (1, "Ann", "Lee"), (2, "Cy", "Diaz"), (3, "Sync", None), (4, "Di", "New")
+)
 
 
 def numbered(id_column: str, rows: list[dict]) -> list[dict]:
@@ -105,9 +107,9 @@ def test_variants_of_a_statement_form_one_family_under_the_costliest(spark, tmp_
 
 
 @pytest.mark.usefixtures("spread_out")
-def test_every_shape_is_in_one_family_whatever_fields_it_selects(spark, small_logs):
-    found = statement_families(spark, small_logs).toArrow()
-    profile = query_source(small_logs, sql_definition("statement_shape_profile"))
+def test_every_shape_is_in_one_family_whatever_fields_it_selects(spark, sample_logs):
+    found = statement_families(spark, sample_logs).toArrow()
+    profile = query_source(sample_logs, sql_definition("statement_shape_profile"))
     assert tuples(found.select(["shape", "statements"])) == tuples(profile.select(["shape", "statements"]))
     sizes = Counter(found["family_id"].to_pylist())
     assert dict(tuples(found.select(["family_id", "family_shapes"]))) == sizes

@@ -151,5 +151,6 @@ def test_any_bytes_decode_as_the_standard_library_decodes_them(evaluate, values)
 
 def test_links_escape_their_label_exactly_once(evaluate):
     start = f'<a href="{BASE}/addedit?queryId=20" target="_blank">'
-    cases = {'A<B & "C"': f"{start}A&lt;B &amp; &quot;C&quot;</a>", "&lt;": f"{start}&amp;lt;</a>", None: f"{start}</a>"}
+    labels = {'A<B & "C"': "A&lt;B &amp; &quot;C&quot;", "&lt;": "&amp;lt;", None: ""}
+    cases = {label: f"{start}{escaped}</a>" for label, escaped in labels.items()}
     assert evaluate(lambda label: markup.anchor(urls.saved_query_url(F.lit(20.0), BASE), label), cases) == cases

@@ -81,7 +81,8 @@ def test_predictions_cover_odd_rows_and_ignore_later_outcomes(spark, awkward_log
         "api_calls": changed(logs.api_calls, "call_start_time", "call_end_time", F.col("call_start_time")),
     }
     for job, highest in ((predict_run_time, 1e9), (predict_slow_api_calls, 1)):
-        before, after = ({row[0]: row[2] for row in tuples(job(spark, source))} for source in (awkward_logs, other_outcomes))
+        before = {row_id: value for row_id, _, value in tuples(job(spark, awkward_logs))}
+        after = {row_id: value for row_id, _, value in tuples(job(spark, other_outcomes))}
         assert before and all(0 <= value <= highest for value in after.values())
         assert before == pytest.approx({row_id: after[row_id] for row_id in before})
 

@@ -70,7 +70,8 @@ def test_top_k_is_the_same_beyond_sparks_own_group_limit(spark, frame, chance):
 def test_percentiles_are_exact_across_bands(frame, chance):
     rows = [(chance.choice([*KEYS, None]), int(chance.lognormvariate(7, 3)) - 50) for _ in range(700)]
     rows += [("single", 4096), ("pair", 4095), ("pair", 4096)]
-    described = exact_percentiles(frame("key value", rows).groupBy("key", "value").count(), ["key"], "value", [1, 50, 99])
+    histogram = frame("key value", rows).groupBy("key", "value").count()
+    described = exact_percentiles(histogram, ["key"], "value", [1, 50, 99])
 
     assert len(tuples(described)) == 6
     for key, count, mean, largest, *percentiles in tuples(described):

@@ -151,7 +151,8 @@ def test_a_rerun_replaces_only_its_day_even_when_it_finds_no_rows(spark, frames,
     other_days = set(tmp_path.glob("most_active_users/report_date=2024-01-1[46]/*"))
 
     frames["users"] = frames["users"].limit(0)
-    rerun = store_report(MOST_ACTIVE_USERS, Logs.of_day_before(spark, frames, date(2024, 1, 16)), SharedPath(spark, tmp_path))
+    yesterday = Logs.of_day_before(spark, frames, date(2024, 1, 16))
+    rerun = store_report(MOST_ACTIVE_USERS, yesterday, SharedPath(spark, tmp_path))
     assert rows_per_day(rerun) == {14: 1, 16: 1}
     assert set(tmp_path.glob("most_active_users/report_date=2024-01-1[46]/*")) == other_days
 
