@@ -1,4 +1,4 @@
-"""Turning a row with a count back into that many rows."""
+"""Exact copies of a row as one row with a count, and back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 COPIES_PER_BUNDLE = 100_000
 
 
-def expand_copies(rows: DataFrame, count_column: str) -> DataFrame:
-    """Repeat each row as often as ``count_column`` says, and drop that column.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``. They are counted before the shuffle, so never gather."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as ``copies`` says, and drop that column.
 
     A row with very many copies is first cut into bundles, which are spread over tasks. Other rows are not
     shuffled. ``rows`` is read twice.
     """
-    count = F.col(count_column)
+    copies = F.col("copies")
     bundles = (
-        rows.where(count > COPIES_PER_BUNDLE)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BUNDLE))))
+        rows.where(copies > COPIES_PER_BUNDLE)
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BUNDLE))))
         .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn(count_column, F.least(count - F.col("_offset"), F.lit(COPIES_PER_BUNDLE)))
+        .withColumn("copies", F.least(copies - F.col("_offset"), F.lit(COPIES_PER_BUNDLE)))
         .drop("_offset")
     )
-    small = rows.where(count <= COPIES_PER_BUNDLE).unionByName(bundles)
-    return small.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), count.cast("int")))).drop(
-        "_copy", count_column
+    return (
+        rows.where(copies <= COPIES_PER_BUNDLE)
+        .unionByName(bundles)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .drop("_copy", "copies")
     )

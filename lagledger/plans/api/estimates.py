@@ -1,23 +1,28 @@
 """API figures estimated from sketches of fixed size, for logs too large to shuffle."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.operators.filters import timed_calls
 from lagledger.sinks.scratch import Output, output_folder
-from lagledger.sinks.tables import overwrite_table
+from lagledger.sinks.tables import DayTable
 from lagledger.sources import Logs, Source
 
 # 2^14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
-def approx_distinct_callers(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
+def approx_distinct_callers(
+    spark: SparkSession, source: Source, *, since: date | None = None, output: Output = None
+) -> DataFrame:
     """Estimate the distinct callers and URLs of each day, and of the week that ends on it.
 
-    One small summary per day is stored in ``<output>/daily_sketches``, and all figures come from those.
+    One small summary per day is stored in ``<output>/daily_sketches``, and all figures come from those. With
+    ``since``, earlier days keep the summaries they have, and their calls are not read again.
     """
-    calls = Logs(spark, source).api_calls.where(F.col("call_start_time").isNotNull())
+    calls = Logs(spark, source, first_day=since).api_calls.where(F.col("call_start_time").isNotNull())
     # The sketch would skip an empty string, but not its hash.
     url = F.when(F.col("url").isNotNull(), F.xxhash64("url"))
     sketches = calls.groupBy(F.col("call_start_time").cast("date").alias("log_date")).agg(
@@ -25,7 +30,9 @@ def approx_distinct_callers(spark: SparkSession, source: Source, *, output: Outp
         F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"),
         F.hll_sketch_agg(url, SKETCH_PRECISION).alias("urls"),
     )
-    return estimates_from_sketches(overwrite_table(sketches, output_folder(spark, output) / "daily_sketches"))
+    stored = DayTable(output_folder(spark, output) / "daily_sketches", sketches.schema, "log_date")
+    stored.replace_days(sketches)
+    return estimates_from_sketches(stored.read())
 
 
 def estimates_from_sketches(sketches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ WITH checked AS (
         row_number() OVER (PARTITION BY logged) > 1 AS repeated,
         sql_text IS NOT NULL AND try(decode(sql_text)) IS NULL AS bad_utf8
     FROM slow_log logged
-), judged AS (
+), with_any AS (
     SELECT *, list_bool_or(list_value(*COLUMNS(* EXCLUDE (table_name)))) AS "any" FROM checked
 ), rules AS (
     SELECT table_name,
@@ -29,6 +29,6 @@ WITH checked AS (
 )
 SELECT table_name, rule, count(*) FILTER (broken) AS failing_rows, count(broken) AS total_rows
 FROM rules
-LEFT JOIN (UNPIVOT judged ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE broken)
+LEFT JOIN (UNPIVOT with_any ON COLUMNS(* EXCLUDE (table_name)) INTO NAME rule VALUE broken)
     USING (table_name, rule)
 GROUP BY ALL

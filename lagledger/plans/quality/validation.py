@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
 from lagledger.functions.text import is_utf8
-from lagledger.operators.copies import expand_copies
+from lagledger.operators.copies import count_copies, expand_copies
 from lagledger.operators.lookups import with_known_flag
 from lagledger.session import run_side_by_side
-from lagledger.sinks.scratch import Output, output_folder
+from lagledger.sinks.scratch import Output, cached, output_folder
 from lagledger.sinks.tables import overwrite_table
 from lagledger.sources import LOGS, TABLES, Logs, Source, Table
 from lagledger.sources.folder import table_path
@@ -37,21 +37,16 @@ def validate_logs(spark: SparkSession, source: Source, *, output: Output = None)
 
 def _validate(logs: Logs, table: Table, folder: SharedPath) -> DataFrame:
     columns = table.schema.names
-    # Copies are counted before the shuffle rather than numbered after it, so they never gather in one task.
-    distinct = logs.read(table).groupBy(columns).agg(F.count("*").alias("copies"))
-    distinct, rules = _with_rules(distinct, logs, table)
+    distinct, rules = _with_rules(count_copies(logs.read(table)), logs, table)
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    judged = distinct.select(*columns, broken.alias("broken_rules"), "copies").persist()
-    try:
+    with cached(distinct.select(*columns, broken.alias("broken_rules"), "copies")) as checked:
         faulty = F.size("broken_rules") > 0
-        repeats = judged.where(F.col("copies") > 1).withColumns(
+        repeats = checked.where(F.col("copies") > 1).withColumns(
             {"broken_rules": F.array_append("broken_rules", REPEATED), "copies": F.col("copies") - 1}
         )
-        set_aside = judged.where(faulty).drop("copies").unionByName(expand_copies(repeats, "copies"))
-        clean = overwrite_table(judged.where(~faulty).select(columns), table_path(folder / "clean", table))
+        set_aside = checked.where(faulty).drop("copies").unionByName(expand_copies(repeats))
+        clean = overwrite_table(checked.where(~faulty).select(columns), table_path(folder / "clean", table))
         quarantine = overwrite_table(set_aside, table_path(folder / "quarantine", table))
-    finally:
-        judged.unpersist()
 
     failing = {rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in [*rules, REPEATED]}
     failing["any"] = F.count("broken_rules")

@@ -27,7 +27,7 @@ class Report:
     """
 
     name: str
-    heading: str
+    title: str
     file_name: str
     limit: int
     scan: Callable[[Logs], DataFrame]
@@ -37,10 +37,6 @@ class Report:
     columns: tuple[str, ...]
     hidden: tuple[str, ...] = ()
 
-    @property
-    def title(self) -> str:
-        return f"Top {self.limit} {self.heading}."
-
     @property
     def order(self) -> list[Column]:
         return largest_first(self.metric, *self.ties)
@@ -102,9 +98,10 @@ def dated_statements(logs: Logs) -> DataFrame:
     )
 
 
+# The reports, with the section titles, file names and row limits that readers of the digest rely on.
 SLOWEST_SAVED_QUERIES = Report(
     name="slowest_saved_queries",
-    heading="slowest running queries",
+    title="Top 5 slowest running queries.",
     file_name="slowest_running_queries.html",
     limit=5,
     scan=audit_totals,
@@ -117,7 +114,7 @@ SLOWEST_SAVED_QUERIES = Report(
 
 MOST_RUN_SAVED_QUERIES = Report(
     name="most_run_saved_queries",
-    heading="most run saved queries",
+    title="Top 5 most run saved queries.",
     file_name="most_run_saved_queries.html",
     limit=5,
     scan=audit_totals,
@@ -130,7 +127,7 @@ MOST_RUN_SAVED_QUERIES = Report(
 
 MOST_ACTIVE_USERS = Report(
     name="most_active_users",
-    heading="users running most queries",
+    title="Top 10 users running most queries.",
     file_name="users_running_most_queries.html",
     limit=10,
     scan=audit_totals,
@@ -142,7 +139,7 @@ MOST_ACTIVE_USERS = Report(
 
 SLOWEST_API_CALLS = Report(
     name="slowest_api_calls",
-    heading="Slow API Calls",
+    title="Top 5 Slow API Calls.",
     file_name="slow_api_calls.html",
     limit=5,
     scan=dated_calls,
@@ -154,7 +151,7 @@ SLOWEST_API_CALLS = Report(
 
 SLOWEST_STATEMENTS = Report(
     name="slowest_statements",
-    heading="Slow Queries from slow query log",
+    title="Top 5 Slow Queries from slow query log.",
     file_name="slow_logs.html",
     limit=5,
     scan=dated_statements,

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lagledger.sources.schemas import Table
+from lagledger.sources.schemas import SLOW_LOG, Table
 
 # MySQL's own slow log under the declared columns, with its TIME durations turned into microseconds.
 MYSQL_SLOW_LOG = """(
@@ -33,38 +32,48 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    def read(self, spark: SparkSession, table: Table, wanted: Column) -> DataFrame:
-        """Read the ``wanted`` rows of a table. Only their range is divided, so no connection sits idle."""
-        relation = self.relation(table)
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        whole = spark.read.jdbc(self.url, relation, properties=properties)
+    def read(
+        self, spark: SparkSession, table: Table, first_day: date | None = None, last_day: date | None = None
+    ) -> DataFrame:
+        """Read a whole table in ranges of its ids, or of its times if it has no ids.
+
+        The ranges divide the given days evenly, so that a filter on those days leaves no connection idle.
+        """
+        whole = self._load(spark, self.relation(table))
         table.check(whole.schema)
 
         column = table.id_column or table.time_column
-        cuts = self._cuts(whole.where(wanted), table)
-        if not cuts:
-            return whole.where(wanted)
+        extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.relation(table)}"
+        low, high = self._load(spark, f"({extremes} WHERE {_on_days(table, first_day, last_day)}) extremes").first()
+        if low == high or self.connections < 2:
+            return whole
+        cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]
         ranges = [
             f"({column} < {cuts[0]} OR {column} IS NULL)",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
         ]
-        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties).where(wanted)
+        return self._load(spark, self.relation(table), ranges)
 
     def relation(self, table: Table) -> str:
         """What stands in the FROM clause for a table."""
-        is_mysql_log = table.name == "slow_log" and self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+        is_mysql_log = table is SLOW_LOG and self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         return self.relations.get(table.name, MYSQL_SLOW_LOG if is_mysql_log else table.name)
 
-    def _cuts(self, rows: DataFrame, table: Table) -> list[str]:
-        """SQL literals that cut the rows' ids, or failing that their times, into equal ranges."""
-        column = table.id_column or table.time_column
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        if low == high:
-            return []
-        cuts = (low + (high - low) * step // self.connections for step in range(1, self.connections))
-        return list(dict.fromkeys(map(_literal, cuts)))
+    def _load(self, spark: SparkSession, relation: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)
+
+
+def _on_days(table: Table, first_day: date | None, last_day: date | None) -> str:
+    conditions = ["1 = 1"]
+    if table.time_column and first_day:
+        conditions.append(f"{table.time_column} >= {_literal(first_day)}")
+    if table.time_column and last_day:
+        conditions.append(f"{table.time_column} < {_literal(last_day + timedelta(days=1))}")
+    return " AND ".join(conditions)
 
 
-def _literal(value: int | datetime) -> str:
-    return f"{{ts '{value.isoformat(' ', 'seconds')}'}}" if isinstance(value, datetime) else str(value)
+def _literal(value: int | date) -> str:
+    """A number, or a date or time in the escape syntax that JDBC translates for each database."""
+    return f"{{ts '{value:%Y-%m-%d %H:%M:%S}'}}" if isinstance(value, date) else str(value)

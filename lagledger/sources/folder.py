@@ -1,12 +1,16 @@
 """Source tables kept as Parquet: ``<folder>/<table>.parquet``, each one file or a directory of files."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lagledger.files import SharedPath
+from lagledger.files import FileVersion, SharedPath
 from lagledger.sources.schemas import SourceError, Table
 
+Folder = str | os.PathLike
+
 # The file version with which each table last passed its check. Reading a footer costs a Spark job.
-_checked: dict[str, tuple[str, int, int]] = {}
+_checked: dict[str, FileVersion] = {}
 
 
 def table_path(folder: SharedPath, table: Table) -> SharedPath:
@@ -14,16 +18,20 @@ def table_path(folder: SharedPath, table: Table) -> SharedPath:
     return folder / f"{table.name}.parquet"
 
 
-def read_parquet(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_parquet(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
     """Read a table under its declared schema, followed by the columns it is partitioned by, if any."""
-    return spark.read.schema(table.schema).parquet(str(_checked_path(spark, folder, table)))
+    path = table_path(SharedPath(spark, folder), table)
+    if not _check_first_file(path, table) and not (path / "_SUCCESS").exists():
+        raise SourceError(f"{table.name} has no files at {path}; its last load may have failed")
+    return spark.read.schema(table.schema).parquet(str(path))
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: Folder, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
-    path = _checked_path(spark, folder, table)
+    path = table_path(SharedPath(spark, folder), table)
+    _check_first_file(path, table)
     reader = spark.readStream.schema(table.schema)
     # By default the stream skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
@@ -34,13 +42,12 @@ def stream_parquet(
     return reader.parquet(location).select(table.schema.names)
 
 
-def _checked_path(spark: SparkSession, folder: str, table: Table) -> SharedPath:
-    """Check a table's first file, since a declared schema alone reads a missing column as nulls."""
-    path = table_path(SharedPath(spark, folder), table)
+def _check_first_file(path: SharedPath, table: Table) -> bool:
+    """Check a table's first file, if it has any. A declared schema alone would read a missing column as nulls."""
     if not path.exists():
         raise SourceError(f"{table.name} was not found at {path}")
     version = path.first_data_file()
     if version and _checked.get(table.name) != version:
-        table.check(spark.read.parquet(version.path).schema)
+        table.check(path.spark.read.parquet(version.path).schema)
         _checked[table.name] = version
-    return path
+    return version is not None

@@ -1,6 +1,5 @@
 """One view of the five tables, whatever holds them."""
 
-import os
 from collections.abc import Mapping
 from datetime import date, timedelta
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from lagledger.files import SharedPath
 from lagledger.functions.times import day_start
 from lagledger.sources.database import Database
-from lagledger.sources.folder import read_parquet
+from lagledger.sources.folder import Folder, read_parquet
 from lagledger.sources.schemas import (
     API_CALLS,
     QUERY_AUDIT,
@@ -21,7 +20,7 @@ from lagledger.sources.schemas import (
     Table,
 )
 
-Source = str | os.PathLike | Database | Mapping[str, DataFrame]
+Source = Folder | Database | Mapping[str, DataFrame]
 
 
 class Logs:
@@ -85,7 +84,7 @@ class Logs:
 
     def check_apart_from(self, *folders: SharedPath) -> None:
         """Raise if the source is one of the folders whose tables a job is about to overwrite."""
-        if isinstance(self.source, str | os.PathLike):
+        if isinstance(self.source, Folder):
             source = SharedPath(self.spark, self.source).qualified()
             if any(folder.qualified() == source for folder in folders):
                 raise ValueError(f"the output would overwrite the source, {self.source}")
@@ -93,13 +92,13 @@ class Logs:
     def _open(self, table: Table) -> DataFrame:
         wanted = self._on_chosen_days(F.col(table.time_column)) if table.time_column else F.lit(True)
         if isinstance(self.source, Database):
-            return self.source.read(self.spark, table, wanted)
+            return self.source.read(self.spark, table, self.first_day, self.last_day).where(wanted)
         if isinstance(self.source, Mapping):
             if table.name not in self.source:
                 raise SourceError(f"{table.name} is not among the given tables")
             table.check(self.source[table.name].schema)
             return self.source[table.name].where(wanted)
-        rows = read_parquet(self.spark, os.fspath(self.source), table)
+        rows = read_parquet(self.spark, self.source, table)
         if "log_date" in rows.columns:
             wanted &= self._on_chosen_days(day_start(F.col("log_date")))
         return rows.where(wanted)

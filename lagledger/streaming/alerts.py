@@ -12,9 +12,9 @@ from lagledger.operators.throttle import throttle
 from lagledger.sinks.scratch import Output, materialize, output_folder
 from lagledger.sinks.tables import AppendTable, DayTable, MergedTable, days_in
 from lagledger.sources import Logs
-from lagledger.sources.folder import stream_parquet
+from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import QUERY_AUDIT
-from lagledger.streaming.runner import Folder, run_stream
+from lagledger.streaming.runner import run_stream
 
 SLOW_RUN_MS = 60_000
 QUIET_PERIOD = HOUR

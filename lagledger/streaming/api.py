@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lagledger.functions.times import elapsed_seconds, hour_start
 from lagledger.sinks.scratch import Output, cached, output_folder
 from lagledger.sinks.tables import AppendTable, MergedTable
-from lagledger.sources.folder import stream_parquet
+from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import API_CALLS
-from lagledger.streaming.runner import Folder, run_stream
+from lagledger.streaming.runner import run_stream
 
 SLOW_CALL_SECONDS = 10
 

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import floor_to
 from lagledger.functions.times import from_micros
+from lagledger.operators.copies import count_copies, expand_copies
 from lagledger.plans.statements.attribution import MATCH_TOLERANCE, matchable_audit_rows, matchable_statements
-from lagledger.sinks.scratch import Output, cached, output_folder
+from lagledger.sinks.scratch import Output, materialize, output_folder
 from lagledger.sinks.tables import AppendTable, days_in
-from lagledger.sources.folder import stream_parquet
+from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import QUERY_AUDIT, SLOW_LOG
-from lagledger.streaming.runner import Folder, run_stream
+from lagledger.streaming.runner import run_stream
 
 _MATCH_COLUMNS = (
     "start_time timestamp_ntz, db string, query_time bigint, audit_id bigint, query_id bigint, run_by bigint, "
     "log_date date"
 )
+_REACH = (-MATCH_TOLERANCE, MATCH_TOLERANCE)
 
 
 def stream_statement_matches(
@@ -29,20 +31,21 @@ def stream_statement_matches(
     """Store every pair of a slow statement and an audit row with the same text, at most two seconds apart.
 
     Both logs' rows are kept in ``seen``, by day and with a fingerprint for their text. A pair is added by
-    the batch that brings its second row, whichever side that is and however late it comes.
+    the batch that brings its second row, whichever side that is and however late it comes. Copies of a row
+    go through the join as one row with a count, and pair up separately in the result.
     """
     folder = output_folder(spark, output) / "live_statement_matches"
-    seen = AppendTable(folder / "seen", f"text binary, at bigint, {_MATCH_COLUMNS}", "log_date")
+    seen = AppendTable(folder / "seen", f"text binary, at bigint, copies bigint, {_MATCH_COLUMNS}", "log_date")
     matches = AppendTable(folder / "table", _MATCH_COLUMNS, "log_date")
     at = F.col("at")
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch) as arrived:
-            reach = F.array(*(from_micros(at + shift).cast("date") for shift in (-MATCH_TOLERANCE, MATCH_TOLERANCE)))
-            earlier = seen.read_before(number, days_in(arrived.select(F.explode(reach).alias("day")), "day"))
-            pairs = _pair_up(arrived, arrived.unionByName(earlier)).unionByName(_pair_up(earlier, arrived))
-            matches.append(number, pairs)
-            seen.append(number, arrived)
+        arrived = materialize(count_copies(batch))
+        days_in_reach = F.explode(F.array(*(from_micros(at + shift).cast("date") for shift in _REACH)))
+        earlier = seen.read_before(number, days_in(arrived.select(days_in_reach.alias("day")), "day"))
+        pairs = _pair_up(arrived, arrived.unionByName(earlier)).unionByName(_pair_up(earlier, arrived))
+        matches.append(number, expand_copies(materialize(pairs)))
+        seen.append(number, arrived)
 
     statements = matchable_statements(stream_parquet(spark, source, SLOW_LOG, files_per_batch))
     audit_rows = matchable_audit_rows(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch))
@@ -57,11 +60,22 @@ def _pair_up(with_statements: DataFrame, with_audit_rows: DataFrame) -> DataFram
     The join is on the text and a cell of four seconds, so a very common text spreads over the whole day.
     """
     at, width = F.col("at"), 2 * MATCH_TOLERANCE
-    cells = F.array(floor_to(at - MATCH_TOLERANCE, width), floor_to(at + MATCH_TOLERANCE, width))
+    cells = F.array(*(floor_to(at + shift, width) for shift in _REACH))
     statements = with_statements.where(F.col("start_time").isNotNull()).select(
-        "text", F.explode(cells).alias("cell"), at, "log_date", "start_time", "db", "query_time"
+        "text", F.explode(cells).alias("cell"), at, "copies", "log_date", "start_time", "db", "query_time"
     )
     senders = with_audit_rows.where(F.col("start_time").isNull()).select(
-        "text", floor_to(at, width).alias("cell"), at.alias("sent_at"), "audit_id", "query_id", "run_by"
+        "text",
+        floor_to(at, width).alias("cell"),
+        at.alias("sent_at"),
+        F.col("copies").alias("sent_copies"),
+        "audit_id",
+        "query_id",
+        "run_by",
+    )
+    return (
+        statements.join(senders, ["text", "cell"])
+        .where(F.abs(at - F.col("sent_at")) <= MATCH_TOLERANCE)
+        .withColumn("copies", F.col("copies") * F.col("sent_copies"))
+        .drop("text", "cell", "at", "sent_at", "sent_copies")
     )
-    return statements.join(senders, ["text", "cell"]).where(F.abs(at - F.col("sent_at")) <= MATCH_TOLERANCE)

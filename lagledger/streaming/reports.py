@@ -14,9 +14,9 @@ from lagledger.plans.reports.standard import (
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import MergedTable
 from lagledger.sources import Logs
-from lagledger.sources.folder import stream_parquet
+from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import QUERY_AUDIT, SLOW_LOG
-from lagledger.streaming.runner import Folder, run_stream
+from lagledger.streaming.runner import run_stream
 
 
 def stream_slowest_saved_queries(
@@ -39,8 +39,7 @@ def stream_slowest_saved_queries(
 
     def rerank(listed: DataFrame) -> DataFrame:
         groups = listed.groupBy("report_date", "query_id", "name").agg(
-            F.max_by("title", F.struct("time_taken", "title")).alias("title"),
-            F.max("time_taken").alias("time_taken"),
+            F.max("title").alias("title"), F.max("time_taken").alias("time_taken")
         )
         return top_k_per_group(groups, ["report_date"], report.order, report.limit)
 

@@ -1,6 +1,5 @@
 """Feeding a stream's batches to a handler."""
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,8 +7,6 @@ from pyspark.sql import DataFrame
 from lagledger.files import SharedPath
 from lagledger.sinks.scratch import short_lived_tables
 
-Folder = str | os.PathLike
-
 
 def run_stream(
     rows: DataFrame, folder: SharedPath, handle: Callable[[DataFrame, int], None], every: str | None

@@ -10,9 +10,9 @@ from lagledger.functions.times import MINUTE, from_micros, to_micros
 from lagledger.operators.spans import merge_spans
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import DayTable, MergedTable
-from lagledger.sources.folder import stream_parquet
+from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import QUERY_AUDIT
-from lagledger.streaming.runner import Folder, run_stream
+from lagledger.streaming.runner import run_stream
 
 SITTING_GAP = 10 * MINUTE
 

@@ -44,7 +44,7 @@ def test_reports_default_to_today_and_need_the_sites_settings(capsys):
 def test_database_settings_come_from_a_json_file(spark, tmp_path, monkeypatch):
     settings, used = {"url": "jdbc:mysql://db.example/lab", "connections": 2}, []
 
-    def read(database: Database, _, table, wanted):
+    def read(database: Database, _, table, *days):
         used.append(database)
         return spark.createDataFrame([], table.schema)
 

@@ -1,42 +1,36 @@
 """Every job that has a SQL definition returns exactly what it defines."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lagledger.definitions import has_sql_definition
 from lagledger.jobs import all_jobs
-from tests.support import assert_meets_definition
+from tests.support import SPREAD_OUT, assert_meets_definition
 
 DEFINED = [name for name in all_jobs() if has_sql_definition(name)]
-BATCH = [name for name in DEFINED if not name.startswith("stream_")]
-# Jobs that return rows even for empty logs, or that look at their data before they return.
-SENSITIVE_TO_EMPTY_LOGS = [
-    "daily_digest",
-    "scan_log_table",
-    "write_report",
-    "validate_logs",
-    "upsert_daily_query_totals",
-    "slow_time_rollup",
-    "lock_wait_chains",
-    "usage_groups",
-    "rolling_active_users",
-    "weekly_load_profile",
-    "stream_ingest_api_calls",
-    "stream_query_sittings",
-    "stream_slow_run_alerts",
-]
+CHECKS_AT_ONCE = 6
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_logs(spark, sample_logs, name):
-    assert_meets_definition(all_jobs()[name](spark, sample_logs), name, sample_logs)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_logs, awkward_logs, empty_logs):
+    """The selected checks, running side by side: on so few rows, one job leaves most cores idle."""
+    folders = {"sample": sample_logs, "awkward_and_spread_out": awkward_logs, "empty": empty_logs}
 
+    def check(name: str, logs: str) -> None:
+        session = spark.newSession()
+        if logs == "awkward_and_spread_out":
+            for setting, value in SPREAD_OUT.items():
+                session.conf.set(setting, value)
+        assert_meets_definition(all_jobs()[name](session, folders[logs]), name, folders[logs])
 
-@pytest.mark.parametrize("name", BATCH)
-@pytest.mark.usefixtures("spread_out")
-def test_awkward_logs_spread_over_many_tasks(spark, awkward_logs, name):
-    assert_meets_definition(all_jobs()[name](spark, awkward_logs), name, awkward_logs)
+    pool = ThreadPoolExecutor(CHECKS_AT_ONCE)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {(case["name"], case["logs"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_LOGS)
-def test_empty_logs(spark, empty_logs, name):
-    assert_meets_definition(all_jobs()[name](spark, empty_logs), name, empty_logs)
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("logs", ["sample", "awkward_and_spread_out", "empty"])
+def test_job_meets_its_definition(checks, name, logs):
+    checks[name, logs].result()

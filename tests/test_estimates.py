@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 import pytest
 
@@ -36,6 +37,17 @@ def test_distinct_counts_are_within_five_percent(spark, logs, tmp_path):
     assert all(len(row.urls) < 20_000 for row in sketches.collect())
 
 
+def test_a_new_day_is_combined_with_stored_summaries_of_days_no_longer_in_the_log(spark, tmp_path):
+    for day in (1, 2):
+        calls = records("call_id call_start_time user_id", (1, at(f"0{day} 10:00"), day), (2, at("01 10:00"), 9))
+        source = write_source(tmp_path / f"source{day}", api_calls=calls)
+        estimates = approx_distinct_callers(spark, source, since=date(2024, 1, day), output=tmp_path)
+    assert tuples(estimates.select("log_date", "day_users", "week_users")) == [
+        (date(2024, 1, 1), 2, 2),
+        (date(2024, 1, 2), 1, 3),
+    ]
+
+
 def test_nulls_are_not_counted_as_values_but_an_empty_url_is(spark, tmp_path):
     calls = records("call_id call_start_time url", (1, at("01 10:00"), None), (2, at("02 10:00"), ""))
     estimates = approx_distinct_callers(spark, write_source(tmp_path, api_calls=calls))

@@ -176,5 +176,5 @@ def test_a_salted_lookup_equals_a_join_and_spreads_copies_of_one_row(spark, how)
 def test_copies_are_expanded_in_bundles(frame, monkeypatch):
     monkeypatch.setattr(copies, "COPIES_PER_BUNDLE", 10)
     counts = {"one": 1, "full bundle": 10, "just over": 11, "many": 95, None: 20}
-    expanded = copies.expand_copies(frame("name copies", list(counts.items())), "copies")
+    expanded = copies.expand_copies(frame("name copies", list(counts.items())))
     assert Counter(name for (name,) in tuples(expanded)) == counts

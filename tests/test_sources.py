@@ -33,6 +33,14 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         Logs(spark, tmp_path).read(USERS)
 
 
+def test_a_table_left_empty_by_a_failed_load_is_an_error(spark, empty_logs, tmp_path):
+    (tmp_path / "slow_log.parquet/_temporary").mkdir(parents=True)
+    with pytest.raises(SourceError, match="slow_log has no files"):
+        Logs(spark, tmp_path).read(SLOW_LOG)
+    scan_log_table(spark, empty_logs, output=tmp_path)
+    assert Logs(spark, tmp_path / "tables").slow_log.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("columns", "message"),
     [
