@@ -76,17 +76,33 @@ def compared_columns(outline: Column) -> Column:
     def found(pattern: str, group: int) -> Column:
         return F.regexp_extract_all(outline, F.lit(pattern), group)
 
-    tables = found(_ALIASED_TABLE, 1)
-    qualifiers, owners = F.concat(found(_ALIASED_TABLE, 2), tables), F.concat(tables, tables)
-    only_table = F.when(F.size(F.array_distinct(tables)) == 1, F.get(tables, 0))
-
-    def uses(use: str, pattern: str, group: int) -> Column:
-        def describe(qualifier: Column, column: Column) -> Column:
-            owner = F.get(owners, F.array_position(qualifiers, qualifier).cast("int") - 1)
-            table = F.when(qualifier == "", only_table).otherwise(owner)
-            return F.struct(table.alias("table_name"), column.alias("column_name"), F.lit(use).alias("use"))
-
-        return F.zip_with(found(pattern, group), found(pattern, group + 1), describe)
-
-    every_use = F.concat(*(uses(*comparison) for comparison in _INDEXABLE))
-    return F.array_distinct(F.filter(every_use, lambda use: use.table_name.isNotNull()))
+    def conditions(use: str, pattern: str, group: int) -> Column:
+        return F.zip_with(
+            found(pattern, group),
+            found(pattern, group + 1),
+            lambda qualifier, name: F.struct(qualifier.alias("qualifier"), name.alias("name"), F.lit(use).alias("use")),
+        )
+
+    statement = F.struct(
+        found(_ALIASED_TABLE, 1).alias("tables"),
+        found(_ALIASED_TABLE, 2).alias("aliases"),
+        F.array_distinct(F.concat(*(conditions(*comparison) for comparison in _INDEXABLE))).alias("conditions"),
+    )
+    # As a lambda's argument, the matches are found once per statement instead of once per condition.
+    return F.transform(F.array(statement), _resolve_qualifiers)[0]
+
+
+def _resolve_qualifiers(statement: Column) -> Column:
+    tables = statement["tables"]
+    only_table = F.when(F.size(F.array_distinct(tables)) == 1, tables[0])
+
+    def resolve(condition: Column) -> Column:
+        qualifier = condition["qualifier"]
+        by_alias = F.get(tables, F.array_position(statement["aliases"], qualifier).cast("int") - 1)
+        by_name = F.when(F.array_contains(tables, qualifier), qualifier)
+        table = F.when(qualifier == "", only_table).otherwise(F.coalesce(by_alias, by_name))
+        name, use = condition["name"], condition["use"]
+        return F.struct(table.alias("table_name"), name.alias("column_name"), use.alias("use"))
+
+    uses = F.transform(statement["conditions"], resolve)
+    return F.array_distinct(F.filter(uses, lambda use: use["table_name"].isNotNull()))

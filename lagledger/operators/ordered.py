@@ -70,7 +70,10 @@ class OrderedRows:
         return replace(self, rows=rows.drop("_part", "_carry"))
 
     def _carry(self, totals: dict[str, Running]) -> DataFrame:
-        """What each slice inherits. Only its first key can have begun earlier: one row per slice at most."""
+        """What each slice inherits. Only its first key can have begun earlier: one row per slice at most.
+
+        The window here holds one row per slice as well, so without keys it is safe to leave it unpartitioned.
+        """
         parts = self.rows.groupBy(SLICE, *self.keys).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )

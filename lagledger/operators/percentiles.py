@@ -23,6 +23,7 @@ def exact_percentiles(
     order, so a task sees either a group's band totals or the values of one band.
     """
     count = F.col("count")
+    # With join keys that cannot be null, both sides of the join below keep the same plan and share one scan.
     values = histogram.select(
         F.struct(*keys).alias("group"),
         F.coalesce(F.shiftright(value, BAND_BITS), F.lit(0)).alias("band"),

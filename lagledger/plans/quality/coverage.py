@@ -5,13 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagledger.functions.numbers import floor_to, positive_part
+from lagledger.functions.numbers import floor_to, positive_part, quotient
 from lagledger.functions.statements import is_paged
-from lagledger.functions.times import MINUTE, day_start, from_micros, is_before_cutoff, micros_to_seconds, to_micros
+from lagledger.functions.times import (
+    HOUR,
+    MINUTE,
+    day_start,
+    from_micros,
+    is_before_cutoff,
+    micros_between,
+    micros_to_seconds,
+    to_micros,
+)
 from lagledger.operators.filters import counted_rows, with_report_date
 from lagledger.operators.lookups import with_known_flag
 from lagledger.operators.ranking import largest_first, top_k_per_group
-from lagledger.sources import LOGS, Logs, Source
+from lagledger.sources import LOGS, Logs, Source, Table
+from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT
 
 
 def report_exclusion_reasons(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,3 +110,28 @@ def logging_gaps(spark: SparkSession, source: Source, *, silent_minutes: int = 6
             micros_to_seconds(length).alias("gap_seconds"),
         )
     )
+
+
+def log_completeness_by_hour(spark: SparkSession, source: Source) -> DataFrame:
+    """How complete a day's audit and API logs are by each hour after it ends, for choosing when to run reports.
+
+    ``hours_after_day`` is 0 for rows that arrived within their own day. Rows without both times are left out.
+    """
+    logs = Logs(spark, source)
+
+    def arrivals(log: Table) -> DataFrame:
+        day_end = day_start(F.date_add(F.col(log.time_column).cast("date"), 1))
+        late = micros_between(day_end, F.col("logged_at"))
+        hours = F.when(late < 0, 0).otherwise(quotient(late, HOUR) + 1)
+        return logs.read(log).select(F.lit(log.name).alias("table_name"), hours.alias("hours_after_day"))
+
+    whole_log = Window.partitionBy("table_name")
+    arrived = F.sum("log_rows").over(whole_log.orderBy("hours_after_day"))
+    return (
+        arrivals(QUERY_AUDIT)
+        .unionByName(arrivals(API_CALLS))
+        .dropna()
+        .groupBy("table_name", "hours_after_day")
+        .agg(F.count("*").alias("log_rows"))
+        .withColumn("complete_share", arrived / F.sum("log_rows").over(whole_log))
+    )

@@ -13,17 +13,21 @@ from lagledger.functions.numbers import runs_from_rows
 from lagledger.functions.text import decode_utf8
 from lagledger.functions.times import elapsed_seconds, micros_to_seconds, millis_to_seconds
 from lagledger.operators.filters import counted_rows, with_report_date, without_backups
-from lagledger.operators.lookups import user_names, with_caller_name, with_runner_name, with_title
+from lagledger.operators.lookups import fits_broadcast, user_names, with_caller_name, with_runner_name, with_title
 from lagledger.operators.ranking import largest_first, top_k, top_k_per_group
+from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs
 
+PROBED_CALLS = 200
+
 
 @dataclass(frozen=True)
 class Report:
     """A daily top-k report.
 
     ``scan`` reads one log, and reports with the same ``scan`` can share its result. ``candidates`` turns
-    that result into the rows to rank: by ``metric``, descending, and then by ``ties``.
+    that result into the rows to rank: by ``metric``, descending, and then by ``ties``. Before that,
+    ``shortlist`` may drop rows that are certain to miss a given limit.
     """
 
     name: str
@@ -36,6 +40,7 @@ class Report:
     ties: tuple[str, ...]
     columns: tuple[str, ...]
     hidden: tuple[str, ...] = ()
+    shortlist: Callable[[DataFrame, Logs, int], DataFrame] | None = None
 
     @property
     def order(self) -> list[Column]:
@@ -44,7 +49,8 @@ class Report:
     def rank(self, logs: Logs, limit: int | None = None, scanned: DataFrame | None = None) -> DataFrame:
         """``report_date``, ``rank`` and the report's columns, for every day that ``logs`` covers."""
         limit = self.limit if limit is None else limit
-        rows = self.candidates(self.scan(logs) if scanned is None else scanned, logs)
+        rows = self.scan(logs) if scanned is None else scanned
+        rows = self.candidates(self.shortlist(rows, logs, limit) if self.shortlist else rows, logs)
         if logs.first_day and logs.first_day == logs.last_day:
             rows = top_k(rows, self.order, limit)
         ranked = top_k_per_group(rows, ["report_date"], self.order, limit)
@@ -86,6 +92,23 @@ def dated_calls(logs: Logs) -> DataFrame:
     return with_report_date(logs.api_calls, "call_start_time").withColumn("time_taken", seconds)
 
 
+def calls_in_contention(calls: DataFrame, logs: Logs, limit: int) -> DataFrame:
+    """Drop calls that cannot make their day's list, if the users are so many that the join needs a shuffle.
+
+    A day's very longest calls are looked up first. If ``limit`` of them have a known user, the shortest of
+    those sets a bar that every listed call reaches. A day that gets no bar keeps all its calls.
+    """
+    if fits_broadcast(logs.users):
+        return calls
+    day, order = ["report_date"], largest_first("time_taken")
+    longest = top_k_per_group(calls.select(*day, "user_id", "time_taken"), day, order, PROBED_CALLS)
+    # The calendar bounds both broadcasts: PROBED_CALLS rows per day, and one row per day.
+    known = top_k_per_group(logs.users.join(F.broadcast(longest), "user_id"), day, order, limit)
+    bars = materialize(known.where(F.col("rank") == limit).select(*day, F.col("time_taken").alias("bar")))
+    reaches_bar = F.col("bar").isNull() | (F.col("time_taken") >= F.col("bar"))
+    return calls.join(F.broadcast(bars), day, "left").where(reaches_bar).drop("bar")
+
+
 def dated_statements(logs: Logs) -> DataFrame:
     """Readable slow statements, backups left out, with the day they are reported on."""
     return with_report_date(without_backups(logs.slow_log), "start_time").select(
@@ -143,6 +166,7 @@ SLOWEST_API_CALLS = Report(
     file_name="slow_api_calls.html",
     limit=5,
     scan=dated_calls,
+    shortlist=calls_in_contention,
     candidates=with_caller_name,
     metric="time_taken",
     ties=("call_start_time", "name", "method", "url", "call_end_time"),

@@ -1,8 +1,10 @@
-"""The statement texts that are sent most often."""
+"""Statements that are sent again and again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagledger.functions.numbers import positive_part
+from lagledger.functions.statements import statement_shape
 from lagledger.sinks.scratch import checkpoint
 from lagledger.sources import Logs, Source
 
@@ -28,3 +30,24 @@ def approx_frequent_sql(spark: SparkSession, source: Source, *, min_share: float
         .agg(F.count("*").alias("estimated_rows"), F.max(total_rows).alias("total_rows"))
         .where(F.col("estimated_rows") > total_rows * min_share)
     )
+
+
+def recurring_ad_hoc_queries(spark: SparkSession, source: Source, *, min_days: int = 3) -> DataFrame:
+    """Shapes of ad hoc query that were run on at least three days, as candidates for saving.
+
+    Once saved, they would be tuned and reported on like the others.
+    """
+    ad_hoc = Logs(spark, source).query_audit.where(F.col("query_id").isNull() & (F.col("query_sql") != ""))
+    day = F.col("time_of_exec").cast("date")
+    return (
+        ad_hoc.where(day.isNotNull())
+        .groupBy(statement_shape(F.col("query_sql")).alias("shape"))
+        .agg(
+            F.count_distinct(day).alias("days"),
+            F.count_distinct("run_by").alias("user_count"),
+            F.count("*").alias("log_rows"),
+            F.sum(positive_part(F.col("time_to_finish"))).alias("total_ms"),
+            F.max("time_of_exec").alias("last_run"),
+        )
+        .where(F.col("days") >= min_days)
+    )

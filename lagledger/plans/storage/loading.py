@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lagledger.files import SharedPath
 from lagledger.session import run_side_by_side
 from lagledger.sinks.scratch import Output, output_folder
-from lagledger.sinks.tables import DayTable, overwrite_table
+from lagledger.sinks.tables import overwrite_table
 from lagledger.sources import TABLES, Logs, Source, Table
-from lagledger.sources.folder import table_path
+from lagledger.sources.folder import log_by_day, table_path
 
 
 def scan_log_table(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
@@ -26,17 +26,16 @@ def scan_log_table(spark: SparkSession, source: Source, *, output: Output = None
     logs.check_apart_from(folder)
 
     def load(table: Table) -> DataFrame:
-        return _manifest(_store(opened[table.name], table, table_path(folder, table)), table)
+        return _manifest(_store(opened[table.name], table, folder), table)
 
     return reduce(DataFrame.unionByName, run_side_by_side(spark, load, TABLES))
 
 
-def _store(rows: DataFrame, table: Table, path: SharedPath) -> DataFrame:
+def _store(rows: DataFrame, table: Table, folder: SharedPath) -> DataFrame:
     if table.time_column is None:
-        return overwrite_table(rows, path)
-    dated = rows.withColumn("log_date", F.col(table.time_column).cast("date"))
-    stored = DayTable(path, dated.schema, "log_date")
-    stored.replace_all(dated)
+        return overwrite_table(rows, table_path(folder, table))
+    stored = log_by_day(folder, table)
+    stored.replace_all(rows.withColumn("log_date", F.col(table.time_column).cast("date")))
     return stored.read()
 
 

@@ -33,7 +33,8 @@ def upsert_daily_query_totals(
 
     The ``cutoffs`` divide the log by ``logged_at`` into deliveries numbered from 1; the last takes the rest,
     null included. Those in ``offered`` are merged in turn. Late rows correct the day they started on, and a
-    delivery that is offered again, in this run or a later one, changes nothing.
+    delivery that is offered again, in this run or a later one, changes nothing. So while the log still grows,
+    add cutoffs and offer only the deliveries that they close.
     """
     audit = Logs(spark, source).query_audit
     periods = dict(enumerate(pairwise([None, *sorted(cutoffs), None]), start=1))

@@ -1,6 +1,7 @@
 """Stored tables. Each is plain Parquet with one folder per day, so a change costs only the days it touches."""
 
 import json
+import re
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -36,8 +37,8 @@ class DayTable:
 
     def days(self) -> set[date]:
         """The days that have a folder."""
-        values = (name.removeprefix(f"{self.day_column}=") for name in self.path.list_names())
-        return {date.fromisoformat(value) for value in values if value[0].isdigit()}
+        folders = (re.fullmatch(rf"{self.day_column}=([0-9-]+)", name) for name in self.path.list_names())
+        return {date.fromisoformat(folder[1]) for folder in folders if folder}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows. With ``days``, only those days' folders are listed and read."""

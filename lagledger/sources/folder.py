@@ -1,10 +1,14 @@
 """Source tables kept as Parquet: ``<folder>/<table>.parquet``, each one file or a directory of files."""
 
 import os
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lagledger.files import FileVersion, SharedPath
+from lagledger.sinks.tables import DayTable
 from lagledger.sources.schemas import SourceError, Table
 
 Folder = str | os.PathLike
@@ -18,11 +22,24 @@ def table_path(folder: SharedPath, table: Table) -> SharedPath:
     return folder / f"{table.name}.parquet"
 
 
-def read_parquet(spark: SparkSession, folder: Folder, table: Table) -> DataFrame:
-    """Read a table under its declared schema, followed by the columns it is partitioned by, if any."""
-    path = table_path(SharedPath(spark, folder), table)
-    if not _check_first_file(path, table) and not (path / "_SUCCESS").exists():
+def log_by_day(folder: SharedPath, log: Table) -> DayTable:
+    """A log that is stored by ``log_date``, the date on which its rows started."""
+    schema = StructType([*log.schema, StructField("log_date", DateType())])
+    return DayTable(table_path(folder, log), schema, "log_date")
+
+
+def read_parquet(
+    spark: SparkSession, folder: Folder, table: Table, needs_day: Callable[[date], bool] | None = None
+) -> DataFrame:
+    """Read a table under its declared schema. Of a log stored by day, only the needed days are even listed."""
+    root = SharedPath(spark, folder)
+    path = table_path(root, table)
+    first_file = _check_first_file(path, table)
+    if not first_file and not (path / "_SUCCESS").exists():
         raise SourceError(f"{table.name} has no files at {path}; its last load may have failed")
+    if needs_day and first_file and f"/{path.name}/log_date=" in first_file.path:
+        stored = log_by_day(root, table)
+        return stored.read(list(filter(needs_day, stored.days())))
     return spark.read.schema(table.schema).parquet(str(path))
 
 
@@ -42,7 +59,7 @@ def stream_parquet(
     return reader.parquet(location).select(table.schema.names)
 
 
-def _check_first_file(path: SharedPath, table: Table) -> bool:
+def _check_first_file(path: SharedPath, table: Table) -> FileVersion | None:
     """Check a table's first file, if it has any. A declared schema alone would read a missing column as nulls."""
     if not path.exists():
         raise SourceError(f"{table.name} was not found at {path}")
@@ -50,4 +67,4 @@ def _check_first_file(path: SharedPath, table: Table) -> bool:
     if version and _checked.get(table.name) != version:
         table.check(path.spark.read.parquet(version.path).schema)
         _checked[table.name] = version
-    return version is not None
+    return version

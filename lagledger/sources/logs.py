@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
@@ -73,7 +73,7 @@ class Logs:
     def read(self, table: Table) -> DataFrame:
         """A table with exactly its declared columns."""
         if table.name not in self._opened:
-            self._opened[table.name] = self._open(table).to(table.schema)
+            self._opened[table.name] = self._on_chosen_days(self._open(table).to(table.schema), table)
         return self._opened[table.name]
 
     def with_rows(self, table: Table, rows: DataFrame) -> "Logs":
@@ -90,23 +90,18 @@ class Logs:
                 raise ValueError(f"the output would overwrite the source, {self.source}")
 
     def _open(self, table: Table) -> DataFrame:
-        wanted = self._on_chosen_days(F.col(table.time_column)) if table.time_column else F.lit(True)
         if isinstance(self.source, Database):
-            return self.source.read(self.spark, table, self.first_day, self.last_day).where(wanted)
+            return self.source.read(self.spark, table, self.first_day, self.last_day)
         if isinstance(self.source, Mapping):
             if table.name not in self.source:
                 raise SourceError(f"{table.name} is not among the given tables")
             table.check(self.source[table.name].schema)
-            return self.source[table.name].where(wanted)
-        rows = read_parquet(self.spark, self.source, table)
-        if "log_date" in rows.columns:
-            wanted &= self._on_chosen_days(day_start(F.col("log_date")))
-        return rows.where(wanted)
-
-    def _on_chosen_days(self, time: Column) -> Column:
-        chosen = F.lit(True)
-        if self.first_day:
-            chosen &= time >= day_start(self.first_day)
-        if self.last_day:
-            chosen &= time < day_start(self.last_day + timedelta(days=1))
-        return chosen
+            return self.source[table.name]
+        return read_parquet(self.spark, self.source, table, self.covers if self.first_day or self.last_day else None)
+
+    def _on_chosen_days(self, rows: DataFrame, table: Table) -> DataFrame:
+        if table.time_column and self.first_day:
+            rows = rows.where(F.col(table.time_column) >= day_start(self.first_day))
+        if table.time_column and self.last_day:
+            rows = rows.where(F.col(table.time_column) < day_start(self.last_day + timedelta(days=1)))
+        return rows

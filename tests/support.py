@@ -57,7 +57,8 @@ def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
     directory = folder / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     file = directory / f"part-{len(list(directory.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[name]), file)
+    pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[name]), directory / ".unfinished")
+    (directory / ".unfinished").rename(file)
 
 
 def write_source(folder: Path, **tables: Iterable[dict]) -> Path:

@@ -108,6 +108,10 @@ def test_compared_columns_resolve_aliases_and_skip_what_no_index_serves(evaluate
             "kits site equality"
         ],
         "select 1 from kits a join lots b using (id) where ambiguous = 1 and z.unknown = 1": [],
+        "select 1 from kits a where " + " or ".join(f"a.n = {n}" for n in range(5_000)) + " or a.last > 0": [
+            "kits last range",
+            "kits n equality",
+        ],
         "commit": [],
     }
     assert evaluate(described, cases) == cases

@@ -28,10 +28,12 @@ def test_a_history_is_cut_to_each_days_top_rows_before_the_shuffle(spark, small_
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize("report", [SLOWEST_SAVED_QUERIES, SLOWEST_API_CALLS], ids=lambda report: report.name)
-def test_lookup_tables_beyond_the_threshold_are_joined_in_lanes(spark, small_logs, report):
+@pytest.mark.parametrize(
+    ("report", "broadcast_keys"), [(SLOWEST_SAVED_QUERIES, {"_key"}), (SLOWEST_API_CALLS, {"_key", "report_date"})]
+)
+def test_lookup_tables_beyond_the_threshold_are_joined_in_lanes(spark, small_logs, report, broadcast_keys):
     plan = executed_plan(report.rank(Logs(spark, small_logs)))
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_key"}
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == broadcast_keys
     assert re.search(r"SortMergeJoin \[\w+#\w+, _lane", plan)
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
-from lagledger.plans.reports import digest, rankings
+from lagledger.plans.reports import digest, rankings, standard
 from lagledger.plans.reports.custom import run_sql
 from lagledger.plans.reports.history import store_report, write_report
 from lagledger.plans.reports.standard import MOST_ACTIVE_USERS, REPORTS
@@ -64,6 +64,16 @@ def test_slowest_api_calls(spark, example_logs, tmp_path):
     assert page.index(">/b<") < page.index(">/a<") < page.index(">/g<") < page.index(">/d<") < page.index(">/c<")
 
 
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(("probed", "kept"), [(3, ["/a", "/b", "/e", "/g"]), (2, ["/a", "/b", "/c", "/d", "/e", "/g"])])
+def test_shortlisting_calls_keeps_ties_and_gives_up_among_unknown_users(spark, example_logs, monkeypatch, probed, kept):
+    monkeypatch.setattr(standard, "PROBED_CALLS", probed)
+    logs = Logs.of_day_before(spark, example_logs, date(2024, 1, 16))
+    shortlist = standard.calls_in_contention(standard.dated_calls(logs), logs, limit=2)
+    assert [url for (url,) in tuples(shortlist.select("url"))] == kept
+    assert tuples(standard.SLOWEST_API_CALLS.rank(logs, limit=2).select("rank", "url")) == [(1, "/b"), (2, "/a")]
+
+
 def test_slowest_statements(spark, example_logs):
     assert tuples(rankings.slowest_statements(spark, example_logs).drop("start_time")) == [
         (1, "select 1", 90_000, "app"),
@@ -73,6 +83,15 @@ def test_slowest_statements(spark, example_logs):
     ]
 
 
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
+def test_one_days_report_is_the_start_of_that_day_in_a_longer_history(spark, awkward_logs, report):
+    day = date(2024, 1, 22)
+    history = tuples(report.rank(Logs(spark, awkward_logs), limit=2_000))
+    assert tuples(report.rank(Logs(spark, awkward_logs, day, day), limit=3)) == [
+        row for row in history if row[0] == day and row[1] <= 3
+    ]
+
+
 def test_a_report_overwrites_its_file(spark, example_logs, tmp_path):
     start = "<table><thead><tr><th>Title</th><th>Name</th><th>Time Taken (in seconds)</th></tr></thead><tbody>"
     file = tmp_path / "slowest_running_queries.html"

@@ -15,7 +15,7 @@ from lagledger.plans.storage.totals import upsert_daily_query_totals
 from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
 from lagledger.sinks.tables import DayTable, MergedTable
 from lagledger.sources import LOGS, TABLES, Logs
-from tests.support import assert_meets_definition, executed_plan, tuples
+from tests.support import assert_meets_definition, tuples
 
 
 def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark, awkward_logs, tmp_path):
@@ -30,7 +30,7 @@ def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark
         Logs.of_day_before(spark, source, date(2024, 1, 16)).api_calls for source in (tmp_path / "tables", awkward_logs)
     )
     assert tuples(stored) == tuples(original)
-    assert "PartitionFilters: [isnotnull(log_date" in executed_plan(stored)
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"log_date=2024-01-15"}
 
 
 def test_loading_replaces_days_that_the_source_no_longer_has(spark, awkward_logs, example_logs, tmp_path):

@@ -1,5 +1,6 @@
 """Streams give their defined result whatever the order of arrival, and wherever they are stopped."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
@@ -84,6 +85,25 @@ def test_a_match_is_found_across_midnight_whichever_side_comes_first(spark, tmp_
     assert tuples(matches.select("start_time")) == [(at("15 00:00:01"),), (at("20 23:59:59"),)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    first, second = records("call_id call_start_time", (1, at("15 12:00")), (2, at("14 12:00")))
+    source = write_source(tmp_path / "source", api_calls=[first])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_ingest_api_calls, spark, source, output=tmp_path, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            wait([job], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(source, "api_calls", [first, second])
+            # The first wait can end with a look for files that began before this one was added.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result().select("call_id")) == [(1,), (2,)]
+
+
 def test_calls_without_a_start_are_quarantined(spark, tmp_path):
     calls = records("call_id call_start_time", (1, at("15 12:00:00")), (2, None))
     stored = stream_ingest_api_calls(spark, write_source(tmp_path / "source", api_calls=calls), output=tmp_path)
