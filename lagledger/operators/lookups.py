@@ -85,6 +85,15 @@ def with_title(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:
 
 
 def with_known_flag(rows: DataFrame, key: str, ids: DataFrame, flag: str, origin: DataFrame) -> DataFrame:
-    """Add a ``flag`` column that tells whether ``key`` occurs in ``ids``, a frame of one unique column."""
-    found = lookup(rows, ids.toDF(key).withColumn(flag, F.lit(True)), [key], "left", origin)
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    """Add a ``flag`` column that tells whether ``key`` occurs in ``ids``, a frame of one unique column.
+
+    If the ids are too many to broadcast, the keys of ``origin`` that are *not* among them are looked up
+    instead. Those are usually far fewer, which spares the rows a shuffle.
+    """
+    ids = ids.toDF(key)
+    if fits_broadcast(ids):
+        found = lookup(rows, ids.withColumn(flag, F.lit(True)), [key], "left", origin)
+        return found.withColumn(flag, F.col(flag).isNotNull())
+    strays = materialize(origin.select(key).distinct().join(ids, key, "left_anti"))
+    found = lookup(rows, strays.withColumn(flag, F.lit(False)), [key], "left", origin)
+    return found.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))

@@ -10,11 +10,11 @@ from lagledger.functions.text import is_utf8
 from lagledger.operators.copies import count_copies, expand_copies
 from lagledger.operators.lookups import with_known_flag
 from lagledger.session import run_side_by_side
-from lagledger.sinks.scratch import Output, cached, output_folder
+from lagledger.sinks.scratch import Output, materialize, output_folder, short_lived_tables
 from lagledger.sinks.tables import overwrite_table
-from lagledger.sources import LOGS, TABLES, Logs, Source, Table
+from lagledger.sources import LOGS, Logs, Source, Table
 from lagledger.sources.folder import table_path
-from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT
+from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT, SAVED_QUERIES, USERS
 
 REPEATED = "repeated"
 
@@ -24,13 +24,15 @@ def validate_logs(spark: SparkSession, source: Source, *, output: Output = None)
 
     Faulty rows go to ``<output>/quarantine`` with their ``broken_rules``, and the others to
     ``<output>/clean``. Together the two hold exactly the input. Each copy of a row after the first breaks
-    the rule ``repeated``, and ``any`` counts the rows that break at least one rule.
+    the rule ``repeated``, and ``any`` counts the rows that break at least one rule. The clean folder also
+    gets the lookup tables, so it can be the source of any job.
     """
     logs = Logs(spark, source)
-    for table in TABLES:
-        logs.read(table)
+    logs.check_all_tables()
     folder = output_folder(spark, output)
     logs.check_apart_from(folder / "clean", folder / "quarantine")
+    for table in (USERS, SAVED_QUERIES):
+        overwrite_table(logs.read(table), table_path(folder / "clean", table))
     counts = run_side_by_side(spark, lambda table: _validate(logs, table, folder), LOGS)
     return reduce(DataFrame.unionByName, counts)
 
@@ -39,7 +41,8 @@ def _validate(logs: Logs, table: Table, folder: SharedPath) -> DataFrame:
     columns = table.schema.names
     distinct, rules = _with_rules(count_copies(logs.read(table)), logs, table)
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    with cached(distinct.select(*columns, broken.alias("broken_rules"), "copies")) as checked:
+    with short_lived_tables(logs.spark):
+        checked = materialize(distinct.select(*columns, broken.alias("broken_rules"), "copies"))
         faulty = F.size("broken_rules") > 0
         repeats = checked.where(F.col("copies") > 1).withColumns(
             {"broken_rules": F.array_append("broken_rules", REPEATED), "copies": F.col("copies") - 1}

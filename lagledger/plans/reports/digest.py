@@ -15,7 +15,7 @@ from lagledger.operators.presentation import TABLE_END, html_rows, present, tabl
 from lagledger.plans.reports.standard import REPORTS
 from lagledger.sinks.scratch import Output, checkpoint, materialize, output_folder
 from lagledger.sinks.tables import DayTable
-from lagledger.sources import TABLES, Logs, Source
+from lagledger.sources import Logs, Source
 
 DIGEST_FILE = "digest.html"
 FINISHED_MARKER = "_FINISHED"
@@ -130,5 +130,4 @@ def digest_sections(logs: Logs, link_base: str) -> DataFrame:
 def _check_inputs(logs: Logs, link_base: str) -> None:
     if not link_base:
         raise ValueError("a digest needs the link base: the address of the application's query screen")
-    for table in TABLES:
-        logs.read(table)
+    logs.check_all_tables()

@@ -21,12 +21,12 @@ def scan_log_table(spark: SparkSession, source: Source, *, output: Output = None
     The manifest is computed from the stored rows.
     """
     logs = Logs(spark, source)
-    opened = {table.name: logs.read(table) for table in TABLES}
+    logs.check_all_tables()
     folder = output_folder(spark, output) / "tables"
     logs.check_apart_from(folder)
 
     def load(table: Table) -> DataFrame:
-        return _manifest(_store(opened[table.name], table, folder), table)
+        return _manifest(_store(logs.read(table), table, folder), table)
 
     return reduce(DataFrame.unionByName, run_side_by_side(spark, load, TABLES))
 

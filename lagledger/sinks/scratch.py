@@ -77,16 +77,6 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _application_folder(spark: SparkSession) -> str:
     if spark.sparkContext not in _application_folders:
         _application_folders[spark.sparkContext] = str(TemporaryFolder(shared_folder(spark)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagledger.files import SharedPath
-from lagledger.sinks.scratch import cached
+from lagledger.sinks.scratch import materialize
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[date]:
@@ -114,11 +114,11 @@ class MergedTable:
         """Add a delivery's rows to the stored rows of the same days, and store what ``combine`` makes of both."""
 
         def revise(table: DayTable) -> tuple[DataFrame, set[date]]:
-            days = days_in(rows, table.day_column)
-            return combine(table.read(days).unionByName(rows)), days
+            delivered = materialize(rows)
+            days = days_in(delivered, table.day_column)
+            return combine(table.read(days).unionByName(delivered)), days
 
-        with cached(rows):
-            self.apply(delivery, revise)
+        self.apply(delivery, revise)
 
     def apply(self, delivery: int, revise: Callable[[DayTable], tuple[DataFrame, set[date]]]) -> None:
         """Apply a delivery unless it is applied. ``revise`` returns the arguments for ``replace_days``."""

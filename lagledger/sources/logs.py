@@ -15,6 +15,7 @@ from lagledger.sources.schemas import (
     QUERY_AUDIT,
     SAVED_QUERIES,
     SLOW_LOG,
+    TABLES,
     USERS,
     SourceError,
     Table,
@@ -82,6 +83,11 @@ class Logs:
         logs._opened[table.name] = rows
         return logs
 
+    def check_all_tables(self) -> None:
+        """Raise now if any table is missing or malformed, rather than halfway through a job's writes."""
+        for table in TABLES:
+            self.read(table)
+
     def check_apart_from(self, *folders: SharedPath) -> None:
         """Raise if the source is one of the folders whose tables a job is about to overwrite."""
         if isinstance(self.source, Folder):

@@ -46,10 +46,7 @@ def stream_slow_run_alerts(
     time = F.col("time_of_exec")
 
     def handle(batch: DataFrame, number: int) -> None:
-        slow = counted_rows(batch.where(time.isNotNull() & (F.col("time_to_finish") >= SLOW_RUN_MS)))
-        arrived = materialize(
-            slow.select("audit_id", "query_id", time, "time_to_finish", time.cast("date").alias("log_date")).distinct()
-        )
+        arrived = materialize(batch.distinct())
         touched = days_in(arrived, "log_date")
         if not touched:
             return
@@ -59,13 +56,17 @@ def stream_slow_run_alerts(
         earlier = slow_runs.read_before(number, days)
         alerts.apply(number, lambda table: _revise(table, days, arrived, earlier, Logs(spark, source)))
 
-    run_stream(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch), folder, handle, every)
+    audit = stream_parquet(spark, source, QUERY_AUDIT, files_per_batch)
+    slow = counted_rows(audit.where(time.isNotNull() & (F.col("time_to_finish") >= SLOW_RUN_MS)))
+    runs = slow.select("audit_id", "query_id", time, "time_to_finish", time.cast("date").alias("log_date"))
+    run_stream(runs, folder, handle, every)
     return alerts.read().drop("log_date")
 
 
 def _revise(
     table: DayTable, days: set[date], arrived: DataFrame, earlier: DataFrame, logs: Logs
 ) -> tuple[DataFrame, set[date]]:
+    """The alerts of some days, now that runs have ``arrived`` on top of the ``earlier`` ones of those days."""
     time = F.col("time_of_exec")
     stored = table.read(days)
     restart = F.coalesce(F.max(F.when(time < F.col("earliest"), time)), F.min("earliest"))

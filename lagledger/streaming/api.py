@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.functions.times import elapsed_seconds, hour_start
-from lagledger.sinks.scratch import Output, cached, output_folder
+from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import AppendTable, MergedTable
 from lagledger.sources.folder import Folder, stream_parquet
 from lagledger.sources.schemas import API_CALLS
@@ -36,12 +36,11 @@ def stream_ingest_api_calls(
     start = F.col("call_start_time")
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch) as arrived:
-            arrived.where(start.isNull()).write.mode("overwrite").parquet(str(folder / f"quarantine/batch={number}"))
-            dated = arrived.where(start.isNotNull()).withColumn("log_date", start.cast("date"))
-            days, lowest, highest = dated.agg(F.collect_set("log_date"), F.min("call_id"), F.max("call_id")).first()
-            stored = calls.read_before(number, days).where(F.col("call_id").between(lowest, highest))
-            calls.append(number, dated.dropDuplicates(["call_id"]).join(stored, "call_id", "left_anti"))
+        batch.where(start.isNull()).write.mode("overwrite").parquet(str(folder / f"quarantine/batch={number}"))
+        dated = batch.where(start.isNotNull()).withColumn("log_date", start.cast("date"))
+        days, lowest, highest = dated.agg(F.collect_set("log_date"), F.min("call_id"), F.max("call_id")).first()
+        stored = calls.read_before(number, days).where(F.col("call_id").between(lowest, highest))
+        calls.append(number, dated.dropDuplicates(["call_id"]).join(stored, "call_id", "left_anti"))
 
     run_stream(stream_parquet(spark, source, API_CALLS, files_per_batch), folder, handle, every)
     return calls.read().drop("logged_at", "batch")
@@ -69,7 +68,8 @@ def stream_api_last_24_hours(
     def handle(batch: DataFrame, number: int) -> None:
         windows.merge(number, _hours_in_windows(batch), _add_up_windows)
 
-    run_stream(stream_parquet(spark, source, API_CALLS, files_per_batch), folder, handle, every)
+    calls = stream_parquet(spark, source, API_CALLS, files_per_batch).dropna(subset="call_start_time")
+    run_stream(calls.select("method", "call_start_time", "call_end_time"), folder, handle, every)
     return windows.read().drop("start_date")
 
 
@@ -78,8 +78,7 @@ def _hours_in_windows(calls: DataFrame) -> DataFrame:
     seconds = elapsed_seconds(start, F.col("call_end_time"))
     window_start = F.col("hour") - F.make_dt_interval(hours=F.col("hours_back"))
     return (
-        calls.where(start.isNotNull())
-        .groupBy(hour_start(start).alias("hour"), "method")
+        calls.groupBy(hour_start(start).alias("hour"), "method")
         .agg(
             F.count("*").alias("calls"),
             F.count_if(seconds >= SLOW_CALL_SECONDS).alias("slow_calls"),

@@ -14,7 +14,7 @@ def run_stream(
     """Pass each batch and its number to ``handle``, and record the progress in ``folder``.
 
     After a stop the unfinished batch comes again, with the same rows and number, so handling a batch twice
-    must change nothing.
+    must change nothing. Only filters and projections made on ``rows`` reach the scan, not those made on a batch.
     """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:

@@ -39,13 +39,15 @@ def stream_query_sittings(
     sittings = MergedTable(folder, _SCHEMA, "last_date")
 
     def handle(batch: DataFrame, number: int) -> None:
-        sittings.apply(number, lambda table: _revise(table, batch.dropna(subset=["run_by", "time_of_exec"])))
+        sittings.apply(number, lambda table: _revise(table, batch))
 
-    run_stream(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch), folder, handle, every)
+    audit = stream_parquet(spark, source, QUERY_AUDIT, files_per_batch).dropna(subset=["run_by", "time_of_exec"])
+    run_stream(audit.select("run_by", "time_of_exec", "time_to_finish"), folder, handle, every)
     return sittings.read().drop("last_date")
 
 
 def _revise(table: DayTable, rows: DataFrame) -> tuple[DataFrame, set[date]]:
+    """The stored sittings that new rows could reach, merged with those rows, and the days they came from."""
     (earliest,) = rows.agg(F.min("time_of_exec")).first()
     if earliest is None:
         return table.read([]), set()

@@ -53,6 +53,7 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_logs, tmp
         )
         assert clean + faulty == given
         assert set(clean.values()) == {1}
+    assert tuples(validate_logs(spark, tmp_path / "clean").select("failing_rows").distinct()) == [(0,)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine/slow_log.parquet"))
     assert all(("no_time" in row.broken_rules) == (row.start_time is None) for row in quarantine.collect())
 
