@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagledger.defaults import FIRST_PREDICTED_DAY
@@ -11,6 +11,8 @@ from lagledger.functions.times import HOUR, day_start, from_micros, micros_betwe
 from lagledger.sources import Logs, Source
 
 HOURS_PER_WEEK = 7 * 24
+# The number of calls, over all training weeks, at which an hour's own history counts as much as similar days'.
+CALLS_FOR_HALF_TRUST = 400
 
 
 def forecast_hourly_api_load(
@@ -18,34 +20,42 @@ def forecast_hourly_api_load(
 ) -> DataFrame:
     """Forecast API calls for the 168 hours from ``first_day``, from the weeks before, beside the actual calls.
 
-    A day's volume is the mean of the same weekday. How it spreads over the hours is learned from all working
-    days together, or all weekend days, which is steadier than one weekday's few samples. A one-off burst is
-    first cut to about twice its hour's median.
+    A busy hour is forecast by its own mean, after a one-off burst is cut to about twice its median. A quiet
+    hour's mean is mostly chance, so it leans on similar days: its weekday's volume, spread over the hours as
+    on all working days together, or all weekend days.
     """
     first_known = first_day - timedelta(weeks=training_weeks)
-    calls = Logs(spark, source, first_known, first_day + timedelta(days=6)).api_calls
-    hour = quotient(micros_between(day_start(first_known), F.col("call_start_time")), HOUR)
-    every_hour = spark.range(0, (training_weeks + 1) * HOURS_PER_WEEK, numPartitions=1).toDF("hour")
-    counts = (
-        calls.select(hour.alias("hour"), F.lit(1).alias("calls"))
-        .unionByName(every_hour.withColumn("calls", F.lit(0)))
-        .groupBy("hour")
-        .agg(F.sum("calls").alias("calls"))
+    counts = _calls_per_hour(Logs(spark, source, first_known, first_day + timedelta(days=6)))
+
+    hour, calls = F.col("hour"), F.col("calls")
+    known = hour < training_weeks * HOURS_PER_WEEK
+    slots = (
+        counts.withColumn("hour_start", from_micros(to_micros(day_start(first_day)) + hour % HOURS_PER_WEEK * HOUR))
+        .withColumn("ceiling", 2 * F.median(F.when(known, calls)).over(Window.partitionBy("hour_start")) + 10)
+        .groupBy("hour_start")
+        .agg(
+            F.max(F.when(~known, calls)).alias("actual_calls"),
+            F.avg(F.when(known, F.least(calls, "ceiling"))).alias("own"),
+        )
     )
 
-    known = F.col("hour") < training_weeks * HOURS_PER_WEEK
-    hour_start = from_micros(to_micros(day_start(first_day)) + F.col("hour") % HOURS_PER_WEEK * HOUR)
-    slots = counts.groupBy(hour_start.alias("hour_start")).agg(
-        F.max(F.when(~known, F.col("calls"))).alias("actual_calls"),
-        F.collect_list(F.when(known, F.col("calls"))).alias("history"),
-        (2 * F.median(F.when(known, F.col("calls"))) + 10).alias("ceiling"),
-    )
-    capped = F.aggregate("history", F.lit(0.0), lambda total, count: total + F.least(count, F.col("ceiling")))
     weekday = F.weekday(F.col("hour_start").cast("date"))
-    slots = slots.withColumns({"usual": capped / training_weeks, "weekend": weekday >= 5})
 
-    day_volume, hour_volume, volume = (
-        F.sum("usual").over(Window.partitionBy("weekend", *keys)) for keys in ([weekday], [F.hour("hour_start")], [])
-    )
-    forecast = F.coalesce(day_volume * F.try_divide(hour_volume, volume), F.lit(0.0))
+    def volume_on_similar_days(*within: Column) -> Column:
+        return F.sum("own").over(Window.partitionBy(weekday >= 5, *within))
+
+    hour_share = F.try_divide(volume_on_similar_days(F.hour("hour_start")), volume_on_similar_days())
+    slots = slots.withColumn("pooled", F.coalesce(volume_on_similar_days(weekday) * hour_share, F.lit(0.0)))
+    evidence = F.col("pooled") * training_weeks
+    trust = evidence / (evidence + CALLS_FOR_HALF_TRUST)
+    forecast = trust * F.col("own") + (1 - trust) * F.col("pooled")
     return slots.select("hour_start", "actual_calls", forecast.alias("forecast_calls"))
+
+
+def _calls_per_hour(logs: Logs) -> DataFrame:
+    """The ``calls`` in every ``hour`` that the logs cover, numbered from 0."""
+    hours = 24 * ((logs.last_day - logs.first_day).days + 1)
+    every_hour = logs.spark.range(0, hours, numPartitions=1).toDF("hour").withColumn("calls", F.lit(0))
+    hour = quotient(micros_between(day_start(logs.first_day), F.col("call_start_time")), HOUR)
+    calls = logs.api_calls.select(hour.alias("hour"), F.lit(1).alias("calls"))
+    return calls.unionByName(every_hour).groupBy("hour").agg(F.sum("calls").alias("calls"))
