@@ -10,10 +10,19 @@ from typing import Any, get_args, get_origin
 
 from lagledger.jobs import Job, all_jobs
 from lagledger.session import start_session
-from lagledger.sources import Database
+from lagledger.sources import Database, SourceError
 
 # Options that describe a site or a period. Their defaults in the library are examples, so they must be given.
 _REQUIRED = {"link_base", "output", "first_day", "last_day", "cutoffs", "offered"}
+# Options that many jobs share. A job's description explains those of its own.
+_HELP = {
+    "as_of": "the date of the run, like 2024-01-16",
+    "link_base": "the address of the application's query screen, for links to saved queries",
+    "output": "the folder for the job's files and tables",
+    "limit": "the number of rows in each list",
+    "every": "keep running, and look for new files at this interval, like '1 minute'",
+    "files_per_batch": "the most files to take in at once",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,7 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     folder, settings_file, result_path = (options.pop(name, None) for name in ("source", "database", "result"))
     source = folder or Database(**json.loads(settings_file.read_text(encoding="utf-8")))
 
-    result = job(start_session(), source, **options)
+    try:
+        result = job(start_session(), source, **options)
+    except SourceError as error:
+        raise SystemExit(f"lagledger: {error}") from error
     if result_path:
         result.write.parquet(result_path)
     else:
@@ -34,9 +46,14 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, with a command for every job."""
     parser = argparse.ArgumentParser(prog="lagledger", description="Reports and analytics over database logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for name, job in sorted(all_jobs().items()):
+        description = inspect.getdoc(job).replace("``", "`")
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_source_options(command, job)
         command.add_argument("--result", help="a new Parquet folder for the result; without it, rows are printed")
         for parameter in inspect.signature(job).parameters.values():
@@ -58,6 +75,7 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "*"
     if parameter.name in _REQUIRED:
-        return {**option, "required": True}
+        return {**option, "required": True, "help": _HELP.get(parameter.name)}
     default = date.today() if parameter.name == "as_of" else parameter.default
-    return {**option, "default": default, "help": None if default is None else "default: %(default)s"}
+    shown_default = "" if default is None else "(default: %(default)s)"
+    return {**option, "default": default, "help": f"{_HELP.get(parameter.name, '')} {shown_default}".strip() or None}

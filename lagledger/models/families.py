@@ -1,35 +1,32 @@
 """Families of slow statements that one fix could serve."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import positive_part
 from lagledger.functions.statements import compared_columns, named_tables, statement_outline
+from lagledger.functions.text import fingerprint
 from lagledger.operators.graphs import chain_roots
 from lagledger.operators.lookups import lookup
 from lagledger.plans.statements.shapes import shaped_statements
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
 
-# Two shapes with a similarity of 0.6 meet in at least one of these MinHash bands 97 times in 100.
-BANDS = 8
-HASHES_PER_BAND = 2
 
-
-def statement_families(spark: SparkSession, source: Source, *, min_similarity: float = 0.6) -> DataFrame:
+def statement_families(spark: SparkSession, source: Source) -> DataFrame:
     """Sort statement shapes into families whose members differ only in some fields, joins or filters.
 
-    What a fix depends on is a shape's traits: its tables and the columns it compares. Similarity is the
-    Jaccard index of two shapes' traits. Each shape follows the most similar costlier shape with the same
-    verb and first table, and a family is all that lead to one head, its costliest shape. Candidates are the
-    costliest shapes of its MinHash buckets, so the work grows with the shapes and not with their pairs.
+    What a fix depends on is a shape's subject, its verb and first table, and its traits: the tables it joins
+    and the columns it filters on. Shapes of one subject are neighbours if they have the same traits, or
+    share some and each has at most one that the other lacks. Every shape follows its costliest neighbour
+    uphill, and a family is all that arrive at one head. This is mode-seeking clustering, so the data sets
+    the number of families.
 
     Returns one row per shape, with its family's id, head and totals.
     """
     shapes = materialize(_shapes_with_traits(Logs(spark, source)))
-    heads = chain_roots(_closest_costlier(shapes, min_similarity))
     members = materialize(
-        shapes.join(heads, "node", "left").select(
+        shapes.join(chain_roots(_costliest_neighbours(shapes)), "node", "left").select(
             F.coalesce("root", "node").alias("family_id"),
             F.col("root").isNull().alias("is_head"),
             "shape",
@@ -47,9 +44,14 @@ def statement_families(spark: SparkSession, source: Source, *, min_similarity: f
 
 
 def _shapes_with_traits(logs: Logs) -> DataFrame:
+    """Each shape's cost, ``subject`` and ``traits``. A statement without tables has its words as traits."""
     outline, tables = F.col("outline"), F.col("tables")
-    columns = F.transform(compared_columns(outline), lambda use: F.concat_ws(".", use.table_name, use.column_name))
-    traits = F.when(F.size(tables) > 0, F.concat(tables, columns)).otherwise(F.split(outline, r"\W+"))
+    first_table = F.get(tables, 0)
+    filters = F.transform(
+        F.filter(compared_columns(outline), lambda column: column.use != "join"),
+        lambda column: F.concat_ws(".", column.table_name, column.column_name),
+    )
+    traits = F.coalesce(F.concat(F.array_remove(tables, first_table), filters), F.split(outline, r"\W+"))
     return (
         shaped_statements(logs)
         .groupBy("shape")
@@ -61,31 +63,29 @@ def _shapes_with_traits(logs: Logs) -> DataFrame:
             "statements",
             "total_us",
             F.sha2("shape", 256).alias("node"),
-            F.concat_ws(" ", F.regexp_extract(outline, r"[a-z]+", 0), F.get(tables, 0)).alias("subject"),
-            F.array_distinct(F.transform(traits, lambda trait: F.xxhash64(trait))).alias("traits"),
+            F.concat_ws(":", F.regexp_extract(outline, "[a-z]+", 0), first_table).alias("subject"),
+            F.sort_array(F.array_distinct(traits)).alias("traits"),
         )
     )
 
 
-def _closest_costlier(shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """Links from a shape to its ``parent``. Cost rises along them, so they form no cycle."""
-
-    def bucket(band: Column) -> Column:
-        def min_hash(number: int) -> Column:
-            return F.array_min(F.transform("traits", lambda trait: F.xxhash64(band, F.lit(number), trait)))
-
-        return F.xxhash64(band, *map(min_hash, range(HASHES_PER_BAND)))
+def _costliest_neighbours(shapes: DataFrame) -> DataFrame:
+    """Links from a shape to its ``parent``, a costlier neighbour. Cost rises along them, so they form no cycle.
 
-    same_traits = F.xxhash64(F.sort_array("traits"))
-    buckets = F.array_append(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket), same_traits)
-    placed = materialize(shapes.select("subject", F.explode(buckets).alias("bucket"), "total_us", "node", "traits"))
-    leaders = placed.groupBy("subject", "bucket").agg(F.max(F.struct("total_us", "node", "traits")).alias("leader"))
-
-    shared, either = (F.size(combine("traits", "leader.traits")) for combine in (F.array_intersect, F.array_union))
+    A shape is filed under its traits, and under each way of leaving one out. Its neighbours are exactly the
+    shapes filed with it, so the costliest is found from one maximum per key and no pairs are formed.
+    """
+    droppable = F.filter("traits", lambda _: F.size("traits") > 1)
+    variants = F.array_append(F.transform(droppable, lambda trait: F.array_remove("traits", trait)), F.col("traits"))
+    filed = materialize(
+        shapes.withColumn("variant", F.explode(variants)).select(
+            fingerprint(F.concat_ws(" ", "subject", "variant")).alias("key"), "total_us", "node"
+        )
+    )
+    costliest = filed.groupBy("key").agg(F.max(F.struct("total_us", "node")).alias("costliest"))
     return (
-        lookup(placed, leaders, ["subject", "bucket"], origin=placed)
-        .withColumn("similarity", shared / either)
-        .where((F.col("node") != F.col("leader.node")) & (F.col("similarity") >= min_similarity))
+        lookup(filed, costliest, ["key"], origin=filed)
         .groupBy("node")
-        .agg(F.max(F.struct("similarity", "leader.total_us", "leader.node"))["node"].alias("parent"))
+        .agg(F.max("costliest")["node"].alias("parent"))
+        .where(F.col("parent") != F.col("node"))
     )

@@ -70,14 +70,14 @@ class OrderedRows:
         return replace(self, rows=rows.drop("_part", "_carry"))
 
     def _carry(self, totals: dict[str, Running]) -> DataFrame:
-        """What each slice inherits. Only its first key can have begun earlier: one row per slice at most.
-
-        The window here holds one row per slice as well, so without keys it is safe to leave it unpartitioned.
-        """
+        """What each slice inherits. Only its first key can have begun earlier: one row per slice at most."""
         parts = self.rows.groupBy(SLICE, *self.keys).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # A key has one row per slice here. Without keys, all slices are one such group; naming it spares the
+        # log Spark's warning that all data is moving to one partition.
+        groups = self.keys or [F.col(SLICE) >= 0]
+        earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*(total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()))
         carried = parts.select(
             F.struct(SLICE, *self.keys).alias("_part"),

@@ -33,6 +33,11 @@ def test_without_a_result_folder_rows_are_printed(example_logs, capsys):
     assert "Cy Diaz" in capsys.readouterr().out
 
 
+def test_a_missing_source_ends_the_run_with_a_message(tmp_path):
+    with pytest.raises(SystemExit, match="lagledger: users was not found"):
+        cli.main(["user_full_names", "--source", str(tmp_path)])
+
+
 def test_reports_default_to_today_and_need_the_sites_settings(capsys):
     arguments = ["daily_digest", "--source", "in", "--output", "out"]
     assert cli.build_parser().parse_args([*arguments, "--link-base", "https://h.example"]).as_of == date.today()
