@@ -12,8 +12,8 @@ from lagledger.jobs import Job, all_jobs
 from lagledger.session import start_session
 from lagledger.sources import Database, SourceError
 
-# Options that describe a site or a period. Their defaults in the library are examples, so they must be given.
-_REQUIRED = {"link_base", "output", "first_day", "last_day", "cutoffs", "offered"}
+# Options whose defaults in the library are only examples, so they must be given.
+_REQUIRED = {"link_base", "output", "first_day", "last_day", "cutoffs", "offered", "rerun_limit"}
 # Options that many jobs share. A job's description explains those of its own.
 _HELP = {
     "as_of": "the date of the run, like 2024-01-16",

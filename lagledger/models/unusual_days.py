@@ -12,6 +12,8 @@ from lagledger.sources import Source
 MEASURES = {"audit_rows": 20, "query_seconds": 600, "calls": 50, "unfinished_calls": 10}
 # The least spread assumed of a measure's logarithm, so that a steady account isn't flagged for a small rise.
 MIN_SPREAD = 0.3
+# The number of days at which an account's own spread counts as much as the average account's.
+DAYS_FOR_HALF_TRUST = 10
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
@@ -23,8 +25,8 @@ def unusual_user_days(
 
     For each measure, an account's normal is the median of the days on which it had any, and its spread the
     median deviation from that, on a logarithmic scale. The unusual days themselves don't move either. The
-    spread is never less than that of the average account. With fewer than ``min_days`` such days, an account
-    is compared with all accounts instead.
+    fewer such days, the more the spread leans on that of the average account. With fewer than ``min_days``,
+    an account is compared with all accounts instead.
 
     ``score`` is the number of spreads by which a day exceeds the normal. Each listed day shows its
     highest-scoring ``measure``.
@@ -37,7 +39,9 @@ def unusual_user_days(
         F.avg(F.when(established, F.col("own_spread"))).alias("average_spread"),
     )
     normal = F.when(established, F.col("own_normal")).otherwise(F.col("all_normal"))
-    spread = F.when(established, F.greatest("own_spread", "average_spread")).otherwise(F.col("all_spread"))
+    trust = F.col("own_days") / (F.col("own_days") + DAYS_FOR_HALF_TRUST)
+    own_spread = trust * F.col("own_spread") + (1 - trust) * F.col("average_spread")
+    spread = F.when(established, own_spread).otherwise(F.col("all_spread"))
     finding = F.struct(
         F.round((F.col("level") - normal) / F.greatest(spread, F.lit(MIN_SPREAD)), 2).alias("score"),
         "measure",
@@ -46,6 +50,7 @@ def unusual_user_days(
         F.when(established, "own days").otherwise("all accounts").alias("compared_with"),
     )
     least = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(list(MEASURES.values())))[F.col("measure")]
+    # The broadcast has one row per measure.
     return (
         days.where(F.col("observed") >= least)
         .join(F.broadcast(per_measure), "measure")
