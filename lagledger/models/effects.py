@@ -51,14 +51,14 @@ class EffectsModel:
         (base,) = cells.withColumn("score", F.lit(0.0)).agg(F.coalesce(estimator(0.5), F.lit(0.0))).first()
         model = cls(base, {})
         for factor, prior_rows in factors.items():
-            effects = model.score(cells, origin=cells).groupBy(factor).agg(estimator(prior_rows).alias("effect"))
+            effects = model.score(cells).groupBy(factor).agg(estimator(prior_rows).alias("effect"))
             model = cls(base, {**model.effects, factor: materialize(effects)})
         return model
 
-    def score(self, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-        """Add each row's ``score``. ``origin`` is passed on to :func:`lookup`."""
-        rows = rows.withColumn("score", F.lit(self.base))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``score``."""
+        scored = rows.withColumn("score", F.lit(self.base))
         for factor, effects in self.effects.items():
-            rows = lookup(rows, effects, [factor], "left", origin)
-            rows = rows.withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0))).drop("effect")
-        return rows
+            scored = lookup(scored, effects, [factor], "left", origin=rows)
+            scored = scored.withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+        return scored

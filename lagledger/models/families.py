@@ -40,7 +40,7 @@ def statement_families(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("statements").alias("family_statements"),
         F.sum("total_us").alias("family_us"),
     )
-    return lookup(members, families, ["family_id"], origin=members).drop("is_head")
+    return lookup(members, families, ["family_id"]).drop("is_head")
 
 
 def _shapes_with_traits(logs: Logs) -> DataFrame:
@@ -84,7 +84,7 @@ def _costliest_neighbours(shapes: DataFrame) -> DataFrame:
     )
     costliest = filed.groupBy("key").agg(F.max(F.struct("total_us", "node")).alias("costliest"))
     return (
-        lookup(filed, costliest, ["key"], origin=filed)
+        lookup(filed, costliest, ["key"])
         .groupBy("node")
         .agg(F.max("costliest")["node"].alias("parent"))
         .where(F.col("parent") != F.col("node"))

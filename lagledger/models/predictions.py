@@ -40,7 +40,7 @@ def predict_run_time(spark: SparkSession, source: Source, *, first_day: date = F
     )
     model = EffectsModel.fit(runs.where("known"), F.log1p("actual_ms"), RUN_TIME_FACTORS, mean_shift)
     predicted = F.greatest(F.expm1("score"), F.lit(0.0)).alias("predicted_ms")
-    return model.score(runs.where(~F.col("known")), origin=runs).select("audit_id", "actual_ms", predicted)
+    return model.score(runs.where(~F.col("known"))).select("audit_id", "actual_ms", predicted)
 
 
 def predict_slow_api_calls(
@@ -66,5 +66,5 @@ def predict_slow_api_calls(
         .distinct()
     )
     model = EffectsModel.fit(calls.where("known"), F.col("slow").cast("int"), SLOW_CALL_FACTORS, log_odds_shift)
-    scored = model.score(calls.where(~F.col("known")), origin=calls)
+    scored = model.score(calls.where(~F.col("known")))
     return scored.select("call_id", "slow", probability(F.col("score")).alias("score"))

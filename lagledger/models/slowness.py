@@ -33,7 +33,7 @@ def query_and_user_slowness(
     pairs = pairs.withColumn("excess", F.col("total") - F.col("rows") * mean)
 
     queries = _solve_query_effects(pairs, penalty, tolerance)
-    explained = lookup(pairs, queries.select("query_id", "effect"), ["query_id"], origin=pairs)
+    explained = lookup(pairs, queries.select("query_id", "effect"), ["query_id"])
     users = _user_effects(explained, F.col("excess") - F.col("rows") * F.col("effect"), penalty)
     factors = queries.select(F.lit("query"), "query_id", "log_rows", F.exp("effect")).union(
         users.select(F.lit("user"), "run_by", "user_rows", F.exp("user_effect"))
@@ -75,7 +75,7 @@ def _starting_state(pairs: DataFrame, penalty: float) -> DataFrame:
     """Per query: the system's right-hand side, as the first residual, its diagonal entry and its row's sum."""
     rows = F.col("rows")
     user_share = rows / (F.col("user_rows") + penalty)
-    with_users = lookup(pairs, _user_effects(pairs, F.col("excess"), penalty), ["run_by"], origin=pairs)
+    with_users = lookup(pairs, _user_effects(pairs, F.col("excess"), penalty), ["run_by"])
     return materialize(
         with_users.groupBy("query_id").agg(
             F.sum(rows).alias("log_rows"),
@@ -88,10 +88,10 @@ def _starting_state(pairs: DataFrame, penalty: float) -> DataFrame:
 
 def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
     """Set ``image`` to the system's matrix times ``direction``."""
-    moved = lookup(pairs, state.select("query_id", "direction"), ["query_id"], origin=pairs)
+    moved = lookup(pairs, state.select("query_id", "direction"), ["query_id"])
     users = materialize(_user_effects(moved, F.col("rows") * F.col("direction"), penalty))
     absorbed = (
-        lookup(pairs, users, ["run_by"], origin=pairs)
+        lookup(pairs, users, ["run_by"])
         .groupBy("query_id")
         .agg(F.sum(F.col("rows") * F.col("user_effect")).alias("absorbed"))
     )

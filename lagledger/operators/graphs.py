@@ -28,7 +28,7 @@ def chain_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         known = reduce(DataFrame.unionByName, settled, pending)
         onward = known.toDF(*keys, "root", "next_root", "next_depth")
         jumped = materialize(
-            lookup(pending, onward, [*keys, "root"], "left", origin=pending).select(
+            lookup(pending, onward, [*keys, "root"], "left").select(
                 *keys,
                 "node",
                 F.coalesce("next_root", "root").alias("root"),

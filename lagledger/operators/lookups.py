@@ -10,8 +10,8 @@ from lagledger.functions.text import full_name
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs
 
-# A key is split into one lane per this fraction of all rows. That also bounds the number of split keys.
-LANES_PER_TABLE = 10_000
+# The lanes that a key would get if it held every row. It also bounds the number of keys that are split.
+LANES_FOR_ALL_ROWS = 10_000
 
 # Busy keys by the rows and columns they were counted in, so that repeated joins count them once.
 _counted_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] = WeakKeyDictionary()
@@ -24,19 +24,13 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by shuffle, with
     each busy key salted into as many lanes as its share of the rows calls for. Only those keys' table rows
-    are copied. Keys are counted in ``origin``, the stored rows that ``rows`` was filtered or summed from,
-    which takes a scan of the key alone. Without it, ``rows`` is stored first and counted itself.
+    are copied. Finding the busy keys reads the keys of ``rows`` once more. If ``rows`` is costly to compute,
+    give the stored rows that it was filtered or summed from as ``origin``, and those are counted instead.
     """
-    on = list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    if origin is None:
-        rows = origin = materialize(rows)
-
-    counted = _counted_keys.setdefault(origin, {})
-    if tuple(on) not in counted:
-        counted[tuple(on)] = _busy_keys(origin, on)
-    busy = F.broadcast(counted[tuple(on)])
+        return rows.join(F.broadcast(table), list(on), how)
+
+    busy = F.broadcast(_busy_keys(rows if origin is None else origin, tuple(on)))
     lanes = F.coalesce("_lanes", F.lit(1))
     # The salt is the input partition: unlike a hash of the row it also parts exact copies, and unlike a
     # random number it comes out the same when a task is run again.
@@ -53,14 +47,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _busy_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The keys, null included, that need more than one lane: fewer than ``LANES_PER_TABLE`` of them."""
-    counts = rows.groupBy(on).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    lanes = F.least(F.ceil(F.col("_rows") / total * LANES_PER_TABLE), F.col("_rows")).cast("int")
-    busy = counts.select(F.struct(*on).alias("_key"), lanes.alias("_lanes")).where(F.col("_lanes") > 1)
-    # Both sides of the join must see the same lanes, even if the source is still being written to.
-    return materialize(busy)
+def _busy_keys(rows: DataFrame, on: tuple[str, ...]) -> DataFrame:
+    """The keys, null included, that need more than one lane: fewer than ``LANES_FOR_ALL_ROWS`` of them."""
+    counted = _counted_keys.setdefault(rows, {})
+    if on not in counted:
+        counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+        lanes = F.least(F.ceil(share * LANES_FOR_ALL_ROWS), F.col("_rows")).cast("int")
+        busy = counts.select(F.struct(*on).alias("_key"), lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+        # Both sides of a join must see the same lanes, even if the source is still being written to.
+        counted[on] = materialize(busy)
+    return counted[on]
 
 
 def user_names(users: DataFrame, id_column: str = "user_id") -> DataFrame:
@@ -92,7 +89,7 @@ def with_known_flag(rows: DataFrame, key: str, ids: DataFrame, flag: str, origin
     """
     ids = ids.toDF(key)
     if fits_broadcast(ids):
-        found = lookup(rows, ids.withColumn(flag, F.lit(True)), [key], "left", origin)
+        found = lookup(rows, ids.withColumn(flag, F.lit(True)), [key], "left")
         return found.withColumn(flag, F.col(flag).isNotNull())
     strays = materialize(origin.select(key).distinct().join(ids, key, "left_anti"))
     found = lookup(rows, strays.withColumn(flag, F.lit(False)), [key], "left", origin)

@@ -58,5 +58,5 @@ def route_transitions(spark: SparkSession, source: Source, *, max_gap_minutes: i
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("user_count"))
     )
     departures = pairs.groupBy("from_route").agg(F.sum("transitions").alias("departures"))
-    shared = lookup(pairs, departures, ["from_route"], origin=pairs)
+    shared = lookup(pairs, departures, ["from_route"])
     return shared.select(*pairs.columns, (F.col("transitions") / F.col("departures")).alias("share"))

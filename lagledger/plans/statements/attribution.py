@@ -24,7 +24,7 @@ def attribute_slow_statements(spark: SparkSession, source: Source) -> DataFrame:
     senders = matchable_audit_rows(logs.query_audit).withColumn("event", F.struct("audit_id", "query_id", "run_by"))
     nearest = nearest_event(statements.dropna(subset="text"), senders, "text", MATCH_TOLERANCE)
     matches = with_runner_name(nearest.select("text", "at", "event.*"), logs, "left")
-    return lookup(statements, matches, ["text", "at"], "left", origin=statements).select(
+    return lookup(statements, matches, ["text", "at"], "left").select(
         "start_time", "db", "query_time", "audit_id", "query_id", "run_by", "name"
     )
 

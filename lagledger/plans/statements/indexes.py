@@ -46,6 +46,7 @@ def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[st
         used = F.array_contains("uses", F.struct("table_name", "column_name", F.lit(use).alias("use")))
         return F.sum(F.when(used, F.col("statements")).otherwise(0)).alias(f"{use}_statements")
 
+    # A plain inline would make the planner add a filter that runs all the patterns a second time.
     candidates = (
         outlines.select("*", F.inline_outer("columns"))
         .where(F.col("table_name").isNotNull())

@@ -97,7 +97,7 @@ def _compared_with_usual(cells: DataFrame) -> DataFrame:
     three_kinds = cells.groupBy("kind").agg((F.sum("log_ms") / F.sum("rows")).alias("prior"))
     usual = (F.sum("log_ms") + F.max("prior") * PRIOR_ROWS) / (F.sum("rows") + PRIOR_ROWS)
     works = cells.join(F.broadcast(three_kinds), "kind").groupBy("kind", "work").agg(usual.alias("usual"))
-    return lookup(cells, materialize(works), ["kind", "work"], origin=cells).withColumns(
+    return lookup(cells, materialize(works), ["kind", "work"]).withColumns(
         {
             "log_ratio": F.col("log_ms") - F.col("rows") * F.col("usual"),
             "extra_ms": F.col("ms") - F.round(F.col("rows") * F.expm1("usual")).cast("long"),

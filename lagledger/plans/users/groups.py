@@ -44,4 +44,4 @@ def usage_groups(spark: SparkSession, source: Source, *, min_days: int = 3, max_
         F.count_if(is_user).alias("group_users"),
         F.count_if(~is_user).alias("group_queries"),
     )
-    return lookup(members, groups, ["component"], origin=members).drop("component")
+    return lookup(members, groups, ["component"]).drop("component")

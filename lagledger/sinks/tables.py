@@ -42,17 +42,20 @@ class DayTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The stored rows. With ``days``, only those days' folders are listed and read."""
-        spark = self.path.spark
         if days is None:
             paths = [self.path] if self.path.exists() else []
         else:
             paths = [self.day_path(day) for day in sorted(self.days().intersection(days))]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return spark.range(0).select(*nulls).limit(0)
-        reader = spark.read.schema(self.schema).option("basePath", str(self.path))
+            return self.no_rows()
+        reader = self.path.spark.read.schema(self.schema).option("basePath", str(self.path))
         return reader.parquet(*map(str, paths)).select(self.schema.names)
 
+    def no_rows(self) -> DataFrame:
+        """An empty frame with the table's columns, which the planner knows to be empty."""
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.path.spark.range(0).select(*nulls).limit(0)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Rows without a day get a folder of their own."""
         self._write(rows, "static", [self.day_column])
@@ -67,7 +70,7 @@ class DayTable:
             emptied -= days_in(rows, self.day_column)
         self._write(rows, "dynamic", [self.day_column])
         for day in emptied:
-            self.read([]).drop(self.day_column).write.mode("overwrite").parquet(str(self.day_path(day)))
+            self.no_rows().drop(self.day_column).write.mode("overwrite").parquet(str(self.day_path(day)))
 
     def _write(self, rows: DataFrame, overwrite_mode: str, partition_columns: list[str]) -> None:
         # Rebalancing gathers a quiet day into one file and spreads a busy day over many tasks.

@@ -79,7 +79,7 @@ def _revise(
     )
     replayed = time >= F.col("restart")
     runs = arrived.unionByName(earlier)
-    events = lookup(runs, restarts, ["query_id"], origin=runs).where(replayed).distinct()
+    events = lookup(runs, restarts, ["query_id"]).where(replayed).distinct()
     events = events.withColumns({"at": to_micros(time), "event": F.struct("audit_id", "time_to_finish")})
     raised = (
         throttle(events, "query_id", QUIET_PERIOD)

@@ -50,7 +50,7 @@ def _revise(table: DayTable, rows: DataFrame) -> tuple[DataFrame, set[date]]:
     """The stored sittings that new rows could reach, merged with those rows, and the days they came from."""
     (earliest,) = rows.agg(F.min("time_of_exec")).first()
     if earliest is None:
-        return table.read([]), set()
+        return table.no_rows(), set()
     days = {day for day in table.days() if day >= (earliest - timedelta(microseconds=SITTING_GAP)).date()}
 
     at = to_micros(F.col("time_of_exec"))

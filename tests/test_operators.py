@@ -167,7 +167,7 @@ def test_a_salted_lookup_equals_a_join_and_spreads_copies_of_one_row(spark, how)
     rows = spark.range(0, 6000, numPartitions=40).select(key.alias("key"))
     table = spark.range(3000).select(number.alias("key"), (number * 2).alias("double"))
 
-    found = lookup(rows, table, ["key"], how, origin=rows)
+    found = lookup(rows, table, ["key"], how)
     assert tuples(found) == tuples(rows.join(table, "key", how))
     sizes = Counter(task for task, *_ in tuples(found.select(F.spark_partition_id(), "*")))
     assert max(sizes.values()) < sizes.total() / 3
