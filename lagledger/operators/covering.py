@@ -29,16 +29,16 @@ def latest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     events = spans.select("*", edges).unionByName(
         points.withColumn("kind", F.lit(_POINT)), allowMissingColumns=True
     )
-    sliced = OrderedRows.of(events, keys, ["at", "kind", "span_id", "point_id"]).rows
+    ordered = OrderedRows.of(events, keys, ["at", "kind", "span_id", "point_id"])
 
-    candidates = _spans_by_slice(sliced.where(F.col("kind") != _POINT), keys)
+    candidates = _spans_by_slice(ordered.rows.where(F.col("kind") != _POINT), keys)
     candidates = candidates.withColumns({"kind": F.lit(_START), "at": F.col("start")})
-    timeline = sliced.where(F.col("kind") == _POINT).unionByName(candidates, allowMissingColumns=True)
+    timeline = ordered.rows.where(F.col("kind") == _POINT).unionByName(candidates, allowMissingColumns=True)
 
     order = [F.col("at"), F.col("kind"), F.desc("span_id")]
     first = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order)) == 1
-    timeline = timeline.withColumn("first", first).sortWithinPartitions(SLICE, *keys, *order)
-    return _sweep(timeline, points.columns)
+    timeline = ordered.one_task_per_slice(timeline).withColumn("first", first)
+    return _sweep(timeline.sortWithinPartitions(SLICE, *keys, *order), points.columns)
 
 
 def _spans_by_slice(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,23 +65,22 @@ def _spans_by_slice(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _sweep(timeline: DataFrame, point_columns: list[str]) -> DataFrame:
     """Walk sorted events with a stack of running spans, which no window function can express."""
     span_columns = ["span_id", "start", "end"]
+    event_columns = ["first", "kind", "at", *span_columns]
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Going up the stack, spans start later and end sooner.
+        # (span_id, start, end) of the spans that can still win. Going up, they start later and end sooner.
         running: list[tuple[int, int, int]] = []
         for batch in batches:
-            firsts, times = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("first", "at"))
-            is_span = batch["span_id"].is_valid().to_numpy(zero_copy_only=False).tolist()
-            spans = zip(*(batch[name].fill_null(0).to_numpy().tolist() for name in span_columns))
+            columns = (batch[name].cast(pa.int64()).fill_null(0).to_numpy().tolist() for name in event_columns)
             covered, winners = [], []
-            for row, span in enumerate(spans):
-                if firsts[row]:
+            for row, (first, kind, at, span_id, start, end) in enumerate(zip(*columns)):
+                if first:
                     running.clear()
-                horizon = span[2] + 1 if is_span[row] else times[row]
-                while running and running[-1][2] < horizon:
+                must_reach = at if kind == _POINT else end + 1
+                while running and running[-1][-1] < must_reach:
                     running.pop()
-                if is_span[row]:
-                    running.append(span)
+                if kind != _POINT:
+                    running.append((span_id, start, end))
                 elif running:
                     covered.append(row)
                     winners.append(running[-1])

@@ -48,13 +48,20 @@ class OrderedRows:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    slices: int
+    partitioned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedRows":
         """Slice rows. Rows that tie in key and order share a slice, so the order should leave few ties."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         # The range bounds come from a sample. Storing the slices makes every reader see the same ones.
-        return cls(materialize(sliced), keys, order)
+        sliced = materialize(in_order.withColumn(SLICE, F.spark_partition_id()))
+        return cls(sliced, keys, order, slices=max(len(sliced.inputFiles()), 1))
+
+    def one_task_per_slice(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by their slice number itself. Hashing it would give some tasks several slices."""
+        return rows.repartitionById(self.slices, SLICE)
 
     def before(self, **totals: Running) -> "OrderedRows":
         """Add a column per argument: its total over the earlier rows of the same key, this row left out."""
@@ -62,12 +69,13 @@ class OrderedRows:
         earlier_rows = earlier_rows.rowsBetween(Window.unboundedPreceding, -1)
         local = {name: total.aggregate(total.value).over(earlier_rows) for name, total in totals.items()}
         whole = {name: total.combine(F.col("_carry")[name], F.col(name)) for name, total in totals.items()}
+        rows = self.rows if self.partitioned else self.one_task_per_slice(self.rows)
         rows = (
-            self.rows.withColumns({**local, "_part": F.struct(SLICE, *self.keys)})
+            rows.withColumns({**local, "_part": F.struct(SLICE, *self.keys)})
             .join(F.broadcast(self._carry(totals)), "_part", "left")
             .withColumns(whole)
         )
-        return replace(self, rows=rows.drop("_part", "_carry"))
+        return replace(self, rows=rows.drop("_part", "_carry"), partitioned=True)
 
     def _carry(self, totals: dict[str, Running]) -> DataFrame:
         """What each slice inherits. Only its first key can have begun earlier: one row per slice at most."""

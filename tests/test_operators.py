@@ -50,7 +50,9 @@ def test_running_totals_cross_slices(frame, chance):
         earlier = [value for other, m, value in rows if other == key and m > n and value is not None]
         expected.append((n, sum(earlier), max(earlier, default=None)))
     assert tuples(actual.select("n", "total", "peak")) == expected
-    assert max(size for _, size in tuples(actual.groupBy(SLICE).count())) < len(rows) / 5
+    placed = Counter((task, part) for task, part, _ in tuples(actual.select(F.spark_partition_id(), SLICE, "total")))
+    assert max(placed.values()) < len(rows) / 5
+    assert len({task for task, _ in placed}) == len(placed)
 
 
 def test_every_row_is_ranked(frame, chance):
