@@ -1,38 +1,52 @@
 """Matching instants to the nearest event of the same key, within a tolerance."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import floor_to
 
-TOLERANCES_PER_CELL = 5
+TOLERANCES_PER_CELL = 10
 
 
-def nearest_event(instants: DataFrame, events: DataFrame, key: str, tolerance: int) -> DataFrame:
-    """For each distinct key and ``at`` of ``instants``, the nearest ``event`` at most ``tolerance`` away.
+def nearest_event(
+    instants: DataFrame, events: DataFrame, key: str, tolerance: int, event_columns: Sequence[str]
+) -> DataFrame:
+    """For each distinct key and ``at`` of ``instants``, the nearest event at most ``tolerance`` away.
 
-    ``events`` has the key, ``at`` and an orderable ``event`` column; the smallest event wins a tie. Instants
-    without a match are left out. Times are in microseconds.
+    ``events`` has the key, ``at`` and the ``event_columns``, which are returned. The first of those is the
+    event's id, and the smallest wins a tie. Instants without a match are left out. Times are in microseconds.
 
     No pairs are formed. Both sides are reduced to distinct times and sorted together in short cells of time,
     and each instant looks at the event just before and just after it. An event near a cell's edge also goes
     to the next cell. The cell's length bounds its rows, however busy the key.
     """
-    at = F.col("at")
+    at, event_id = F.col("at"), F.col(event_columns[0])
     width = TOLERANCES_PER_CELL * max(tolerance, 1)
-    cells = F.array_distinct(F.array(floor_to(at - tolerance, width), floor_to(at + tolerance, width)))
-    offered = events.select(key, at, F.explode(cells).alias("cell"), "event")
+    cells = F.sequence(floor_to(at - tolerance, width), floor_to(at + tolerance, width), F.lit(width))
+    offered = events.select(key, at, F.explode(cells).alias("cell"), *event_columns)
     asked = instants.select(key, at, floor_to(at, width).alias("cell"), F.lit(True).alias("asked"))
     times = (
         offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(key, "cell", "at")
-        .agg(F.min("event").alias("event"), F.max("asked").alias("asked"))
+        .groupBy("cell", key, "at")
+        .agg(F.max("asked").alias("asked"), *(F.min_by(name, event_id).alias(name) for name in event_columns))
+        .withColumn("event", F.when(event_id.isNotNull(), F.struct(at, *event_columns)))
     )
 
-    cell = Window.partitionBy(key, "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbour = F.last(F.when(F.col("event").isNotNull(), F.struct(at, "event")), ignorenulls=True)
-    sides = F.array(neighbour.over(cell.orderBy(at)), neighbour.over(cell.orderBy(at.desc())))
-    distances = F.transform("sides", lambda side: F.struct(F.abs(side.at - at).alias("distance"), side.event))
-    best = F.array_min(F.filter(distances, lambda side: side.distance <= tolerance))
-    matched = times.withColumn("sides", sides).where("asked").select(key, at, best["event"].alias("event"))
-    return matched.where(F.col("event").isNotNull())
+    def within_reach(event: Column) -> Column:
+        distance = F.abs(event["at"] - at)
+        fields = (event[name].alias(name) for name in event_columns)
+        return F.when(distance <= tolerance, F.struct(distance.alias("distance"), *fields))
+
+    in_cell = Window.partitionBy("cell", key).orderBy(at)
+    neighbours = {
+        "before": F.last("event", ignorenulls=True).over(in_cell),
+        "after": F.expr("lead(event) IGNORE NULLS").over(in_cell),
+    }
+    return (
+        times.withColumns(neighbours)
+        .withColumn("nearest", F.least(*(within_reach(F.col(side)) for side in neighbours)))
+        .where(F.col("asked") & F.col("nearest").isNotNull())
+        .select(key, at, *(f"nearest.{name}" for name in event_columns))
+    )

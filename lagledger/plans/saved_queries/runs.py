@@ -7,12 +7,14 @@ from lagledger.functions.numbers import positive_part, runs_from_rows
 from lagledger.functions.statements import is_paged
 from lagledger.functions.text import fingerprint
 from lagledger.functions.times import MILLISECOND, SECOND, from_micros, to_micros
-from lagledger.operators.ordered import OrderedRows, running_min, running_sum
+from lagledger.operators.ordered import OrderedRows, running_max, running_min, running_sum
 from lagledger.operators.spans import mark_openings
+from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
 
 # Longer than any two log times lie apart. Capping a corrupt duration here avoids overflow and changes nothing.
 _LONGEST_MS = 10**15
+_SAME_STATEMENT = ("text", "run_by")
 
 
 def overlapping_reruns(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,20 +24,23 @@ def overlapping_reruns(spark: SparkSession, source: Source) -> DataFrame:
     The count at a rerun's start is the number running, and the earliest start counted in is the oldest.
     """
     audit = Logs(spark, source).query_audit.dropna(subset=["run_by", "time_of_exec", "query_sql"])
-    start, end = F.col("start"), F.col("end")
-    statements = audit.select(
-        "audit_id", "run_by", "query_id", fingerprint(F.col("query_sql")).alias("text"), *_span_columns()
-    ).distinct()
+    text = fingerprint(F.col("query_sql")).alias("text")
+    statements = audit.select("audit_id", "run_by", "query_id", text, *_span_columns()).distinct()
+    start, previous = F.col("start"), F.col("previous")
 
     def event(at: Column, step: int) -> Column:
         return F.struct(at.alias("at"), F.lit(step).alias("step"))
 
-    steps = F.when(end > start, F.array(event(start, 0), event(end, 1), event(start, -1)))
-    events = statements.select("*", F.inline(steps.otherwise(F.array(event(start, 0))))).drop("end")
+    steps = F.when(
+        previous.end > previous.start, F.array(event(start, 0), event(previous.end, 1), event(previous.start, -1))
+    ).otherwise(F.array(event(start, 0)))
+    events = _started_during_another(statements).select("*", F.inline(steps))
     # At one instant, starts are counted out first and ends counted in last: neither is running then.
-    backwards = OrderedRows.of(events, ["run_by", "text"], [F.desc("at"), "step", "audit_id"])
-    counted = backwards.before(still_running=running_sum("step"), oldest=running_min("start")).rows
-    return counted.where((F.col("step") == 0) & (F.col("still_running") > 0)).select(
+    backwards = OrderedRows.of(events, _SAME_STATEMENT, [F.desc("at"), "step", "audit_id"])
+    counted = backwards.before(
+        still_running=running_sum("step"), oldest=running_min(F.when(F.col("step") == 1, previous.start))
+    )
+    return counted.rows.where((F.col("step") == 0) & (F.col("still_running") > 0)).select(
         "audit_id",
         "run_by",
         "query_id",
@@ -64,6 +69,17 @@ def check_halved_run_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _started_during_another(statements: DataFrame) -> DataFrame:
+    """The usually few statements that start before an earlier one ends, each with the one just ``previous``.
+
+    These hold every overlap: a statement that runs into any later one also runs into the very next.
+    """
+    forwards = OrderedRows.of(statements, _SAME_STATEMENT, ["start", "audit_id"])
+    placed = forwards.before(reach=running_max("end"), previous=running_max(F.struct("start", "audit_id", "end")))
+    overlapping = placed.rows.where(F.col("reach") > F.col("start"))
+    return materialize(overlapping.select(*_SAME_STATEMENT, "audit_id", "query_id", "start", "previous"))
+
+
 def _span_columns() -> tuple[Column, Column]:
     start = to_micros(F.col("time_of_exec"))
     millis = F.least(positive_part(F.col("time_to_finish")), F.lit(_LONGEST_MS))

@@ -21,12 +21,11 @@ def attribute_slow_statements(spark: SparkSession, source: Source) -> DataFrame:
     """
     logs = Logs(spark, source)
     statements = materialize(matchable_statements(logs.slow_log))
-    senders = matchable_audit_rows(logs.query_audit).withColumn("event", F.struct("audit_id", "query_id", "run_by"))
-    nearest = nearest_event(statements.dropna(subset="text"), senders, "text", MATCH_TOLERANCE)
-    matches = with_runner_name(nearest.select("text", "at", "event.*"), logs, "left")
-    return lookup(statements, matches, ["text", "at"], "left").select(
-        "start_time", "db", "query_time", "audit_id", "query_id", "run_by", "name"
-    )
+    senders, sender_columns = matchable_audit_rows(logs.query_audit), ["audit_id", "query_id", "run_by"]
+    nearest = nearest_event(statements.dropna(subset="text"), senders, "text", MATCH_TOLERANCE, sender_columns)
+    matches = materialize(with_runner_name(nearest, logs, "left"))
+    matched = lookup(statements, matches, ["text", "at"], "left")
+    return matched.select("start_time", "db", "query_time", *sender_columns, "name")
 
 
 def matchable_statements(slow_log: DataFrame) -> DataFrame:

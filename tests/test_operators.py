@@ -123,7 +123,8 @@ def test_the_nearest_event_is_found_across_cells(frame, chance):
         near = [(abs(time - at), n) for other, time, n in events if other == key and abs(time - at) <= 3]
         if near:
             expected.append((key, at, min(near)[1]))
-    assert tuples(nearest_event(frame("key at", instants), frame("key at event", events), "key", 3)) == expected
+    found = nearest_event(frame("key at", instants), frame("key at event", events), "key", 3, ["event"])
+    assert tuples(found) == expected
 
 
 def test_long_and_bushy_chains_reach_their_roots(frame, chance):
