@@ -43,12 +43,15 @@ def running_min(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows with a ``SLICE`` column that never falls as key and order rise. A null key is a key."""
+    """Rows with a ``SLICE`` column that never falls as key and order rise. A null key is a key.
+
+    ``stored`` is the table that they are read from, with one sorted file per slice.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slices: int
+    stored: DataFrame
     partitioned: bool = False
 
     @classmethod
@@ -57,11 +60,11 @@ class OrderedRows:
         in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         # The range bounds come from a sample. Storing the slices makes every reader see the same ones.
         sliced = materialize(in_order.withColumn(SLICE, F.spark_partition_id()))
-        return cls(sliced, keys, order, slices=max(len(sliced.inputFiles()), 1))
+        return cls(sliced, keys, order, stored=sliced)
 
     def one_task_per_slice(self, rows: DataFrame) -> DataFrame:
         """Partition rows by their slice number itself. Hashing it would give some tasks several slices."""
-        return rows.repartitionById(self.slices, SLICE)
+        return rows.repartitionById(max(len(self.stored.inputFiles()), 1), SLICE)
 
     def before(self, **totals: Running) -> "OrderedRows":
         """Add a column per argument: its total over the earlier rows of the same key, this row left out."""
@@ -79,7 +82,12 @@ class OrderedRows:
 
     def _carry(self, totals: dict[str, Running]) -> DataFrame:
         """What each slice inherits. Only its first key can have begun earlier: one row per slice at most."""
-        parts = self.rows.groupBy(SLICE, *self.keys).agg(
+        rows = self.rows
+        if self.keys:
+            key = F.struct(*self.keys).alias("_key")
+            first_keys = self.stored.where(F.col("_metadata.row_index") == 0).select(key)
+            rows = rows.select("*", key).join(F.broadcast(first_keys), "_key", "left_semi")
+        parts = rows.groupBy(SLICE, *self.keys).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
         # A key has one row per slice here. Without keys, all slices are one such group; naming it spares the
