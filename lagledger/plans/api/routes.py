@@ -15,8 +15,8 @@ from lagledger.sources import Logs, Source
 
 def normalize_urls(spark: SparkSession, source: Source) -> DataFrame:
     """Each call's URL reduced to scheme, authority and path, as the digest shows its server's address."""
-    calls = Logs(spark, source).api_calls
-    return calls.select("call_id", normalize_url(F.col("url")).alias("normalized_url")).distinct()
+    calls = Logs(spark, source).api_calls.select("call_id", "url").distinct()
+    return calls.select("call_id", normalize_url(F.col("url")).alias("normalized_url"))
 
 
 def api_route_latency(spark: SparkSession, source: Source) -> DataFrame:
