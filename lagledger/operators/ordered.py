@@ -84,14 +84,15 @@ class OrderedRows:
         """What each slice inherits. Only its first key can have begun earlier: one row per slice at most."""
         rows = self.rows
         if self.keys:
+            # Other keys need not be added up at all. The broadcast holds the first row of each file.
             key = F.struct(*self.keys).alias("_key")
             first_keys = self.stored.where(F.col("_metadata.row_index") == 0).select(key)
             rows = rows.select("*", key).join(F.broadcast(first_keys), "_key", "left_semi")
         parts = rows.groupBy(SLICE, *self.keys).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        # A key has one row per slice here. Without keys, all slices are one such group; naming it spares the
-        # log Spark's warning that all data is moving to one partition.
+        # This window gives a key to one task, but only as one row per slice. Without keys, all slices form one
+        # such group, which is spelled out because Spark would otherwise warn that all the data is being moved.
         groups = self.keys or [F.col(SLICE) >= 0]
         earlier = Window.partitionBy(*groups).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*(total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()))
