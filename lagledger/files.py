@@ -80,11 +80,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or overwrite a small file, and any folders above it."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

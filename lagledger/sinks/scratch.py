@@ -45,6 +45,11 @@ def output_folder(spark: SparkSession, output: Output) -> SharedPath:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> SharedPath:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return SharedPath(spark, _block_folder.get() or _application_folder(spark)) / uuid4().hex
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, and return them as read from a table that lasts until the application ends.
 
@@ -52,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    path = str(scratch_path(spark))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
