@@ -1,5 +1,8 @@
 """Ragged arrays, held as flat values and the offsets at which their rows start, and integer hashing."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 # The shifts and multipliers of the SplitMix64 finaliser.
@@ -33,8 +36,12 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def positions_of(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions of all values of the chosen rows, row after row."""
-    lengths = offsets[rows + 1] - offsets[rows]
+def rows_of(values: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """A view of each row."""
+    return (values[start:end] for start, end in pairwise(offsets.tolist()))
+
+
+def positions_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions in the ranges with these starts and lengths, range after range."""
     packed = offsets_of(lengths)
-    return np.repeat(offsets[rows] - packed[:-1], lengths) + np.arange(packed[-1])
+    return np.repeat(starts - packed[:-1], lengths) + np.arange(packed[-1])

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.sinks.scratch import scratch_path
@@ -24,9 +24,14 @@ STEP_BYTES = 2 * 1024 * 1024
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+def plain_text(text: Column) -> Column:
+    """A text that Python can take: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text`` and the named columns. A null text is empty, and bytes that aren't UTF-8 become U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    """``doc_id``, the :func:`plain_text` of ``text``, and the named columns."""
+    text = plain_text(F.col("text"))
     quoted = (f"`{name.replace('`', '``')}`" for name in others)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *quoted)
 
