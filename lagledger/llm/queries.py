@@ -1,17 +1,21 @@
 """Each operator as a job over a folder of Parquet tables. Long outputs are reported by their digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.llm.bpe import decode_documents, encode_documents
 from lagledger.llm.exact_dedup import mark_exact_duplicates
+from lagledger.llm.jaccard import near_duplicate_components
 from lagledger.llm.line_dedup import drop_repeated_lines
 from lagledger.llm.packing import pack_documents
 from lagledger.llm.search import quantize, top_k_neighbours
+from lagledger.llm.subwords import SubwordModel
 from lagledger.llm.token_counts import count_tokens
+from lagledger.llm.toxicity import toxicity_score, train_toxicity_model
 
 TOKEN_LIMIT = 2048
 QUERY_ID_STEP = 100
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +28,25 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return mark_exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document lies in the one fold whose labels are kept for testing."""
+    return F.crc32(doc_id.cast("string")) % FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> SubwordModel:
+    """A model learned from the folder's ``labels``, less those that are held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+    return train_toxicity_model(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out from training."""
+    documents = read_table(spark, folder, "documents")
+    score = toxicity_score(spark, toxicity_model(spark, documents, folder), F.col("text"))
+    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     decoded = decode_documents(encode_documents(read_table(spark, folder, "documents")))
@@ -56,3 +79,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for each one whose id is a multiple of ``QUERY_ID_STEP``."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k_neighbours(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors)
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component, where documents link if they share 90% of their three-word shingles."""
+    return near_duplicate_components(read_table(spark, folder, "documents"), shingle_words=3, min_percent=90)
