@@ -94,7 +94,8 @@ class Shard(NamedTuple):
     def build(cls, hashes: np.ndarray, counts: np.ndarray, keepers: np.ndarray) -> "Shard":
         perfect_hash = PerfectHash.build(hashes.view(np.uint64))
         order = np.argsort(perfect_hash.slots(hashes.view(np.uint64)))
-        return cls(perfect_hash, hashes[order, 1], counts[order].astype(np.min_scalar_type(counts.max())), keepers[order])
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        return cls(perfect_hash, hashes[order, 1], counts[order], keepers[order])
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Shard":

@@ -57,7 +57,8 @@ class Subwords:
         """Each text's distinct buckets, and their shares of its n-grams."""
         lengths, buckets, shares = np.diff(self._offsets), [], []
         for codes in rows_of(self._codes, self._word_offsets):
-            own, counts = np.unique(self._buckets[positions_of(self._offsets[codes], lengths[codes])], return_counts=True)
+            positions = positions_of(self._offsets[codes], lengths[codes])
+            own, counts = np.unique(self._buckets[positions], return_counts=True)
             buckets.append(own)
             shares.append((counts / counts.sum()).astype(np.float32))
         return Bags(np.concatenate(buckets), np.concatenate(shares), offsets_of(list(map(len, buckets))))

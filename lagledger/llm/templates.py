@@ -244,7 +244,7 @@ def _fold_statement(statement: Statement, scope: dict[str, Expression]) -> list[
         return fold(statement.then if test.value else statement.otherwise, scope)
     one, other = dict(scope), dict(scope)
     folded = If(test, fold(statement.then, one), fold(statement.otherwise, other))
-    scope.update({name: Name(name) for name in one.keys() & other.keys() if not one[name] is other[name] is scope.get(name)})
+    scope.update({name: Name(name) for name in one.keys() & other.keys() if one[name] is not other[name]})
     return [folded]
 
 
