@@ -10,16 +10,18 @@ from typing import Any, get_args, get_origin
 
 from lagledger.jobs import Job, all_jobs
 from lagledger.session import start_session
-from lagledger.sources import Database, SourceError
+from lagledger.sources import Database, InZone, SourceError
 
 # Options whose defaults in the library are only examples, so they must be given.
-_REQUIRED = {"link_base", "output", "first_day", "last_day", "cutoffs", "offered", "rerun_limit"}
+_REQUIRED = {"link_base", "first_day", "last_day", "cutoffs", "offered", "rerun_limit"}
 # Options that many jobs share. A job's description explains those of its own.
 _HELP = {
     "as_of": "the date of the run, like 2024-01-16",
     "link_base": "the address of the application's query screen, for links to saved queries",
     "output": "the folder for the job's files and tables",
     "limit": "the number of rows in each list",
+    "paging_clause": "the text that marks a first-page fetch, which the reports don't count",
+    "rows_per_run": "the number of audit rows that one run of a saved query logs",
     "every": "keep running, and look for new files at this interval, like '1 minute'",
     "files_per_batch": "the most files to take in at once",
 }
@@ -31,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = all_jobs()[options.pop("job")]
     folder, settings_file, result_path = (options.pop(name, None) for name in ("source", "database", "result"))
     source = folder or Database(**json.loads(settings_file.read_text(encoding="utf-8")))
+    if zone := options.pop("zone", None):
+        source = InZone(source, zone)
 
     try:
         result = job(start_session(), source, **options)
@@ -67,6 +71,7 @@ def _add_source_options(command: argparse.ArgumentParser, job: Job) -> None:
     sources.add_argument("--source", help="the folder that holds the Parquet tables")
     if Database in get_args(inspect.signature(job).parameters["source"].annotation):
         sources.add_argument("--database", type=Path, help="a JSON file of JDBC connection settings")
+        command.add_argument("--zone", help="the zone to report in, like Europe/Paris, if the source's times have one")
 
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
@@ -74,7 +79,7 @@ def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     option: dict[str, Any] = {"type": date.fromisoformat if value_type is date else value_type}
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "*"
-    if parameter.name in _REQUIRED:
+    if parameter.name == "output" or parameter.name in _REQUIRED and parameter.default is not None:
         return {**option, "required": True, "help": _HELP.get(parameter.name)}
     default = date.today() if parameter.name == "as_of" else parameter.default
     shown_default = "" if default is None else "(default: %(default)s)"

@@ -1,18 +1,14 @@
 """Paths on any file system that the Spark session can reach: local, HDFS or an object store."""
 
 import os
-from typing import NamedTuple
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class FileVersion(NamedTuple):
-    path: str
-    size: int
-    modified: int
-
-
 class SharedPath:
     """A file or folder, accessed with the session's Hadoop settings and credentials."""
 
@@ -22,6 +18,11 @@ class SharedPath:
         if not self._location:
             raise ValueError("a path must not be empty")
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
+        """The path behind a percent-encoded name, such as ``DataFrame.inputFiles`` gives."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._location
 
@@ -52,44 +53,36 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
-    def first_data_file(self) -> FileVersion | None:
-        """One file that Spark would read at or below this path, found without listing all of them."""
-        file_system, root = self._resolve()
-
-        def search(path) -> FileVersion | None:
-            entries = file_system.listStatusIterator(path)
-            while entries.hasNext():
-                entry = entries.next()
-                name = entry.getPath().getName()
-                if name.startswith((".", "_")) and "=" not in name:
-                    continue
-                if entry.isFile():
-                    return FileVersion(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-                if found := search(entry.getPath()):
-                    return found
-            return None
-
-        return search(root)
+    def version(self) -> tuple[int, int]:
+        """A file's size and the time of its last change."""
+        file_system, path = self._resolve()
+        status = file_system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(self._open()) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str = "") -> None:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
-        """Create or overwrite a small file, and any folders above it."""
+        self.write_joined([content])
+
+    def write_joined(self, parts: Iterable["bytes | SharedPath"]) -> None:
+        """Create or overwrite a file, and any folders above it. Parts that are files are streamed, not loaded."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, True)) as stream:
+            for part in parts:
+                if isinstance(part, bytes):
+                    stream.write(part)
+                else:
+                    with closing(part._open()) as content:
+                        content.transferTo(stream)
+
+    def _open(self):
         file_system, path = self._resolve()
-        stream = file_system.create(path, True)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        return file_system.open(path)
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)

@@ -24,9 +24,14 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
+def interval_micros(interval: Column) -> Column:
+    """A day-time interval as microseconds."""
+    return quotient(interval, F.expr(_ONE_MICROSECOND))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return quotient(end - start, F.expr(_ONE_MICROSECOND))
+    return interval_micros(end - start)
 
 
 def to_micros(time: Column) -> Column:
@@ -39,6 +44,11 @@ def from_micros(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_ONE_MICROSECOND) * micros
 
 
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone showed at a zoned time."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_micros(F.unix_micros(instant)))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour that a time falls in."""
     return from_micros(floor_to(to_micros(time), HOUR))
@@ -86,7 +96,7 @@ def elapsed_millis(start: Column, end: Column) -> Column:
 
 
 def display_time(time: Column) -> Column:
-    """A time, date or ISO text printed like ``05 Sep 2024 15:04:05``, with the fraction cut."""
-    reading = time.cast("timestamp_ntz")
+    """A time, date or ISO text printed like ``05 Sep 2024 15:04:05``, with the fraction cut; else null."""
+    reading = time.try_cast("timestamp_ntz")
     clock = F.substring(F.substring_index(reading.cast("string"), " ", -1), 1, 8)
     return F.concat(F.date_format(reading.cast("date"), "dd MMM yyyy "), clock)

@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeps the rows' order and any column names, and suits only few rows."""
+    """Like :func:`materialize`, and about three times slower, but keeps the rows' order and any column names."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(str(shared_folder(rows.sparkSession)))

@@ -5,17 +5,25 @@ import re
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagledger.files import SharedPath
 from lagledger.sinks.scratch import materialize
 
+# What Spark calls the folder of a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-def days_in(rows: DataFrame, day_column: str) -> set[date]:
+
+def days_in(rows: DataFrame, day_column: str) -> set[date | None]:
     """The days that occur in a column. The calendar bounds their number, however many rows there are."""
-    return {day for (day,) in rows.select(day_column).distinct().collect() if day is not None}
+    return {day for (day,) in rows.select(day_column).distinct().collect()}
+
+
+def is_among(day: Column, days: Collection[date | None]) -> Column:
+    """Whether a date, which may be null, is one of some days."""
+    return F.coalesce(day.isin([one for one in days if one] or [None]), day.isNull() & F.lit(None in days))
 
 
 def overwrite_table(rows: DataFrame, path: SharedPath) -> DataFrame:
@@ -32,8 +40,8 @@ class DayTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_column = day_column
 
-    def day_path(self, day: date) -> SharedPath:
-        return self.path / f"{self.day_column}={day.isoformat()}"
+    def day_path(self, day: date | None) -> SharedPath:
+        return self.path / f"{self.day_column}={day or _NO_DAY}"
 
     def days(self) -> set[date]:
         """The days that have a folder."""
@@ -60,12 +68,12 @@ class DayTable:
         """Make ``rows`` the whole table. Rows without a day get a folder of their own."""
         self._write(rows, "static", [self.day_column])
 
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that don't.
 
         The rows are evaluated twice if some of ``days`` are stored already.
         """
-        emptied = self.days().intersection(days)
+        emptied = {day for day in days if self.day_path(day).exists()}
         if emptied:
             emptied -= days_in(rows, self.day_column)
         self._write(rows, "dynamic", [self.day_column])
@@ -96,6 +104,32 @@ class AppendTable(DayTable):
         return self.read(days).where(F.col("batch") < batch).drop("batch")
 
 
+class RevisedTable:
+    """A table of distinct rows, stored as the changes to it, so that a batch writes only the rows it alters.
+
+    A stored row's ``change`` is 1 if a batch added it and -1 if a batch took it back. No file is ever rewritten.
+    """
+
+    def __init__(self, path: SharedPath, schema: str, day_column: str):
+        self.changes = AppendTable(path, f"{schema}, change bigint", day_column)
+        self._columns = self.changes.schema.names[:-2]
+
+    def read(self) -> DataFrame:
+        return self._net(self.changes.read()).drop("change")
+
+    def read_before(self, batch: int, days: Collection[date], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of some days as earlier batches left them. ``narrow`` filters them before they are shuffled."""
+        return self._net(narrow(self.changes.read_before(batch, days))).drop("change")
+
+    def revise(self, batch: int, old: DataFrame, new: DataFrame) -> None:
+        """Replace the ``old`` rows by the ``new``. A row that is among both is not written."""
+        signed = (rows.select(*self._columns, F.lit(sign).alias("change")) for rows, sign in ((old, -1), (new, 1)))
+        self.changes.append(batch, self._net(DataFrame.union(*signed)))
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(self._columns).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
 class MergedTable:
     """A table that takes in numbered deliveries, each exactly once, wherever a run stops.
 

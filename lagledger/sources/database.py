@@ -33,16 +33,21 @@ class Database:
     connections: int = 8
 
     def read(
-        self, spark: SparkSession, table: Table, first_day: date | None = None, last_day: date | None = None
+        self,
+        spark: SparkSession,
+        table: Table,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        for_reports: bool = False,
     ) -> DataFrame:
         """Read a whole table in ranges of its ids, or of its times if it has no ids.
 
         The ranges divide the given days evenly, so that a filter on those days leaves no connection idle.
         """
         whole = self._load(spark, self.relation(table))
-        table.check(whole.schema)
+        columns = table.check(whole.schema, for_reports)
 
-        column = table.id_column or table.time_column
+        column = table.id_column if table.id_column in columns.names else table.time_column
         extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.relation(table)}"
         low, high = self._load(spark, f"({extremes} WHERE {_on_days(table, first_day, last_day)}) extremes").first()
         if low == high or self.connections < 2:

@@ -1,20 +1,25 @@
 """Source tables kept as Parquet: ``<folder>/<table>.parquet``, each one file or a directory of files."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
+from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from lagledger.files import FileVersion, SharedPath
+from lagledger.files import SharedPath
+from lagledger.session import run_side_by_side
 from lagledger.sinks.tables import DayTable
 from lagledger.sources.schemas import SourceError, Table
 
 Folder = str | os.PathLike
 
-# The file version with which each table last passed its check. Reading a footer costs a Spark job.
-_checked: dict[str, FileVersion] = {}
+# The date of ``logged_at``, kept in stored logs because Spark skips row groups by a date but not by a zoneless time.
+LOGGED_DATE = StructField("logged_date", DateType())
 
 
 def table_path(folder: SharedPath, table: Table) -> SharedPath:
@@ -22,49 +27,111 @@ def table_path(folder: SharedPath, table: Table) -> SharedPath:
     return folder / f"{table.name}.parquet"
 
 
-def log_by_day(folder: SharedPath, log: Table) -> DayTable:
+def log_by_day(folder: SharedPath, log: Table, columns: StructType) -> DayTable:
     """A log that is stored by ``log_date``, the date on which its rows started."""
-    schema = StructType([*log.schema, StructField("log_date", DateType())])
-    return DayTable(table_path(folder, log), schema, "log_date")
+    return DayTable(table_path(folder, log), StructType([*columns, StructField("log_date", DateType())]), "log_date")
 
 
 def read_parquet(
-    spark: SparkSession, folder: Folder, table: Table, needs_day: Callable[[date], bool] | None = None
+    spark: SparkSession,
+    folder: Folder,
+    table: Table,
+    needs_day: Callable[[date], bool] | None = None,
+    for_reports: bool = False,
 ) -> DataFrame:
-    """Read a table under its declared schema. Of a log stored by day, only the needed days are even listed."""
+    """Read a table's declared columns as its files hold them, once every file to be read has passed its check.
+
+    Of a log stored by day, only the needed days are even listed.
+    """
     root = SharedPath(spark, folder)
-    path = table_path(root, table)
-    first_file = _check_first_file(path, table)
-    if not first_file and not (path / "_SUCCESS").exists():
-        raise SourceError(f"{table.name} has no files at {path}; its last load may have failed")
-    if needs_day and first_file and f"/{path.name}/log_date=" in first_file.path:
-        stored = log_by_day(root, table)
-        return stored.read(list(filter(needs_day, stored.days())))
-    return spark.read.schema(table.schema).parquet(str(path))
-
-
-def stream_parquet(
-    spark: SparkSession, folder: Folder, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it."""
-    path = table_path(SharedPath(spark, folder), table)
-    _check_first_file(path, table)
-    reader = spark.readStream.schema(table.schema)
-    # By default the stream skips files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream wants a directory or a pattern, so a single file is named by a pattern.
-    location = str(path) if path.is_directory() else f"{folder}/{{{path.name}}}"
-    return reader.parquet(location).select(table.schema.names)
-
-
-def _check_first_file(path: SharedPath, table: Table) -> FileVersion | None:
-    """Check a table's first file, if it has any. A declared schema alone would read a missing column as nulls."""
+    path = _existing_path(root, table)
+    stored_days = log_by_day(root, table, table.schema).days() if needs_day and table.time_column else set()
+
+    def read(columns: StructType) -> DataFrame:
+        if stored_days:
+            return log_by_day(root, table, columns).read(list(filter(needs_day, stored_days)))
+        return spark.read.schema(columns).parquet(str(path))
+
+    rows = read(table.schema)
+    if not (files := rows.inputFiles()):
+        if not stored_days and not (path / "_SUCCESS").exists():
+            raise SourceError(f"{table.name} has no files at {path}; its last load may have failed")
+        return rows
+    columns = check_files(spark, files, table, for_reports)
+    return rows if columns == table.schema else read(columns)
+
+
+class Arrivals:
+    """The tables of a folder, as streams of the files that arrive in them."""
+
+    def __init__(self, spark: SparkSession, folder: Folder, files_per_batch: int | None = None):
+        self._root = SharedPath(spark, folder)
+        self._files_per_batch = files_per_batch
+        self._checked: dict[Table, set[str]] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        """A table as a stream under its declared schema."""
+        path = _existing_path(self._root, table)
+        self._checked.setdefault(table, set())
+        self.check_new_files()
+        reader = self._root.spark.readStream.schema(table.schema)
+        # By default the stream skips files that are a week older than the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
+        if self._files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        # A file stream wants a directory or a pattern, so a single file is named by a pattern.
+        location = str(path) if path.is_directory() else f"{self._root}/{{{path.name}}}"
+        return reader.parquet(location).select(table.schema.names)
+
+    def check_new_files(self) -> None:
+        """Raise if a file has arrived that lacks the declared columns."""
+        spark = self._root.spark
+        for table, checked in self._checked.items():
+            files = spark.read.schema(table.schema).parquet(str(table_path(self._root, table))).inputFiles()
+            new = set(files) - checked
+            if new and not set(table.schema) <= set(check_files(spark, new, table)):
+                raise SourceError(f"{table.name} has zoned times or intervals, which a stream does not convert")
+            checked |= new
+
+
+def check_files(spark: SparkSession, files: Collection[str], table: Table, for_reports: bool = False) -> StructType:
+    """Check every file, and return the columns to read. A declared schema alone would read a missing one as nulls."""
+    examples = list(files) if len(files) == 1 else _one_file_per_layout(spark, files)
+    paths = [SharedPath.from_uri(spark, file) for file in examples]
+    found = run_side_by_side(spark, lambda path: _schema_of(spark, str(path), path.version()), paths)
+    checked = [table.check(schema, for_reports, f" in {path}") for path, schema in zip(paths, found)]
+    for path, columns in zip(paths, checked):
+        if columns != checked[0]:
+            raise SourceError(f"{table.name} has other columns in {path} than in {paths[0]}")
+    return StructType([*checked[0], *([LOGGED_DATE] if all(LOGGED_DATE in schema for schema in found) else [])])
+
+
+def _one_file_per_layout(spark: SparkSession, files: Collection[str]) -> list[str]:
+    """Read all footers on the executors. A file that Arrow cannot open is a layout of its own, and Spark opens it."""
+
+    def layout(file: str) -> str:
+        try:
+            columns = pq.read_metadata(file).schema
+        except (OSError, pa.ArrowException):
+            return file
+        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["file"].to_pylist()), pa.string()))
+
+    found = spark.createDataFrame(pa.table({"file": list(files)})).mapInArrow(layouts, "file string, layout string")
+    return sorted(file for _, file in found.groupBy("layout").agg(F.min("file")).collect())
+
+
+@lru_cache(maxsize=256)
+def _schema_of(spark: SparkSession, file: str, version: tuple[int, int]) -> StructType:
+    """A file's schema, remembered until its version changes, because reading a footer costs a Spark job."""
+    return spark.read.parquet(file).schema
+
+
+def _existing_path(folder: SharedPath, table: Table) -> SharedPath:
+    path = table_path(folder, table)
     if not path.exists():
         raise SourceError(f"{table.name} was not found at {path}")
-    version = path.first_data_file()
-    if version and _checked.get(table.name) != version:
-        table.check(path.spark.read.parquet(version.path).schema)
-        _checked[table.name] = version
-    return version
+    return path

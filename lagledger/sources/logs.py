@@ -1,15 +1,19 @@
 """One view of the five tables, whatever holds them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType, StructField, StructType
 
 from lagledger.files import SharedPath
-from lagledger.functions.times import day_start
+from lagledger.functions.times import day_start, interval_micros, wall_clock
+from lagledger.session import run_side_by_side
 from lagledger.sources.database import Database
-from lagledger.sources.folder import Folder, read_parquet
+from lagledger.sources.folder import LOGGED_DATE, Folder, read_parquet
 from lagledger.sources.schemas import (
     API_CALLS,
     QUERY_AUDIT,
@@ -21,31 +25,51 @@ from lagledger.sources.schemas import (
     Table,
 )
 
-Source = Folder | Database | Mapping[str, DataFrame]
+
+@dataclass(frozen=True)
+class InZone:
+    """A source whose zoned times are read as the clocks of ``zone`` showed them, for example ``Europe/Paris``."""
+
+    source: Folder | Database | Mapping[str, DataFrame]
+    zone: str
+
+
+Source = Folder | Database | Mapping[str, DataFrame] | InZone
 
 
 class Logs:
     """The tables of a source, each opened and checked against its declared schema when first used.
 
     The source is a folder of Parquet tables, a :class:`Database`, or DataFrames by table name. With
-    ``first_day`` or ``last_day``, the logs hold only work that started on those days or between them; the
-    bounds reach the scan, and skip whole days of a log that is stored by day.
+    ``first_day`` or ``last_day``, the logs hold only work that started on those days or between them. A database,
+    or a log that is stored by day, is then read only for those days. Other Parquet files are read in full, because
+    Spark skips no row groups for a time without a zone.
     """
 
     def __init__(
         self, spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None
     ):
         self.spark = spark
-        self.source = source
+        self.source, self._zone = (source.source, source.zone) if isinstance(source, InZone) else (source, None)
         self.first_day = first_day
         self.last_day = last_day
+        self._for_reports = False
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def for_reports(
+        cls, spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None
+    ) -> "Logs":
+        """Logs that may lack the columns that the five reports don't use."""
+        logs = cls(spark, source, first_day, last_day)
+        logs._for_reports = True
+        return logs
+
     @classmethod
     def of_day_before(cls, spark: SparkSession, source: Source, as_of: date) -> "Logs":
-        """Yesterday's logs, as seen from ``as_of``."""
+        """Yesterday's logs for the reports, as seen from ``as_of``."""
         yesterday = as_of - timedelta(days=1)
-        return cls(spark, source, yesterday, yesterday)
+        return cls.for_reports(spark, source, yesterday, yesterday)
 
     @property
     def query_audit(self) -> DataFrame:
@@ -67,26 +91,36 @@ class Logs:
     def saved_queries(self) -> DataFrame:
         return self.read(SAVED_QUERIES)
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether the logs hold all days, and the rows without a start."""
+        return not (self.first_day or self.last_day)
+
     def covers(self, day: date) -> bool:
         """Whether the logs hold the work that started on a day."""
         return (self.first_day or date.min) <= day <= (self.last_day or date.max)
 
     def read(self, table: Table) -> DataFrame:
-        """A table with exactly its declared columns."""
+        """A table with its declared columns and no others."""
         if table.name not in self._opened:
-            self._opened[table.name] = self._on_chosen_days(self._open(table).to(table.schema), table)
+            self._opened[table.name] = self._as_declared(self._open(table), table)
         return self._opened[table.name]
 
+    def read_logged(self, table: Table, on: Callable[[Column], Column]) -> DataFrame:
+        """The rows of a log for whose date of ``logged_at`` a condition holds. A stored log skips the others."""
+        rows = self._open(table)
+        logged_date = F.col(LOGGED_DATE.name) if LOGGED_DATE in rows.schema else F.col("logged_at").cast("date")
+        return self._as_declared(rows, table, on(logged_date))
+
     def with_rows(self, table: Table, rows: DataFrame) -> "Logs":
         """The same source with ``rows``, such as a stream's latest batch, in place of one table."""
-        logs = Logs(self.spark, self.source, self.first_day, self.last_day)
-        logs._opened[table.name] = rows
+        logs = copy(self)
+        logs._opened = {table.name: rows}
         return logs
 
-    def check_all_tables(self) -> None:
+    def check_all_tables(self, tables: Iterable[Table] = TABLES) -> None:
         """Raise now if any table is missing or malformed, rather than halfway through a job's writes."""
-        for table in TABLES:
-            self.read(table)
+        run_side_by_side(self.spark, self.read, tables)
 
     def check_apart_from(self, *folders: SharedPath) -> None:
         """Raise if the source is one of the folders whose tables a job is about to overwrite."""
@@ -97,13 +131,26 @@ class Logs:
 
     def _open(self, table: Table) -> DataFrame:
         if isinstance(self.source, Database):
-            return self.source.read(self.spark, table, self.first_day, self.last_day)
+            return self.source.read(self.spark, table, self.first_day, self.last_day, self._for_reports)
         if isinstance(self.source, Mapping):
             if table.name not in self.source:
                 raise SourceError(f"{table.name} is not among the given tables")
-            table.check(self.source[table.name].schema)
             return self.source[table.name]
-        return read_parquet(self.spark, self.source, table, self.covers if self.first_day or self.last_day else None)
+        return read_parquet(self.spark, self.source, table, None if self.is_whole else self.covers, self._for_reports)
+
+    def _as_declared(self, rows: DataFrame, table: Table, condition: Column | None = None) -> DataFrame:
+        columns = table.check(rows.schema, self._for_reports)
+        if converted := {field.name: self._converted(field, table) for field in columns if field not in table.schema}:
+            rows = rows.withColumns(converted)
+        rows = rows if condition is None else rows.where(condition)
+        return self._on_chosen_days(rows.to(StructType([table.schema[name] for name in columns.names])), table)
+
+    def _converted(self, field: StructField, table: Table) -> Column:
+        if isinstance(field.dataType, DayTimeIntervalType):
+            return interval_micros(F.col(field.name))
+        if not self._zone:
+            raise SourceError(f"{table.name}.{field.name} has a time zone; name the zone to report in")
+        return wall_clock(F.col(field.name), self._zone)
 
     def _on_chosen_days(self, rows: DataFrame, table: Table) -> DataFrame:
         if table.time_column and self.first_day:

@@ -5,14 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DayTimeIntervalType,
     IntegralType,
     LongType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
+# Columns of the logs that the five reports don't use.
+NOT_IN_REPORTS = ("audit_id", "call_id", "logged_at", "lock_time", "rows_sent", "rows_examined")
+# Columns of microseconds, which a source may also give as intervals.
+_MICROSECONDS = ("query_time", "lock_time")
+
 
 class SourceError(Exception):
     """A source table is missing or does not have its declared columns."""
@@ -31,17 +38,27 @@ class Table:
     id_column: str | None = None
     time_column: str | None = None
 
-    def check(self, found: StructType) -> None:
-        """Raise unless ``found`` has every declared column. Narrower integers and extra columns are fine."""
+    def check(self, found: StructType, for_reports: bool = False, place: str = "") -> StructType:
+        """Raise unless ``found`` has every declared column, or ``for_reports`` those that the reports use.
+
+        Narrower integers and extra columns are fine. Returns the declared columns that are there. Zoned times and
+        intervals keep their types, and are for the reader to convert.
+        """
         found_types = {field.name.lower(): field.dataType for field in found}
+        columns = StructType()
         for field in self.schema:
-            actual = found_types.get(field.name)
-            if actual is None:
-                raise SourceError(f"{self.name} has no column {field.name}")
-            widens = field.dataType == LongType() and isinstance(actual, IntegralType)
-            if actual != field.dataType and not widens:
-                expected = field.dataType.simpleString()
-                raise SourceError(f"{self.name}.{field.name} is {actual.simpleString()}, not {expected}")
+            actual, declared = found_types.get(field.name), field.dataType
+            zoned = (actual, declared) == (TimestampType(), TimestampNTZType())
+            if zoned or field.name in _MICROSECONDS and isinstance(actual, DayTimeIntervalType):
+                columns.add(field.name, actual)
+            elif actual == declared or declared == LongType() and isinstance(actual, IntegralType):
+                columns.add(field)
+            elif actual is not None:
+                types = f"{actual.simpleString()}, not {declared.simpleString()}"
+                raise SourceError(f"{self.name}.{field.name} is {types}{place}")
+            elif not (for_reports and field.name in NOT_IN_REPORTS):
+                raise SourceError(f"{self.name} has no column {field.name}{place}")
+        return columns
 
 
 def _schema(**columns: DataType) -> StructType:

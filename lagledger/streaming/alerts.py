@@ -10,9 +10,9 @@ from lagledger.operators.filters import counted_rows
 from lagledger.operators.lookups import lookup
 from lagledger.operators.throttle import throttle
 from lagledger.sinks.scratch import Output, materialize, output_folder
-from lagledger.sinks.tables import AppendTable, DayTable, MergedTable, days_in
+from lagledger.sinks.tables import AppendTable, RevisedTable, days_in
 from lagledger.sources import Logs
-from lagledger.sources.folder import Folder, stream_parquet
+from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import QUERY_AUDIT
 from lagledger.streaming.runner import run_stream
 
@@ -38,11 +38,13 @@ def stream_slow_run_alerts(
 
     ``suppressed`` counts the query's slow runs until its next alert. A late run can take an alert's place
     and shift all that follow, so slow runs are kept in ``slow_runs``, and each batch works out a query's
-    alerts again from the last one before its earliest new run.
+    alerts again from the last one before its earliest new run. It writes just the alerts that it changes, to
+    ``changes``.
     """
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_slow_run_alerts"
     slow_runs = AppendTable(folder / "slow_runs", _RUNS, "log_date")
-    alerts = MergedTable(folder, _ALERTS, "log_date")
+    alerts = RevisedTable(folder / "changes", _ALERTS, "log_date")
     time = F.col("time_of_exec")
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -54,29 +56,24 @@ def stream_slow_run_alerts(
         # An alert late on the day before can still be suppressing runs.
         days = {day for day in slow_runs.days() if day >= min(touched) - timedelta(days=1)}
         earlier = slow_runs.read_before(number, days)
-        alerts.apply(number, lambda table: _revise(table, days, arrived, earlier, Logs(spark, source)))
+        _revise(alerts, number, days, arrived, earlier, Logs(spark, source))
 
-    audit = stream_parquet(spark, source, QUERY_AUDIT, files_per_batch)
+    audit = arrivals.read(QUERY_AUDIT)
     slow = counted_rows(audit.where(time.isNotNull() & (F.col("time_to_finish") >= SLOW_RUN_MS)))
     runs = slow.select("audit_id", "query_id", time, "time_to_finish", time.cast("date").alias("log_date"))
-    run_stream(runs, folder, handle, every)
+    run_stream(arrivals, runs, folder, handle, every)
     return alerts.read().drop("log_date")
 
 
 def _revise(
-    table: DayTable, days: set[date], arrived: DataFrame, earlier: DataFrame, logs: Logs
-) -> tuple[DataFrame, set[date]]:
-    """The alerts of some days, now that runs have ``arrived`` on top of the ``earlier`` ones of those days."""
+    alerts: RevisedTable, batch: int, days: set[date], arrived: DataFrame, earlier: DataFrame, logs: Logs
+) -> None:
+    """Revise the alerts of some days, now that runs have ``arrived`` on top of the ``earlier`` ones of those days."""
     time = F.col("time_of_exec")
-    stored = table.read(days)
+    queries = materialize(arrived.groupBy("query_id").agg(F.min(time).alias("earliest")))
+    stored = materialize(alerts.read_before(batch, days, lambda rows: rows.join(queries, "query_id", "left_semi")))
     restart = F.coalesce(F.max(F.when(time < F.col("earliest"), time)), F.min("earliest"))
-    restarts = materialize(
-        arrived.groupBy("query_id")
-        .agg(F.min(time).alias("earliest"))
-        .join(stored, "query_id", "left")
-        .groupBy("query_id")
-        .agg(restart.alias("restart"))
-    )
+    restarts = materialize(queries.join(stored, "query_id", "left").groupBy("query_id").agg(restart.alias("restart")))
     replayed = time >= F.col("restart")
     runs = arrived.unionByName(earlier)
     events = lookup(runs, restarts, ["query_id"]).where(replayed).distinct()
@@ -87,5 +84,4 @@ def _revise(
         .select("event.*", "query_id", "title", from_micros(F.col("at")).alias("time_of_exec"), "suppressed")
         .withColumn("log_date", time.cast("date"))
     )
-    standing = stored.join(restarts, "query_id", "left").where(~F.coalesce(replayed, F.lit(False))).drop("restart")
-    return standing.unionByName(raised), days
+    alerts.revise(batch, stored.join(restarts, "query_id").where(replayed), raised)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lagledger.functions.times import elapsed_seconds, hour_start
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import AppendTable, MergedTable
-from lagledger.sources.folder import Folder, stream_parquet
+from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import API_CALLS
 from lagledger.streaming.runner import run_stream
 
@@ -31,18 +31,22 @@ def stream_ingest_api_calls(
     Copies of a call share its start, so a batch is compared only with the stored calls of its own days and
     range of ids, however late a copy comes. Rows without a start go to ``quarantine`` as they are.
     """
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "ingested_api_calls"
     calls = AppendTable(folder / "table", f"call_id bigint, log_date date, {_CALL_COLUMNS}", "log_date")
     start = F.col("call_start_time")
 
     def handle(batch: DataFrame, number: int) -> None:
-        batch.where(start.isNull()).write.mode("overwrite").parquet(str(folder / f"quarantine/batch={number}"))
-        dated = batch.where(start.isNotNull()).withColumn("log_date", start.cast("date"))
-        days, lowest, highest = dated.agg(F.collect_set("log_date"), F.min("call_id"), F.max("call_id")).first()
+        rows = batch.withColumn("log_date", start.cast("date"))
+        summary = F.collect_set("log_date"), F.min("call_id"), F.max("call_id"), F.count_if(start.isNull())
+        days, lowest, highest, undated = rows.agg(*summary).first()
+        if undated:
+            batch.where(start.isNull()).write.mode("overwrite").parquet(str(folder / f"quarantine/batch={number}"))
+        dated = rows.where(start.isNotNull())
         stored = calls.read_before(number, days).where(F.col("call_id").between(lowest, highest))
         calls.append(number, dated.dropDuplicates(["call_id"]).join(stored, "call_id", "left_anti"))
 
-    run_stream(stream_parquet(spark, source, API_CALLS, files_per_batch), folder, handle, every)
+    run_stream(arrivals, arrivals.read(API_CALLS), folder, handle, every)
     return calls.read().drop("logged_at", "batch")
 
 
@@ -58,6 +62,7 @@ def stream_api_last_24_hours(
 
     Calls are summed per hour first, and only those sums are copied into their 24 windows.
     """
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_api_last_24_hours"
     schema = (
         "window_start timestamp_ntz, window_end timestamp_ntz, method string, calls bigint, slow_calls bigint, "
@@ -68,8 +73,8 @@ def stream_api_last_24_hours(
     def handle(batch: DataFrame, number: int) -> None:
         windows.merge(number, _hours_in_windows(batch), _add_up_windows)
 
-    calls = stream_parquet(spark, source, API_CALLS, files_per_batch).dropna(subset="call_start_time")
-    run_stream(calls.select("method", "call_start_time", "call_end_time"), folder, handle, every)
+    calls = arrivals.read(API_CALLS).dropna(subset="call_start_time")
+    run_stream(arrivals, calls.select("method", "call_start_time", "call_end_time"), folder, handle, every)
     return windows.read().drop("start_date")
 
 

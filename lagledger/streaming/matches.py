@@ -1,15 +1,17 @@
 """Pairing slow statements with audited queries while both logs arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import floor_to
 from lagledger.functions.times import from_micros
 from lagledger.operators.copies import count_copies, expand_copies
+from lagledger.operators.sieve import Sieve
+from lagledger.operators.tiles import tiled_join
 from lagledger.plans.statements.attribution import MATCH_TOLERANCE, matchable_audit_rows, matchable_statements
 from lagledger.sinks.scratch import Output, materialize, output_folder
 from lagledger.sinks.tables import AppendTable, days_in
-from lagledger.sources.folder import Folder, stream_parquet
+from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import QUERY_AUDIT, SLOW_LOG
 from lagledger.streaming.runner import run_stream
 
@@ -18,6 +20,7 @@ _MATCH_COLUMNS = (
     "log_date date"
 )
 _REACH = (-MATCH_TOLERANCE, MATCH_TOLERANCE)
+_CELL = 2 * MATCH_TOLERANCE
 
 
 def stream_statement_matches(
@@ -34,6 +37,7 @@ def stream_statement_matches(
     the batch that brings its second row, whichever side that is and however late it comes. Copies of a row
     go through the join as one row with a count, and pair up separately in the result.
     """
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_statement_matches"
     seen = AppendTable(folder / "seen", f"text binary, at bigint, copies bigint, {_MATCH_COLUMNS}", "log_date")
     matches = AppendTable(folder / "table", _MATCH_COLUMNS, "log_date")
@@ -42,31 +46,33 @@ def stream_statement_matches(
     def handle(batch: DataFrame, number: int) -> None:
         arrived = materialize(count_copies(batch))
         days_in_reach = F.explode(F.array(*(from_micros(at + shift).cast("date") for shift in _REACH)))
-        earlier = seen.read_before(number, days_in(arrived.select(days_in_reach.alias("day")), "day"))
+        stored = seen.read_before(number, days_in(arrived.select(days_in_reach.alias("day")), "day"))
+        sieve = Sieve(arrived.select("text", _cells_in_reach(at)), "text", "cell")
+        earlier = materialize(sieve.passing(stored, "text", floor_to(at, _CELL)))
         pairs = _pair_up(arrived, arrived.unionByName(earlier)).unionByName(_pair_up(earlier, arrived))
         matches.append(number, expand_copies(materialize(pairs)))
         seen.append(number, arrived)
 
-    statements = matchable_statements(stream_parquet(spark, source, SLOW_LOG, files_per_batch))
-    audit_rows = matchable_audit_rows(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch))
+    statements = matchable_statements(arrivals.read(SLOW_LOG))
+    audit_rows = matchable_audit_rows(arrivals.read(QUERY_AUDIT))
     rows = statements.dropna(subset="text").unionByName(audit_rows, allowMissingColumns=True)
-    run_stream(rows.withColumn("log_date", from_micros(at).cast("date")), folder, handle, every)
+    run_stream(arrivals, rows.withColumn("log_date", from_micros(at).cast("date")), folder, handle, every)
     return matches.read().drop("log_date", "batch")
 
 
 def _pair_up(with_statements: DataFrame, with_audit_rows: DataFrame) -> DataFrame:
     """Pair the statements in one set of rows with the audit rows in another.
 
-    The join is on the text and a cell of four seconds, so a very common text spreads over the whole day.
+    The join is on the text and a cell of four seconds, so a very common text spreads over the whole day. A burst
+    within one cell is cut into tiles.
     """
-    at, width = F.col("at"), 2 * MATCH_TOLERANCE
-    cells = F.array(*(floor_to(at + shift, width) for shift in _REACH))
+    at = F.col("at")
     statements = with_statements.where(F.col("start_time").isNotNull()).select(
-        "text", F.explode(cells).alias("cell"), at, "copies", "log_date", "start_time", "db", "query_time"
+        "text", _cells_in_reach(at), at, "copies", "log_date", "start_time", "db", "query_time"
     )
     senders = with_audit_rows.where(F.col("start_time").isNull()).select(
         "text",
-        floor_to(at, width).alias("cell"),
+        floor_to(at, _CELL).alias("cell"),
         at.alias("sent_at"),
         F.col("copies").alias("sent_copies"),
         "audit_id",
@@ -74,8 +80,12 @@ def _pair_up(with_statements: DataFrame, with_audit_rows: DataFrame) -> DataFram
         "run_by",
     )
     return (
-        statements.join(senders, ["text", "cell"])
+        tiled_join(statements, senders, ["text", "cell"])
         .where(F.abs(at - F.col("sent_at")) <= MATCH_TOLERANCE)
         .withColumn("copies", F.col("copies") * F.col("sent_copies"))
         .drop("text", "cell", "at", "sent_at", "sent_copies")
     )
+
+
+def _cells_in_reach(at: Column) -> Column:
+    return F.explode(F.array(*(floor_to(at + shift, _CELL) for shift in _REACH))).alias("cell")

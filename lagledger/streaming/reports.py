@@ -14,7 +14,7 @@ from lagledger.plans.reports.standard import (
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import MergedTable
 from lagledger.sources import Logs
-from lagledger.sources.folder import Folder, stream_parquet
+from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import QUERY_AUDIT, SLOW_LOG
 from lagledger.streaming.runner import run_stream
 
@@ -33,6 +33,7 @@ def stream_slowest_saved_queries(
     can only come back through a new run, which then says all there is to know about it.
     """
     report = SLOWEST_SAVED_QUERIES
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_slowest_saved_queries"
     schema = "report_date date, rank int, query_id bigint, title string, name string, time_taken bigint"
     ranking = MergedTable(folder, schema, "report_date")
@@ -46,7 +47,7 @@ def stream_slowest_saved_queries(
     def handle(batch: DataFrame, number: int) -> None:
         ranking.merge(number, report.rank(Logs(spark, source).with_rows(QUERY_AUDIT, batch)), rerank)
 
-    run_stream(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch), folder, handle, every)
+    run_stream(arrivals, arrivals.read(QUERY_AUDIT), folder, handle, every)
     return ranking.read()
 
 
@@ -59,6 +60,7 @@ def stream_user_query_counts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every user's daily count of saved-query rows current: the figures behind the active-users report."""
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_user_query_counts"
     counts = MergedTable(folder, "report_date date, user_id bigint, name string, count bigint", "report_date")
 
@@ -69,7 +71,7 @@ def stream_user_query_counts(
         logs = Logs(spark, source).with_rows(QUERY_AUDIT, batch)
         counts.merge(number, account_groups(audit_totals(logs), logs).withColumnRenamed("run_by", "user_id"), add_up)
 
-    run_stream(stream_parquet(spark, source, QUERY_AUDIT, files_per_batch), folder, handle, every)
+    run_stream(arrivals, arrivals.read(QUERY_AUDIT), folder, handle, every)
     return counts.read()
 
 
@@ -83,6 +85,7 @@ def stream_slowest_statements(
 ) -> DataFrame:
     """Keep each database's five slowest statements of each day current, backups left out."""
     report = SLOWEST_STATEMENTS
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_slowest_statements"
     schema = (
         "report_date date, database string, rank int, start_time timestamp_ntz, query string, "
@@ -96,5 +99,5 @@ def stream_slowest_statements(
     def handle(batch: DataFrame, number: int) -> None:
         ranking.merge(number, rank(dated_statements(Logs(spark, source).with_rows(SLOW_LOG, batch))), rank)
 
-    run_stream(stream_parquet(spark, source, SLOW_LOG, files_per_batch), folder, handle, every)
+    run_stream(arrivals, arrivals.read(SLOW_LOG), folder, handle, every)
     return ranking.read().drop("query_time")

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 
 from lagledger.files import SharedPath
 from lagledger.sinks.scratch import short_lived_tables
+from lagledger.sources.folder import Arrivals
 
 
 def run_stream(
-    rows: DataFrame, folder: SharedPath, handle: Callable[[DataFrame, int], None], every: str | None
+    arrivals: Arrivals, rows: DataFrame, folder: SharedPath, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> None:
-    """Pass each batch and its number to ``handle``, and record the progress in ``folder``.
+    """Pass each batch of rows drawn from ``arrivals`` to ``handle``, with its number, and record the progress.
 
     After a stop the unfinished batch comes again, with the same rows and number, so handling a batch twice
     must change nothing. Only filters and projections made on ``rows`` reach the scan, not those made on a batch.
     """
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        arrivals.check_new_files()
         with short_lived_tables(folder.spark):
             handle(batch, number)
 

@@ -1,16 +1,17 @@
 """Users' unbroken spells of querying, followed live."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import positive_part
 from lagledger.functions.times import MINUTE, from_micros, to_micros
+from lagledger.operators.lookups import lookup
 from lagledger.operators.spans import merge_spans
-from lagledger.sinks.scratch import Output, output_folder
-from lagledger.sinks.tables import DayTable, MergedTable
-from lagledger.sources.folder import Folder, stream_parquet
+from lagledger.sinks.scratch import Output, materialize, output_folder
+from lagledger.sinks.tables import RevisedTable
+from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import QUERY_AUDIT
 from lagledger.streaming.runner import run_stream
 
@@ -33,29 +34,37 @@ def stream_query_sittings(
     """Keep each user's sittings current: spells of querying with no pause of more than ten minutes.
 
     A late row can lengthen a sitting or join two. Sittings are stored under the day they end on, so however
-    long ago one began, a batch needs only the days from its own earliest row onward.
+    long ago one began, a batch needs only the days from its own earliest row onward. It writes just the
+    sittings that it changes, to ``changes``.
     """
+    arrivals = Arrivals(spark, source, files_per_batch)
     folder = output_folder(spark, output) / "live_query_sittings"
-    sittings = MergedTable(folder, _SCHEMA, "last_date")
+    sittings = RevisedTable(folder / "changes", _SCHEMA, "last_date")
 
     def handle(batch: DataFrame, number: int) -> None:
-        sittings.apply(number, lambda table: _revise(table, batch))
+        _revise(sittings, number, materialize(batch))
 
-    audit = stream_parquet(spark, source, QUERY_AUDIT, files_per_batch).dropna(subset=["run_by", "time_of_exec"])
-    run_stream(audit.select("run_by", "time_of_exec", "time_to_finish"), folder, handle, every)
+    audit = arrivals.read(QUERY_AUDIT).dropna(subset=["run_by", "time_of_exec"])
+    run_stream(arrivals, audit.select("run_by", "time_of_exec", "time_to_finish"), folder, handle, every)
     return sittings.read().drop("last_date")
 
 
-def _revise(table: DayTable, rows: DataFrame) -> tuple[DataFrame, set[date]]:
-    """The stored sittings that new rows could reach, merged with those rows, and the days they came from."""
+def _revise(sittings: RevisedTable, batch: int, rows: DataFrame) -> None:
+    """Merge new rows with the stored sittings that they could reach."""
     (earliest,) = rows.agg(F.min("time_of_exec")).first()
     if earliest is None:
-        return table.no_rows(), set()
-    days = {day for day in table.days() if day >= (earliest - timedelta(microseconds=SITTING_GAP)).date()}
-
+        return
+    days = {day for day in sittings.changes.days() if day >= (earliest - timedelta(microseconds=SITTING_GAP)).date()}
     at = to_micros(F.col("time_of_exec"))
+    reach = materialize(rows.groupBy("run_by").agg(F.min(at).alias("from"), F.max(at).alias("until")))
+
+    def within_reach(stored: DataFrame) -> DataFrame:
+        gaps = to_micros(F.col("first_time")) - F.col("until"), F.col("from") - to_micros(F.col("last_time"))
+        return lookup(stored, reach, ["run_by"]).where(F.greatest(*gaps) <= SITTING_GAP)
+
+    reached = materialize(sittings.read_before(batch, days, within_reach))
     arrived = rows.select("run_by", at, at, F.lit(1), positive_part(F.col("time_to_finish")))
-    stored = table.read(days).select(
+    stored = reached.select(
         "run_by",
         to_micros(F.col("first_time")).alias("start"),
         to_micros(F.col("last_time")).alias("end"),
@@ -65,4 +74,4 @@ def _revise(table: DayTable, rows: DataFrame) -> tuple[DataFrame, set[date]]:
     merged = merge_spans(stored.union(arrived), ["run_by"], SITTING_GAP, ["log_rows", "total_ms"])
     first_time, last_time = from_micros(F.col("start")), from_micros(F.col("end"))
     times = {"first_time": first_time, "last_time": last_time, "last_date": last_time.cast("date")}
-    return merged.withColumns(times), days
+    sittings.revise(batch, reached, merged.withColumns(times))

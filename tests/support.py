@@ -52,6 +52,18 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def scanned(rows: DataFrame, metric: str) -> int:
+    """Run a DataFrame without shuffles, and add up a metric of its scans, like ``numFiles`` or ``numOutputRows``."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply(metric).value() for number in range(scans.size()))
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file in a folder or below it, with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to a source table. Columns that a row leaves out are null."""
     directory = folder / f"{name}.parquet"

@@ -13,7 +13,7 @@ from lagledger.streaming.api import stream_ingest_api_calls
 from lagledger.streaming.matches import stream_statement_matches
 from lagledger.streaming.sittings import stream_query_sittings
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_meets_definition, at, records, tuples, write_source
+from tests.support import add_rows, assert_meets_definition, at, files_below, records, tuples, write_source
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
 AUDIT_COLUMNS = "audit_id query_id run_by time_of_exec time_to_finish query_sql"
@@ -73,6 +73,20 @@ def test_a_late_run_shifts_the_alerts_after_it_and_leaves_earlier_days_alone(spa
     assert alerts_after("13 00:20")[0] == ("12 23:50", 2)
 
 
+@pytest.mark.parametrize("job", [stream_query_sittings, stream_slow_run_alerts])
+def test_one_late_row_writes_one_revision_and_touches_no_stored_file(spark, tmp_path, job):
+    history = slow_runs(*(f"{day} {hour}:00" for day in range(10, 16) for hour in (10, 15)))
+    source = write_source(tmp_path / "source", query_audit=history, saved_queries=records("query_id", (1,)))
+    job(spark, source, output=tmp_path)
+    (changes,) = tmp_path.glob("live_*/changes")
+    before = files_below(changes)
+
+    add_rows(source, "query_audit", slow_runs("10 10:05"))
+    assert job(spark, source, output=tmp_path).count() == len(history)
+    assert before.items() <= files_below(changes).items()
+    assert tuples(spark.read.parquet(str(changes)).where("batch = 1").select("change")) == [(-1,), (1,)]
+
+
 def test_a_match_is_found_across_midnight_whichever_side_comes_first(spark, tmp_path):
     def statement(time: str) -> list[dict]:
         return records("start_time sql_text", (at(time), b"select 1"))
