@@ -15,7 +15,8 @@ _NUMERIC_SEGMENT = r"(?=[0-9])(?<![^/])[0-9]++(?![^/])"
 
 def saved_query_url(query_id: Column, link_base: str) -> Column:
     """The address of a saved query's page; null without an id. The base is used as given."""
-    return F.concat(F.lit(f"{link_base}/addedit?queryId="), query_id.cast("long").cast("string"))
+    number = query_id.cast("string").try_cast("decimal(19, 0)")
+    return F.concat(F.lit(f"{link_base}/addedit?queryId="), number.cast("string"))
 
 
 def normalize_url(url: Column) -> Column:

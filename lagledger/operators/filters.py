@@ -23,9 +23,9 @@ def without_paged(audit: DataFrame, clause: str = FIRST_PAGE_CLAUSE) -> DataFram
     return audit.where(~is_paged(F.col("query_sql"), clause))
 
 
-def counted_rows(audit: DataFrame) -> DataFrame:
+def counted_rows(audit: DataFrame, paging_clause: str = FIRST_PAGE_CLAUSE) -> DataFrame:
     """The audit rows that the reports count: saved queries, first-page fetches aside."""
-    return without_paged(only_saved(audit))
+    return without_paged(only_saved(audit), paging_clause)
 
 
 def timed_rows(audit: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Dressing a result for people: links, headers, time formats and HTML tables.
 
 The steps choose what to do by column name, so they serve any result, including an administrator's own SQL.
+Where a name occurs twice, the first column with it is linked.
 """
 
 import logging
@@ -8,7 +9,7 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZType, TimestampType
 
 from lagledger.functions.markup import anchor, element, escape_html, escape_label, join_in_order
 from lagledger.functions.text import decode_utf8
@@ -38,15 +39,18 @@ def link_titles(rows: DataFrame, link_base: str) -> DataFrame:
     title = next((name for name in TITLE_COLUMNS if name in rows.columns), None)
     if title is None or "query_id" not in rows.columns:
         return rows
-    link = anchor(saved_query_url(F.col("query_id"), link_base), F.col(title))
-    linked = rows.withColumn(title, F.coalesce(link, escape_html(F.col(title))))
-    return linked.withMetadata(title, {_MARKUP: True})
+    numbered, columns = _by_position(rows)
+    place = rows.columns.index(title)
+    link = anchor(saved_query_url(columns[rows.columns.index("query_id")], link_base), decode_utf8(columns[place]))
+    columns[place] = F.coalesce(link, escape_html(decode_utf8(columns[place]))).alias(title, metadata={_MARKUP: True})
+    return numbered.select(columns)
 
 
 def add_link_column(rows: DataFrame, link_base: str) -> DataFrame:
-    """Add ``URL``, a link to the page of each row's saved query; null where ``query_id`` is."""
-    link = anchor(saved_query_url(F.col("query_id"), link_base), F.lit("Click here"))
-    return rows.withColumn("URL", link).withMetadata("URL", {_MARKUP: True})
+    """Append ``URL``, a link to the page of each row's saved query; null where ``query_id`` is."""
+    numbered, columns = _by_position(rows)
+    link = anchor(saved_query_url(columns[rows.columns.index("query_id")], link_base), F.lit("Click here"))
+    return numbered.select(*columns, link.alias("URL", metadata={_MARKUP: True}))
 
 
 def hide_columns(rows: DataFrame, hidden: str | Iterable[str]) -> DataFrame:
@@ -71,8 +75,18 @@ def relabel_headers(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
 
 
 def format_times(rows: DataFrame) -> DataFrame:
-    """Print the time columns of a relabelled result like ``05 Sep 2024 15:04:05``."""
-    return rows.withColumns({name: display_time(F.col(name)) for name in TIME_HEADERS if name in rows.columns})
+    """Print the time columns of a relabelled result like ``05 Sep 2024 15:04:05``.
+
+    Only dates, times and texts that spell one are printed so. Any other value under such a header stays as it is.
+    """
+    numbered, columns = _by_position(rows)
+    for place, (field, value) in enumerate(zip(rows.schema, columns)):
+        if field.name in TIME_HEADERS and isinstance(field.dataType, DateType | TimestampNTZType | TimestampType):
+            columns[place] = display_time(value).alias(field.name)
+        elif field.name in TIME_HEADERS and isinstance(field.dataType, StringType):
+            printed = F.when(value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), display_time(value))
+            columns[place] = F.coalesce(printed, value).alias(field.name)
+    return numbered.select(columns)
 
 
 def present(
@@ -89,11 +103,10 @@ def present(
 
 def html_rows(shown: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """The columns in ``keep``, and ``html``: a table row with a cell for each other column."""
-    # Columns are taken by position, since names from free SQL may repeat or hold dots and backticks.
-    fields = {f"_{position}": field for position, field in enumerate(shown.schema)}
-    kept = (F.col(name).alias(field.name) for name, field in fields.items() if field.name in keep)
-    cells = (_cell(F.col(name), field) for name, field in fields.items() if field.name not in keep)
-    return shown.toDF(*fields).select(*kept, element("tr", *cells).alias("html"))
+    numbered, columns = _by_position(shown)
+    kept = (value for field, value in zip(shown.schema, columns) if field.name in keep)
+    cells = (_cell(value, field) for field, value in zip(shown.schema, columns) if field.name not in keep)
+    return numbered.select(*kept, element("tr", *cells).alias("html"))
 
 
 def table_start(headers: Iterable[str]) -> str:
@@ -111,5 +124,11 @@ def html_tables(shown: DataFrame, groups: Sequence[str]) -> DataFrame:
     return html_rows(shown, keep).groupBy(*groups).agg(table.alias("html"))
 
 
+def _by_position(rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows under numbered names, and their columns under their own, which may repeat or hold dots."""
+    numbers = [f"_{place}" for place in range(len(rows.columns))]
+    return rows.toDF(*numbers), [F.col(number).alias(name) for number, name in zip(numbers, rows.columns)]
+
+
 def _cell(value: Column, field: StructField) -> Column:
     return element("td", value if field.metadata.get(_MARKUP) else escape_html(decode_utf8(value)))

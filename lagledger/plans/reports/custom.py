@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,22 +33,38 @@ def run_sql(
     spark: SparkSession,
     source: Source,
     *,
-    sql: str = AD_HOC_QUERIES_BY_USER,
+    sql: str | None = None,
     name: str = "ad_hoc_queries",
     hidden: Sequence[str] = (),
     as_of: date = AS_OF,
+    first_day: date | None = None,
+    last_day: date | None = None,
     link_base: str = LINK_BASE,
     output: Output = None,
 ) -> DataFrame:
     """Run a Spark SQL query as one more report, overwrite ``<name>.html`` with it and return its rows.
 
-    The source tables that the text names become temporary views of the session, and ``:as_of`` is a date
-    parameter. The file gets the standard links, headers and time formats, without the ``hidden`` columns.
+    The query can name the source tables, and ``:as_of`` is a date parameter. With ``first_day`` or ``last_day`` the
+    logs hold only those days, and a stored log's other days are not read. The file gets the standard links, headers
+    and time formats, without the ``hidden`` columns. Without ``sql``, the report is that of yesterday's ad hoc
+    queries per user.
     """
-    logs = Logs(spark, source)
-    for table in TABLES:
-        if re.search(rf"\b{table.name}\b", sql, re.IGNORECASE):
-            logs.read(table).createOrReplaceTempView(table.name)
-    rows = checkpoint(spark.sql(sql, args={"as_of": as_of}))
+    logs = Logs.for_reports(spark, source, first_day, last_day) if sql else Logs.of_day_before(spark, source, as_of)
+    rows = _run_query(sql or AD_HOC_QUERIES_BY_USER, logs, as_of)
     write_html_table(present(rows, link_base, hidden), output_folder(spark, output) / f"{name}.html")
     return rows
+
+
+def _run_query(sql: str, logs: Logs, as_of: date) -> DataFrame:
+    """Run a query with the tables as common table expressions, so that the session's own views stay as they are."""
+    spark, definitions = logs.spark, []
+    with ExitStack() as views:
+        for table in TABLES:
+            if re.search(rf"\b{table.name}\b", sql, re.IGNORECASE):
+                view = f"{table.name}_{uuid4().hex}"
+                logs.read(table).createTempView(view)
+                views.callback(spark.catalog.dropTempView, view)
+                definitions.append(f"{table.name} AS (TABLE {view})")
+        query = re.sub(r"[;\s]+$", "", sql)
+        statement = f"WITH {', '.join(definitions)} ({query}\n)" if definitions else query
+        return checkpoint(spark.sql(statement, args={"as_of": as_of}))

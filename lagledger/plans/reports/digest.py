@@ -1,18 +1,22 @@
 """The digest: the five reports of a day as one HTML page."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.defaults import AS_OF, DAY_AFTER_HISTORY, HISTORY_FIRST_DAY, LINK_BASE
+from lagledger.files import SharedPath
 from lagledger.functions.markup import anchor, element, escape_html, join_in_order
+from lagledger.functions.numbers import ROWS_PER_RUN
+from lagledger.functions.statements import FIRST_PAGE_CLAUSE
 from lagledger.functions.urls import normalize_url
 from lagledger.operators.grids import consecutive_runs, day_grid, days_between
 from lagledger.operators.presentation import TABLE_END, html_rows, present, table_start
-from lagledger.plans.reports.standard import REPORTS
+from lagledger.plans.reports.standard import REPORTS, Report, standard_reports
 from lagledger.sinks.scratch import Output, checkpoint, materialize, output_folder
 from lagledger.sinks.tables import DayTable
 from lagledger.sources import Logs, Source
@@ -27,7 +31,14 @@ _PAGE = (
 
 
 def daily_digest(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, link_base: str = LINK_BASE, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    link_base: str = LINK_BASE,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    rows_per_run: int = ROWS_PER_RUN,
+    output: Output = None,
 ) -> DataFrame:
     """Run the five reports on yesterday's logs, and write an HTML file for each and the digest page.
 
@@ -35,17 +46,8 @@ def daily_digest(
     failure raises and leaves the previous files as they were.
     """
     logs = Logs.of_day_before(spark, source, as_of)
-    _check_inputs(logs, link_base)
-    folder = output_folder(spark, output)
-
-    sections = checkpoint(digest_sections(logs, link_base))
-    server = normalize_url(F.lit(link_base))
-    written = sections.withColumn("server", anchor(server, server)).collect()
-    written.sort(key=lambda section: section.section_no)
-    for report, section in zip(REPORTS, written, strict=True):
-        (folder / report.file_name).write_text(section.table)
-    body = "".join(section.html for section in written)
-    (folder / DIGEST_FILE).write_text(_PAGE.format(day=logs.first_day, server=written[0].server, sections=body))
+    sections = checkpoint(digest_sections(logs, link_base, standard_reports(paging_clause, rows_per_run)))
+    write_digest_files(sections.collect(), output_folder(spark, output))
     return sections.select("report_date", "section_no", "title", "html")
 
 
@@ -56,15 +58,18 @@ def digest_backfill(
     first_day: date = HISTORY_FIRST_DAY,
     last_day: date = DAY_AFTER_HISTORY,
     link_base: str = LINK_BASE,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    rows_per_run: int = ROWS_PER_RUN,
     days_per_pass: int = 92,
     output: Output = None,
 ) -> DataFrame:
     """Store the digest of every day in a range, and return them as stored.
 
     One pass over the logs serves up to ``days_per_pass`` days. A day is marked as finished only after its
-    digest is written in full, and a later run with the same output produces only the unmarked days.
+    digest is written in full, and a later run with the same output produces only the unmarked days. For HTML
+    files instead of a table, see ``publish_report_archive``.
     """
-    _check_inputs(Logs(spark, source), link_base)
+    reports = standard_reports(paging_clause, rows_per_run)
     schema = "report_date date, report_rows bigint, html string"
     table = DayTable(output_folder(spark, output) / "digests", schema, "report_date")
 
@@ -72,7 +77,7 @@ def digest_backfill(
     begun = table.days().intersection(days)
     finished = {day for day in begun if (table.day_path(day) / FINISHED_MARKER).exists()}
     for run in consecutive_runs(set(days) - finished, days_per_pass):
-        sections = digest_sections(Logs(spark, source, run[0], run[-1]), link_base)
+        sections = digest_sections(Logs.for_reports(spark, source, run[0], run[-1]), link_base, reports)
         table.replace_days(
             sections.groupBy("report_date").agg(
                 F.sum("report_rows").alias("report_rows"),
@@ -84,31 +89,45 @@ def digest_backfill(
     return table.read().where(F.col("report_date").between(first_day, last_day))
 
 
-def daily_top_k(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """All five reports for every day of the history, in one table. Columns a report lacks are null."""
-    ranked = rank_all_reports(Logs(spark, source), limit)
+def daily_top_k(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    rows_per_run: int = ROWS_PER_RUN,
+) -> DataFrame:
+    """All five reports for every day of the history, or of a range, in one table. Columns a report lacks are null."""
+    logs = Logs.for_reports(spark, source, first_day, last_day)
+    ranked = rank_all_reports(logs, standard_reports(paging_clause, rows_per_run), limit)
     named = (rows.select(F.lit(report.name).alias("report"), "*") for report, rows in zip(REPORTS, ranked))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def rank_all_reports(logs: Logs, limit: int | None = None) -> list[DataFrame]:
+def rank_all_reports(logs: Logs, reports: Sequence[Report], limit: int | None = None) -> list[DataFrame]:
     """The rows of each standard report. A log that feeds several reports is read once."""
-    uses = Counter(report.scan for report in REPORTS)
-    shared = {scan: materialize(scan(logs)) for scan, reports in uses.items() if reports > 1}
-    return [report.rank(logs, limit, shared.get(report.scan)) for report in REPORTS]
+    uses = Counter(report.scan for report in reports)
+    shared = {scan: materialize(scan(logs)) for scan, count in uses.items() if count > 1}
+    return [report.rank(logs, limit, shared.get(report.scan)) for report in reports]
 
 
-def digest_sections(logs: Logs, link_base: str) -> DataFrame:
+def digest_sections(logs: Logs, link_base: str, reports: Sequence[Report] = REPORTS) -> DataFrame:
     """Five sections for each day that ``logs`` covers. An empty report keeps its heading and header row.
 
     ``table`` is the report's HTML table, ``html`` the whole section and ``report_rows`` its number of rows.
+    ``server`` is a link to the application.
     """
+    if not link_base:
+        raise ValueError("a digest needs the link base: the address of the application's query screen")
+    logs.check_all_tables()
     keep = ["report_date", "rank"]
-    section_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(REPORTS))))
+    section_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(reports))))
     days = day_grid(logs.spark, logs.first_day, logs.last_day, "report_date")
     lines = days.withColumn("section_no", section_numbers)
     table_starts = []
-    for number, (report, ranked) in enumerate(zip(REPORTS, rank_all_reports(logs)), start=1):
+    for number, (report, ranked) in enumerate(zip(reports, rank_all_reports(logs, reports)), start=1):
         shown = present(ranked, link_base, report.hidden, keep)
         table_starts.append(table_start(name for name in shown.columns if name not in keep))
         numbered = html_rows(shown, keep).withColumn("section_no", F.lit(number))
@@ -119,15 +138,19 @@ def digest_sections(logs: Logs, link_base: str) -> DataFrame:
 
     body = join_in_order(F.col("rank"), F.col("html"))
     sections = lines.groupBy("report_date", "section_no").agg(
-        of_section([report.title for report in REPORTS]).alias("title"),
+        of_section([report.title for report in reports]).alias("title"),
         F.count("rank").alias("report_rows"),
         F.concat(of_section(table_starts), body, F.lit(TABLE_END)).alias("table"),
     )
     heading = element("h3", escape_html(F.col("title")))
-    return sections.withColumn("html", F.concat(heading, "table", F.lit("<br>")))
+    server = normalize_url(F.lit(link_base))
+    return sections.withColumns({"html": F.concat(heading, "table", F.lit("<br>")), "server": anchor(server, server)})
 
 
-def _check_inputs(logs: Logs, link_base: str) -> None:
-    if not link_base:
-        raise ValueError("a digest needs the link base: the address of the application's query screen")
-    logs.check_all_tables()
+def write_digest_files(sections: Sequence[Row], folder: SharedPath) -> None:
+    """Write one day's :func:`digest_sections` as a file per report and, last of all, the digest page."""
+    sections = sorted(sections, key=lambda section: section.section_no)
+    for report, section in zip(REPORTS, sections, strict=True):
+        (folder / report.file_name).write_text(section.table)
+    first, body = sections[0], "".join(section.html for section in sections)
+    (folder / DIGEST_FILE).write_text(_PAGE.format(day=first.report_date, server=first.server, sections=body))

@@ -40,6 +40,6 @@ def write_report(
     folder = output_folder(spark, output)
     seeded = folder / chosen.name / "_HISTORY_STORED"
     if not seeded.exists():
-        store_report(chosen, Logs(spark, source), folder)
+        store_report(chosen, Logs.for_reports(spark, source), folder)
         seeded.write_text()
     return store_report(chosen, Logs.of_day_before(spark, source, as_of), folder, rerun_limit)

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lagledger.defaults import AS_OF, LINK_BASE
+from lagledger.functions.numbers import ROWS_PER_RUN
+from lagledger.functions.statements import FIRST_PAGE_CLAUSE
 from lagledger.operators.presentation import html_tables, present
 from lagledger.operators.ranking import top_k_per_group
 from lagledger.plans.reports.standard import (
-    MOST_ACTIVE_USERS,
-    MOST_RUN_SAVED_QUERIES,
     SLOWEST_API_CALLS,
-    SLOWEST_SAVED_QUERIES,
     SLOWEST_STATEMENTS,
     Report,
     dated_statements,
+    report_named,
 )
-from lagledger.sinks.html import write_short_html_table
+from lagledger.sinks.html import write_html_table
 from lagledger.sinks.scratch import Output, checkpoint, output_folder
 from lagledger.sources import Logs, Source
 
@@ -27,11 +27,13 @@ def slowest_saved_queries(
     *,
     as_of: date = AS_OF,
     limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
     link_base: str = LINK_BASE,
     output: Output = None,
 ) -> DataFrame:
     """Yesterday's five saved query and user pairs with the longest single run, in rounded seconds."""
-    return _publish(SLOWEST_SAVED_QUERIES, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
+    report = report_named("slowest_saved_queries", paging_clause)
+    return _publish(report, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
 
 
 def most_run_saved_queries(
@@ -40,18 +42,28 @@ def most_run_saved_queries(
     *,
     as_of: date = AS_OF,
     limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    rows_per_run: int = ROWS_PER_RUN,
     link_base: str = LINK_BASE,
     output: Output = None,
 ) -> DataFrame:
     """Yesterday's five saved query and user pairs with the most runs, at two log rows to a run."""
-    return _publish(MOST_RUN_SAVED_QUERIES, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
+    report = report_named("most_run_saved_queries", paging_clause, rows_per_run)
+    return _publish(report, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
 
 
 def most_active_users(
-    spark: SparkSession, source: Source, *, as_of: date = AS_OF, limit: int | None = None, output: Output = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = AS_OF,
+    limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    output: Output = None,
 ) -> DataFrame:
     """Yesterday's ten users with the most saved-query log rows."""
-    return _publish(MOST_ACTIVE_USERS, Logs.of_day_before(spark, source, as_of), limit, LINK_BASE, output)
+    report = report_named("most_active_users", paging_clause)
+    return _publish(report, Logs.of_day_before(spark, source, as_of), limit, LINK_BASE, output)
 
 
 def slowest_api_calls(
@@ -68,34 +80,83 @@ def slowest_statements(
     return _publish(SLOWEST_STATEMENTS, Logs.of_day_before(spark, source, as_of), limit, LINK_BASE, output)
 
 
-def daily_slowest_saved_queries(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """The slowest saved queries report for every day of the history."""
-    return SLOWEST_SAVED_QUERIES.rank(Logs(spark, source), limit)
+def daily_slowest_saved_queries(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+) -> DataFrame:
+    """The slowest saved queries report for every day of the history, or of a range."""
+    report = report_named("slowest_saved_queries", paging_clause)
+    return report.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
-def daily_most_run_saved_queries(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """The most run saved queries report for every day of the history."""
-    return MOST_RUN_SAVED_QUERIES.rank(Logs(spark, source), limit)
+def daily_most_run_saved_queries(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+    rows_per_run: int = ROWS_PER_RUN,
+) -> DataFrame:
+    """The most run saved queries report for every day of the history, or of a range."""
+    report = report_named("most_run_saved_queries", paging_clause, rows_per_run)
+    return report.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
-def daily_most_active_users(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """The most active users report for every day of the history."""
-    return MOST_ACTIVE_USERS.rank(Logs(spark, source), limit)
+def daily_most_active_users(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+    paging_clause: str = FIRST_PAGE_CLAUSE,
+) -> DataFrame:
+    """The most active users report for every day of the history, or of a range."""
+    report = report_named("most_active_users", paging_clause)
+    return report.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
-def daily_slowest_api_calls(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """The slowest API calls report for every day of the history."""
-    return SLOWEST_API_CALLS.rank(Logs(spark, source), limit)
+def daily_slowest_api_calls(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The slowest API calls report for every day of the history, or of a range."""
+    return SLOWEST_API_CALLS.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
-def daily_slowest_statements(spark: SparkSession, source: Source, *, limit: int | None = None) -> DataFrame:
-    """The slowest statements report for every day of the history."""
-    return SLOWEST_STATEMENTS.rank(Logs(spark, source), limit)
+def daily_slowest_statements(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The slowest statements report for every day of the history, or of a range."""
+    return SLOWEST_STATEMENTS.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
-def render_html_tables(spark: SparkSession, source: Source, *, limit: int = 5) -> DataFrame:
+def render_html_tables(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    limit: int = 5,
+) -> DataFrame:
     """An HTML table of the slowest statements per day and database, for that database's owner."""
-    statements = dated_statements(Logs(spark, source))
+    statements = dated_statements(Logs.for_reports(spark, source, first_day, last_day))
     ranked = top_k_per_group(statements, ["report_date", "database"], SLOWEST_STATEMENTS.order, limit)
     groups = ["report_date", "db"]
     rows = ranked.withColumnRenamed("database", "db").select(*groups, "rank", "start_time", "query", "time_taken")
@@ -106,5 +167,5 @@ def _publish(report: Report, logs: Logs, limit: int | None, link_base: str, outp
     """Rank one day, overwrite the report's HTML file with its at most ``limit`` rows, and return them."""
     ranked = checkpoint(report.rank(logs, limit).drop("report_date").orderBy("rank"))
     shown = present(ranked.drop("rank"), link_base, report.hidden)
-    write_short_html_table(shown, output_folder(logs.spark, output) / report.file_name)
+    write_html_table(shown, output_folder(logs.spark, output) / report.file_name)
     return ranked

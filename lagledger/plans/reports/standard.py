@@ -4,12 +4,14 @@ Single-day reports, whole histories, digests and live rankings all derive from t
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.functions.numbers import runs_from_rows
+from lagledger.functions.numbers import ROWS_PER_RUN, runs_from_rows
+from lagledger.functions.statements import FIRST_PAGE_CLAUSE
 from lagledger.functions.text import decode_utf8
 from lagledger.functions.times import elapsed_seconds, micros_to_seconds, millis_to_seconds
 from lagledger.operators.filters import counted_rows, with_report_date, without_backups
@@ -57,15 +59,15 @@ class Report:
         return ranked.select("report_date", "rank", *self.columns)
 
 
-def audit_totals(logs: Logs) -> DataFrame:
+def audit_totals(logs: Logs, paging_clause: str = FIRST_PAGE_CLAUSE) -> DataFrame:
     """Counted audit rows summed per day, saved query and account, so that no join sees a single row."""
-    rows = with_report_date(counted_rows(logs.query_audit), "time_of_exec")
+    rows = with_report_date(counted_rows(logs.query_audit, paging_clause), "time_of_exec")
     return rows.groupBy("report_date", "query_id", "run_by").agg(
         F.count("*").alias("log_rows"), F.max("time_to_finish").alias("longest_ms")
     )
 
 
-def query_and_name_groups(totals: DataFrame, logs: Logs) -> DataFrame:
+def query_and_name_groups(totals: DataFrame, logs: Logs, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """Audit totals per day, saved query and user name. Namesakes merge, and so do users without a name."""
     groups = (
         with_runner_name(totals, logs)
@@ -73,7 +75,7 @@ def query_and_name_groups(totals: DataFrame, logs: Logs) -> DataFrame:
         .agg(
             F.count("*").alias("accounts"),
             F.sum("log_rows").alias("log_rows"),
-            runs_from_rows(F.sum("log_rows")).alias("count"),
+            runs_from_rows(F.sum("log_rows"), rows_per_run).alias("count"),
             millis_to_seconds(F.max("longest_ms")).alias("time_taken"),
         )
     )
@@ -195,9 +197,19 @@ REPORTS = (
 )
 
 
-def report_named(name: str) -> Report:
+def standard_reports(paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN) -> list[Report]:
+    """The reports for an application that pages with a given clause, and logs so many audit rows per run."""
+    scans = {audit_totals: partial(audit_totals, paging_clause=paging_clause)}
+    groups = {query_and_name_groups: partial(query_and_name_groups, rows_per_run=rows_per_run)}
+    return [
+        replace(one, scan=scans.get(one.scan, one.scan), candidates=groups.get(one.candidates, one.candidates))
+        for one in REPORTS
+    ]
+
+
+def report_named(name: str, paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN) -> Report:
     """The standard report of a name."""
-    reports = {report.name: report for report in REPORTS}
+    reports = {report.name: report for report in standard_reports(paging_clause, rows_per_run)}
     if name not in reports:
         raise ValueError(f"there is no report {name!r}; choose from {', '.join(reports)}")
     return reports[name]

@@ -1,34 +1,28 @@
 """HTML files."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
-from lagledger.functions.markup import escape_label
 from lagledger.operators.presentation import TABLE_END, html_rows, table_start
+from lagledger.sinks.scratch import scratch_path, short_lived_tables
 
-SINGLE_FILE_BYTES = 8 * 1024 * 1024
-
-
-def write_short_html_table(shown: DataFrame, file: SharedPath) -> None:
-    """Overwrite a file with rows known to be few, such as a top ten, as an HTML table."""
-    lines = (line.html for line in html_rows(shown).collect())
-    file.write_text("".join([table_start(shown.columns), *lines, TABLE_END]))
+_ROW_END = "</tr>"
 
 
 def write_html_table(shown: DataFrame, file: SharedPath) -> None:
-    """Overwrite a file with rows of any number, in their order, as an HTML table. The rows are read twice.
+    """Overwrite a file with rows of any number, in their order, as an HTML table.
 
-    A table of more than ``SINGLE_FILE_BYTES`` is instead written by the executors to ``<file>.parts``, as
-    files that form the table when joined in name order. The file itself then says where to find them.
+    The executors render the rows into parts in working space. Only when all are there are their bytes joined into
+    the file, so a failure leaves it as it was.
     """
-    lines = html_rows(shown)
-    (size,) = lines.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
-    if size <= SINGLE_FILE_BYTES:
-        write_short_html_table(shown, file)
-        return
-    parts = SharedPath(file.spark, f"{file}.parts")
-    lines.write.mode("overwrite").text(str(parts))
-    (parts / "head.txt").write_text(table_start(shown.columns))
-    (parts / "tail.txt").write_text(TABLE_END)
-    file.write_text(f"<p>The table has {size:,} bytes. Its parts are in {escape_label(parts.name)}.</p>")
+    with short_lived_tables(file.spark):
+        folder = scratch_path(file.spark)
+        # The text writer must put something after each row, so it is left to write the closing tag.
+        unclosed = html_rows(shown).select(F.replace("html", F.lit(_ROW_END)))
+        unclosed.write.text(str(folder), compression="none", lineSep=_ROW_END)
+        names = [name for name in folder.list_names() if name.startswith("part-")]
+        names.sort(key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
+        file.write_joined([table_start(shown.columns).encode(), *(folder / name for name in names), TABLE_END.encode()])

@@ -54,13 +54,26 @@ def test_cells_are_escaped_once_whatever_the_columns_are_called(spark):
     assert tuples(html_rows(present(rows, BASE, "query_id"))) == [(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>",)]
 
 
-def test_a_large_table_is_written_in_parts_that_join_up(spark, tmp_path, monkeypatch):
-    rows = spark.range(0, 100, numPartitions=4)
-    html.write_html_table(rows, SharedPath(spark, tmp_path / "whole.html"))
-    monkeypatch.setattr(html, "SINGLE_FILE_BYTES", 100)
-    html.write_html_table(rows, SharedPath(spark, tmp_path / "large.html"))
-
-    parts = sorted((tmp_path / "large.html.parts").glob("*.txt"))
-    assert len(parts) == 6
-    assert "".join(part.read_text().replace("\n", "") for part in parts) == (tmp_path / "whole.html").read_text()
-    assert "large.html.parts" in (tmp_path / "large.html").read_text()
+@pytest.mark.parametrize(
+    ("columns", "cells"),
+    [
+        ("7 query_id, '/keep/me' url", ["7", "/keep/me", link(7, "Click here")]),
+        ("7 query_id, 8 query_id, 'a' title, '<' title", ["7", "8", link(7, "a"), "&lt;"]),
+        ("'none' query_id, 5 title", ["none", "5"]),
+        ("13 start_time, '07/01' date, '2024' date", ["13", "07/01", "2024"]),
+        ("'2024-09-05 15:04:05.9' start_time, '2024-99-99' date", ["05 Sep 2024 15:04:05", "2024-99-99"]),
+    ],
+)
+def test_any_valid_result_is_presented_without_losing_a_value(spark, columns, cells):
+    shown = html_rows(present(spark.sql(f"SELECT {columns}"), BASE))
+    assert tuples(shown) == [(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>",)]
+
+
+def test_a_large_table_and_then_smaller_ones_are_whole_in_the_named_file(spark, tmp_path):
+    for n_rows in (500_000, 3, 0):
+        rows = spark.range(0, n_rows, numPartitions=12).selectExpr("id || '\\n</tr>' AS id")
+        html.write_html_table(rows, SharedPath(spark, tmp_path / "table.html"))
+        body = "".join(f"<tr><td>{number}\n&lt;/tr&gt;</td></tr>" for number in range(n_rows))
+        expected = f"<table><thead><tr><th>id</th></tr></thead><tbody>{body}</tbody></table>"
+        assert (tmp_path / "table.html").read_text() == expected
+        assert [file.name for file in tmp_path.glob("[!.]*")] == ["table.html"]

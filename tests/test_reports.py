@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
 from lagledger.plans.reports import digest, rankings, standard
+from lagledger.plans.reports.archive import publish_report_archive
 from lagledger.plans.reports.custom import run_sql
 from lagledger.plans.reports.history import store_report, write_report
 from lagledger.plans.reports.standard import MOST_ACTIVE_USERS, REPORTS
 from lagledger.sources import TABLES, Logs, SourceError
-from tests.support import tuples
+from tests.support import files_below, tuples
 
 STOCK_LINK = '<a href="https://app.example/ui/#/queries/addedit?queryId=10" target="_blank">Stock</a>'
 
@@ -141,9 +142,9 @@ def test_a_backfill_carries_on_with_the_unfinished_days(spark, example_logs, tmp
             raise KeyboardInterrupt
         write_text(path, text)
 
-    def note_days(logs: Logs, link_base: str):
+    def note_days(logs: Logs, *arguments):
         produced.append((logs.first_day.day, logs.last_day.day))
-        return digest_sections(logs, link_base)
+        return digest_sections(logs, *arguments)
 
     monkeypatch.setattr(digest, "digest_sections", note_days)
     with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
@@ -190,3 +191,42 @@ def test_failing_sql_fails_the_job(spark, example_logs, tmp_path):
     with pytest.raises(AnalysisException):
         run_sql(spark, example_logs, sql="SELECT absent FROM users", output=tmp_path)
     assert not list(tmp_path.iterdir())
+
+
+def test_custom_sql_keeps_its_order_its_repeated_names_and_the_callers_views(spark, example_logs, tmp_path):
+    session = spark.newSession()
+    session.range(1).createTempView("saved_queries")
+    sql = """
+        WITH own AS (SELECT * FROM saved_queries)
+        SELECT * FROM own a JOIN saved_queries b ON a.query_id = b.query_id ORDER BY a.query_id DESC;
+    """
+    rows = run_sql(session, example_logs, sql=sql, name="mine", output=tmp_path)
+    assert (rows.columns, [row[2] for row in rows.collect()]) == (["query_id", "title"] * 2, [30, 20, 10])
+    assert (tmp_path / "mine.html").read_text().endswith("<td>10</td><td>Stock</td></tr></tbody></table>")
+    assert [table.name for table in session.catalog.listTables()] == ["saved_queries"]
+    assert session.table("saved_queries").columns == ["id"]
+
+
+def test_the_paging_clause_and_the_rows_per_run_can_be_chosen(spark, example_logs):
+    ranked = rankings.most_run_saved_queries(spark, example_logs, paging_clause="limit 0,101", rows_per_run=1, limit=2)
+    assert tuples(ranked) == [(1, 10, "Stock", "Ann Lee", 5), (2, 10, "Stock", "Cy Diaz", 2)]
+
+
+def test_a_history_can_be_limited_to_some_days(spark, example_logs):
+    ranked = digest.daily_top_k(spark, example_logs, first_day=date(2024, 1, 16))
+    assert set(tuples(ranked.select("report_date"))) == {(date(2024, 1, 16),)}
+
+
+def test_the_archive_grows_range_by_range_and_leaves_other_days_alone(spark, example_logs, tmp_path):
+    def publish(first: int, last: int):
+        days = {"first_day": date(2024, 1, first), "last_day": date(2024, 1, last)}
+        return publish_report_archive(spark, example_logs, output=tmp_path / "archive", **days)
+
+    publish(14, 15)
+    earlier = files_below(tmp_path / "archive/2024-01-14")
+    assert publish(15, 17).count() == 15
+    assert files_below(tmp_path / "archive/2024-01-14") == earlier
+    index = (tmp_path / "archive/index.html").read_text()
+    assert all(f'href="2024-01-{day}/digest.html"' in index for day in range(14, 18))
+    digest.daily_digest(spark, example_logs, output=tmp_path)
+    assert (tmp_path / "archive/2024-01-15/digest.html").read_text() == (tmp_path / "digest.html").read_text()
