@@ -1,5 +1,6 @@
-"""Copying a source into typed storage."""
+"""Copying a source into typed storage, and keeping that copy up to date."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +9,97 @@ from pyspark.sql import functions as F
 from lagledger.files import SharedPath
 from lagledger.session import run_side_by_side
 from lagledger.sinks.scratch import Output, output_folder
-from lagledger.sinks.tables import overwrite_table
-from lagledger.sources import TABLES, Logs, Source, Table
-from lagledger.sources.folder import log_by_day, table_path
+from lagledger.sinks.tables import DayTable, is_among, overwrite_table
+from lagledger.sources import LOGS, TABLES, Logs, Source, Table
+from lagledger.sources.folder import LOGGED_DATE, log_by_day, table_path
 
 
-def scan_log_table(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
+def scan_log_table(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    output: Output = None,
+) -> DataFrame:
     """Load the five tables into ``<output>/tables``, logs divided by day, and return a manifest of them.
 
-    Every row is copied unchanged, and loading again replaces the earlier copy. All tables are checked before
-    any is written. The folder can be the source of any job, and daily jobs then read only their own day.
-    The manifest is computed from the stored rows.
+    Every row is copied unchanged, and loading again replaces the earlier copy: all of it, or with ``first_day`` or
+    ``last_day`` just those days of the logs. All tables are checked before any is written. The folder can be the
+    source of any job, and daily jobs then read only their own day. The manifest is computed from the stored rows.
     """
-    logs = Logs(spark, source)
+    logs = Logs(spark, source, first_day, last_day)
     logs.check_all_tables()
-    folder = output_folder(spark, output) / "tables"
-    logs.check_apart_from(folder)
+    folder = _store_in(output, logs)
 
     def load(table: Table) -> DataFrame:
-        return _manifest(_store(logs.read(table), table, folder), table)
+        if table.time_column is None:
+            return _manifest(overwrite_table(logs.read(table), table_path(folder, table)), table)
+        rows, stored = _by_day(logs, table, folder)
+        if logs.is_whole:
+            stored.replace_all(rows)
+        else:
+            stored.replace_days(rows, list(filter(logs.covers, stored.days())))
+        return _manifest(_covered(stored, logs), table)
 
     return reduce(DataFrame.unionByName, run_side_by_side(spark, load, TABLES))
 
 
-def _store(rows: DataFrame, table: Table, folder: SharedPath) -> DataFrame:
-    if table.time_column is None:
-        return overwrite_table(rows, table_path(folder, table))
-    stored = log_by_day(folder, table)
-    stored.replace_all(rows.withColumn("log_date", F.col(table.time_column).cast("date")))
-    return stored.read()
+def refresh_log_store(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    output: Output = None,
+) -> DataFrame:
+    """Bring the logs in ``<output>/tables`` up to date, writing only the days that are new or have changed.
+
+    A day is compared by its number of rows and a checksum over all their values, in any order. Both are computed
+    from the stored rows themselves, so a half-written day differs and is loaded again. Without a range, all days are
+    compared, and the rows without a start as one more. The source needs only the columns that the reports use.
+
+    Returns the compared days that now have rows, with their stored ``row_count`` and whether they were ``replaced``.
+    """
+    logs = Logs.for_reports(spark, source, first_day, last_day)
+    logs.check_all_tables(LOGS)
+    folder = _store_in(output, logs)
+
+    def refresh(log: Table) -> DataFrame:
+        rows, stored = _by_day(logs, log, folder)
+        changed = {day for day, *_ in _day_checksums(rows) ^ _day_checksums(_covered(stored, logs))}
+        if changed:
+            stored.replace_days(rows.where(is_among(F.col("log_date"), changed)), changed)
+        elif not stored.path.exists():
+            stored.replace_all(stored.no_rows())
+        manifest = _manifest(_covered(stored, logs), log).select("table_name", "log_date", "row_count")
+        return manifest.withColumn("replaced", is_among(F.col("log_date"), changed))
+
+    return reduce(DataFrame.unionByName, run_side_by_side(spark, refresh, LOGS))
+
+
+def _store_in(output: Output, logs: Logs) -> SharedPath:
+    folder = output_folder(logs.spark, output) / "tables"
+    logs.check_apart_from(folder)
+    return folder
+
+
+def _by_day(logs: Logs, log: Table, folder: SharedPath) -> tuple[DataFrame, DayTable]:
+    """A log's rows as they are to be stored, and the table for them."""
+    rows = logs.read(log)
+    if "logged_at" in rows.columns:
+        rows = rows.withColumn(LOGGED_DATE.name, F.col("logged_at").cast("date"))
+    return rows.withColumn("log_date", F.col(log.time_column).cast("date")), log_by_day(folder, log, rows.schema)
+
+
+def _covered(stored: DayTable, logs: Logs) -> DataFrame:
+    return stored.read(None if logs.is_whole else list(filter(logs.covers, stored.days())))
+
+
+def _day_checksums(rows: DataFrame) -> set[tuple]:
+    # The hash passes over nulls, so it is also told where they are.
+    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    return set(map(tuple, rows.groupBy("log_date").agg(F.count("*"), F.sum(checksum)).collect()))
 
 
 def _manifest(stored: DataFrame, table: Table) -> DataFrame:

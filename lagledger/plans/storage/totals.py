@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from lagledger.defaults import DELIVERY_CUTOFFS
 from lagledger.files import SharedPath
 from lagledger.functions.numbers import positive_part
-from lagledger.functions.times import day_start
 from lagledger.operators.filters import counted_rows
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.tables import MergedTable
 from lagledger.sources import Logs, Source
+from lagledger.sources.schemas import QUERY_AUDIT
 
 TOTALS_SCHEMA = (
     "log_date date, query_id bigint, log_rows bigint, total_ms bigint, longest_ms bigint, last_delivery int"
@@ -34,15 +35,16 @@ def upsert_daily_query_totals(
     The ``cutoffs`` divide the log by ``logged_at`` into deliveries numbered from 1; the last takes the rest,
     null included. Those in ``offered`` are merged in turn. Late rows correct the day they started on, and a
     delivery that is offered again, in this run or a later one, changes nothing. So while the log still grows,
-    add cutoffs and offer only the deliveries that they close.
+    add cutoffs and offer only the deliveries that they close. In a log stored by ``scan_log_table``, a delivery
+    skips the files of the others; any other folder is scanned in full.
     """
-    audit = Logs(spark, source).query_audit
+    logs = Logs(spark, source)
     periods = dict(enumerate(pairwise([None, *sorted(cutoffs), None]), start=1))
     if unknown := set(offered) - set(periods):
         raise ValueError(f"the cutoffs give deliveries 1 to {len(periods)}, not {sorted(unknown)}")
     totals = query_totals_table(output_folder(spark, output))
     for delivery in offered:
-        merge_delivery(totals, delivery, audit.where(_logged_between(*periods[delivery])))
+        merge_delivery(totals, delivery, logs.read_logged(QUERY_AUDIT, partial(_is_between, *periods[delivery])))
     return totals.read()
 
 
@@ -52,7 +54,7 @@ def query_totals_table(folder: SharedPath) -> MergedTable:
 
 
 def merge_delivery(totals: MergedTable, delivery: int, audit_rows: DataFrame) -> None:
-    """Merge one delivery. Only its own rows and the stored totals of the days it touches are read."""
+    """Merge one delivery. Of the stored totals, only the days that it touches are read."""
     rows = counted_rows(audit_rows.where(F.col("time_of_exec").isNotNull())).select(
         F.col("time_of_exec").cast("date").alias("log_date"),
         "query_id",
@@ -73,7 +75,6 @@ def _add_up(totals: DataFrame) -> DataFrame:
     )
 
 
-def _logged_between(first_day: date | None, day_after: date | None) -> Column:
-    logged_at = F.col("logged_at")
-    begun = F.lit(True) if first_day is None else logged_at >= day_start(first_day)
-    return begun | logged_at.isNull() if day_after is None else begun & (logged_at < day_start(day_after))
+def _is_between(first_day: date | None, day_after: date | None, day: Column) -> Column:
+    begun = F.lit(True) if first_day is None else day >= first_day
+    return begun | day.isNull() if day_after is None else begun & (day < day_after)

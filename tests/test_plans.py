@@ -7,15 +7,17 @@ import pytest
 
 from lagledger.plans.api.timing import api_latency_anomalies
 from lagledger.plans.reports.standard import REPORTS, SLOWEST_API_CALLS, SLOWEST_SAVED_QUERIES
+from lagledger.plans.storage.loading import scan_log_table
 from lagledger.plans.users.activity import daily_user_activity
-from lagledger.sources import Logs
-from tests.support import executed_plan
+from lagledger.sources import LOGS, Logs
+from lagledger.sources.schemas import QUERY_AUDIT
+from tests.support import executed_plan, scanned
 
 every_report = pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 
 
 @every_report
-def test_one_days_report_pushes_its_day_to_the_scan_and_sorts_nothing_in_full(spark, small_logs, report):
+def test_one_days_report_filters_at_the_scan_and_sorts_nothing_in_full(spark, small_logs, report):
     plan = executed_plan(report.rank(Logs.of_day_before(spark, small_logs, date(2024, 1, 16))))
     assert re.search(r"GreaterThanOrEqual\(\w+,2024-01-15T00:00\), LessThan\(\w+,2024-01-16T00:00\)", plan)
     assert "TakeOrderedAndProject" in plan
@@ -43,3 +45,15 @@ def test_both_halves_of_an_exact_percentile_share_one_scan(spark, small_logs):
 
 def test_texts_are_not_read_by_jobs_that_do_not_need_them(spark, small_logs):
     assert not re.search("query_sql|url", executed_plan(daily_user_activity(spark, small_logs)))
+
+
+def test_a_stored_log_is_scanned_only_for_the_day_or_delivery_asked_for(spark, small_logs, tmp_path):
+    scan_log_table(spark, small_logs, output=tmp_path)
+    for log in LOGS:
+        rows = Logs.of_day_before(spark, tmp_path / "tables", date(2024, 1, 16)).read(log)
+        assert scanned(rows, "numOutputRows") == rows.count() > 0
+        assert scanned(rows.select("*"), "numFiles") == 1
+
+    stored = Logs(spark, tmp_path / "tables")
+    delivery = stored.read_logged(QUERY_AUDIT, lambda day: day >= date(2024, 1, 30))
+    assert 0 < delivery.count() <= scanned(delivery, "numOutputRows") < stored.query_audit.count() / 3

@@ -10,10 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lagledger.plans.reports.digest import daily_digest
-from lagledger.plans.storage.loading import scan_log_table
-from lagledger.sources import TABLES, Database, Logs, SourceError
-from lagledger.sources.schemas import SLOW_LOG, USERS
-from tests.support import assert_meets_definition, tuples
+from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
+from lagledger.sources import TABLES, Database, InZone, Logs, SourceError
+from lagledger.sources.schemas import NOT_IN_REPORTS, SLOW_LOG, USERS
+from lagledger.streaming.sittings import stream_query_sittings
+from tests.examples import EXAMPLE_TABLES
+from tests.support import assert_meets_definition, at, tuples, write_source
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,38 @@ def test_a_missing_column_or_wrong_type_is_an_error(spark, tmp_path, columns, me
         Logs(spark, tmp_path).read(USERS)
 
 
+@pytest.mark.parametrize("job", [scan_log_table, daily_digest, stream_query_sittings])
+def test_a_column_missing_from_any_one_file_stops_a_job_before_it_writes(spark, tmp_path, job):
+    source = write_source(tmp_path / "a source", **EXAMPLE_TABLES)
+    rows = pq.read_table(source / "query_audit.parquet")
+    for name, part in {"a": rows, "m": rows.drop_columns("query_sql"), "z": rows}.items():
+        pq.write_table(part, source / f"query_audit.parquet/{name}.parquet")
+    with pytest.raises(SourceError, match="query_audit has no column query_sql in .*/m.parquet"):
+        job(spark, source, output=tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
+def test_the_reports_and_their_store_need_only_the_columns_they_use(spark, example_logs, tmp_path):
+    for table in TABLES:
+        rows = pq.read_table(example_logs / f"{table.name}.parquet")
+        used = [name for name in rows.column_names if name not in NOT_IN_REPORTS]
+        pq.write_table(rows.select(used), tmp_path / f"{table.name}.parquet")
+    assert_meets_definition(daily_digest(spark, tmp_path), "daily_digest", example_logs)
+    refresh_log_store(spark, tmp_path, output=tmp_path)
+    assert Logs.for_reports(spark, tmp_path / "tables").slow_log.count() == len(EXAMPLE_TABLES["slow_log"])
+    with pytest.raises(SourceError, match="slow_log has no column lock_time"):
+        Logs(spark, tmp_path / "tables").read(SLOW_LOG)
+
+
+def test_zoned_times_and_intervals_are_converted(spark, tmp_path):
+    columns = "TIMESTAMP '2024-01-15 23:30:00Z' start_time, INTERVAL '25' HOUR query_time, X'00' sql_text, 'app' db"
+    spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / "slow_log.parquet"))
+    converted = Logs.for_reports(spark, InZone(tmp_path, "Europe/Paris"), date(2024, 1, 16)).slow_log
+    assert tuples(converted) == [(at("16 00:30"), 90_000_000_000, b"\0", "app")]
+    with pytest.raises(SourceError, match="start_time has a time zone"):
+        Logs.for_reports(spark, tmp_path).read(SLOW_LOG)
+
+
 def test_extra_columns_other_case_and_narrow_integers_are_accepted(spark, tmp_path):
     columns = {"team": [3], "LAST_NAME": ["Lee"], "first_name": ["Ann"], "user_id": pa.array([1], pa.int32())}
     pq.write_table(pa.table(columns), tmp_path / "users.parquet")

@@ -10,12 +10,13 @@ import pytest
 
 from lagledger.files import SharedPath
 from lagledger.plans.quality.validation import validate_logs
-from lagledger.plans.storage.loading import scan_log_table
+from lagledger.plans.reports.custom import run_sql
+from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
 from lagledger.plans.storage.totals import upsert_daily_query_totals
 from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
 from lagledger.sinks.tables import DayTable, MergedTable
 from lagledger.sources import LOGS, TABLES, Logs
-from tests.support import assert_meets_definition, tuples
+from tests.support import assert_meets_definition, at, files_below, records, tuples, write_source
 
 
 def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark, awkward_logs, tmp_path):
@@ -31,6 +32,36 @@ def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark
     )
     assert tuples(stored) == tuples(original)
     assert {Path(file).parent.name for file in stored.inputFiles()} == {"log_date=2024-01-15"}
+    (tmp_path / "tables/query_audit.parquet/log_date=2024-01-29/zz.parquet").write_bytes(b"corrupt")
+    assert_meets_definition(run_sql(spark, tmp_path / "tables"), "run_sql", awkward_logs)
+
+
+def test_loading_a_range_replaces_only_its_days(spark, example_logs, empty_logs, tmp_path):
+    scan_log_table(spark, example_logs, output=tmp_path)
+    scan_log_table(spark, empty_logs, first_day=date(2024, 1, 15), last_day=date(2024, 1, 15), output=tmp_path)
+    assert tuples(Logs(spark, tmp_path / "tables").slow_log.select("start_time")) == [(at("16 00:00"),), (None,)]
+
+
+def test_a_refresh_writes_exactly_the_days_that_differ(spark, tmp_path):
+    def refresh(name: str, rows: list[tuple], **days: date) -> list[int | None]:
+        dated = ((day and at(f"{day} 12:00"), *values) for day, *values in rows)
+        source = write_source(tmp_path / name, slow_log=records("start_time query_time lock_time", *dated))
+        replaced = refresh_log_store(spark, source, output=tmp_path, **days).where("replaced")
+        if not days:
+            assert tuples(Logs(spark, tmp_path / "tables").slow_log) == tuples(Logs(spark, source).slow_log)
+        return [day and day.day for (day,) in tuples(replaced.select("log_date"))]
+
+    first = [(10, 1, 1), (11, 5, None), (12, 1, 1), (12, 1, 1), (12, 2, 2), (13, 1, 1), (None, 1, 1)]
+    assert refresh("first", first) == [10, 11, 12, 13, None]
+    untouched = files_below(tmp_path / "tables/slow_log.parquet/log_date=2024-01-10")
+    second = [(10, 1, 1), (11, None, 5), (12, 1, 1), (12, 2, 2), (12, 2, 2), (14, 1, 1)]
+    assert refresh("one day", second, first_day=date(2024, 1, 12), last_day=date(2024, 1, 12)) == [12]
+    assert refresh("all days", second) == [11, 14]
+    assert refresh("again", second[::-1]) == []
+    assert files_below(tmp_path / "tables/slow_log.parquet/log_date=2024-01-10") == untouched
+
+    next(tmp_path.glob("tables/slow_log.parquet/log_date=2024-01-12/*.parquet")).unlink()
+    assert refresh("after a stop", second) == [12]
 
 
 def test_loading_replaces_days_that_the_source_no_longer_has(spark, awkward_logs, example_logs, tmp_path):
