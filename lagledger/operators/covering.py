@@ -1,9 +1,11 @@
 """Finding, for each instant, the most recently started span that is still running.
 
 A range join would pair every instant with every span running then. Instead, starts, instants and ends are
-put in time order and cut into even slices, and each slice is swept once. A span goes only to the slices in
-which it starts and ends. Of the spans that outlast a whole slice only the latest can win there, so that one
-is sent along.
+put in time order and cut into even slices. A span goes only to the slices in which it starts and ends. Of the
+spans that outlast a whole slice only the latest can win there, so that one is sent along.
+
+Running maxima settle an instant if the span that started last still runs, or if none does. Only an instant that
+follows the end of a nested span needs a walk through the spans around it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagledger.operators.ordered import SLICE, OrderedRows
+from lagledger.sinks.scratch import materialize
 
 # The order of events at the same time. Spans include both of their ends.
 _START, _POINT, _END = range(3)
@@ -36,9 +39,21 @@ def latest_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     timeline = ordered.rows.where(F.col("kind") == _POINT).unionByName(candidates, allowMissingColumns=True)
 
     order = [F.col("at"), F.col("kind"), F.desc("span_id")]
-    first = F.row_number().over(Window.partitionBy(SLICE, *keys).orderBy(*order)) == 1
-    timeline = ordered.one_task_per_slice(timeline).withColumn("first", first)
-    return _sweep(timeline.sortWithinPartitions(SLICE, *keys, *order), points.columns)
+    at, is_point, own_slice = F.col("at"), F.col("kind") == _POINT, Window.partitionBy(SLICE, *keys)
+    so_far = own_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = own_slice.orderBy(F.desc("at"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(~is_point, F.struct("span_id", "start", "end")), ignorenulls=True).over(so_far)
+    marked = materialize(
+        ordered.one_task_per_slice(timeline)
+        .withColumns({"latest": latest, "reach": F.max("end").over(so_far)})
+        .where(F.col("reach") >= at)
+        .withColumn("settled", is_point & (F.col("latest.end") >= at))
+        .withColumn("next_unsettled", F.min(F.when(is_point & ~F.col("settled"), at)).over(from_here))
+        .where(is_point | (F.col("next_unsettled") <= F.col("end")))
+    )
+    nested = ordered.one_task_per_slice(marked.where(~F.col("settled")).select(timeline.columns))
+    nested = nested.withColumn("first", F.row_number().over(so_far) == 1).sortWithinPartitions(SLICE, *keys, *order)
+    return marked.where("settled").select(*points.columns, "latest.*").unionByName(_sweep(nested, points.columns))
 
 
 def _spans_by_slice(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lagledger.operators.ordered import SLICE, OrderedRows, running_sum
 
+_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def largest_first(metric: Column | str, *ties: str) -> list[Column]:
     """An order by a metric, descending, and then by tie-breakers, ascending. Nulls always come last."""
@@ -23,17 +25,14 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Each task cuts its share of a group down to ``k`` rows before the shuffle. Spark plans that step itself
-    up to a limit on ``k``; beyond the limit it is spelled out.
+    Each task cuts its share of a group down to ``k`` rows before the shuffle. Spark plans that step only up to a
+    threshold on ``k``, so a larger ``k`` raises the session's threshold. That changes no query's result.
     """
-
-    def first_k(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        numbered = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        return numbered.where(F.col(rank) <= k)
-
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_k(rows.withColumn("_task", F.spark_partition_id()), [*groups, "_task"]).drop("_task")
-    return first_k(rows, groups)
+    settings = rows.sparkSession.conf
+    if k > int(settings.get(_GROUP_LIMIT_THRESHOLD)):
+        settings.set(_GROUP_LIMIT_THRESHOLD, k)
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return numbered.where(F.col(rank) <= k)
 
 
 def rank_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -20,6 +20,7 @@ from lagledger.functions.times import (
 from lagledger.operators.filters import counted_rows, with_report_date
 from lagledger.operators.lookups import with_known_flag
 from lagledger.operators.ranking import largest_first, top_k_per_group
+from lagledger.sinks.scratch import materialize
 from lagledger.sources import LOGS, Logs, Source, Table
 from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT
 
@@ -115,7 +116,8 @@ def logging_gaps(spark: SparkSession, source: Source, *, silent_minutes: int = 6
 def log_completeness_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     """How complete a day's audit and API logs are by each hour after it ends, for choosing when to run reports.
 
-    ``hours_after_day`` is 0 for rows that arrived within their own day. Rows without both times are left out.
+    ``hours_after_day`` is 0 for rows that arrived within their own day, and every hour up to the latest arrival
+    has a row. Rows without both times are left out.
     """
     logs = Logs(spark, source)
 
@@ -127,11 +129,12 @@ def log_completeness_by_hour(spark: SparkSession, source: Source) -> DataFrame:
 
     whole_log = Window.partitionBy("table_name")
     arrived = F.sum("log_rows").over(whole_log.orderBy("hours_after_day"))
+    keys = ["table_name", "hours_after_day"]
+    counts = materialize(arrivals(QUERY_AUDIT).unionByName(arrivals(API_CALLS)).dropna().groupBy(keys).count())
+    latest = counts.groupBy("table_name").agg(F.max("hours_after_day").alias("latest"))
     return (
-        arrivals(QUERY_AUDIT)
-        .unionByName(arrivals(API_CALLS))
-        .dropna()
-        .groupBy("table_name", "hours_after_day")
-        .agg(F.count("*").alias("log_rows"))
+        counts.union(latest.select("table_name", F.explode(F.sequence(F.lit(0), "latest")), F.lit(0)))
+        .groupBy(keys)
+        .agg(F.sum("count").alias("log_rows"))
         .withColumn("complete_share", arrived / F.sum("log_rows").over(whole_log))
     )

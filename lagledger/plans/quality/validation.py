@@ -9,8 +9,9 @@ from lagledger.files import SharedPath
 from lagledger.functions.text import is_utf8
 from lagledger.operators.copies import count_copies, expand_copies
 from lagledger.operators.lookups import with_known_flag
+from lagledger.operators.sieve import Sieve
 from lagledger.session import run_side_by_side
-from lagledger.sinks.scratch import Output, materialize, output_folder, short_lived_tables
+from lagledger.sinks.scratch import Output, materialize, output_folder
 from lagledger.sinks.tables import overwrite_table
 from lagledger.sources import LOGS, Logs, Source, Table
 from lagledger.sources.folder import table_path
@@ -38,18 +39,22 @@ def validate_logs(spark: SparkSession, source: Source, *, output: Output = None)
 
 
 def _validate(logs: Logs, table: Table, folder: SharedPath) -> DataFrame:
-    columns = table.schema.names
-    distinct, rules = _with_rules(count_copies(logs.read(table)), logs, table)
+    log, columns = logs.read(table), table.schema.names
+    key = F.col(table.id_column) if table.id_column else F.xxhash64(*columns)
+    # Only the rows whose key may occur twice are compared in full, so other rows' texts pass through no shuffle.
+    sieve = Sieve(log.groupBy(key.alias("key")).count().where(F.col("count") > 1), "key")
+    counted = materialize(count_copies(sieve.passing(log, key)))
+    distinct, rules = _with_rules(sieve.stopped(log, key).withColumn("copies", F.lit(1)).union(counted), logs, table)
     broken = F.array_compact(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
-    with short_lived_tables(logs.spark):
-        checked = materialize(distinct.select(*columns, broken.alias("broken_rules"), "copies"))
-        faulty = F.size("broken_rules") > 0
-        repeats = checked.where(F.col("copies") > 1).withColumns(
-            {"broken_rules": F.array_append("broken_rules", REPEATED), "copies": F.col("copies") - 1}
-        )
-        set_aside = checked.where(faulty).drop("copies").unionByName(expand_copies(repeats))
-        clean = overwrite_table(checked.where(~faulty).select(columns), table_path(folder / "clean", table))
-        quarantine = overwrite_table(set_aside, table_path(folder / "quarantine", table))
+    checked = distinct.select(*columns, broken.alias("broken_rules"), "copies")
+
+    faulty = F.size("broken_rules") > 0
+    repeats = checked.where(F.col("copies") > 1).withColumns(
+        {"broken_rules": F.array_append("broken_rules", REPEATED), "copies": F.col("copies") - 1}
+    )
+    set_aside = checked.where(faulty).drop("copies").unionByName(expand_copies(repeats))
+    clean = overwrite_table(checked.where(~faulty).select(columns), table_path(folder / "clean", table))
+    quarantine = overwrite_table(set_aside, table_path(folder / "quarantine", table))
 
     failing = {rule: F.count_if(F.array_contains("broken_rules", rule)) for rule in [*rules, REPEATED]}
     failing["any"] = F.count("broken_rules")

@@ -21,7 +21,8 @@ def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[st
     A statement's time, less its lock waits, which no index shortens, is divided equally among the columns
     that an index could serve in it. Columns are ranked by that time, ``attributed_us``. ``rows_examined``
     against ``rows_sent`` shows how much reading an index might save. The log doesn't show which indexes
-    exist, so ``indexed`` names the columns to pass over, as ``column`` or ``table.column``.
+    exist, so ``indexed`` names the columns to pass over, as ``column`` or ``table.column``. Backups read
+    whole tables by design and are left out, as are statements in which no such column is found.
     """
 
     def is_new(use: Column) -> Column:

@@ -74,7 +74,7 @@ def lock_wait_chains(spark: SparkSession, source: Source, *, min_lock_us: int =
     database that started last before it and was still running. The root is the first one in the chain that
     has no blocker itself. Rows of one database that start at the same instant are one statement.
     """
-    statements = (
+    statements = materialize(
         Logs(spark, source)
         .slow_log.dropna(subset=["db", "start_time", "query_time"])
         .groupBy("db", to_micros(F.col("start_time")).alias("node"))
