@@ -22,7 +22,7 @@ def statement_families(spark: SparkSession, source: Source) -> DataFrame:
     uphill, and a family is all that arrive at one head. This is mode-seeking clustering, so the data sets
     the number of families.
 
-    Returns one row per shape, with its family's id, head and totals.
+    Returns one row per shape, with its family's id, head and totals. Backups, which no fix serves, are left out.
     """
     shapes = materialize(_shapes_with_traits(Logs(spark, source)))
     members = materialize(
@@ -55,8 +55,12 @@ def _shapes_with_traits(logs: Logs) -> DataFrame:
     return (
         shaped_statements(logs)
         .groupBy("shape")
-        .agg(F.count("*").alias("statements"), F.sum(positive_part(F.col("query_time"))).alias("total_us"))
-        .withColumn("outline", statement_outline(F.col("shape")))
+        .agg(
+            F.count("*").alias("statements"),
+            F.sum(positive_part(F.col("query_time"))).alias("total_us"),
+            # A shape has lost the digits in its names, so the traits are read from one of its statements.
+            statement_outline(F.min("sql_text")).alias("outline"),
+        )
         .withColumn("tables", named_tables(outline))
         .select(
             "shape",

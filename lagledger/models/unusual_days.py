@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagledger.functions.numbers import quotient
-from lagledger.plans.users.activity import daily_user_activity
+from lagledger.functions.numbers import positive_part, quotient
+from lagledger.operators.lookups import user_names
+from lagledger.plans.users.activity import user_events
 from lagledger.sinks.scratch import materialize
-from lagledger.sources import Source
+from lagledger.sources import Logs, Source
 
-# The daily measures, each with the least amount that is worth a look, however quiet the account usually is.
-MEASURES = {"audit_rows": 20, "query_seconds": 600, "calls": 50, "unfinished_calls": 10}
 # The least spread assumed of a measure's logarithm, so that a steady account isn't flagged for a small rise.
 MIN_SPREAD = 0.3
 # The number of days at which an account's own spread counts as much as the average account's.
@@ -28,10 +27,11 @@ def unusual_user_days(
     fewer such days, the more the spread leans on that of the average account. With fewer than ``min_days``,
     an account is compared with all accounts instead.
 
-    ``score`` is the number of spreads by which a day exceeds the normal. Each listed day shows its
-    highest-scoring ``measure``.
+    ``score`` is the number of spreads by which a day exceeds the normal, discounted where few events make up
+    the day's amount: chance then adds to the spread, and one event alone counts for nothing. So a quiet account's
+    burst is listed, and a single long statement is not. Each listed day shows its highest-scoring ``measure``.
     """
-    days = materialize(_with_own_normal(_daily_levels(daily_user_activity(spark, source))))
+    days = materialize(_with_own_normal(_daily_levels(Logs(spark, source))))
     established = F.col("own_days") >= min_days
     per_measure = days.groupBy("measure").agg(
         F.avg("level").alias("all_normal"),
@@ -42,18 +42,18 @@ def unusual_user_days(
     trust = F.col("own_days") / (F.col("own_days") + DAYS_FOR_HALF_TRUST)
     own_spread = trust * F.col("own_spread") + (1 - trust) * F.col("average_spread")
     spread = F.when(established, own_spread).otherwise(F.col("all_spread"))
+    events = F.col("events")
+    excess = (F.col("level") - normal) * (1 - 1 / events)
     finding = F.struct(
-        F.round((F.col("level") - normal) / F.greatest(spread, F.lit(MIN_SPREAD)), 2).alias("score"),
+        F.round(excess / F.sqrt(F.greatest(spread, F.lit(MIN_SPREAD)) ** 2 + 1 / events), 2).alias("score"),
         "measure",
         "observed",
         F.round(F.exp(normal), 1).alias("usual"),
         F.when(established, "own days").otherwise("all accounts").alias("compared_with"),
     )
-    least = F.map_from_arrays(F.lit(list(MEASURES)), F.lit(list(MEASURES.values())))[F.col("measure")]
     # The broadcast has one row per measure.
     return (
-        days.where(F.col("observed") >= least)
-        .join(F.broadcast(per_measure), "measure")
+        days.join(F.broadcast(per_measure), "measure")
         .groupBy("log_date", "user_id", "name")
         .agg(F.max(finding).alias("finding"))
         .select("log_date", "user_id", "name", "finding.*")
@@ -61,12 +61,22 @@ def unusual_user_days(
     )
 
 
-def _daily_levels(activity: DataFrame) -> DataFrame:
-    """One row per user, day and measure that is above zero; ``level`` is its logarithm."""
+def _daily_levels(logs: Logs) -> DataFrame:
+    """One row per known user, day and measure that is above zero; ``level`` is its logarithm.
+
+    ``events`` is the number of equally large events that the amount is worth: 1 if one statement took all the time.
+    """
+    is_call, millis = F.col("is_call"), positive_part(F.col("time_to_finish"))
+    counted = {"audit_rows": ~is_call, "calls": is_call, "unfinished_calls": is_call & F.col("call_end_time").isNull()}
+    measures = {name: (F.count_if(kind), F.count_if(kind)) for name, kind in counted.items()}
+    measures["query_seconds"] = quotient(F.sum(millis) + 999, 1_000), F.try_divide(F.sum(millis) ** 2, F.sum(millis**2))
     return (
-        activity.withColumn("audit_rows", F.col("saved_rows") + F.col("ad_hoc_rows"))
-        .withColumn("query_seconds", quotient(F.col("query_ms") + 999, 1_000))
-        .unpivot(["log_date", "user_id", "name"], list(MEASURES), "measure", "observed")
+        user_events(logs)
+        .groupBy(F.col("time").cast("date").alias("log_date"), "user_id")
+        .agg(*(F.struct(*pair).cast("observed bigint, events double").alias(name) for name, pair in measures.items()))
+        .join(user_names(logs.users), "user_id")
+        .unpivot(["log_date", "user_id", "name"], list(measures), "measure", "amount")
+        .select("log_date", "user_id", "name", "measure", "amount.*")
         .where(F.col("observed") > 0)
         .withColumn("level", F.log("observed"))
     )

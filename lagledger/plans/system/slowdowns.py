@@ -1,15 +1,15 @@
 """Finding slow hours, and what accounts for their extra time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagledger.functions.numbers import quotient
-from lagledger.functions.times import MILLISECOND, hour_start
+from lagledger.functions.numbers import floor_to, quotient
+from lagledger.functions.statements import is_backup, statement_shape
+from lagledger.functions.times import HOUR, MILLISECOND, from_micros, hour_start, to_micros
 from lagledger.functions.urls import api_route
 from lagledger.operators.filters import call_millis
 from lagledger.operators.lookups import lookup, user_names
 from lagledger.operators.ranking import largest_first, top_k_per_group
-from lagledger.plans.statements.shapes import shaped_statements
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
 
@@ -18,10 +18,12 @@ from lagledger.sources import Logs, Source
 PRIOR_ROWS = 1
 # An hour's slowdown is pulled toward none as if by this many more rows, so that a few rows can't make it slow.
 CALM_ROWS = 5
+# A backup sends a statement per table. Together they go by this name.
+BACKUP = "backup (SQL_NO_CACHE)"
 
 
 def explain_slowdowns(
-    spark: SparkSession, source: Source, *, min_slowdown: float = 2.0, limit: int = 3
+    spark: SparkSession, source: Source, *, min_slowdown: float = 1.5, limit: int = 3
 ) -> DataFrame:
     """For each slow hour, the few users, saved queries, endpoints and statements with the most extra time.
 
@@ -32,17 +34,22 @@ def explain_slowdowns(
 
     For each slow hour, log and ``dimension``, the result names up to ``limit`` culprits by ``extra_ms``: the
     time they took beyond the usual. ``share`` is their part of the extra time of all who had some.
+
+    Work that always takes long, such as a backup, has no extra time of its own and still slows the rest. The
+    dimension ``alongside`` therefore names the statements that ran for longer in the hour than in the average hour.
     """
     logs = Logs(spark, source)
     cells = _compared_with_usual(materialize(_hourly_work(logs)))
-    slow_hours = _slow_hours(cells, min_slowdown)
+    hours = materialize(_hourly_slowdowns(cells, min_slowdown))
+    slow_hours = hours.where(F.col("slowdown") >= min_slowdown)
 
     lists = [*slow_hours.columns, "table_name", "dimension"]
     views = F.stack(F.lit(2), "kind", "work", F.lit("user"), F.col("user_id").cast("string"))
-    # The calendar bounds both broadcasts: one row per hour, and five per hour.
+    # The calendar bounds both broadcasts: one row per hour, and six per hour.
     culprits = materialize(
-        cells.join(F.broadcast(slow_hours), "hour_start")
-        .select("*", views.alias("dimension", "culprit"))
+        cells.select("hour_start", "table_name", views.alias("dimension", "culprit"), "rows", "extra_ms")
+        .unionByName(_running_alongside(logs, hours))
+        .join(F.broadcast(slow_hours), "hour_start")
         .dropna(subset="culprit")
         .groupBy(*lists, "culprit")
         .agg(F.sum("rows").alias("log_rows"), F.sum("extra_ms").alias("extra_ms"))
@@ -80,8 +87,8 @@ def _hourly_work(logs: Logs) -> DataFrame:
         F.lit("api_calls"), F.lit("endpoint"), endpoint, "user_id", "call_start_time", call_millis()
     )
     statement_ms = quotient(F.col("query_time"), MILLISECOND)
-    statements = shaped_statements(logs).select(
-        F.lit("slow_log"), F.lit("statement"), "shape", F.lit(None), "start_time", statement_ms
+    statements = logs.slow_log.select(
+        F.lit("slow_log"), F.lit("statement"), _statement_name(), F.lit(None), "start_time", statement_ms
     )
     return (
         queries.union(calls)
@@ -92,6 +99,34 @@ def _hourly_work(logs: Logs) -> DataFrame:
     )
 
 
+def _statement_name() -> Column:
+    text = F.col("sql_text")
+    return F.when(text.isNull(), "no text").when(is_backup(text), BACKUP).otherwise(statement_shape(text))
+
+
+def _running_alongside(logs: Logs, hours: DataFrame) -> DataFrame:
+    """How much longer each kind of statement ran in each hour than in the average hour of the logs."""
+    first, last = (micros or 0 for micros in hours.agg(*(to_micros(f("hour_start")) for f in (F.min, F.max))).first())
+    start, hour = to_micros(F.col("start_time")), F.col("hour")
+    end = start + F.least("query_time", last + HOUR - start)
+    busy = materialize(
+        logs.slow_log.where(F.col("start_time").isNotNull() & (F.col("query_time") > 0))
+        .withColumn("culprit", _statement_name())
+        .withColumn("hour", F.explode(F.sequence(floor_to(start, HOUR), end - 1, F.lit(HOUR))))
+        .groupBy("culprit", hour)
+        .agg(F.count("*").alias("rows"), F.sum(F.least(end, hour + HOUR) - F.greatest(start, hour)).alias("micros"))
+    )
+    averages = busy.groupBy("culprit").agg((F.sum("micros") / ((last - first) // HOUR + 1)).alias("average"))
+    return busy.join(averages, "culprit").select(
+        from_micros(hour).alias("hour_start"),
+        F.lit("slow_log").alias("table_name"),
+        F.lit("alongside").alias("dimension"),
+        "culprit",
+        "rows",
+        F.floor((F.col("micros") - F.col("average")) / MILLISECOND).alias("extra_ms"),
+    )
+
+
 def _compared_with_usual(cells: DataFrame) -> DataFrame:
     """Add the cells' summed ``log_ratio`` of actual to usual duration, and their ``extra_ms``."""
     three_kinds = cells.groupBy("kind").agg((F.sum("log_ms") / F.sum("rows")).alias("prior"))
@@ -105,7 +140,7 @@ def _compared_with_usual(cells: DataFrame) -> DataFrame:
     )
 
 
-def _slow_hours(cells: DataFrame, min_slowdown: float) -> DataFrame:
+def _hourly_slowdowns(cells: DataFrame, min_slowdown: float) -> DataFrame:
     slowdown = F.exp(F.sum("log_ratio") / (F.sum("rows") + CALM_ROWS))
     same_time_of_day = Window.partitionBy(F.hour("hour_start"))
     return (
@@ -114,7 +149,6 @@ def _slow_hours(cells: DataFrame, min_slowdown: float) -> DataFrame:
         .groupBy("hour_start")
         .agg(F.round(F.max("slowdown"), 3).alias("slowdown"))
         .withColumn("recurring", F.median("slowdown").over(same_time_of_day) >= min_slowdown)
-        .where(F.col("slowdown") >= min_slowdown)
     )
 
 

@@ -8,7 +8,7 @@ from lagledger.definitions import sql_definition
 from lagledger.models.families import statement_families
 from lagledger.models.unusual_days import unusual_user_days
 from lagledger.plans.statements.indexes import suggest_indexes
-from lagledger.plans.system.slowdowns import explain_slowdowns
+from lagledger.plans.system.slowdowns import BACKUP, explain_slowdowns
 from tests.support import at, query_source, records, tuples, write_source
 
 USERS = records(
@@ -66,10 +66,36 @@ def test_an_incident_is_pinned_on_its_causes_and_a_busy_hour_is_not_slow(spark,
         ("api_calls", "user", "Cy Diaz"),
         ("query_audit", "saved_query", "Stock"),
         ("query_audit", "user", "Ann Lee"),
+        ("slow_log", "alongside", "select ? from kits"),
         ("slow_log", "statement", "select ? from kits"),
     ]
 
 
+def test_a_nightly_backup_that_slows_the_api_is_recurring_and_named(spark, tmp_path):
+    calls, statements = [], []
+    for day in range(10, 20):
+        for hour in range(24):
+            time = at(f"{day} {hour:02}:10")
+            calls += [("/kits", time, time.replace(microsecond=400_000 if hour == 2 else 200_000))] * 30
+            statements.append((time, 2_000_000, b"select 1 from kits"))
+        statements.append((at(f"{day} 01:55"), 3_000_000_000, b"SELECT SQL_NO_CACHE * FROM kits"))
+    source = write_source(
+        tmp_path,
+        api_calls=numbered("call_id", records("url call_start_time call_end_time", *calls)),
+        slow_log=records("start_time query_time sql_text", *statements),
+    )
+    found = explain_slowdowns(spark, source).where("dimension = 'alongside'").select("hour_start", "recurring", "label")
+    assert tuples(found) == [(at(f"{day} 02:00"), True, BACKUP) for day in range(10, 20)]
+
+
+def test_a_quiet_accounts_burst_is_unusual_but_a_lone_timeout_is_not(spark, tmp_path):
+    runs = [(user, at(f"{day} 12:00"), 1000) for user in (1, 2, 3) for day in range(10, 30) for _ in range(2)]
+    runs += [(1, at("15 13:00"), 0)] * 13 + [(2, at("16 13:00"), 600_000)] + [(3, at("17 13:00"), 10_000)] * 50
+    rows = numbered("audit_id", records("run_by time_of_exec time_to_finish", *runs))
+    found = unusual_user_days(spark, write_source(tmp_path, users=USERS, query_audit=rows))
+    assert tuples(found.select("user_id", "measure", "observed")) == [(1, "audit_rows", 15), (3, "query_seconds", 502)]
+
+
 def test_a_runaway_day_is_unusual_but_a_steadily_busy_account_is_not(spark, tmp_path):
     per_day = {(user, day): 5 + day % 3 for user in (1, 2) for day in range(10, 30)}
     per_day |= {(3, day): 300 + day for day in range(10, 16)}
@@ -80,6 +106,7 @@ def test_a_runaway_day_is_unusual_but_a_steadily_busy_account_is_not(spark, tmp_
     found = unusual_user_days(spark, write_source(tmp_path, users=USERS, api_calls=rows))
     assert tuples(found.select("name", "measure", "observed", "compared_with")) == [
         ("Ann Lee", "calls", 300, "own days"),
+        ("Cy Diaz", "calls", 30, "own days"),
         ("Di New", "calls", 5_000, "all accounts"),
     ]
 
@@ -96,10 +123,12 @@ def test_variants_of_a_statement_form_one_family_under_the_costliest(spark, tmp_
         ["select a.x from kits a join owners b on b.name = a.owner where b.team = ?"],
         ["update kits set x = ? where site = ?", "update kits set y = ? where site = ?"],
         ["commit"],
+        ["select t?.x from bins t? where t?.site = ?", "select t?.y from bins t? where t?.site = ?"],
+        ["select t?.x from bins t? where t?.owner = ?"],
         [""],
     ]
     shapes = [shape for family in families for shape in family]
-    statements = [(shape.replace("?", "1").encode(), 100 - place) for place, shape in enumerate(shapes)]
+    statements = [(shape.replace("?", str(n % 2 + 1)).encode(), 100 - n) for n, shape in enumerate(shapes)]
     found = statement_families(spark, write_source(tmp_path, slow_log=records("sql_text query_time", *statements)))
     assert tuples(found.select("shape", "family_head", "family_shapes")) == sorted(
         (shape, family[0], len(family)) for family in families for shape in family
