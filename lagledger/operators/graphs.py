@@ -5,6 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,48 @@ def chain_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             return reduce(DataFrame.unionByName, settled)
 
 
+def mark_paths(nodes: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``nodes`` that lie on the paths that lead from ``origins`` along ``parent``.
+
+    ``nodes`` has the keys, a whole-numbered ``node``, a larger ``parent`` or null, and any other columns. ``origins``
+    has the keys and one ``node`` for each. Neighbouring nodes form blocks of one Arrow batch. Where paths enter the
+    blocks is found by doubling the jumps from block to block, and each block is then walked by itself.
+    """
+    own = [*keys, "node"]
+
+    def parents_within(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+        frame = block.select(own).to_pandas()
+        parents = frame.assign(node=block["parent"].fill_null(np.iinfo(np.int64).min).to_numpy())
+        return pd.MultiIndex.from_frame(frame).get_indexer(pd.MultiIndex.from_frame(parents))
+
+    def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(batches):
+            above = parents_within(batch)
+            last = np.where(above < 0, np.arange(len(batch)), above)
+            while (last[last] != last).any():
+                last = last[last]
+            block = pa.array(np.full(len(batch), number))
+            yield batch.append_column("exit", batch["parent"].take(last)).append_column("block", block)
+
+    def walk(block: pa.Table) -> pa.Table:
+        above, reached = parents_within(block), block["entered"].is_valid().to_numpy().copy()
+        while (inside := above >= 0).any():
+            reached[above[inside & reached]] = True
+            above[inside] = above[above[inside]]
+        return block.filter(reached).select(columns)
+
+    columns, in_order = nodes.columns, materialize(nodes).repartitionByRange(*own).sortWithinPartitions(*own)
+    blocks = in_order.mapInArrow(find_exits, f"{in_order.schema.toDDL()}, exit bigint, block bigint")
+    blocks = materialize(blocks.withColumn("slice", F.spark_partition_id()))
+    entries, jumps = materialize(origins.select(own)), blocks.dropna(subset="exit").select(*own, "exit")
+    while not (further := materialize(entries.join(jumps, own).select(*keys, "exit"))).isEmpty():
+        entries = entries.union(further)
+        twice = lookup(jumps, jumps.toDF(*keys, "exit", "beyond"), [*keys, "exit"])
+        jumps = materialize(twice.select(*own, F.col("beyond").alias("exit")))
+    entered = blocks.join(entries.withColumn("entered", F.lit(True)), own, "left")
+    return entered.groupBy("slice", "block").applyInArrow(walk, in_order.schema)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an undirected graph with its ``component``: the smallest node it is joined to.
 

@@ -1,6 +1,6 @@
 """What the timing of audit rows says about the runs behind them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import positive_part, runs_from_rows
@@ -8,7 +8,7 @@ from lagledger.functions.statements import is_paged
 from lagledger.functions.text import fingerprint
 from lagledger.functions.times import MILLISECOND, SECOND, from_micros, to_micros
 from lagledger.operators.ordered import OrderedRows, running_max, running_min, running_sum
-from lagledger.operators.spans import mark_openings
+from lagledger.operators.spans import mark_openings, merge_spans
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
 
@@ -25,7 +25,7 @@ def overlapping_reruns(spark: SparkSession, source: Source) -> DataFrame:
     """
     audit = Logs(spark, source).query_audit.dropna(subset=["run_by", "time_of_exec", "query_sql"])
     text = fingerprint(F.col("query_sql")).alias("text")
-    statements = audit.select("audit_id", "run_by", "query_id", text, *_span_columns()).distinct()
+    statements = audit.select("audit_id", "run_by", "query_id", text, *span_columns()).distinct()
     start, previous = F.col("start"), F.col("previous")
 
     def event(at: Column, step: int) -> Column:
@@ -57,7 +57,7 @@ def check_halved_run_counts(spark: SparkSession, source: Source) -> DataFrame:
     """
     audit = Logs(spark, source).query_audit.dropna(subset=["query_id", "run_by", "time_of_exec"])
     counted = F.when(~is_paged(F.col("query_sql")), 1).otherwise(0)
-    spans = audit.select("query_id", "run_by", *_span_columns(), F.lit(1).alias("rows"), counted.alias("counted"))
+    spans = audit.select("query_id", "run_by", *span_columns(), F.lit(1).alias("rows"), counted.alias("counted"))
     return (
         mark_openings(spans, ["query_id", "run_by"], SECOND, ["rows", "counted"])
         .groupBy("query_id")
@@ -69,6 +69,42 @@ def check_halved_run_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def timer_driven_runs(
+    spark: SparkSession, source: Source, *, min_runs: int = 6, tolerance_seconds: float = 2.0
+) -> DataFrame:
+    """Series of runs of a saved query at a steady beat, such as those of a dashboard left open.
+
+    In a series, each two neighbouring gaps between a user's runs differ by at most the tolerance. The run at which
+    the beat changes belongs to both series. Such runs inflate the most-run and active-users reports.
+    """
+    keys, sums = ["run_by", "query_id"], ["log_rows", "total_ms"]
+    audit = Logs(spark, source).query_audit.dropna(subset=[*keys, "time_of_exec"])
+    spans = audit.select(*keys, *span_columns(), F.lit(1), positive_part(F.col("time_to_finish")))
+    runs = merge_spans(spans.toDF(*keys, "start", "end", *sums), keys, SECOND, sums)
+
+    # Runs lie more than a second apart, so the clock bounds a window's rows, however many the log has.
+    in_order = Window.partitionBy(keys).orderBy("start")
+    gap = F.col("start") - F.col("previous.start")
+    keeps_beat = F.abs(gap - F.lag(gap).over(in_order)) <= round(tolerance_seconds * SECOND)
+    return (
+        runs.withColumn("previous", F.lag(F.struct("start", *sums)).over(in_order))
+        .where(F.col("previous").isNotNull())
+        .withColumn("opening", F.when(~keeps_beat.eqNullSafe(True), F.col("previous")))
+        .withColumn("first", F.last("opening", ignorenulls=True).over(in_order))
+        .groupBy(*keys, "first")
+        .agg(F.max("start").alias("last"), F.count("*").alias("gaps"), *(F.sum(name).alias(name) for name in sums))
+        .select(
+            *keys,
+            from_micros(F.col("first.start")).alias("first_run"),
+            from_micros(F.col("last")).alias("last_run"),
+            (F.col("gaps") + 1).alias("runs"),
+            ((F.col("last") - F.col("first.start")) / F.col("gaps") / SECOND).alias("period_seconds"),
+            *((F.col(name) + F.col("first")[name]).alias(name) for name in sums),
+        )
+        .where(F.col("runs") >= min_runs)
+    )
+
+
 def _started_during_another(statements: DataFrame) -> DataFrame:
     """The usually few statements that start before an earlier one ends, each with the one just ``previous``.
 
@@ -80,7 +116,8 @@ def _started_during_another(statements: DataFrame) -> DataFrame:
     return materialize(overlapping.select(*_SAME_STATEMENT, "audit_id", "query_id", "start", "previous"))
 
 
-def _span_columns() -> tuple[Column, Column]:
+def span_columns() -> tuple[Column, Column]:
+    """An audit row's ``start`` and ``end`` in microseconds. A null or negative duration counts as none."""
     start = to_micros(F.col("time_of_exec"))
     millis = F.least(positive_part(F.col("time_to_finish")), F.lit(_LONGEST_MS))
     return start.alias("start"), (start + millis * MILLISECOND).alias("end")

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagledger.functions.times import MINUTE
-from lagledger.operators import copies
+from lagledger.operators import copies, tiles
 from lagledger.operators.covering import latest_covering
-from lagledger.operators.graphs import chain_roots, connected_components
+from lagledger.operators.graphs import chain_roots, connected_components, mark_paths
 from lagledger.operators.lookups import lookup
 from lagledger.operators.nearest import nearest_event
 from lagledger.operators.ordered import SLICE, OrderedRows, running_max, running_sum
 from lagledger.operators.percentiles import exact_percentiles
 from lagledger.operators.ranking import largest_first, rank_all, top_k_per_group
+from lagledger.operators.sieve import Sieve
 from lagledger.operators.spans import merge_spans
 from lagledger.operators.throttle import throttle
-from tests.support import session_settings, tuples
+from tests.support import executed_plan, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -65,7 +66,9 @@ def test_top_k_is_the_same_beyond_sparks_own_group_limit(spark, frame, chance):
     rows = frame("key n", [(chance.choice([*KEYS, None]), n) for n in range(200)])
     planned = tuples(top_k_per_group(rows, ["key"], largest_first("n"), 4))
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "3"}):
-        assert tuples(top_k_per_group(rows, ["key"], largest_first("n"), 4)) == planned
+        beyond = top_k_per_group(rows, ["key"], largest_first("n"), 4)
+        assert tuples(beyond) == planned
+        assert "4, Partial" in executed_plan(beyond)
     assert len(planned) == 16
 
 
@@ -114,6 +117,12 @@ def test_the_latest_covering_span_is_found(frame, chance):
     assert tuples(found) == sorted(expected)
 
 
+def test_points_fall_back_through_deeply_nested_spans(frame):
+    spans = frame("key span_id start end", [("busy", n, n, 1000 - n) for n in range(500)])
+    found = latest_covering(frame("key point_id at", [("busy", n, n) for n in range(1010)]), spans, ["key"])
+    assert tuples(found.select("at", "span_id")) == [(n, min(n, 1000 - n, 499)) for n in range(1001)]
+
+
 def test_the_nearest_event_is_found_across_cells(frame, chance):
     events = [(chance.choice(KEYS), chance.randrange(-100, 300), n) for n in range(120)]
     instants = [(chance.choice(KEYS), chance.randrange(-100, 300)) for _ in range(400)]
@@ -181,3 +190,32 @@ def test_copies_are_expanded_in_bundles(frame, monkeypatch):
     counts = {"one": 1, "full bundle": 10, "just over": 11, "many": 95, None: 20}
     expanded = copies.expand_copies(frame("name copies", list(counts.items())))
     assert Counter(name for (name,) in tuples(expanded)) == counts
+
+
+def test_paths_are_followed_through_many_blocks(frame, chance):
+    parents = {(key, n): n + chance.randint(1, 9) for key, size in (("busy", 400), ("rare", 5)) for n in range(size)}
+    expected = []
+    for node in [("busy", 2), ("rare", 0)]:
+        while node in parents:
+            expected.append(node)
+            node = node[0], parents[node]
+    rows = [(key, n, parent if (key, parent) in parents else None) for (key, n), parent in parents.items()]
+    nodes = frame("key node parent", rows)
+    assert tuples(mark_paths(nodes, frame("key node", [("busy", 2), ("rare", 0)]), ["key"]).drop("parent")) == expected
+
+
+def test_a_tiled_join_equals_a_join_and_spreads_a_busy_key(frame, chance, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 10)
+    left = frame("key a", [(chance.choice([*KEYS, "left", "left", None]), n) for n in range(120)])
+    right = frame("key b", [(chance.choice([*KEYS, None]), n) for n in range(100)])
+    joined = tuples(tiles.tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in joined] == tuples(left.join(right, "key"))
+    assert max(Counter(row[3] for row in joined).values()) < len(joined) / 3
+
+
+def test_a_sieve_divides_rows_and_stops_no_wanted_key(spark):
+    rows = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("id"))
+    sieve = Sieve(rows.where("id IS NULL OR id < 100"), "id")
+    passing, stopped = tuples(sieve.passing(rows, "id")), tuples(sieve.stopped(rows, "id"))
+    assert {(None,), *((n,) for n in range(1, 100))} <= set(passing) and len(passing) < 110
+    assert Counter(passing + stopped) == Counter(tuples(rows))
