@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: toxicity filter, line dedup, near dedup and packing.
 
-Each stage takes a session, the documents so far and the folder of source tables. All but the last return documents.
+Each stage takes a session, the documents so far and the folder of source tables. All but the last return documents,
+with all the columns that they were given. Null and empty texts are kept, and become empty in the second stage. Rows
+that repeat an id and a text become one in the third. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from lagledger.sinks.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    """Drop the documents that a model learned from the folder's labelled documents finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
