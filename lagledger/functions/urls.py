@@ -8,7 +8,7 @@ from lagledger.functions.text import ascii_lower
 UNKNOWN_SERVER = "Unknown Server URL"
 
 # Scheme, authority and path, after RFC 3986 appendix B. Spark's parse_url rejects many logged URLs.
-_URL_PARTS = r"^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)"
+_URL_PARTS = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*).*"
 _PATH_WITHOUT_SERVER = r"^(?:[A-Za-z]+://[^/?#;]*)?([^?#;]*)"
 _NUMERIC_SEGMENT = r"(?=[0-9])(?<![^/])[0-9]++(?![^/])"
 
@@ -24,7 +24,10 @@ def normalize_url(url: Column) -> Column:
 
     An authority with an unmatched bracket gives :data:`UNKNOWN_SERVER`.
     """
-    scheme, authority, path = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
+    # The pattern is matched once. None of its parts can hold the two characters that set them apart.
+    parts = F.regexp_replace(url, _URL_PARTS, "$1?$2#$3")
+    scheme, path = F.substring_index(parts, "?", 1), F.substring_index(parts, "#", -1)
+    authority = F.substring_index(F.substring_index(parts, "#", 1), "?", -1)
     address = F.concat(ascii_lower(scheme), F.lit("://"), authority, F.regexp_replace(path, r";[^/]*+\z", ""))
     malformed = authority.contains("[") != authority.contains("]")
     return F.when(malformed, UNKNOWN_SERVER).otherwise(F.regexp_replace(address, r"/\z", ""))

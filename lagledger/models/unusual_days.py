@@ -70,10 +70,11 @@ def _daily_levels(logs: Logs) -> DataFrame:
     counted = {"audit_rows": ~is_call, "calls": is_call, "unfinished_calls": is_call & F.col("call_end_time").isNull()}
     measures = {name: (F.count_if(kind), F.count_if(kind)) for name, kind in counted.items()}
     measures["query_seconds"] = quotient(F.sum(millis) + 999, 1_000), F.try_divide(F.sum(millis) ** 2, F.sum(millis**2))
+    amount = "struct<observed: bigint, events: double>"
     return (
         user_events(logs)
         .groupBy(F.col("time").cast("date").alias("log_date"), "user_id")
-        .agg(*(F.struct(*pair).cast("observed bigint, events double").alias(name) for name, pair in measures.items()))
+        .agg(*(F.struct(*pair).cast(amount).alias(name) for name, pair in measures.items()))
         .join(user_names(logs.users), "user_id")
         .unpivot(["log_date", "user_id", "name"], list(measures), "measure", "amount")
         .select("log_date", "user_id", "name", "measure", "amount.*")

@@ -20,6 +20,7 @@ from lagledger.plans.reports.standard import REPORTS, Report, standard_reports
 from lagledger.sinks.scratch import Output, checkpoint, materialize, output_folder
 from lagledger.sinks.tables import DayTable
 from lagledger.sources import Logs, Source
+from lagledger.sources.schemas import QUERY_AUDIT
 
 DIGEST_FILE = "digest.html"
 FINISHED_MARKER = "_FINISHED"
@@ -107,10 +108,12 @@ def daily_top_k(
 
 
 def rank_all_reports(logs: Logs, reports: Sequence[Report], limit: int | None = None) -> list[DataFrame]:
-    """The rows of each standard report. A log that feeds several reports is read once."""
-    uses = Counter(report.scan for report in reports)
-    shared = {scan: materialize(scan(logs)) for scan, count in uses.items() if count > 1}
-    return [report.rank(logs, limit, shared.get(report.scan)) for report in reports]
+    """The rows of each standard report. The audit log feeds three of them, and is read once."""
+    ((shared_scan, _),) = Counter(report.scan for report in reports).most_common(1)
+    totals = materialize(shared_scan(logs))
+    # With the totals standing in for the log, a salted lookup counts its busy keys there.
+    summed = logs.with_rows(QUERY_AUDIT, totals)
+    return [report.rank(summed, limit, totals if report.scan is shared_scan else None) for report in reports]
 
 
 def digest_sections(logs: Logs, link_base: str, reports: Sequence[Report] = REPORTS) -> DataFrame:

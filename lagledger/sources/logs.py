@@ -115,7 +115,7 @@ class Logs:
     def with_rows(self, table: Table, rows: DataFrame) -> "Logs":
         """The same source with ``rows``, such as a stream's latest batch, in place of one table."""
         logs = copy(self)
-        logs._opened = {table.name: rows}
+        logs._opened = {**self._opened, table.name: rows}
         return logs
 
     def check_all_tables(self, tables: Iterable[Table] = TABLES) -> None:
