@@ -56,7 +56,7 @@ def _busy_keys(rows: DataFrame, on: tuple[str, ...]) -> DataFrame:
         lanes = F.least(F.ceil(share * LANES_FOR_ALL_ROWS), F.col("_rows")).cast("int")
         busy = counts.select(F.struct(*on).alias("_key"), lanes.alias("_lanes")).where(F.col("_lanes") > 1)
         # Both sides of a join must see the same lanes, even if the source is still being written to.
-        counted[on] = materialize(busy)
+        counted[on] = materialize(busy.repartition(1))
     return counted[on]
 
 

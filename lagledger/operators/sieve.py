@@ -18,7 +18,8 @@ class Sieve:
 
     def __init__(self, wanted: DataFrame, *keys: Column | str):
         word, bit = _place(keys)
-        self._words = materialize(wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits")))
+        words = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
+        self._words = materialize(words.repartition(1))
 
     def passing(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """The rows that may have a wanted key."""
