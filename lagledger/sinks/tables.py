@@ -2,6 +2,7 @@
 
 import json
 import re
+import sys
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from lagledger.files import SharedPath
 from lagledger.sinks.scratch import materialize
 
+BATCHES_PER_EDITION = 32
+
 # What Spark calls the folder of a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,6 +57,9 @@ class DayTable:
             paths = [self.path] if self.path.exists() else []
         else:
             paths = [self.day_path(day) for day in sorted(self.days().intersection(days))]
+        return self._read_folders(paths)
+
+    def _read_folders(self, paths: list[SharedPath]) -> DataFrame:
         if not paths:
             return self.no_rows()
         reader = self.path.spark.read.schema(self.schema).option("basePath", str(self.path))
@@ -104,27 +110,51 @@ class AppendTable(DayTable):
         return self.read(days).where(F.col("batch") < batch).drop("batch")
 
 
-class RevisedTable:
+class RevisedTable(DayTable):
     """A table of distinct rows, stored as the changes to it, so that a batch writes only the rows it alters.
 
-    A stored row's ``change`` is 1 if a batch added it and -1 if a batch took it back. No file is ever rewritten.
+    A stored row's ``change`` is 1 if a batch added it and -1 if a batch took it back. Once a day has the changes of
+    ``BATCHES_PER_EDITION`` batches, the next one compacts them into a new ``edition``. Older editions are never read
+    again, and no file of an earlier batch is ever rewritten.
     """
 
     def __init__(self, path: SharedPath, schema: str, day_column: str):
-        self.changes = AppendTable(path, f"{schema}, change bigint", day_column)
-        self._columns = self.changes.schema.names[:-2]
+        super().__init__(path, f"{schema}, change bigint, edition bigint, batch bigint", day_column)
+        self._columns = self.schema.names[:-3]
 
-    def read(self) -> DataFrame:
-        return self._net(self.changes.read()).drop("change")
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return self.read_before(sys.maxsize, self.days() if days is None else days, lambda changes: changes)
 
     def read_before(self, batch: int, days: Collection[date], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows of some days as earlier batches left them. ``narrow`` filters them before they are shuffled."""
-        return self._net(narrow(self.changes.read_before(batch, days))).drop("change")
+        return self._net(narrow(self._changes_before(batch, days))).drop("change")
 
     def revise(self, batch: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the ``old`` rows by the ``new``. A row that is among both is not written."""
         signed = (rows.select(*self._columns, F.lit(sign).alias("change")) for rows, sign in ((old, -1), (new, 1)))
-        self.changes.append(batch, self._net(DataFrame.union(*signed)))
+        changes = materialize(self._net(DataFrame.union(*signed)))
+        earlier = {day: self._batches_before(batch, day) for day in days_in(changes, self.day_column)}
+        editions = {day: own[0] if 0 < len(own) < BATCHES_PER_EDITION else batch for day, own in earlier.items()}
+        if editions:
+            compacted = self._changes_before(batch, [day for day, edition in editions.items() if edition == batch])
+            edition = F.map_from_arrays(F.lit(list(editions)), F.lit(list(editions.values())))[F.col(self.day_column)]
+            rows = self._net(changes.union(compacted)).withColumns({"edition": edition, "batch": F.lit(batch)})
+            self._write(rows, "dynamic", [self.day_column, "edition", "batch"])
+
+    def _batches_before(self, batch: int, day: date) -> list[int]:
+        """The earlier batches in a day's latest edition, which bears the number of the first."""
+
+        def numbers(folder: SharedPath) -> list[int]:
+            found = (int(name.partition("=")[2]) for name in folder.list_names() if "=" in name)
+            return sorted(number for number in found if number < batch)
+
+        editions = numbers(self.day_path(day))
+        return numbers(self.day_path(day) / f"edition={editions[-1]}") if editions else []
+
+    def _changes_before(self, batch: int, days: Collection[date]) -> DataFrame:
+        earlier = ((self.day_path(day), self._batches_before(batch, day)) for day in days)
+        paths = [folder / f"edition={own[0]}" for folder, own in earlier if own]
+        return self._read_folders(paths).where(F.col("batch") < batch).select(*self._columns, "change")
 
     def _net(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(self._columns).agg(F.sum("change").alias("change")).where(F.col("change") != 0)

@@ -54,7 +54,7 @@ def _revise(sittings: RevisedTable, batch: int, rows: DataFrame) -> None:
     (earliest,) = rows.agg(F.min("time_of_exec")).first()
     if earliest is None:
         return
-    days = {day for day in sittings.changes.days() if day >= (earliest - timedelta(microseconds=SITTING_GAP)).date()}
+    days = {day for day in sittings.days() if day >= (earliest - timedelta(microseconds=SITTING_GAP)).date()}
     at = to_micros(F.col("time_of_exec"))
     reach = materialize(rows.groupBy("run_by").agg(F.min(at).alias("from"), F.max(at).alias("until")))
 

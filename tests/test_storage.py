@@ -13,8 +13,9 @@ from lagledger.plans.quality.validation import validate_logs
 from lagledger.plans.reports.custom import run_sql
 from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
 from lagledger.plans.storage.totals import upsert_daily_query_totals
+from lagledger.sinks import tables
 from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
-from lagledger.sinks.tables import DayTable, MergedTable
+from lagledger.sinks.tables import DayTable, MergedTable, RevisedTable
 from lagledger.sources import LOGS, TABLES, Logs
 from tests.support import assert_meets_definition, at, files_below, records, tuples, write_source
 
@@ -119,6 +120,16 @@ def test_a_delivery_is_applied_once_wherever_a_run_stops(spark, tmp_path, monkey
     assert tuples(table.read()) == [(date(2024, 1, 15), 111)]
 
 
+def test_changes_are_compacted_and_a_repeated_batch_doubles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_EDITION", 2)
+    table, day = RevisedTable(SharedPath(spark, tmp_path), "day date, n bigint", "day"), date(2024, 1, 15)
+    for batch in (0, 1, 2, 2, 3):
+        old = table.read_before(batch, [day], lambda rows: rows.where("n > 0"))
+        table.revise(batch, old, spark.sql("SELECT :day AS day, :n AS n", args={"day": day, "n": batch}))
+    assert tuples(table.read()) == [(day, 0), (day, 3)]
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"edition=2"}
+
+
 def test_a_table_that_was_never_written_reads_as_empty(spark, tmp_path):
     rows = DayTable(SharedPath(spark, tmp_path / "absent"), "day date, total bigint", "day").read()
     assert (rows.dtypes, rows.count()) == ([("day", "date"), ("total", "bigint")], 0)
