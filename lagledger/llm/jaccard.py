@@ -4,13 +4,12 @@ With shingles ordered from rare to common, two similar sets must share a *token*
 each. Documents with the same prefix and size are collapsed into a group. Groups that share a token are filtered as
 pairs, by size, token position and bitmap, and only the pairs that remain are expanded into members and verified.
 
-A family of near copies shares its tokens, and would give a pair for every two of its members. So in a crowded token
-all groups are first tried against a single pivot. After that only pairs from different components are formed. No
-link is lost that way, since a pair within a component cannot change it.
+A family of near copies shares its tokens, and would give a pair for every two of its members. So a first round tries
+just a few links per member: to the pivot of each crowded token, and to its first partner in the quiet ones. The second
+round verifies all remaining candidates that lie in different components. No link is lost that way, since a pair
+within a component cannot change it.
 """
 
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +19,13 @@ from lagledger.llm.shingles import SIGNATURE_WORDS, shingle_frequencies, shingle
 from lagledger.operators.graphs import connected_components
 from lagledger.operators.lookups import lookup
 from lagledger.operators.sieve import Sieve
+from lagledger.operators.tiles import tiled_join
 from lagledger.sinks.scratch import materialize
 
 # A token is crowded if more sets than this have it.
 CROWD = 8
 # A large group is handled in parts of about this many members.
 MEMBERS_PER_PART = 32
-# The entries of a token are compared in tiles of about this many a side, each under a join key of its own.
-TILE_ENTRIES = 512
 
 
 def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -42,23 +40,8 @@ def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, m
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
-    join = _PrefixJoin(texts_of(documents).withColumn("digest", F.xxhash64("text")), shingle_words, min_percent)
-    profiles = join.profiles()
-    sets, groups = _collapse(profiles.where(F.col("size") > 0))
-    postings = _shared_postings(groups)
-
-    crowded = _entries(postings.where("crowded"), sets.withColumn("component", F.col("group")))
-    labels = connected_components(join.verified(join.pairs_with_pivots(crowded), sets))
-    entries = _entries(postings, _labelled(sets, labels))
-    links = join.verified(join.pairs_across_components(entries), sets)
-    labelled = _labelled(sets, connected_components(links.union(labels)))
-
-    labelled = materialize(labelled.select("set_digest", "component", "doc_id"))
-    names = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = lookup(labelled, names, ["component"]).select("set_digest", "component_id")
-    return lookup(profiles.select("doc_id", "size", "set_digest"), named, ["set_digest"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    join = _PrefixJoin(documents, shingle_words, min_percent)
+    return join.named(join.components())
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -78,18 +61,51 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 5, min_pe
     return untouched.unionByName(survivors.dropDuplicates(["doc_id", "text"]))
 
 
-@dataclass(frozen=True)
 class _PrefixJoin:
-    """The steps that depend on the texts or the threshold. A pair of groups is two structs, ``one`` and ``other``."""
+    """One run of the join. A pair of groups is two structs, ``one`` and ``other``; a pair of members is two numbers."""
+
+    def __init__(self, documents: DataFrame, width: int, percent: int):
+        self.texts = texts_of(documents).withColumn("digest", F.xxhash64("text"))
+        self.width, self.percent = width, percent
+        self.profiles = self._profiles()
+        self._n_files = max(len(self.profiles.inputFiles()), documents.sparkSession.sparkContext.defaultParallelism)
+        self.sets, self.groups = self._collapsed()
+
+    def components(self) -> DataFrame:
+        """Each member that has a link, and the smallest member of its component."""
+        postings = self._shared_postings()
+        crowded, quiet = postings.where("crowded"), postings.where(~F.col("crowded"))
+        parts = self._stored(_parts(self.sets.withColumn("component", F.col("group"))))
+
+        quiet_pairs = self._stored(_member_pairs(self._pairs_in_quiet_tokens(quiet, parts)).distinct())
+        first_partners = quiet_pairs.groupBy("other").agg(F.min("one").alias("one"))
+        with_pivots = _member_pairs(self._pairs_with_pivots(self._entries(crowded, parts)))
+        labels = self._stored(connected_components(self._verified(with_pivots.unionByName(first_partners))))
+
+        crowded_sets = _labelled(self.sets.join(crowded.select("group").distinct(), "group", "left_semi"), labels)
+        across = _member_pairs(self._pairs_across_components(self._entries(crowded, _parts(crowded_sets))))
+        quiet_pairs = _labelled(_labelled(quiet_pairs, labels, "one", "one_label"), labels, "other", "other_label")
+        still_apart = quiet_pairs.where(F.col("one_label") != F.col("other_label")).select("one", "other")
+        links = self._verified(across.union(still_apart))
+        return labels if links.isEmpty() else connected_components(self._stored(links.union(labels)))
+
+    def named(self, labels: DataFrame) -> DataFrame:
+        """Every document with the smallest id in the component of its set."""
+        labelled = self._stored(_labelled(self.sets, labels).select("set_digest", "component", "doc_id"))
+        names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        named = lookup(labelled, names, ["component"]).select("set_digest", "component_id")
+        return lookup(self.profiles.select("doc_id", "size", "set_digest"), named, ["set_digest"], "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        )
 
-    texts: DataFrame
-    width: int
-    percent: int
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Store a table drawn from the profiles. It needs no more files than they have."""
+        return materialize(rows.coalesce(self._n_files))
 
-    def profiles(self) -> DataFrame:
+    def _profiles(self) -> DataFrame:
         """Each document's ``row`` number, ``size``, ``prefix`` and ``signature``. The whole sets are not stored."""
-        width, percent = self.width, self.percent
-        frequencies = self.texts.sparkSession.sparkContext.broadcast(shingle_frequencies(self.texts.select("text"), width))
+        width, percent, context = self.width, self.percent, self.texts.sparkSession.sparkContext
+        frequencies = context.broadcast(shingle_frequencies(self.texts.select("text"), width))
 
         def profile(batches: Batches) -> Batches:
             for step in steps(batches):
@@ -104,60 +120,87 @@ class _PrefixJoin:
         profiles = map_batches(self.texts, profile, f"doc_id long, digest long, {schema}")
         return materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
 
-    def pairs_with_pivots(self, entries: DataFrame) -> DataFrame:
+    def _collapsed(self) -> tuple[DataFrame, DataFrame]:
+        """The distinct sets, each a ``member`` of its ``group``, and the groups with their prefixes.
+
+        A set is represented by its document with the smallest id.
+        """
+        profiles, key = self.profiles.where(F.col("size") > 0), ["size", "prefix_digest"]
+        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row", "signature"))
+        sets = profiles.groupBy(*key, "set_digest").agg(first.alias("first")).select(*key, "set_digest", "first.*")
+        sets = self._stored(sets.withColumnRenamed("row", "member").drop("unnamed"))
+        counts = self._stored(sets.groupBy(key).agg(F.min("member").alias("group"), F.count("*").alias("n_members")))
+        groups = counts.drop("prefix_digest").join(profiles.select(F.col("row").alias("group"), "prefix"), "group")
+        return self._stored(lookup(sets, counts, key).drop(*key)), self._stored(groups)
+
+    def _shared_postings(self) -> DataFrame:
+        """A row per group and token of its prefix, for the tokens that more than one set has."""
+        postings = self.groups.select("group", "size", "n_members", F.posexplode("prefix").alias("position", "token"))
+        counts = postings.groupBy("token").agg(F.sum("n_members").alias("n_sets")).where(F.col("n_sets") > 1)
+        tokens = self._stored(counts.select("token", (F.col("n_sets") > CROWD).alias("crowded")))
+        # A token that passes the sieve by chance counts as quiet, and finds no partner.
+        shared = Sieve(tokens, "token").passing(postings.drop("n_members"), "token")
+        marked = lookup(shared, self._stored(tokens.where("crowded")), ["token"], "left").fillna(False, "crowded")
+        previous = F.lag("token").over(Window.partitionBy("group").orderBy("position"))
+        return self._stored(marked.withColumn("previous", previous))
+
+    def _entries(self, postings: DataFrame, parts: DataFrame) -> DataFrame:
+        """An ``entry`` for each posting and part of its group."""
+        entry = F.struct("position", "part", "size", "previous", "component", "members", "in_all", "in_any")
+        return self._stored(postings.join(parts, "group").select("token", entry.alias("entry")))
+
+    def _pairs_in_quiet_tokens(self, postings: DataFrame, parts: DataFrame) -> DataFrame:
+        """The pairs that pass the filters in tokens of at most ``CROWD`` sets. Bitmaps are fetched last."""
+        posting = F.struct("group", "size", "position", "previous")
+        pairs = postings.select("token", posting.alias("one")).join(postings.withColumn("other", posting), "token")
+        pairs = pairs.where((F.col("one.group") <= F.col("other.group")) & _is_first_meeting() & self._has_room())
+        for end in ("one", "other"):
+            entry = F.struct(f"{end}.size", "members", "in_all", "in_any")
+            pairs = pairs.select("one", "other", f"{end}.group").join(parts, "group").withColumn(end, entry)
+        return pairs.where(self._bitmaps_agree())
+
+    def _pairs_with_pivots(self, entries: DataFrame) -> DataFrame:
         """Pair each entry with one member of its token's pivot: the entry with the fewest rarer shingles."""
-        pivots = materialize(entries.groupBy("token").agg(F.min("entry").alias("one")))
-        pairs = lookup(entries.withColumnRenamed("entry", "other"), pivots, ["token"]).where(self._may_link())
+        pivots = self._stored(entries.groupBy("token").agg(F.min("entry").alias("one")))
+        pairs = lookup(entries.withColumnRenamed("entry", "other"), pivots, ["token"])
+        pairs = pairs.where(self._has_room() & self._bitmaps_agree())
         return pairs.withColumn("one", F.col("one").withField("members", F.array("one.part")))
 
-    def pairs_across_components(self, entries: DataFrame) -> DataFrame:
-        """All pairs of entries that share a token, lie in different components and pass the filters.
+    def _pairs_across_components(self, entries: DataFrame) -> DataFrame:
+        """The pairs of entries that share a token, lie in different components and pass the filters.
 
-        In a crowded token, one of the two must be a *stray* from outside the pivot's component, so the cost is
-        that of the strays times the crowd.
+        One of the two must be a *stray* from outside the pivot's component, so the cost is that of the strays times
+        the crowd, in tiles.
         """
-        crowd = entries.where("crowded")
-        pivots = crowd.groupBy("token").agg(
-            F.min(F.struct("entry.position", "entry.component"))["component"].alias("main"),
-            F.min("entry.size").alias("least_size"),
-        )
-        size, position = F.col("entry.size"), F.col("entry.position")
-        crowd = lookup(crowd, materialize(pivots), ["token"])
-        crowd = crowd.where(self._is_enough(size - position, size + F.col("least_size")))
-        crowd = materialize(crowd.select("token", "entry", (F.col("entry.component") != F.col("main")).alias("stray")))
-        grids = crowd.groupBy("token").agg(
-            F.ceil(F.count_if("stray") / TILE_ENTRIES).alias("rows"), F.ceil(F.count("*") / TILE_ENTRIES).alias("columns")
+        pivots = entries.groupBy("token").agg(
+            F.min("entry")["component"].alias("main"), F.min("entry.size").alias("least_size")
         )
-        crowd = lookup(crowd, materialize(grids.where(F.col("rows") > 0)), ["token"])
-        quiet = entries.where(~F.col("crowded")).drop("crowded")
-        tiled = crowd.unionByName(quiet.withColumns({"stray": F.lit(True), "rows": F.lit(1), "columns": F.lit(1)}))
-
-        def side(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-            dealt = F.pmod(F.xxhash64("entry.part"), F.col(own)).alias(own)
-            copied = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
-            return rows.select("token", dealt, copied, F.col("entry").withField("stray", F.col("stray")).alias(name))
-
-        strays, everyone = side(tiled.where("stray"), "one", "rows", "columns"), side(tiled, "other", "columns", "rows")
-        # Two entries that also share the token before this one have met there.
-        first_meeting = F.coalesce(F.col("one.previous") != F.col("other.previous"), F.lit(True))
+        entry = F.col("entry")
+        crowd = lookup(entries, self._stored(pivots), ["token"])
+        crowd = crowd.where(self._is_enough(entry["size"] - entry["position"], entry["size"] + F.col("least_size")))
+        marked = entry.withField("stray", entry["component"] != F.col("main"))
+        crowd = self._stored(crowd.select("token", marked.alias("one")))
+        pairs = tiled_join(crowd.where("one.stray"), crowd.toDF("token", "other"), ["token"])
         once = ~F.col("other.stray") | (F.col("one.part") < F.col("other.part"))
         apart = F.col("one.component") != F.col("other.component")
-        return strays.join(everyone, ["token", "rows", "columns"]).where(apart & once & first_meeting & self._may_link())
+        return pairs.where(apart & once & _is_first_meeting() & self._has_room() & self._bitmaps_agree())
 
-    def verified(self, group_pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Expand pairs of groups into pairs of members, and keep those whose whole sets are similar enough."""
-        pairs = group_pairs.select(F.explode("one.members").alias("one"), F.col("other.members").alias("other"))
-        pairs = pairs.withColumn("other", F.explode("other")).where(F.col("one") != F.col("other"))
-        pairs = materialize(pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other").distinct())
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of members whose whole sets are similar enough."""
+        pairs = self._stored(pairs.distinct())
         if pairs.isEmpty():
             return pairs
-        members = pairs.select(F.explode(F.array("one", "other")).alias("member")).distinct()
-        shingles = self._shingles_of(materialize(sets.join(members, "member").select("member", "doc_id", "digest")))
+        ends = pairs.unpivot([], ["one", "other"], "end", "member")
+        ends = ends.groupBy("member").agg(F.collect_set("end").alias("ends"))
+        sources = self.sets.select("member", "doc_id", "digest")
+        shingles = self._shingles_of(self._stored(ends.join(sources, "member")))
         both = pairs
         for end in ("one", "other"):
-            both = lookup(both, shingles.toDF(end, f"{end}_set"), [end], origin=pairs)
+            own = shingles.where(F.array_contains("ends", end)).select("member", "set")
+            both = lookup(both, own.toDF(end, f"{end}_set"), [end], origin=pairs)
         overlap = F.size(F.array_intersect("one_set", "other_set"))
-        return both.where(self._is_enough(overlap, F.size("one_set") + F.size("other_set"))).select("one", "other")
+        linked = self._is_enough(overlap, F.size("one_set") + F.size("other_set"))
+        return self._stored(both.where(linked).select("one", "other"))
 
     def _shingles_of(self, members: DataFrame) -> DataFrame:
         """Shingle again just the texts that the members stand for."""
@@ -165,68 +208,60 @@ class _PrefixJoin:
 
         def shingle(batches: Batches) -> Batches:
             for step in steps(batches):
-                yield pa.record_batch({"member": step["member"], "set": shingle_sets(step["text"], width).as_lists()})
+                yield step.drop_columns("text").append_column("set", shingle_sets(step["text"], width).as_lists())
 
         # Structs are equal also where their fields are null.
         source = F.struct("doc_id", "digest").alias("source")
         texts = Sieve(members, "doc_id").passing(self.texts, "doc_id").select(source, "text")
-        wanted = texts.dropDuplicates(["source"]).join(members.select(source, "member"), "source")
-        return materialize(map_batches(wanted.select("member", "text"), shingle, "member long, set array<long>"))
+        wanted = texts.dropDuplicates(["source"]).join(members.select(source, "member", "ends"), "source")
+        schema = "member long, ends array<string>, set array<long>"
+        return self._stored(map_batches(wanted.select("member", "ends", "text"), shingle, schema))
 
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
 
-    def _may_link(self) -> Column:
-        """Whether any members of two groups can link, supposing that this token is the first that they share."""
+    def _has_room(self) -> Column:
+        """Whether two groups have enough shingles left to link, if this token is the first that they share."""
         one, other = F.col("one"), F.col("other")
-        both_sizes = one["size"] + other["size"]
         remaining = F.least(one["size"] - one["position"], other["size"] - other["position"])
+        return self._is_enough(remaining, one["size"] + other["size"])
+
+    def _bitmaps_agree(self) -> Column:
+        """Whether the bits in which all members of one group differ from all of the other are few enough."""
+        one, other = F.col("one"), F.col("other")
+        both_sizes = one["size"] + other["size"]
         differing = sum(
             F.bit_count(has["in_all"][word].bitwiseAND(F.bitwise_not(lacks["in_any"][word])))
             for word in range(SIGNATURE_WORDS)
             for has, lacks in ((one, other), (other, one))
         )
-        return self._is_enough(remaining, both_sizes) & self._is_enough((both_sizes - differing) / 2, both_sizes)
+        return self._is_enough((both_sizes - differing) / 2, both_sizes)
 
 
-def _collapse(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct sets, each a ``member`` of its ``group``, and the groups with their prefixes.
+def _is_first_meeting() -> Column:
+    """Two groups that also share the token before this one have met there."""
+    return F.coalesce(F.col("one.previous") != F.col("other.previous"), F.lit(True))
 
-    A set is represented by its document with the smallest id.
-    """
-    group_key = ["size", "prefix_digest"]
-    representative = F.struct(F.col("doc_id").isNull(), "doc_id", "digest", F.col("row").alias("member"), "signature")
-    sets = profiles.groupBy(*group_key, "set_digest").agg(F.min(representative).alias("first"))
-    sets = materialize(sets.select(*group_key, "set_digest", "first.*").drop("col1"))
-    counts = materialize(sets.groupBy(group_key).agg(F.min("member").alias("group"), F.count("*").alias("n_members")))
-    prefixes = profiles.select(F.col("row").alias("group"), "prefix")
-    groups = materialize(counts.drop("prefix_digest").join(prefixes, "group"))
-    return materialize(lookup(sets, counts, group_key).drop(*group_key)), groups
-
-
-def _shared_postings(groups: DataFrame) -> DataFrame:
-    """A row per group and token of its prefix, for the tokens that more than one set has."""
-    postings = groups.select("group", "size", "n_members", F.posexplode("prefix").alias("position", "token"))
-    counts = postings.groupBy("token").agg(F.sum("n_members").alias("n_sets")).where(F.col("n_sets") > 1)
-    tokens = materialize(counts.select("token", (F.col("n_sets") > CROWD).alias("crowded")))
-    shared = lookup(Sieve(tokens, "token").passing(postings.drop("n_members"), "token"), tokens, ["token"])
-    return materialize(shared.withColumn("previous", F.lag("token").over(Window.partitionBy("group").orderBy("position"))))
-
-
-def _entries(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """An ``entry`` for each posting and part of its group. The members of a part lie in one ``component``."""
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """Groups cut by ``component`` and into bounded lists of ``members``, with the bits set in all and in any."""
     lane = F.pmod(F.xxhash64("member"), F.ceil(F.col("n_members") / MEMBERS_PER_PART))
     words = [F.col("signature")[word] for word in range(SIGNATURE_WORDS)]
-    parts = sets.groupBy("group", "component", lane).agg(
+    return sets.groupBy("group", "component", lane.alias("lane")).agg(
         F.min("member").alias("part"),
-        F.collect_list("member").alias("members"),
+        F.sort_array(F.collect_list("member")).alias("members"),
         F.array(*map(F.bit_and, words)).alias("in_all"),
         F.array(*map(F.bit_or, words)).alias("in_any"),
     )
-    entry = F.struct("position", "part", "size", "previous", "component", "members", "in_all", "in_any")
-    return postings.join(parts, "group").select("token", "crowded", entry.alias("entry"))
 
 
-def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    found = sets.join(labels.toDF("member", "component"), "member", "left")
-    return found.withColumn("component", F.coalesce("component", "member"))
+def _member_pairs(group_pairs: DataFrame) -> DataFrame:
+    """Expand pairs of groups into the pairs of their members, the smaller first."""
+    pairs = group_pairs.select(F.explode("one.members").alias("one"), F.col("other.members").alias("other"))
+    pairs = pairs.withColumn("other", F.explode("other")).where(F.col("one") != F.col("other"))
+    return pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, member: str = "member", label: str = "component") -> DataFrame:
+    """Add each member's component. A member without links is its own."""
+    return rows.join(labels.toDF(member, label), member, "left").withColumn(label, F.coalesce(label, member))

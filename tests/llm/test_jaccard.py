@@ -11,6 +11,7 @@ from lagledger.llm import jaccard
 from lagledger.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from lagledger.llm.queries import read_table, shingle_components
 from lagledger.llm.shingles import SKETCH_BITS
+from lagledger.operators import tiles
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -48,7 +49,7 @@ def families() -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "percent", "flat_order"), [(3, 90, False), (5, 80, False), (3, 90, True)])
 def test_components_match_brute_force(spark, spread_out, monkeypatch, width, percent, flat_order):
-    monkeypatch.setattr(jaccard, "TILE_ENTRIES", 16)
+    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
     monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 4)
     if flat_order:
         # Any order of the shingles must do. Without frequencies, many different sets have the same prefix.
