@@ -42,11 +42,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def steps(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """Cut batches between rows, into slices with about ``STEP_BYTES`` in a column. No slice is empty."""
+def steps(batches: Iterable[pa.RecordBatch], column: str = "text", step_bytes: int = STEP_BYTES) -> Batches:
+    """Cut batches between rows, into slices with about ``step_bytes`` in a column. No slice is empty."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes, dtype=np.int64) // STEP_BYTES):
+        for start, end in runs(np.cumsum(sizes, dtype=np.int64) // step_bytes):
             yield batch.slice(start, end - start)
 
 

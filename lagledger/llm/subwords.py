@@ -5,6 +5,7 @@ probabilities. A word never seen before, such as a misspelling, still shares mos
 """
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ VECTOR_RATE, LAYER_RATE = 30.0, 0.02
 # With fewer examples the vectors learn more slowly in proportion, so that they don't fit chance.
 EXAMPLES_FOR_FULL_RATE = 7500
 
+_CHARACTERS_AT_ONCE = 1 << 16
 _PUNCTUATION = f"{string.punctuation}«»“”„‘’¿¡…"
 
 
@@ -37,31 +39,40 @@ class Subwords:
 
         # A space on either side marks the start and end of a word.
         marked = "".join(f" {word} " for word in as_list(plain.dictionary))
-        characters = np.frombuffer((marked + " " * LONGEST).encode("utf-32-le"), "<u4")
-        offsets = offsets_of(pc.utf8_length(plain.dictionary).to_numpy() + 2)
-        room = offsets[1:][row_numbers(offsets)] - np.arange(len(marked))
-        hashes, buckets = np.zeros(len(marked), np.uint64), []
-        for length in range(1, LONGEST + 1):
-            hashes = mix(hashes + characters[length - 1 : length - 1 + len(marked)])
-            buckets.append(hashes.astype(np.int32) & (BUCKETS - 1))
-        fits = room[:, None] >= np.arange(SHORTEST, LONGEST + 1)
-        self._buckets = np.column_stack(buckets[SHORTEST - 1 :])[fits]
-        self._offsets = offsets_of(row_sums(room.clip(SHORTEST - 1, LONGEST) - (SHORTEST - 1), offsets))
+        self._characters = np.frombuffer((marked + " " * LONGEST).encode("utf-32-le"), "<u4")
+        self._offsets = offsets_of(pc.utf8_length(plain.dictionary).to_numpy() + 2)
+        room = self._offsets[1:][row_numbers(self._offsets)] - np.arange(len(marked))
+        self._fits = room[:, None] >= np.arange(SHORTEST, LONGEST + 1)
 
     def averages(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its n-grams of a value per bucket; 0 if it has none."""
-        totals = row_sums(row_sums(values[self._buckets].astype(float), self._offsets)[self._codes], self._word_offsets)
-        return totals / row_sums(np.diff(self._offsets)[self._codes], self._word_offsets).clip(min=1)
+
+        def per_text(per_character: np.ndarray) -> np.ndarray:
+            return row_sums(row_sums(per_character, self._offsets)[self._codes], self._word_offsets)
+
+        sums = [values[buckets].sum(axis=1, dtype=float, where=fits) for buckets, fits in self._stretches()]
+        return per_text(np.concatenate(sums)) / per_text(self._fits.sum(axis=1)).clip(min=1)
 
     def bags(self) -> "Bags":
         """Each text's distinct buckets, and their shares of its n-grams."""
-        lengths, buckets, shares = np.diff(self._offsets), [], []
+        buckets = np.concatenate([buckets[fits] for buckets, fits in self._stretches()])
+        lengths = row_sums(self._fits.sum(axis=1), self._offsets)
+        starts, items, shares = offsets_of(lengths), [], []
         for codes in rows_of(self._codes, self._word_offsets):
-            positions = positions_of(self._offsets[codes], lengths[codes])
-            own, counts = np.unique(self._buckets[positions], return_counts=True)
-            buckets.append(own)
+            own, counts = np.unique(buckets[positions_of(starts[codes], lengths[codes])], return_counts=True)
+            items.append(own)
             shares.append((counts / counts.sum()).astype(np.float32))
-        return Bags(np.concatenate(buckets), np.concatenate(shares), offsets_of(list(map(len, buckets))))
+        return Bags(np.concatenate(items), np.concatenate(shares), offsets_of(list(map(len, items))))
+
+    def _stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The bucket of the n-gram of each length that starts at each character, and whether it fits in its word."""
+        for start in range(0, len(self._fits) + 1, _CHARACTERS_AT_ONCE):
+            fits = self._fits[start : start + _CHARACTERS_AT_ONCE]
+            hashes, buckets = np.zeros(len(fits), np.uint64), []
+            for first in range(start, start + LONGEST):
+                hashes = mix(hashes + self._characters[first : first + len(fits)])
+                buckets.append(hashes.astype(np.int32) & (BUCKETS - 1))
+            yield np.column_stack(buckets[SHORTEST - 1 :]), fits
 
 
 class Bags(NamedTuple):

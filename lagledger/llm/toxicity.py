@@ -18,6 +18,8 @@ SIGNIFICANT = 15.1
 
 # Weights are whole numbers up to this, so that their sums don't depend on the order of adding.
 _WEIGHT_STEPS = 4096
+# Bags take about a hundred times the bytes of their texts.
+_BAG_STEP_BYTES = 256 * 1024
 
 
 def train_toxicity_model(
@@ -82,13 +84,13 @@ def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, limit: int) -
 
     def add_up(batches: Batches) -> Batches:
         sums = np.zeros((3, BUCKETS), np.int64)
-        for step in steps(batches):
+        for step in steps(batches, step_bytes=_BAG_STEP_BYTES):
             bags = Subwords(step["text"]).bags()
             weights = np.ceil(np.sqrt(bags.shares) * _WEIGHT_STEPS).astype(np.int64)
             np.add.at(sums.ravel(), step["label"].to_numpy()[row_numbers(bags.offsets)] * BUCKETS + bags.items, weights)
             np.add.at(sums[2], bags.items, weights**2)
-        seen = np.flatnonzero(sums[2])
-        yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "clean", "toxic", "squares"])
+        for seen in np.array_split(np.flatnonzero(sums[2]), 64):
+            yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "clean", "toxic", "squares"])
 
     n_clean, n_toxic = class_sizes.clip(min=1).tolist()
     clean, toxic, squares, n = F.sum("clean"), F.sum("toxic"), F.sum("squares"), n_clean + n_toxic
@@ -113,7 +115,7 @@ def _collect_bags(examples: DataFrame, buckets: np.ndarray, max_items: int) -> t
     def restrict(batches: Batches) -> Batches:
         positions = np.full(BUCKETS, -1, np.int32)
         positions[buckets] = np.arange(len(buckets))
-        for step in steps(batches):
+        for step in steps(batches, step_bytes=_BAG_STEP_BYTES):
             bags = Subwords(step["text"]).bags()
             items = positions[bags.items]
             offsets = offsets_of(row_sums(items >= 0, bags.offsets))
