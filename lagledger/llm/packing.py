@@ -23,7 +23,8 @@ from lagledger.llm.vocabulary import ID_BYTES, ID_TYPE, TokenizerFile, codec_for
 from lagledger.llm.words import as_list
 from lagledger.sinks.scratch import materialize
 
-PARTITIONS_PER_MERGE = 256
+# The leftovers of this many partitions are merged together. Each merging task leaves one sequence partly filled.
+PARTITIONS_PER_MERGE = 4
 WINDOWS_PER_BATCH = 256
 
 _NUMBERS = ("sequence_id", "offset", "doc_id", "doc_tokens", "start")
