@@ -2,7 +2,8 @@
 
 With shingles ordered from rare to common, two similar sets must share a *token*: one of the first few shingles of
 each. Documents with the same prefix and size are collapsed into a group. Groups that share a token are filtered as
-pairs, by size, token position and bitmap, and only the pairs that remain are expanded into members and verified.
+pairs, by size and token position. The pairs that remain are expanded into members, which are compared by bitmap and
+only then verified on their whole sets.
 
 A family of near copies shares its tokens, and would give a pair for every two of its members. So a first round tries
 just a few links per member: to the pivot of each crowded token, and to its first partner in the quiet ones. The second
@@ -27,6 +28,11 @@ CROWD = 8
 # A large group is handled in parts of about this many members.
 MEMBERS_PER_PART = 32
 
+_PROFILE = (
+    "doc_id long, digest long, size long, set_digest binary, signature array<long>, bitmap array<long>, "
+    "prefix_digest binary, prefix array<long>"
+)
+
 
 def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets share at least ``min_percent`` of their union, and follow the links.
@@ -74,16 +80,19 @@ class _PrefixJoin:
     def components(self) -> DataFrame:
         """Each member that has a link, and the smallest member of its component."""
         postings = self._shared_postings()
-        crowded, quiet = postings.where("crowded"), postings.where(~F.col("crowded"))
-        parts = self._stored(_parts(self.sets.withColumn("component", F.col("group"))))
+        # Two groups that also share the crowded token before this one have met there.
+        previous = F.lag("token").over(Window.partitionBy("group").orderBy("position"))
+        crowded = postings.where("crowded").withColumn("previous", previous)
+        crowded_sets = self._stored(Sieve(crowded, "group").passing(self.sets, "group"))
 
-        quiet_pairs = self._stored(_member_pairs(self._pairs_in_quiet_tokens(quiet, parts)).distinct())
+        quiet_pairs = self._pairs_in_quiet_tokens(postings.where(~F.col("crowded")))
         first_partners = quiet_pairs.groupBy("other").agg(F.min("one").alias("one"))
-        with_pivots = _member_pairs(self._pairs_with_pivots(self._entries(crowded, parts)))
+        entries = self._entries(crowded, crowded_sets.withColumn("component", F.col("group")))
+        with_pivots = self._member_pairs(self._pairs_with_pivots(entries))
         labels = self._stored(connected_components(self._verified(with_pivots.unionByName(first_partners))))
 
-        crowded_sets = _labelled(self.sets.join(crowded.select("group").distinct(), "group", "left_semi"), labels)
-        across = _member_pairs(self._pairs_across_components(self._entries(crowded, _parts(crowded_sets))))
+        entries = self._entries(crowded, _labelled(crowded_sets, labels))
+        across = self._member_pairs(self._pairs_across_components(entries))
         quiet_pairs = _labelled(_labelled(quiet_pairs, labels, "one", "one_label"), labels, "other", "other_label")
         still_apart = quiet_pairs.where(F.col("one_label") != F.col("other_label")).select("one", "other")
         links = self._verified(across.union(still_apart))
@@ -103,7 +112,7 @@ class _PrefixJoin:
         return materialize(rows.coalesce(self._n_files))
 
     def _profiles(self) -> DataFrame:
-        """Each document's ``row`` number, ``size``, ``prefix`` and ``signature``. The whole sets are not stored."""
+        """Each document's ``row`` number, ``size``, ``prefix`` and bitmaps. The whole sets are not stored."""
         width, percent, context = self.width, self.percent, self.texts.sparkSession.sparkContext
         frequencies = context.broadcast(shingle_frequencies(self.texts.select("text"), width))
 
@@ -112,12 +121,20 @@ class _PrefixJoin:
                 sets = shingle_sets(step["text"], width)
                 lengths = (sets.sizes * (100 - percent) // 100 + 1).clip(max=sets.sizes)
                 prefixes = sets.rarest(lengths, frequencies.value)
-                whole = {"size": sets.sizes, "set_digest": sets.digests(), "signature": sets.signatures()}
-                first = {"prefix_digest": prefixes.digests(), "prefix": prefixes.as_lists()}
-                yield pa.record_batch({"doc_id": step["doc_id"], "digest": step["digest"], **whole, **first})
-
-        schema = "size long, set_digest binary, signature array<long>, prefix_digest binary, prefix array<long>"
-        profiles = map_batches(self.texts, profile, f"doc_id long, digest long, {schema}")
+                yield pa.record_batch(
+                    {
+                        "doc_id": step["doc_id"],
+                        "digest": step["digest"],
+                        "size": sets.sizes,
+                        "set_digest": sets.digests(),
+                        "signature": sets.signatures(),
+                        "bitmap": sets.full_bitmaps(),
+                        "prefix_digest": prefixes.digests(),
+                        "prefix": prefixes.as_lists(),
+                    }
+                )
+
+        profiles = map_batches(self.texts, profile, _PROFILE)
         return materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
 
     def _collapsed(self) -> tuple[DataFrame, DataFrame]:
@@ -140,30 +157,29 @@ class _PrefixJoin:
         tokens = self._stored(counts.select("token", (F.col("n_sets") > CROWD).alias("crowded")))
         # A token that passes the sieve by chance counts as quiet, and finds no partner.
         shared = Sieve(tokens, "token").passing(postings.drop("n_members"), "token")
-        marked = lookup(shared, self._stored(tokens.where("crowded")), ["token"], "left").fillna(False, "crowded")
-        previous = F.lag("token").over(Window.partitionBy("group").orderBy("position"))
-        return self._stored(marked.withColumn("previous", previous))
+        marked = lookup(shared, self._stored(tokens.where("crowded")), ["token"], "left")
+        return self._stored(marked.fillna(False, "crowded"))
 
-    def _entries(self, postings: DataFrame, parts: DataFrame) -> DataFrame:
+    def _entries(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
         """An ``entry`` for each posting and part of its group."""
         entry = F.struct("position", "part", "size", "previous", "component", "members", "in_all", "in_any")
-        return self._stored(postings.join(parts, "group").select("token", entry.alias("entry")))
+        return self._stored(postings.join(_parts(sets), "group").select("token", entry.alias("entry")))
 
-    def _pairs_in_quiet_tokens(self, postings: DataFrame, parts: DataFrame) -> DataFrame:
-        """The pairs that pass the filters in tokens of at most ``CROWD`` sets. Bitmaps are fetched last."""
-        posting = F.struct("group", "size", "position", "previous")
-        pairs = postings.select("token", posting.alias("one")).join(postings.withColumn("other", posting), "token")
-        pairs = pairs.where((F.col("one.group") <= F.col("other.group")) & _is_first_meeting() & self._has_room())
+    def _pairs_in_quiet_tokens(self, postings: DataFrame) -> DataFrame:
+        """The pairs of members that pass the filters in tokens of at most ``CROWD`` sets."""
+        one, other = (postings.alias(end) for end in ("one", "other"))
+        pairs = one.join(other, "token").where((F.col("one.group") <= F.col("other.group")) & self._has_room())
+        pairs = pairs.select(F.col("one.group").alias("one"), F.col("other.group").alias("other")).distinct()
         for end in ("one", "other"):
-            entry = F.struct(f"{end}.size", "members", "in_all", "in_any")
-            pairs = pairs.select("one", "other", f"{end}.group").join(parts, "group").withColumn(end, entry)
-        return pairs.where(self._bitmaps_agree())
+            members = self.sets.select(F.col("group").alias(end), "member")
+            pairs = pairs.join(members, end).drop(end).withColumnRenamed("member", end)
+        return self._with_close_bitmaps(pairs)
 
     def _pairs_with_pivots(self, entries: DataFrame) -> DataFrame:
         """Pair each entry with one member of its token's pivot: the entry with the fewest rarer shingles."""
         pivots = self._stored(entries.groupBy("token").agg(F.min("entry").alias("one")))
         pairs = lookup(entries.withColumnRenamed("entry", "other"), pivots, ["token"])
-        pairs = pairs.where(self._has_room() & self._bitmaps_agree())
+        pairs = pairs.where(self._has_room() & self._signatures_agree())
         return pairs.withColumn("one", F.col("one").withField("members", F.array("one.part")))
 
     def _pairs_across_components(self, entries: DataFrame) -> DataFrame:
@@ -183,7 +199,31 @@ class _PrefixJoin:
         pairs = tiled_join(crowd.where("one.stray"), crowd.toDF("token", "other"), ["token"])
         once = ~F.col("other.stray") | (F.col("one.part") < F.col("other.part"))
         apart = F.col("one.component") != F.col("other.component")
-        return pairs.where(apart & once & _is_first_meeting() & self._has_room() & self._bitmaps_agree())
+        first_meeting = F.coalesce(F.col("one.previous") != F.col("other.previous"), F.lit(True))
+        return pairs.where(apart & once & first_meeting & self._has_room() & self._signatures_agree())
+
+    def _member_pairs(self, entry_pairs: DataFrame) -> DataFrame:
+        pairs = entry_pairs.select(F.explode("one.members").alias("one"), F.col("other.members").alias("other"))
+        return self._with_close_bitmaps(pairs.withColumn("other", F.explode("other")))
+
+    def _with_close_bitmaps(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs of members, the smaller first, whose full bitmaps allow a link.
+
+        Long texts often share a token by chance. This stops them at a fortieth of the cost of moving their sets.
+        """
+        ordered = pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        both = pairs = self._stored(ordered.where(F.col("one") != F.col("other")).distinct())
+        if pairs.isEmpty():
+            return pairs
+        members = pairs.select(F.explode(F.array("one", "other")).alias("row"))
+        needed = Sieve(members, "row").passing(self.profiles, "row")
+        for end in ("one", "other"):
+            own = needed.select(F.col("row").alias(end), F.struct("size", "bitmap").alias(f"{end}_set"))
+            both = lookup(both, own, [end], origin=pairs)
+        both_sizes = F.col("one_set.size") + F.col("other_set.size")
+        differing = _differing_bits(F.col("one_set.bitmap"), F.col("other_set.bitmap"))
+        close = self._is_enough((both_sizes - differing) / 2, both_sizes)
+        return self._stored(both.where(close).select("one", "other"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of members whose whole sets are similar enough."""
@@ -222,11 +262,10 @@ class _PrefixJoin:
 
     def _has_room(self) -> Column:
         """Whether two groups have enough shingles left to link, if this token is the first that they share."""
-        one, other = F.col("one"), F.col("other")
-        remaining = F.least(one["size"] - one["position"], other["size"] - other["position"])
-        return self._is_enough(remaining, one["size"] + other["size"])
+        remaining = F.least(F.col("one.size") - F.col("one.position"), F.col("other.size") - F.col("other.position"))
+        return self._is_enough(remaining, F.col("one.size") + F.col("other.size"))
 
-    def _bitmaps_agree(self) -> Column:
+    def _signatures_agree(self) -> Column:
         """Whether the bits in which all members of one group differ from all of the other are few enough."""
         one, other = F.col("one"), F.col("other")
         both_sizes = one["size"] + other["size"]
@@ -238,9 +277,18 @@ class _PrefixJoin:
         return self._is_enough((both_sizes - differing) / 2, both_sizes)
 
 
-def _is_first_meeting() -> Column:
-    """Two groups that also share the token before this one have met there."""
-    return F.coalesce(F.col("one.previous") != F.col("other.previous"), F.lit(True))
+def _differing_bits(one: Column, other: Column) -> Column:
+    """The bits in which two bitmaps differ, with the longer folded to the length of the shorter."""
+    length, zero = F.least(F.size(one), F.size(other)), F.lit(0).cast("long")
+
+    def folded(bitmap: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(bitmap) - 1, length)
+        return F.aggregate(places, zero, lambda bits, place: bits.bitwiseXOR(bitmap[place]))
+
+    def add(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded(one, word).bitwiseXOR(folded(other, word)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), zero, add)
 
 
 def _parts(sets: DataFrame) -> DataFrame:
@@ -255,13 +303,6 @@ def _parts(sets: DataFrame) -> DataFrame:
     )
 
 
-def _member_pairs(group_pairs: DataFrame) -> DataFrame:
-    """Expand pairs of groups into the pairs of their members, the smaller first."""
-    pairs = group_pairs.select(F.explode("one.members").alias("one"), F.col("other.members").alias("other"))
-    pairs = pairs.withColumn("other", F.explode("other")).where(F.col("one") != F.col("other"))
-    return pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-
-
 def _labelled(rows: DataFrame, labels: DataFrame, member: str = "member", label: str = "component") -> DataFrame:
     """Add each member's component. A member without links is its own."""
     return rows.join(labels.toDF(member, label), member, "left").withColumn(label, F.coalesce(label, member))

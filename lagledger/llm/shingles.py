@@ -39,12 +39,24 @@ class Sets(NamedTuple):
     def digests(self) -> pa.Array:
         return pa.array(map(xxh3_128_digest, rows_of(*self)), pa.binary())
 
+    def bitmaps(self, n_words: np.ndarray) -> pa.Array:
+        """For each set, 64-bit words in which each shingle flips one bit. Their number must be a power of two.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits. The halves of a bitmap, folded
+        onto each other, give the bitmap of half the length.
+        """
+        offsets, rows = offsets_of(n_words), row_numbers(self.offsets)
+        places = 64 * offsets[rows] + (self.hashes.view(np.int64) & (64 * n_words - 1)[rows])
+        odd = np.bincount(places, minlength=64 * offsets[-1]).astype(np.uint8) & 1
+        return pa.ListArray.from_arrays(offsets, np.packbits(odd).view(np.int64))
+
     def signatures(self) -> pa.Array:
-        """A bitmap in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
-        n_sets, n_bits = len(self.sizes), 64 * SIGNATURE_WORDS
-        places = row_numbers(self.offsets) * n_bits + (self.hashes.view(np.int64) & (n_bits - 1))
-        odd = np.bincount(places, minlength=n_sets * n_bits).astype(np.uint8) & 1
-        return pa.ListArray.from_arrays(np.arange(n_sets + 1) * SIGNATURE_WORDS, np.packbits(odd).view(np.int64))
+        """Bitmaps of a fixed length. They tell apart sets of up to a thousand shingles or two."""
+        return self.bitmaps(np.full(len(self.sizes), SIGNATURE_WORDS))
+
+    def full_bitmaps(self) -> pa.Array:
+        """Bitmaps with one to two bits per shingle. They tell apart sets of any size."""
+        return self.bitmaps(1 << np.frexp(self.sizes // 64)[1].astype(np.int64))
 
     def rarest(self, lengths: np.ndarray, frequencies: np.ndarray) -> "Sets":
         """The first ``lengths`` shingles of each set, in order of estimated frequency and then of hash."""
