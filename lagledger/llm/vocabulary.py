@@ -4,9 +4,12 @@ Token ids travel as bytes, four to an id, unsigned and little-endian. That is wh
 ``numpy.frombuffer(ids, "<u4")``.
 """
 
+import json
 import os
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ ID_BYTES = ID_TYPE.itemsize
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 WORDS_PER_CALL = 500
 
-_SEPARATOR = " \x01 "
+# The split into contractions, runs of letters, single digits and runs of anything else, as a definition spells it.
+_LETTER_RUNS = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
 def share_tokenizer(spark: SparkSession, file: TokenizerFile = None) -> Broadcast:
@@ -48,12 +52,36 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
     return marks_word_ends and not spans_words and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
 
 
+def ignores_sentence_marks(tokenizer: Tokenizer) -> bool:
+    """Whether :func:`without_sentence_marks` leaves a tokenizer's ids as they are."""
+    lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    added = tokenizer.get_added_tokens_decoder().values()
+    affects_added = any(re.search("^[A-Za-z]|[.,]", token.content) for token in added)
+    return ignores_white_space(tokenizer) and lowers and not affects_added and _LETTER_RUNS in tokenizer.to_str()
+
+
+def without_sentence_marks(texts: pa.StringArray) -> pa.StringArray:
+    """Spell `` Word.`` as `` word .``, which leaves prose with far fewer distinct words to encode.
+
+    Only ASCII letters are touched, and a capital only before another ASCII character, where no accent can attach.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+    data[capitals[np.isin(data[capitals - 1], list(b" \n")) & (data[capitals + 1] < 128)]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    marks, offsets = marks[data[marks - 1] - ord("a") < 26], offsets - offsets[0]
+    offsets = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, np.insert(data, marks, ord(" ")))))
+
+
 class Codec:
     """Encodes and decodes as the ``tokenizers`` library does, adding no special tokens and skipping none."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._word_ids = WordMemo(self._encode_words) if ignores_white_space(self._tokenizer) else None
+        self._respells = ignores_sentence_marks(self._tokenizer)
 
     @cached_property
     def longest_added_token(self) -> int:
@@ -68,23 +96,30 @@ class Codec:
         """The ids of each text, as bytes."""
         if self._word_ids is None:
             return pa.array([self.encode_one(text).tobytes() for text in as_list(texts)], pa.binary())
-        words = split_words(texts)
+        words = split_words(without_sentence_marks(texts.cast(pa.string())) if self._respells else texts)
         ids = pa.array(self._word_ids(words.distinct), pa.binary()).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode many words as one text with a separator after each, which takes half the time of separate calls."""
-        separator, encoded = self.encode_one(_SEPARATOR), []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            ids = self.encode_one(_SEPARATOR.join([*some, ""]))
-            ends = np.flatnonzero(np.isin(ids, separator)) * ID_BYTES
-            if len(separator) == 1 and len(ends) == len(some):
-                content = ids.tobytes()
-                encoded += [content[start + ID_BYTES : end] for start, end in pairwise([-ID_BYTES, *ends.tolist()])]
-            else:
-                encoded += [self.encode_one(word).tobytes() for word in some]
-        return encoded
+        """Encode many words per call, and part the ids again. Words of letters alone take the quicker way."""
+        plain = _in_groups(self._encode_letters, list(filter(str.isalpha, words)))
+        others = _in_groups(self._encode_any, list(filterfalse(str.isalpha, words)))
+        return [next(plain if word.isalpha() else others) for word in words]
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Each word has a token that marks a word end. If there are no more of those than words, they part them.
+        ids = self.encode_one(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        ends = pc.ends_with(self._tokens, self._tokenizer.model.end_of_word_suffix)
+        return ends.fill_null(False).to_numpy(zero_copy_only=False)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each row of ids."""
@@ -106,6 +141,14 @@ class Codec:
         return pa.array(map(self._tokenizer.id_to_token, range(largest + 2)), pa.string())
 
 
+def _in_groups(encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], words: list[str]) -> Iterator[bytes]:
+    """Each word's ids, from a function that gives the ids of several words and where each word's end."""
+    for first in range(0, len(words), WORDS_PER_CALL):
+        ids, ends = encode(words[first : first + WORDS_PER_CALL])
+        content = ids.tobytes()
+        yield from [content[start:end] for start, end in pairwise([0, *(ends * ID_BYTES).tolist()])]
+
+
 @lru_cache(maxsize=1)
 def codec_for(definition: str) -> Codec:
     """The worker's codec, which keeps the words it has learned from one task to the next."""

@@ -19,7 +19,7 @@ BYTE_BPE = Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
 
 FRAGMENTS = [
     *("a", "the", "IT", "'s", "'ll", "'", "7", "2024", "!", "...", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\v", "\x1c", "\x00", "\x01", "\x85", "\xa0", " ", "​", "</w>", "İ", "ΟΔΟΣ"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\v", "\x1c", "\x00", "\x85", "\xa0", " ", "​", "</w>", "İ", "ΟΔΟΣ"),
     *("é", "́", "̣", "ᄀ", "ᅡ", "ᆨ", "ß", "漢字", "🙂", "\U0001e4d0"),
 ]
 ODD_TEXTS = [None, "", " \t\n", "".join(FRAGMENTS), " ".join(FRAGMENTS), "a" * 3001, "ab" * 900 + "." * 700]

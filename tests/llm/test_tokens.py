@@ -15,6 +15,7 @@ from lagledger.llm.words import WordMemo
 from tests.llm.corpora import BYTE_BPE, FRAGMENTS, ODD_TEXTS, WORD_BPE, documents, jumble, library_ids, prose, unpack
 
 UNSPACED = [fragment for fragment in FRAGMENTS if not fragment.isspace()]
+SENTENCE_EDGES = [" ", " J", "\u030c", "a", ".", ",", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 HARD_TEXTS = [
     *(text or "" for text in ODD_TEXTS),
     *(jumble(seed, 600) for seed in range(20)),
@@ -22,6 +23,7 @@ HARD_TEXTS = [
     *(jumble(seed, 900, ["'", "s", "l", "!"]) for seed in range(5)),
     *(prose(seed, 400).replace(" ", "") for seed in range(5)),
     "e" + "́" * 1500 + "̣" + "x" * 50,
+    *(jumble(seed, 9, SENTENCE_EDGES) for seed in range(300)),
     "x" + " " * 2000 + "y",
     "<|endoftext|>" * 150,
 ]
