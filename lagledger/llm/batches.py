@@ -3,8 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 from lagledger.sinks.scratch import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+State = TypeVar("State")
 
 # Working arrays take some tens of times the text they describe, so this bounds a task's memory.
 STEP_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 2 * STEP_BYTES
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -36,10 +41,29 @@ def texts_of(documents: DataFrame, *others: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *quoted)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str, keeps_state: bool = False
+) -> DataFrame:
+    """``mapInArrow`` for a function that uses this library.
+
+    Workers serve one operator after another, so a task first frees what earlier ones have left. Only a function
+    that ``keeps_state`` finds what :func:`worker_state` holds.
+    """
+
+    def run(batches: Batches) -> Batches:
+        if not keeps_state:
+            worker_state.cache_clear()
+        _return_free_memory()
+        return function(batches)
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+@lru_cache(maxsize=1)
+def worker_state(kind: Callable[[str], State], definition: str) -> State:
+    """An object that a worker keeps from one task to the next, such as a tokenizer with the words it has learned."""
+    return kind(definition)
 
 
 def steps(batches: Iterable[pa.RecordBatch], column: str = "text", step_bytes: int = STEP_BYTES) -> Batches:
@@ -57,8 +81,14 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip([0, *cuts], [*cuts, len(values)])
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, so that it need only be installed where a job starts."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, so that it need only be installed where a job starts.
+
+    Unless the session has a limit of its own, Arrow batches are also limited to ``BATCH_BYTES``. A batch is held
+    several times over outside the JVM's heap, and larger ones gain nothing here.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     content = io.BytesIO()
@@ -72,6 +102,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's heap, from which NumPy and the tokenizer allocate.
+    pa.system_memory_pool().release_unused()
+
+
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.llm.batches import Batches, map_batches, steps, texts_of
-from lagledger.llm.vocabulary import ID_BYTES, ID_TYPE, Codec, TokenizerFile, codec_for, share_tokenizer
+from lagledger.llm.batches import Batches, map_batches, steps, texts_of, worker_state
+from lagledger.llm.vocabulary import ID_BYTES, ID_TYPE, Codec, TokenizerFile, share_tokenizer
 
 LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 128
@@ -44,13 +44,13 @@ def encode_documents(documents: DataFrame, tokenizer: TokenizerFile = None, leaf
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def encode_whole(batches: Batches) -> Batches:
-        codec = codec_for(definition.value)
+        codec = worker_state(Codec, definition.value)
         for step in steps(batches):
             yield pa.record_batch({"doc_id": step["doc_id"], "ids": codec.encode(step["text"])})
 
     texts = texts_of(documents)
     is_long = F.length("text") > leaf_chars
-    short = map_batches(texts.where(~is_long), encode_whole, "doc_id long, ids binary")
+    short = map_batches(texts.where(~is_long), encode_whole, "doc_id long, ids binary", keeps_state=True)
     encoded = short.unionByName(_encode_in_leaves(texts.where(is_long), definition, leaf_chars))
     return encoded.withColumn("n_tokens", (F.length("ids") / ID_BYTES).cast("long"))
 
@@ -63,12 +63,12 @@ def decode_documents(encoded: DataFrame, tokenizer: TokenizerFile = None) -> Dat
     definition = share_tokenizer(encoded.sparkSession, tokenizer)
 
     def decode(batches: Batches) -> Batches:
-        codec = codec_for(definition.value)
+        codec = worker_state(Codec, definition.value)
         for step in steps(batches, "ids"):
             yield step.append_column("text", codec.decode(step["ids"].fill_null(b"")))
 
     rows = encoded.drop("text")
-    return map_batches(rows, decode, f"{rows.schema.toDDL()}, text string")
+    return map_batches(rows, decode, f"{rows.schema.toDDL()}, text string", keeps_state=True)
 
 
 def halve(text: str, leaf_chars: int) -> Iterator[str]:
@@ -139,12 +139,12 @@ def _encode_in_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int)
             yield keys.append_column("leaf", pa.array(numbers)).append_column("text", pa.array(leaves))
 
     def encode(batches: Batches) -> Batches:
-        codec = codec_for(definition.value)
+        codec = worker_state(Codec, definition.value)
         for step in steps(batches):
             yield step.append_column("ids", codec.encode(step["text"]))
 
     def join(batches: Batches) -> Batches:
-        codec = codec_for(definition.value)
+        codec = worker_state(Codec, definition.value)
         for (doc_id, _), group in groupby((row for step in steps(batches) for row in step.to_pylist()), key_of):
             leaves, copies = {}, 0
             for row in group:
@@ -154,7 +154,7 @@ def _encode_in_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int)
             yield pa.record_batch({"doc_id": pa.array([doc_id], pa.int64()), "ids": [ids], "copies": [copies]})
 
     leaves = map_batches(texts.withColumn("digest", F.xxhash64("text")), cut, leaf_schema)
-    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), encode, f"{leaf_schema}, ids binary")
+    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), encode, f"{leaf_schema}, ids binary", keeps_state=True)
     in_order = encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
-    joined = map_batches(in_order, join, "doc_id long, ids binary, copies long")
+    joined = map_batches(in_order, join, "doc_id long, ids binary, copies long", keeps_state=True)
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")

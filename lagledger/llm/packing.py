@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.llm.batches import Batches, map_batches, steps, texts_of
-from lagledger.llm.vocabulary import ID_BYTES, ID_TYPE, TokenizerFile, codec_for, share_tokenizer
+from lagledger.llm.batches import Batches, map_batches, steps, texts_of, worker_state
+from lagledger.llm.vocabulary import ID_BYTES, ID_TYPE, Codec, TokenizerFile, share_tokenizer
 from lagledger.llm.words import as_list
 from lagledger.sinks.scratch import materialize
 
@@ -124,7 +124,7 @@ def pack_documents(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def encoded(batches: Batches) -> Iterator[Piece]:
-        codec = codec_for(definition.value)
+        codec = worker_state(Codec, definition.value)
         for step in steps(batches):
             for doc_id, ids in zip(step["doc_id"].to_pylist(), as_list(codec.encode(step["text"]))):
                 yield Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + ending)
@@ -141,7 +141,7 @@ def pack_documents(
         yield from _as_batches(packer.drain(), sequence_ids)
 
     # Both readers must see one and the same layout, even if a task is run again over rows in another order.
-    packed = materialize(map_batches(texts_of(documents), pack, _SCHEMA))
+    packed = materialize(map_batches(texts_of(documents), pack, _SCHEMA, keeps_state=True))
     merge_group = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / PARTITIONS_PER_MERGE)
     leftovers = packed.where("leftover").repartition(merge_group)
     merged = map_batches(leftovers.sortWithinPartitions(F.length("ids").desc(), "doc_id", "start"), merge, _SCHEMA)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.llm.batches import ship_library
+from lagledger.llm.batches import prepare_workers
 
 BLOCK_ROWS = 16_384
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
@@ -46,7 +46,7 @@ def top_k_neighbours(
     """
     if k < 1 or block_rows < 1 or lists_per_merge < 2:
         raise ValueError("k and block_rows must be positive, and lists_per_merge at least 2")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     n_blocks, n_shards = (rows.count() // block_rows + 1 for rows in (queries, candidates))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:

@@ -6,7 +6,6 @@ lowest-ranked pair, all at the same time, and leaves the array when it has none.
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lagledger.llm.arrays import offsets_of, row_sums
-from lagledger.llm.batches import Batches, map_batches, steps, texts_of
+from lagledger.llm.batches import Batches, map_batches, steps, texts_of, worker_state
 from lagledger.llm.vocabulary import TokenizerFile, ignores_white_space, share_tokenizer
 from lagledger.llm.words import WordMemo, as_list, split_words
 
@@ -36,12 +35,12 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile = None) -> DataF
     _check_supported(json.loads(definition.value))
 
     def count(batches: Batches) -> Batches:
-        counter = _counter_for(definition.value)
+        counter = worker_state(TokenCounter, definition.value)
         for step in steps(batches):
             n_bytes = pc.binary_length(step["text"]).cast(pa.int64())
             yield pa.record_batch({"doc_id": step["doc_id"], "n_bytes": n_bytes, "n_tokens": counter(step["text"])})
 
-    return map_batches(texts_of(documents), count, "doc_id long, n_bytes long, n_tokens long")
+    return map_batches(texts_of(documents), count, "doc_id long, n_bytes long, n_tokens long", keeps_state=True)
 
 
 class Merges:
@@ -150,9 +149,3 @@ def _check_supported(settings: dict) -> None:
     used += [option for option in token_options if any(token[option] for token in settings["added_tokens"])]
     if used or not settings["pre_tokenizer"]:
         raise ValueError(f"cannot count tokens for a tokenizer with {', '.join(used) or 'no pre-tokenizer'}")
-
-
-@lru_cache(maxsize=1)
-def _counter_for(definition: str) -> TokenCounter:
-    """The worker's counter, which keeps the words it has learned from one task to the next."""
-    return TokenCounter(definition)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.llm.arrays import offsets_of, row_numbers, row_sums
-from lagledger.llm.batches import Batches, map_batches, plain_text, ship_library, steps, texts_of
+from lagledger.llm.batches import Batches, map_batches, plain_text, prepare_workers, steps, texts_of
 from lagledger.llm.subwords import BUCKETS, DIMENSIONS, Bags, SubwordModel, Subwords, fit_model
 from lagledger.sinks.scratch import materialize
 
@@ -52,7 +52,7 @@ def train_toxicity_model(
 
 def toxicity_score(spark: SparkSession, model: SubwordModel, text: Column) -> Column:
     """The chance, from 0 to 1, that a whole text is toxic. A null or empty one scores like one of unknown words."""
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

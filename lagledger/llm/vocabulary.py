@@ -8,7 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import filterfalse, pairwise
 
 import numpy as np
@@ -147,9 +147,3 @@ def _in_groups(encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], wor
         ids, ends = encode(words[first : first + WORDS_PER_CALL])
         content = ids.tobytes()
         yield from [content[start:end] for start, end in pairwise([0, *(ends * ID_BYTES).tolist()])]
-
-
-@lru_cache(maxsize=1)
-def codec_for(definition: str) -> Codec:
-    """The worker's codec, which keeps the words it has learned from one task to the next."""
-    return Codec(definition)

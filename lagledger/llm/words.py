@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 Value = TypeVar("Value")
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 450_000
 
 
 class Words(NamedTuple):
