@@ -6,8 +6,8 @@ again, and doubled until its tokens agree with those of both halves.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -32,26 +32,33 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
-def encode_documents(documents: DataFrame, tokenizer: TokenizerFile = None, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer: TokenizerFile = None, *, leaf_chars: int = LEAF_CHARS, decode: bool = False
+) -> DataFrame:
     """Encode every text exactly as the ``tokenizers`` library does without special tokens.
 
     Returns ``doc_id``, ``ids`` (see :mod:`lagledger.llm.vocabulary`) and ``n_tokens``, one row per input row, also
     for repeated rows and null ids. A null or empty text has no ids. Texts of up to ``leaf_chars`` characters are a
     single leaf, and are encoded where they are read; only longer ones are shuffled.
+
+    With ``decode``, the result also has the ``text`` that :func:`decode_documents` would add. That saves each task a
+    second Python worker, with its own copy of the tokenizer.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
-    def encode_whole(batches: Batches) -> Batches:
-        codec = worker_state(Codec, definition.value)
-        for step in steps(batches):
-            yield pa.record_batch({"doc_id": step["doc_id"], "ids": codec.encode(step["text"])})
+    def finished(rows: DataFrame, encode: Callable[[Batches, Codec], Batches]) -> DataFrame:
+        def run(batches: Batches) -> Batches:
+            codec = worker_state(Codec, definition.value)
+            return _decoded(encode(batches, codec), codec) if decode else encode(batches, codec)
+
+        return map_batches(rows, run, f"doc_id long, ids binary{', text string' if decode else ''}", keeps_state=True)
 
     texts = texts_of(documents)
     is_long = F.length("text") > leaf_chars
-    short = map_batches(texts.where(~is_long), encode_whole, "doc_id long, ids binary", keeps_state=True)
-    encoded = short.unionByName(_encode_in_leaves(texts.where(is_long), definition, leaf_chars))
+    leaves = _encoded_leaves(texts.where(is_long), definition, leaf_chars)
+    encoded = finished(texts.where(~is_long), _encode_whole).union(finished(leaves, _join_leaves))
     return encoded.withColumn("n_tokens", (F.length("ids") / ID_BYTES).cast("long"))
 
 
@@ -63,9 +70,7 @@ def decode_documents(encoded: DataFrame, tokenizer: TokenizerFile = None) -> Dat
     definition = share_tokenizer(encoded.sparkSession, tokenizer)
 
     def decode(batches: Batches) -> Batches:
-        codec = worker_state(Codec, definition.value)
-        for step in steps(batches, "ids"):
-            yield step.append_column("text", codec.decode(step["ids"].fill_null(b"")))
+        return _decoded(batches, worker_state(Codec, definition.value))
 
     rows = encoded.drop("text")
     return map_batches(rows, decode, f"{rows.schema.toDDL()}, text string", keeps_state=True)
@@ -124,9 +129,9 @@ def _shared_start(one: np.ndarray, other: np.ndarray) -> int:
     return int(differing[0]) if len(differing) else length
 
 
-def _encode_in_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int) -> DataFrame:
+def _encoded_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int) -> DataFrame:
+    """Spread the leaves of texts over all tasks, encode them, and bring those of each text together in order."""
     # The digest tells apart rows that share an id. Unlike a row number, it is the same when a task is run again.
-    key_of = itemgetter("doc_id", "digest")
     leaf_schema = "doc_id long, digest long, leaf long, text string"
 
     def cut(batches: Batches) -> Batches:
@@ -143,18 +148,28 @@ def _encode_in_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int)
         for step in steps(batches):
             yield step.append_column("ids", codec.encode(step["text"]))
 
-    def join(batches: Batches) -> Batches:
-        codec = worker_state(Codec, definition.value)
-        for (doc_id, _), group in groupby((row for step in steps(batches) for row in step.to_pylist()), key_of):
-            leaves, copies = {}, 0
-            for row in group:
-                leaves[row["leaf"]] = Encoded(row["text"], np.frombuffer(row["ids"], ID_TYPE))
-                copies += row["leaf"] == 0
-            ids = concatenate(list(leaves.values()), codec).ids.tobytes()
-            yield pa.record_batch({"doc_id": pa.array([doc_id], pa.int64()), "ids": [ids], "copies": [copies]})
-
     leaves = map_batches(texts.withColumn("digest", F.xxhash64("text")), cut, leaf_schema)
-    encoded = map_batches(leaves.repartition("doc_id", "digest", "leaf"), encode, f"{leaf_schema}, ids binary", keeps_state=True)
-    in_order = encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
-    joined = map_batches(in_order, join, "doc_id long, ids binary, copies long", keeps_state=True)
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
+    spread = leaves.repartition("doc_id", "digest", "leaf")
+    encoded = map_batches(spread, encode, f"{leaf_schema}, ids binary", keeps_state=True)
+    return encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")
+
+
+def _join_leaves(batches: Batches, codec: Codec) -> Batches:
+    rows = (row for step in steps(batches) for row in step.to_pylist())
+    for (doc_id, _), group in groupby(rows, itemgetter("doc_id", "digest")):
+        leaves, copies = {}, 0
+        for row in group:
+            leaves[row["leaf"]] = Encoded(row["text"], np.frombuffer(row["ids"], ID_TYPE))
+            copies += row["leaf"] == 0
+        ids = concatenate(list(leaves.values()), codec).ids.tobytes()
+        yield from repeat(pa.record_batch({"doc_id": pa.array([doc_id], pa.int64()), "ids": [ids]}), copies)
+
+
+def _encode_whole(batches: Batches, codec: Codec) -> Batches:
+    for step in steps(batches):
+        yield pa.record_batch({"doc_id": step["doc_id"], "ids": codec.encode(step["text"])})
+
+
+def _decoded(batches: Batches, codec: Codec) -> Batches:
+    for step in steps(batches, "ids"):
+        yield step.append_column("text", codec.decode(step["ids"].fill_null(b"")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagledger.llm.bpe import decode_documents, encode_documents
+from lagledger.llm.bpe import encode_documents
 from lagledger.llm.exact_dedup import mark_exact_duplicates
 from lagledger.llm.jaccard import near_duplicate_components
 from lagledger.llm.line_dedup import drop_repeated_lines
@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents")))
+    decoded = encode_documents(read_table(spark, folder, "documents"), decode=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )

@@ -80,7 +80,7 @@ def test_a_full_memo_still_answers_every_word():
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, spread_out, file, tokenizer):
-    decoded = decode_documents(encode_documents(documents(spark, ROWS), file, leaf_chars=500), file).collect()
+    decoded = encode_documents(documents(spark, ROWS), file, leaf_chars=500, decode=True).collect()
     expected = [(doc_id, library_ids(tokenizer, text)) for doc_id, text in ROWS]
     assert Counter((row.doc_id, tuple(unpack(row.ids)), row.n_tokens, row.text) for row in decoded) == Counter(
         (doc_id, tuple(ids), len(ids), tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in expected
