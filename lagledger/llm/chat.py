@@ -1,7 +1,7 @@
 """Formatting conversations as training texts, with the spans that the loss is computed on."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import groupby, islice
@@ -23,7 +23,10 @@ from lagledger.sinks.scratch import materialize
 TURNS_PER_PART = 1000
 ROWS_PER_BATCH = 256
 
-_FORMATTED = "conv_id long, part long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = (
+    "conv_id long, part long, n_parts long, n_turns long, text string, "
+    "loss_spans array<struct<start: long, end: long>>"
+)
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -81,9 +84,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the ``start`` and ``end``, in code points
-    from 0, of what the template marks as generated. A conversation is one row, part 0, unless it has more than
-    ``turns_per_part`` turns. Then it is rendered by many tasks, and its parts joined in order are its text.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``text`` and ``loss_spans``: the ``start`` and ``end``,
+    in code points from 0, of what the template marks as generated. A conversation is one row, part 0, unless it has
+    more than ``turns_per_part`` turns. Then it is rendered by many tasks, and its parts joined in order are its text.
 
     Roles and texts are escaped before the template sees them, and null ones are empty. Turns are ordered by
     ``turn``, nulls last, then by role and text. A repeated row is a repeated turn. Null ids form one conversation.
@@ -96,7 +99,8 @@ def format_conversations(
         for batch in batches:
             for conv_id, part, total, own in zip(*(column.to_pylist() for column in batch.columns[:3]), batch["turns"]):
                 messages = [{key: chat_format.escape(turn[key]) for key in ("role", "text")} for turn in own.as_py()]
-                yield conv_id, part, len(messages), *render(messages, part * turns_per_part, total)
+                n_parts = -(-total // turns_per_part)
+                yield conv_id, part, n_parts, len(messages), *render(messages, part * turns_per_part, total)
 
     return map_batches(_parts(turns, turns_per_part), lambda batches: _batched(rendered(batches), schema), _FORMATTED)
 
@@ -111,26 +115,38 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read conversations back from their ``INSTRUCT`` texts, to audit that formatting has lost and leaked nothing.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over each turn's role and text, a line feed after each),
-    ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the spans) and ``formatted_chars``. SHA-256 is
-    sequential, so a conversation's parts stream through one task, though it holds just a few at a time.
+    ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the spans) and ``formatted_chars``. Only the texts
+    of conversations with several parts are shuffled. SHA-256 is sequential, so those stream through one task, though
+    it holds just a few parts at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
-
-    def digests(batches: Batches) -> Iterator[tuple]:
-        rows = (row for step in steps(batches) for row in step.to_pylist())
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss, n_turns, loss_chars, n_chars = sha256(), sha256(), 0, 0, 0
-            for part in parts:
-                for role, text in read_turns(part["text"]):
-                    turns.update(f"{role}\n{text}\n".encode())
-                    n_turns += 1
-                learned = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-                loss.update(learned.encode())
-                loss_chars, n_chars = loss_chars + len(learned), n_chars + len(part["text"])
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, lambda batches: _batched(digests(batches), schema), _DIGESTS)
+    sent_schema = f"conv_id long, part long, digests struct<{_DIGESTS}>, unread struct<{_FORMATTED}>"
+    sent, result = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (sent_schema, _DIGESTS))
+
+    def read_whole(batches: Batches) -> Iterator[tuple]:
+        for row in (row for step in steps(batches) for row in step.to_pylist()):
+            content = (_digests_of(row["conv_id"], [row]), None) if row["n_parts"] == 1 else (None, row)
+            yield row["conv_id"], row["part"], *content
+
+    def read_split(batches: Batches) -> Iterator[tuple]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for (conv_id, digests), parts in groupby(rows, itemgetter("conv_id", "digests")):
+            yield tuple(digests.values()) if digests else _digests_of(conv_id, (part["unread"] for part in parts))
+
+    begun = map_batches(formatted, lambda batches: _batched(read_whole(batches), sent), sent_schema)
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(in_order, lambda batches: _batched(read_split(batches), result), _DIGESTS)
+
+
+def _digests_of(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    turns, loss, n_turns, loss_chars, n_chars = sha256(), sha256(), 0, 0, 0
+    for part in parts:
+        for role, text in read_turns(part["text"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        learned = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
+        loss.update(learned.encode())
+        loss_chars, n_chars = loss_chars + len(learned), n_chars + len(part["text"])
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
