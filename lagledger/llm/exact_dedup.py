@@ -33,24 +33,11 @@ def mark_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
 
     ``counters`` is the size of the summary and so the most rows that are broadcast. It doesn't affect the result.
     """
-    digests = materialize(
-        documents.select(
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-            F.unhex(F.sha2(without_white_space(F.col("text")), 256)).alias("digest"),
-        )
-    )
-    preference = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
-    verdict = {"winner": F.min(preference), "group_size": F.count("*")}
-
-    candidates = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left_semi")
-    counted = candidates.groupBy("digest").agg(*(value.alias(name) for name, value in verdict.items()))
-    # The summary depends on the order of its merges. Stored, it splits the rows the same way for both readers.
-    winners = F.broadcast(materialize(counted.where(F.col("group_size") > 1)))
-
+    digests = materialize(_digested(documents))
+    winners = _heavy_winners(digests, counters)
     heavy = digests.join(winners, "digest")
     light = digests.join(winners, "digest", "left_anti").withColumns(
-        {name: value.over(Window.partitionBy("digest")) for name, value in verdict.items()}
+        {name: value.over(Window.partitionBy("digest")) for name, value in _verdict().items()}
     )
     return heavy.unionByName(light).select(
         "doc_id",
@@ -61,6 +48,20 @@ def mark_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     )
 
 
+def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
+    """Keep, with all its columns, the row that :func:`mark_exact_duplicates` chooses in each group.
+
+    Exactly one row of a group stays, also if the winner is repeated; of rows that tie in length and id, one with the
+    smallest text. The losers of frequent digests are removed where they are read, so their texts are never shuffled.
+    """
+    winners = _heavy_winners(materialize(_digested(documents)), counters)
+    rows = _digested(documents, F.struct("*").alias("row")).join(winners, "digest", "left")
+    contenders = rows.where(F.col("winner").isNull() | (F.col("winner") == _preference()))
+    # Spark also applies this cut within each task before the shuffle, which thins out copies of a winning row.
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(_preference(), "row.text"))
+    return contenders.withColumn("place", place).where(F.col("place") == 1).select("row.*")
+
+
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """At most ``counters`` values of the binary column ``digest``, with all that hold over 6 / ``counters`` of it.
 
@@ -77,3 +78,26 @@ def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     )
     survivors = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(counters))
     return merged.select(F.inline(survivors)).select(F.unhex("item").alias("digest"))
+
+
+def _digested(documents: DataFrame, *others: Column) -> DataFrame:
+    n_chars = F.coalesce(F.length("text"), F.lit(0))
+    digest = F.unhex(F.sha2(without_white_space(F.col("text")), 256))
+    return documents.select("doc_id", n_chars.alias("n_chars"), digest.alias("digest"), *others)
+
+
+def _preference() -> Column:
+    """The order within a group. The smallest value wins."""
+    return F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id")
+
+
+def _verdict() -> dict[str, Column]:
+    return {"winner": F.min(_preference()), "group_size": F.count("*")}
+
+
+def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
+    """The exact ``winner`` and ``group_size`` of each frequent ``digest``, in at most ``counters`` rows."""
+    candidates = digests.join(F.broadcast(frequent_digests(digests, counters)), "digest", "left_semi")
+    counted = candidates.groupBy("digest").agg(*(value.alias(name) for name, value in _verdict().items()))
+    # The summary depends on the order of its merges. Stored, it splits the rows the same way for all readers.
+    return F.broadcast(materialize(counted.where(F.col("group_size") > 1)))

@@ -5,7 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from lagledger.llm.exact_dedup import frequent_digests, mark_exact_duplicates
+from lagledger.llm.exact_dedup import drop_exact_duplicates, frequent_digests, mark_exact_duplicates
 from lagledger.llm.queries import exact_duplicates
 from tests.llm.corpora import assert_meets_definition, documents
 from tests.support import executed_plan, tuples
@@ -37,6 +37,17 @@ def test_the_split_between_heavy_and_light_does_not_show(spark, spread_out, coun
     ]
 
 
+@pytest.mark.parametrize("counters", [8, 10_000])
+def test_dropping_leaves_one_whole_row_of_each_group(spark, spread_out, counters):
+    rows = [(number, "hot" + " " * (number % 3)) for number in range(100, 400)]
+    rows += [(1, "ab"), (2, "a b"), (2, "a\tb"), (None, "a\vb"), (5, None), (6, ""), (None, "y"), *[(7, "x")] * 50]
+    frame = documents(spark, rows).withColumns(dict.fromkeys(("row", "place", "winner", "n_chars", "a.b"), F.lit(1)))
+    kept = drop_exact_duplicates(frame, counters)
+    assert kept.dtypes == frame.dtypes
+    assert [row[:2] for row in tuples(kept)] == [(2, "a\tb"), (5, None), (7, "x"), (101, "hot  "), (None, "y")]
+    assert "row_number(), 1, Partial" in executed_plan(kept)
+
+
 def test_the_summary_is_bounded_and_holds_the_frequent_digests(spark):
     value = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 5 == 0, -2).otherwise(F.col("id"))
     digests = spark.range(50_000, numPartitions=9).select(value.cast("string").cast("binary").alias("digest"))
@@ -46,6 +57,7 @@ def test_the_summary_is_bounded_and_holds_the_frequent_digests(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert mark_exact_duplicates(documents(spark, [])).count() == 0
+    assert drop_exact_duplicates(documents(spark, [])).count() == 0
 
 
 def test_the_job_meets_its_definition_without_python(spark, data_dir):
