@@ -9,12 +9,15 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.llm.batches import STEP_BYTES, Batches, map_batches
+from lagledger.llm.words import as_list
 from lagledger.operators.lookups import lookup
 from lagledger.operators.ordered import OrderedRows, running_max
 from lagledger.operators.sieve import Sieve
@@ -50,19 +53,28 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The bytes of each ``record`` in WARC files, plain or gzipped. A task holds one stored file at a time."""
+    """The bytes of each ``record`` in WARC files, plain or gzipped. Bytes between records are passed over.
+
+    A file named ``*.gz``, as crawls are published, streams through its task and may have any size. Any other file is
+    held whole while it is read, because Spark would cut it at places that may lie inside a record.
+    """
 
     def split(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))
         held, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for record in _records_in(content.as_py()):
+        for _, own in groupby(rows, itemgetter(0)):
+            for record in _records_in(io.BufferedReader(_Rejoined(piece for _, piece in own))):
                 held.append(record)
                 if (size := size + len(record)) >= STEP_BYTES:
                     yield pa.record_batch({"record": held})
                     held, size = [], 0
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
-    return map_batches(spark.read.format("binaryFile").load(path).select("content"), split, "record binary")
+    file, is_gzip = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
+    # Spark never splits a gzipped file, so one task gets all its pieces, in order.
+    streamed = spark.read.text(path, lineSep=_BLANK_LINE).where(is_gzip).select(file, F.col("value").cast("binary"))
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select(file, "content")
+    return map_batches(streamed.union(whole), split, "record binary")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -220,8 +232,24 @@ def _header_fields(head: Column) -> Column:
     return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
 
 
-def _records_in(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, read from the pieces that lay between its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_BLANK_LINE.encode() + piece)
+        return size
+
+
+def _records_in(content: io.BufferedReader) -> Iterator[bytes]:
+    stream = gzip.open(content) if content.peek().startswith(b"\x1f\x8b") else content
     while line := stream.readline():
         if line.startswith(b"WARC/"):
             head = line

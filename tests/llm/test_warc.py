@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lagledger.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
+from tests.support import session_settings
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
@@ -115,3 +116,16 @@ def test_files_are_split_by_declared_length(spark, tmp_path):
 
 def test_no_records_give_no_rows(spark):
     assert resolve(spark, []) == {}
+
+
+def test_gzipped_files_stream_across_batches_byte_for_byte(spark, spread_out, tmp_path):
+    chance, fragments = random.Random(3), [b"\r\n", b"\r", b"\n", b"\xff\x00", b"\x1f\x8b", b"WARC/1.1", b"text"]
+    bodies = [chance.randbytes(3_000_000), *(b"".join(chance.choices(fragments, k=n % 40)) for n in range(201))]
+    records = [record(n, "http://a/", 0, 200, body=body) for n, body in enumerate(bodies)]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:100])))
+    (tmp_path / "two.warc.gz").write_bytes(gzip.compress(b"".join(records[110:])))
+    (tmp_path / "unnamed").write_bytes(gzip.compress(b"".join(records[100:110])))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100000"}):
+        found = read_warc(spark, str(tmp_path)).collect()
+    assert sorted(row.record + b"\r\n\r\n" for row in found) == sorted(records)
