@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.functions.numbers import positive_part
-from lagledger.functions.statements import compared_columns, statement_outline
-from lagledger.operators.filters import without_backups
+from lagledger.functions.statements import compared_columns, is_backup, statement_outline
 from lagledger.operators.ranking import largest_first, rank_all
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
@@ -22,7 +21,8 @@ def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[st
     that an index could serve in it. Columns are ranked by that time, ``attributed_us``. ``rows_examined``
     against ``rows_sent`` shows how much reading an index might save. The log doesn't show which indexes
     exist, so ``indexed`` names the columns to pass over, as ``column`` or ``table.column``. Backups read
-    whole tables by design and are left out, as are statements in which no such column is found.
+    whole tables by design and are left out. ``unattributed_us``, the same in every row, is the time of the
+    statements in which no such column is found, and so the time that none of these indexes would save.
     """
 
     def is_new(use: Column) -> Column:
@@ -31,7 +31,7 @@ def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[st
 
     work = positive_part(F.col("query_time") - positive_part(F.col("lock_time")))
     outlines = (
-        without_backups(Logs(spark, source).slow_log)
+        Logs(spark, source).slow_log.where(~is_backup(F.col("sql_text")).eqNullSafe(True))
         .groupBy(statement_outline(F.col("sql_text")).alias("outline"))
         .agg(
             F.count("*").alias("statements"),
@@ -48,17 +48,18 @@ def suggest_indexes(spark: SparkSession, source: Source, *, indexed: Sequence[st
         return F.sum(F.when(used, F.col("statements")).otherwise(0)).alias(f"{use}_statements")
 
     # A plain inline would make the planner add a filter that runs all the patterns a second time.
-    candidates = (
+    totals = materialize(
         outlines.select("*", F.inline_outer("columns"))
-        .where(F.col("table_name").isNotNull())
         .groupBy("table_name", "column_name")
         .agg(
-            F.sum(F.floor(F.col("work_us") / F.size("columns"))).alias("attributed_us"),
+            F.sum(F.floor(F.col("work_us") / F.greatest(F.size("columns"), F.lit(1)))).alias("attributed_us"),
             F.sum("statements").alias("statements"),
             *map(statements_with, USES),
             F.sum("rows_examined").alias("rows_examined"),
             F.sum("rows_sent").alias("rows_sent"),
         )
     )
-    ranked = rank_all(materialize(candidates), largest_first("attributed_us", "table_name", "column_name"))
-    return ranked.select("rank", *candidates.columns)
+    is_column = F.col("table_name").isNotNull()
+    unattributed = totals.where(~is_column).agg(F.sum("attributed_us")).first()[0] or 0
+    ranked = rank_all(totals.where(is_column), largest_first("attributed_us", "table_name", "column_name"))
+    return ranked.select("rank", *totals.columns, F.lit(unattributed).cast("long").alias("unattributed_us"))

@@ -34,10 +34,10 @@ def test_index_candidates_share_the_time_that_an_index_could_save(spark, tmp_pat
     )
     source = write_source(tmp_path, slow_log=statements)
     assert tuples(suggest_indexes(spark, source).drop("rows_examined", "rows_sent")) == [
-        (1, "kits", "site", 450, 3, 2, 1, 0),
-        (2, "lots", "kit_id", 300, 1, 0, 0, 1),
-        (3, "lots", "owner", 10, 1, 1, 0, 0),
-        (4, "lots", "made", 0, 1, 0, 1, 0),
+        (1, "kits", "site", 450, 3, 2, 1, 0, 18_000),
+        (2, "lots", "kit_id", 300, 1, 0, 0, 1, 18_000),
+        (3, "lots", "owner", 10, 1, 1, 0, 0, 18_000),
+        (4, "lots", "made", 0, 1, 0, 1, 0, 18_000),
     ]
     assert tuples(suggest_indexes(spark, source, indexed=["kits.site"]))[0][:4] == (1, "kits", "id", 350)
 
