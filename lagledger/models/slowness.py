@@ -9,8 +9,9 @@ which preconditioned conjugate gradients solve with two joins per step.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagledger.files import TemporaryFolder
 from lagledger.operators.lookups import lookup
-from lagledger.sinks.scratch import materialize
+from lagledger.sinks.scratch import materialize, shared_folder
 from lagledger.sources import Logs, Source
 
 MAX_STEPS = 500
@@ -51,8 +52,12 @@ def _user_effects(pairs: DataFrame, unexplained: Column, penalty: float) -> Data
 def _solve_query_effects(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
     state = _starting_state(pairs, penalty).withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    tables = None
     for _ in range(MAX_STEPS):
-        state = materialize(_with_image(state, pairs, penalty))
+        superseded, tables = tables, TemporaryFolder(shared_folder(pairs.sparkSession))
+        state = materialize(_with_image(state, pairs, penalty, tables), tables)
+        if superseded:
+            superseded.remove()
         sums = state.agg(
             # The system's inverse has no negative entry, so this bounds the error of every effect.
             F.coalesce(F.max(F.abs(residual) / F.col("row_sum")), F.lit(0.0)).alias("error_bound"),
@@ -86,10 +91,10 @@ def _starting_state(pairs: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
+def _with_image(state: DataFrame, pairs: DataFrame, penalty: float, tables: TemporaryFolder) -> DataFrame:
     """Set ``image`` to the system's matrix times ``direction``."""
     moved = lookup(pairs, state.select("query_id", "direction"), ["query_id"])
-    users = materialize(_user_effects(moved, F.col("rows") * F.col("direction"), penalty))
+    users = materialize(_user_effects(moved, F.col("rows") * F.col("direction"), penalty), tables)
     absorbed = (
         lookup(pairs, users, ["run_by"])
         .groupBy("query_id")

@@ -50,14 +50,14 @@ def scratch_path(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, _block_folder.get() or _application_folder(spark)) / uuid4().hex
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
     """Compute rows once, and return them as read from a table that lasts until the application ends.
 
     This cuts the lineage and survives lost executors. Being Parquet, the table also lets each reader skip
-    columns, and tells the planner its true size.
+    columns, and tells the planner its true size. A table put in a ``folder`` goes when that is removed.
     """
     spark = rows.sparkSession
-    path = str(scratch_path(spark))
+    path = str(folder / uuid4().hex if folder else scratch_path(spark))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagledger.definitions import has_sql_definition
+from lagledger.files import SharedPath
 from lagledger.jobs import all_jobs
 from lagledger.models.forecast import forecast_hourly_api_load
 from lagledger.models.predictions import predict_run_time, predict_slow_api_calls
 from lagledger.models.slowness import query_and_user_slowness
 from lagledger.models.working_hours import cluster_users_by_hours
+from lagledger.plans.storage.loading import scan_log_table
 from lagledger.sources import Logs
 from tests.support import at, query_source, records, tuples, write_source
 
@@ -33,8 +35,10 @@ def assert_factors_solve_the_ridge_problem(spark, folder) -> None:
     assert [row[3] for row in factors] == pytest.approx(np.exp(exact), rel=0.01)
 
 
-def test_slowness_factors(spark, sample_logs):
+def test_slowness_factors_are_exact_and_only_the_last_steps_tables_stay(spark, sample_logs, tmp_path, monkeypatch):
+    monkeypatch.setattr("lagledger.models.slowness.shared_folder", lambda session: SharedPath(session, tmp_path))
     assert_factors_solve_the_ridge_problem(spark, sample_logs)
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 @pytest.mark.usefixtures("spread_out")
@@ -126,5 +130,9 @@ def test_few_distinct_profiles_still_fill_every_cluster_they_can(spark, tmp_path
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_empty_logs_give_no_findings(spark, empty_logs, name):
-    assert len(tuples(all_jobs()[name](spark, empty_logs))) == (168 if name == "forecast_hourly_api_load" else 0)
+def test_empty_logs_give_no_findings(spark, empty_logs, tmp_path, name):
+    source = empty_logs
+    if name == "expire_old_logs":
+        scan_log_table(spark, empty_logs, output=tmp_path)
+        source = tmp_path / "tables"
+    assert len(tuples(all_jobs()[name](spark, source))) == (168 if name == "forecast_hourly_api_load" else 0)
