@@ -7,10 +7,14 @@ from typing import Generic, NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
 
 REMEMBERED_WORDS = 450_000
+# A word is a run of characters other than ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 class Words(NamedTuple):
@@ -30,6 +34,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(numbered.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 
 
+def word_count(text: Column) -> Column:
+    """The number of words that :func:`split_words` finds in a text, counted by Spark itself; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or bytes as a list; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
