@@ -3,19 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagledger.functions.numbers import quotient
 from lagledger.llm.bpe import encode_documents
 from lagledger.llm.exact_dedup import mark_exact_duplicates
 from lagledger.llm.jaccard import near_duplicate_components
 from lagledger.llm.line_dedup import drop_repeated_lines
+from lagledger.llm.mixing import Recipe, plan_mix
 from lagledger.llm.packing import pack_documents
+from lagledger.llm.periodic_runs import collapse_periodic_runs
+from lagledger.llm.prefix_trie import PrefixTrie, end_digests
 from lagledger.llm.search import quantize, top_k_neighbours
 from lagledger.llm.subwords import SubwordModel
 from lagledger.llm.token_counts import count_tokens
 from lagledger.llm.toxicity import toxicity_score, train_toxicity_model
+from lagledger.operators.ranking import rank_all
 
 TOKEN_LIMIT = 2048
 QUERY_ID_STEP = 100
 FOLDS = 5
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +90,38 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component, where documents link if they share 90% of their three-word shingles."""
     return near_duplicate_components(read_table(spark, folder, "documents"), shingle_words=3, min_percent=90)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from each document for a mix of one and a half times the corpus, within two epochs.
+
+    The sources take the ``SOURCE_WEIGHTS`` in turn, in the order of their names.
+    """
+    documents = read_table(spark, folder, "documents")
+    sources = rank_all(documents.select("source").distinct(), [F.asc_nulls_last("source")])
+    weight = F.lit(list(SOURCE_WEIGHTS))[((F.col("rank") - 1) % len(SOURCE_WEIGHTS)).cast("int")]
+    plan = plan_mix(documents, sources.select("source", weight.alias("weight")), Recipe(budget=1.5, max_epochs=2))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Every node of a prefix trie, with a digest of the conversations that end at it."""
+    nodes = trie.nodes.drop("n_words").join(end_digests(trie.ends), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the longest of them, and digests of all runs and of what stays."""
+    longest = F.get(F.filter("runs", lambda run: run["length"] == F.col("longest")), 0)
+    listed = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    collapsed = collapse_periodic_runs(documents).withColumn("longest", F.array_max("runs.length"))
+    return collapsed.withColumn("run", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "run.start",
+        F.col("longest").alias("length"),
+        "run.period",
+        quotient(1000 * F.col("longest"), F.col("run.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
