@@ -1,8 +1,9 @@
 """Paths on any file system that the Spark session can reach: local, HDFS or an object store."""
 
 import os
-from collections.abc import Iterable
-from contextlib import closing
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -38,6 +39,19 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """The path in full and percent-encoded, as other libraries take it."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
+    def as_pattern(self) -> str:
+        """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
+
+    def in_hadoop(self):
+        """The path as an object of the JVM."""
+        return self._hadoop_class("Path")(self._location)
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -59,9 +73,17 @@ class SharedPath:
         status = file_system.getFileStatus(path)
         return status.getLen(), status.getModificationTime()
 
+    def total_bytes(self) -> int:
+        """The size of all files at or below the path; 0 if it does not exist."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         with closing(self._open()) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def write_text(self, text: str = "") -> None:
         self.write_bytes(text.encode())
@@ -70,24 +92,65 @@ class SharedPath:
         self.write_joined([content])
 
     def write_joined(self, parts: Iterable["bytes | SharedPath"]) -> None:
-        """Create or overwrite a file, and any folders above it. Parts that are files are streamed, not loaded."""
+        """Create or overwrite a file, and any folders above it. Parts that are files are streamed, not loaded.
+
+        The content is complete before it gets the file's name, so a failed write leaves the file as it was.
+        """
+        with self._drafted(parts) as draft:
+            draft.publish_as(self)
+
+    def write_once(self, text: str) -> None:
+        """Make a new file appear whole, or raise ``FileExistsError``."""
         file_system, path = self._resolve()
-        with closing(file_system.create(path, True)) as stream:
-            for part in parts:
-                if isinstance(part, bytes):
-                    stream.write(part)
-                else:
-                    with closing(part._open()) as content:
-                        content.transferTo(stream)
+        with self._drafted([text.encode()]) as draft:
+            if file_system.exists(path) or not file_system.rename(draft.in_hadoop(), path):
+                raise FileExistsError(self._location)
+
+    def publish_as(self, target: "SharedPath") -> None:
+        """Give a finished draft its final name. If there is a file of that name, this overwrites it."""
+        (file_system, draft), final = self._resolve(), target.in_hadoop()
+        if not file_system.exists(final.getParent()):
+            file_system.mkdirs(final.getParent())
+        if self._hadoop_class("ChecksumFileSystem")._java_lang_class.isInstance(file_system):
+            # Local files are overwritten in one step, but each has a file of checksums that must go with it.
+            plain = file_system.getRawFileSystem()
+            if not self._hadoop_class("LocalFileSystem")(plain).rename(draft, final):
+                raise OSError(f"{target} cannot be written")
+            return
+        option = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._hadoop_class("FileUtil").rename(file_system, draft, final, options)
+
+    @contextmanager
+    def _drafted(self, parts: Iterable["bytes | SharedPath"]) -> Iterator["SharedPath"]:
+        """A hidden file beside this one, which is removed again unless the block gives it another name."""
+        folder, slash, _ = self._location.rpartition("/")
+        draft = SharedPath(self.spark, f"{folder}{slash}.draft-{uuid4().hex}")
+        file_system, path = draft._resolve()
+        try:
+            with closing(file_system.create(path, False)) as stream:
+                for part in parts:
+                    if isinstance(part, bytes):
+                        stream.write(part)
+                    else:
+                        with closing(part._open()) as content:
+                            content.transferTo(stream)
+            yield draft
+        finally:
+            file_system.delete(path, False)
 
     def _open(self):
         file_system, path = self._resolve()
         return file_system.open(path)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        path = self.in_hadoop()
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class TemporaryFolder(SharedPath):
     """A new folder with a random name, which is removed when the application ends at the latest."""
@@ -98,6 +161,12 @@ class TemporaryFolder(SharedPath):
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self) -> None:
         file_system, path = self._resolve()
         file_system.delete(path, True)

@@ -73,13 +73,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`materialize` makes within a block as soon as the block ends."""
-    folder = TemporaryFolder(shared_folder(spark))
-    token = _block_folder.set(str(folder))
-    try:
-        yield
-    finally:
-        _block_folder.reset(token)
-        folder.remove()
+    with TemporaryFolder(shared_folder(spark)) as folder:
+        token = _block_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from lagledger.sinks.scratch import materialize
 BATCHES_PER_EDITION = 32
 
 # What Spark calls the folder of a null partition value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[date | None]:
@@ -29,6 +29,11 @@ def is_among(day: Column, days: Collection[date | None]) -> Column:
     return F.coalesce(day.isin([one for one in days if one] or [None]), day.isNull() & F.lit(None in days))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame with some columns, which the planner knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def overwrite_table(rows: DataFrame, path: SharedPath) -> DataFrame:
     """Make ``rows`` the whole of an undivided table, and return them as stored."""
     rows.write.mode("overwrite").parquet(str(path))
@@ -44,7 +49,7 @@ class DayTable:
         self.day_column = day_column
 
     def day_path(self, day: date | None) -> SharedPath:
-        return self.path / f"{self.day_column}={day or _NO_DAY}"
+        return self.path / f"{self.day_column}={day or NO_DAY}"
 
     def days(self) -> set[date]:
         """The days that have a folder."""
@@ -66,9 +71,7 @@ class DayTable:
         return reader.parquet(*map(str, paths)).select(self.schema.names)
 
     def no_rows(self) -> DataFrame:
-        """An empty frame with the table's columns, which the planner knows to be empty."""
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.path.spark.range(0).select(*nulls).limit(0)
+        return no_rows(self.path.spark, self.schema)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Rows without a day get a folder of their own."""

@@ -1,10 +1,13 @@
 """Building small source folders, and comparing results with their SQL definitions."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lagledger.definitions import sql_definition
+from lagledger.sinks.snapshots import Snapshot
 from lagledger.sources import TABLES
 
 ARROW_SCHEMAS = {table.name: to_arrow_schema(table.schema) for table in TABLES}
@@ -36,6 +40,39 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the sudden end of a run."""
+
+
+@contextmanager
+def stopping_at(step: int) -> Iterator[None]:
+    """Let so many steps pass, each a write or a commit of a versioned table, and stop the run before any further one."""
+    steps = count()
+
+    def stopping(method: Callable) -> Callable:
+        def run(*arguments):
+            if next(steps) >= step:
+                raise Stop
+            return method(*arguments)
+
+        return run
+
+    with patch.multiple(Snapshot, with_rows=stopping(Snapshot.with_rows), commit=stopping(Snapshot.commit)):
+        yield
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def at(text: str) -> datetime:
     """A time in January 2024, from its day and clock reading: ``at("15 23:59:59.5")``."""
     return datetime.fromisoformat(f"2024-01-{text}")
