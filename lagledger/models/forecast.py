@@ -54,8 +54,8 @@ def forecast_hourly_api_load(
 
 def _calls_per_hour(logs: Logs) -> DataFrame:
     """The ``calls`` in every ``hour`` that the logs cover, numbered from 0."""
-    hours = 24 * ((logs.last_day - logs.first_day).days + 1)
+    hours = 24 * ((logs.days.last - logs.days.first).days + 1)
     every_hour = logs.spark.range(0, hours, numPartitions=1).toDF("hour").withColumn("calls", F.lit(0))
-    hour = quotient(micros_between(day_start(logs.first_day), F.col("call_start_time")), HOUR)
+    hour = quotient(micros_between(day_start(logs.days.first), F.col("call_start_time")), HOUR)
     calls = logs.api_calls.select(hour.alias("hour"), F.lit(1).alias("calls"))
     return calls.unionByName(every_hour).groupBy("hour").agg(F.sum("calls").alias("calls"))

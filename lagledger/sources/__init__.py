@@ -1,7 +1,7 @@
-"""Reading the three logs and two lookup tables from files, a database or DataFrames."""
+"""Reading the three logs and two lookup tables from files, a log store, a database or DataFrames."""
 
 from lagledger.sources.database import Database
 from lagledger.sources.logs import InZone, Logs, Source
-from lagledger.sources.schemas import LOGS, TABLES, SourceError, Table
+from lagledger.sources.schemas import LOGS, LOOKUPS, TABLES, SourceError, Table
 
-__all__ = ["LOGS", "TABLES", "Database", "InZone", "Logs", "Source", "SourceError", "Table"]
+__all__ = ["LOGS", "LOOKUPS", "TABLES", "Database", "InZone", "Logs", "Source", "SourceError", "Table"]

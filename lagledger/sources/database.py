@@ -1,12 +1,14 @@
 """Source tables read from the application's database over JDBC, through several connections at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagledger.sources.days import Days
+from lagledger.sources.histograms import Band, Value, equal_depth_cuts
 from lagledger.sources.schemas import SLOW_LOG, Table
 
 # MySQL's own slow log under the declared columns, with its TIME durations turned into microseconds.
@@ -32,27 +34,17 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    def read(
-        self,
-        spark: SparkSession,
-        table: Table,
-        first_day: date | None = None,
-        last_day: date | None = None,
-        for_reports: bool = False,
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, table: Table, days: Days = Days(), for_reports: bool = False) -> DataFrame:
         """Read a whole table in ranges of its ids, or of its times if it has no ids.
 
-        The ranges divide the given days evenly, so that a filter on those days leaves no connection idle.
+        The ranges hold about equally many rows of the given days, however unevenly the values are spread, so that a
+        filter on those days leaves no connection idle. The database does the counting, and returns only the counts.
         """
         whole = self._load(spark, self.relation(table))
         columns = table.check(whole.schema, for_reports)
-
         column = table.id_column if table.id_column in columns.names else table.time_column
-        extremes = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.relation(table)}"
-        low, high = self._load(spark, f"({extremes} WHERE {_on_days(table, first_day, last_day)}) extremes").first()
-        if low == high or self.connections < 2:
+        if self.connections < 2 or days.is_empty or not (cuts := self._cuts(spark, table, column, days)):
             return whole
-        cuts = [_literal(low + (high - low) * step // self.connections) for step in range(1, self.connections)]
         ranges = [
             f"({column} < {cuts[0]} OR {column} IS NULL)",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
@@ -65,20 +57,49 @@ class Database:
         is_mysql_log = table is SLOW_LOG and self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
         return self.relations.get(table.name, MYSQL_SLOW_LOG if is_mysql_log else table.name)
 
+    def _cuts(self, spark: SparkSession, table: Table, column: str, days: Days) -> list[str]:
+        rows = f"FROM {self.relation(table)} WHERE {_on_days(table, days)}"
+        figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n_values"
+
+        def histogram(within: Sequence[Band], edges: Sequence[Value]) -> list[Band]:
+            inside = " OR ".join(f"{column} BETWEEN {_literal(low)} AND {_literal(high)}" for low, high, _ in within)
+            banded = f"(SELECT {column}, {_band_number(column, edges)} AS band {rows} AND ({inside})) banded"
+            counts = self._load(spark, f"(SELECT {figures} FROM {banded} GROUP BY band) histogram")
+            return [Band(low, high, int(n_rows)) for low, high, n_rows in counts.collect()]
+
+        low, high, n_values, n_rows = self._load(spark, f"(SELECT {figures}, COUNT(*) AS n_rows {rows}) whole").first()
+        if not n_values:
+            return []
+        cuts = equal_depth_cuts(Band(low, high, int(n_values)), histogram, self.connections, int(n_rows - n_values))
+        return list(map(_literal, cuts))
+
     def _load(self, spark: SparkSession, relation: str, ranges: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)
 
 
-def _on_days(table: Table, first_day: date | None, last_day: date | None) -> str:
+def _on_days(table: Table, days: Days) -> str:
     conditions = ["1 = 1"]
-    if table.time_column and first_day:
-        conditions.append(f"{table.time_column} >= {_literal(first_day)}")
-    if table.time_column and last_day:
-        conditions.append(f"{table.time_column} < {_literal(last_day + timedelta(days=1))}")
+    if days.first:
+        conditions.append(f"{table.time_column} >= {_literal(days.first)}")
+    if days.last:
+        conditions.append(f"{table.time_column} < {_literal(days.last + timedelta(days=1))}")
     return " AND ".join(conditions)
 
 
+def _band_number(column: str, edges: Sequence[Value], first: int = 0) -> str:
+    """A binary search among sorted edges, in SQL that any database takes for numbers and times alike."""
+    if not edges:
+        return str(first)
+    middle = len(edges) // 2
+    below = _band_number(column, edges[:middle], first)
+    above = _band_number(column, edges[middle + 1 :], first + middle + 1)
+    return f"CASE WHEN {column} < {_literal(edges[middle])} THEN {below} ELSE {above} END"
+
+
 def _literal(value: int | date) -> str:
     """A number, or a date or time in the escape syntax that JDBC translates for each database."""
-    return f"{{ts '{value:%Y-%m-%d %H:%M:%S}'}}" if isinstance(value, date) else str(value)
+    if not isinstance(value, date):
+        return str(value)
+    moment = value if isinstance(value, datetime) else datetime.combine(value, time())
+    return f"{{ts '{moment.isoformat(' ')}'}}"

@@ -1,64 +1,48 @@
 """Source tables kept as Parquet: ``<folder>/<table>.parquet``, each one file or a directory of files."""
 
 import os
-from collections.abc import Callable, Collection, Iterator
-from datetime import date
+from collections.abc import Collection
 from functools import lru_cache
+from urllib.parse import quote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lagledger.files import SharedPath
 from lagledger.session import run_side_by_side
-from lagledger.sinks.tables import DayTable
+from lagledger.sinks.tables import no_rows
+from lagledger.sources.days import Days
+from lagledger.sources.footers import Footer, folder_footers, read_footers
 from lagledger.sources.schemas import SourceError, Table
+from lagledger.sources.store import stored_table
 
 Folder = str | os.PathLike
 
-# The date of ``logged_at``, kept in stored logs because Spark skips row groups by a date but not by a zoneless time.
-LOGGED_DATE = StructField("logged_date", DateType())
-
 
 def table_path(folder: SharedPath, table: Table) -> SharedPath:
     """Where a table lies in a source folder."""
     return folder / f"{table.name}.parquet"
 
 
-def log_by_day(folder: SharedPath, log: Table, columns: StructType) -> DayTable:
-    """A log that is stored by ``log_date``, the date on which its rows started."""
-    return DayTable(table_path(folder, log), StructType([*columns, StructField("log_date", DateType())]), "log_date")
-
-
 def read_parquet(
-    spark: SparkSession,
-    folder: Folder,
-    table: Table,
-    needs_day: Callable[[date], bool] | None = None,
-    for_reports: bool = False,
+    folder: SharedPath, table: Table, days: Days = Days(), for_reports: bool = False, zoned: bool = False
 ) -> DataFrame:
     """Read a table's declared columns as its files hold them, once every file to be read has passed its check.
 
-    Of a log stored by day, only the needed days are even listed.
+    Of a log, only the files whose first and last time allow for one of the ``days`` are read. The footers give
+    ``zoned`` times in UTC, so those may belong to the day before or after.
     """
-    root = SharedPath(spark, folder)
-    path = _existing_path(root, table)
-    stored_days = log_by_day(root, table, table.schema).days() if needs_day and table.time_column else set()
-
-    def read(columns: StructType) -> DataFrame:
-        if stored_days:
-            return log_by_day(root, table, columns).read(list(filter(needs_day, stored_days)))
-        return spark.read.schema(columns).parquet(str(path))
-
-    rows = read(table.schema)
-    if not (files := rows.inputFiles()):
-        if not stored_days and not (path / "_SUCCESS").exists():
+    spark, path = folder.spark, _existing_path(folder, table)
+    footers = _footers_in(path, table)
+    if not footers:
+        if not (path / "_SUCCESS").exists():
             raise SourceError(f"{table.name} has no files at {path}; its last load may have failed")
-        return rows
-    columns = check_files(spark, files, table, for_reports)
-    return rows if columns == table.schema else read(columns)
+        return no_rows(spark, table.schema)
+
+    needed = [footer for footer in footers if None in days or days.meets(*footer.days(margin=int(zoned)))]
+    columns = check_columns(spark, needed or [max(footers)], table, for_reports)
+    paths = [path] if needed == footers else [SharedPath.from_uri(spark, footer.file) for footer in needed]
+    return spark.read.schema(columns).parquet(*map(SharedPath.as_pattern, paths)) if paths else no_rows(spark, columns)
 
 
 class Arrivals:
@@ -71,6 +55,8 @@ class Arrivals:
 
     def read(self, table: Table) -> DataFrame:
         """A table as a stream under its declared schema."""
+        if stored_table(self._root, table).version:
+            raise SourceError(f"{self._root} is a log store, in which days are replaced; follow its source instead")
         path = _existing_path(self._root, table)
         self._checked.setdefault(table, set())
         self.check_new_files()
@@ -89,39 +75,33 @@ class Arrivals:
         for table, checked in self._checked.items():
             files = spark.read.schema(table.schema).parquet(str(table_path(self._root, table))).inputFiles()
             new = set(files) - checked
-            if new and not set(table.schema) <= set(check_files(spark, new, table)):
+            footers = read_footers(spark, new, table) if len(new) > 1 else list(map(Footer, new))
+            if new and check_columns(spark, footers, table) != table.schema:
                 raise SourceError(f"{table.name} has zoned times or intervals, which a stream does not convert")
             checked |= new
 
 
-def check_files(spark: SparkSession, files: Collection[str], table: Table, for_reports: bool = False) -> StructType:
-    """Check every file, and return the columns to read. A declared schema alone would read a missing one as nulls."""
-    examples = list(files) if len(files) == 1 else _one_file_per_layout(spark, files)
-    paths = [SharedPath.from_uri(spark, file) for file in examples]
-    found = run_side_by_side(spark, lambda path: _schema_of(spark, str(path), path.version()), paths)
+def check_columns(
+    spark: SparkSession, footers: Collection[Footer], table: Table, for_reports: bool = False
+) -> StructType:
+    """Check a file of each layout, and return the columns to read. Unchecked, a missing one would read as nulls."""
+    examples = {footer.layout: footer.file for footer in sorted(footers, reverse=True)}
+    paths = [SharedPath.from_uri(spark, file) for file in sorted(examples.values())]
+    found = run_side_by_side(spark, lambda path: _schema_of(spark, path.as_pattern(), path.version()), paths)
     checked = [table.check(schema, for_reports, f" in {path}") for path, schema in zip(paths, found)]
     for path, columns in zip(paths, checked):
         if columns != checked[0]:
             raise SourceError(f"{table.name} has other columns in {path} than in {paths[0]}")
-    return StructType([*checked[0], *([LOGGED_DATE] if all(LOGGED_DATE in schema for schema in found) else [])])
-
-
-def _one_file_per_layout(spark: SparkSession, files: Collection[str]) -> list[str]:
-    """Read all footers on the executors. A file that Arrow cannot open is a layout of its own, and Spark opens it."""
-
-    def layout(file: str) -> str:
-        try:
-            columns = pq.read_metadata(file).schema
-        except (OSError, pa.ArrowException):
-            return file
-        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+    return checked[0]
 
-    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("layout", pa.array(map(layout, batch["file"].to_pylist()), pa.string()))
 
-    found = spark.createDataFrame(pa.table({"file": list(files)})).mapInArrow(layouts, "file string, layout string")
-    return sorted(file for _, file in found.groupBy("layout").agg(F.min("file")).collect())
+def _footers_in(path: SharedPath, table: Table) -> list[Footer]:
+    """A table's footers. That of a lone file is left unread, as there is nothing to choose between."""
+    if not path.is_directory():
+        return [Footer(quote(str(path)))]
+    listing = path.spark.read.format("binaryFile").load(path.as_pattern())
+    files = listing.inputFiles()
+    return folder_footers(listing, path, table) if len(files) > 1 else list(map(Footer, files))
 
 
 @lru_cache(maxsize=256)

@@ -1,6 +1,6 @@
 """One view of the five tables, whatever holds them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from copy import copy
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType, StructField, StructType
 
 from lagledger.files import SharedPath
-from lagledger.functions.times import day_start, interval_micros, wall_clock
+from lagledger.functions.times import interval_micros, wall_clock
 from lagledger.session import run_side_by_side
+from lagledger.sinks.snapshots import Day, Snapshot
+from lagledger.sources import store
 from lagledger.sources.database import Database
-from lagledger.sources.folder import LOGGED_DATE, Folder, read_parquet
+from lagledger.sources.days import Days
+from lagledger.sources.folder import Folder, read_parquet, table_path
 from lagledger.sources.schemas import (
     API_CALLS,
     QUERY_AUDIT,
@@ -40,10 +43,10 @@ Source = Folder | Database | Mapping[str, DataFrame] | InZone
 class Logs:
     """The tables of a source, each opened and checked against its declared schema when first used.
 
-    The source is a folder of Parquet tables, a :class:`Database`, or DataFrames by table name. With
-    ``first_day`` or ``last_day``, the logs hold only work that started on those days or between them. A database,
-    or a log that is stored by day, is then read only for those days. Other Parquet files are read in full, because
-    Spark skips no row groups for a time without a zone.
+    The source is a folder of Parquet tables, a log store, a :class:`Database`, or DataFrames by table name. With
+    ``first_day`` or ``last_day``, the logs hold only work that started on those days or between them. A database or a
+    store is then read only for those days, and of other folders only the files that can hold them. A store's table
+    stays at the version that was the latest when it was first used.
     """
 
     def __init__(
@@ -51,10 +54,10 @@ class Logs:
     ):
         self.spark = spark
         self.source, self._zone = (source.source, source.zone) if isinstance(source, InZone) else (source, None)
-        self.first_day = first_day
-        self.last_day = last_day
+        self.days = Days(first_day, last_day)
         self._for_reports = False
         self._opened: dict[str, DataFrame] = {}
+        self._snapshots: dict[str, Snapshot] = {}
 
     @classmethod
     def for_reports(
@@ -91,15 +94,6 @@ class Logs:
     def saved_queries(self) -> DataFrame:
         return self.read(SAVED_QUERIES)
 
-    @property
-    def is_whole(self) -> bool:
-        """Whether the logs hold all days, and the rows without a start."""
-        return not (self.first_day or self.last_day)
-
-    def covers(self, day: date) -> bool:
-        """Whether the logs hold the work that started on a day."""
-        return (self.first_day or date.min) <= day <= (self.last_day or date.max)
-
     def read(self, table: Table) -> DataFrame:
         """A table with its declared columns and no others."""
         if table.name not in self._opened:
@@ -109,7 +103,8 @@ class Logs:
     def read_logged(self, table: Table, on: Callable[[Column], Column]) -> DataFrame:
         """The rows of a log for whose date of ``logged_at`` a condition holds. A stored log skips the others."""
         rows = self._open(table)
-        logged_date = F.col(LOGGED_DATE.name) if LOGGED_DATE in rows.schema else F.col("logged_at").cast("date")
+        is_stored = store.LOGGED_DATE in rows.schema
+        logged_date = F.col(store.LOGGED_DATE.name) if is_stored else F.col("logged_at").cast("date")
         return self._as_declared(rows, table, on(logged_date))
 
     def with_rows(self, table: Table, rows: DataFrame) -> "Logs":
@@ -118,6 +113,35 @@ class Logs:
         logs._opened = {**self._opened, table.name: rows}
         return logs
 
+    def on_days(self, days: Days | Collection[Day]) -> "Logs":
+        """The same source, at the same versions, for other days."""
+        logs = copy(self)
+        logs.days, logs._opened = days if isinstance(days, Days) else Days.among(days), {}
+        return logs
+
+    def has(self, table: Table) -> bool:
+        """Whether the source holds a table. A database is taken to hold them all."""
+        if isinstance(self.source, Folder):
+            return bool(self._stored(table)) or table_path(SharedPath(self.spark, self.source), table).exists()
+        return isinstance(self.source, Database) or table.name in self.source
+
+    def checksums(self, table: Table) -> dict[Day, store.Checksum]:
+        """The checksum of each day that has rows. A store has them noted; any other source is scanned."""
+        if stored := self._stored(table):
+            noted = store.noted_checksums(stored)
+            return {day: noted[day] for day in self._stored_days(table) if day in noted}
+        return store.checksums_of(self.read(table), table)
+
+    def expired_days(self, log: Table) -> set[date]:
+        """The days of which a store has only totals left."""
+        return store.expired_days(stored) if (stored := self._stored(log)) else set()
+
+    def busy_users(self, log: Table) -> list[int] | None:
+        """The few users who overfill a bucket of a log, if a store has both in buckets; otherwise ``None``."""
+        if all((stored := self._stored(table)) and stored.buckets for table in (log, USERS)):
+            return store.busy_keys(self._stored(log), self._stored_days(log))
+        return None
+
     def check_all_tables(self, tables: Iterable[Table] = TABLES) -> None:
         """Raise now if any table is missing or malformed, rather than halfway through a job's writes."""
         run_side_by_side(self.spark, self.read, tables)
@@ -130,20 +154,36 @@ class Logs:
                 raise ValueError(f"the output would overwrite the source, {self.source}")
 
     def _open(self, table: Table) -> DataFrame:
+        days = self.days if table.time_column else Days()
         if isinstance(self.source, Database):
-            return self.source.read(self.spark, table, self.first_day, self.last_day, self._for_reports)
+            return self.source.read(self.spark, table, days, self._for_reports)
         if isinstance(self.source, Mapping):
             if table.name not in self.source:
                 raise SourceError(f"{table.name} is not among the given tables")
             return self.source[table.name]
-        return read_parquet(self.spark, self.source, table, None if self.is_whole else self.covers, self._for_reports)
+        if stored := self._stored(table):
+            if days.first and (expired := [day for day in self.expired_days(table) if day in days]):
+                raise SourceError(f"{table.name} has only totals for {max(expired)}, which is past retention")
+            return stored.read_bucketed(self._stored_days(table))
+        return read_parquet(SharedPath(self.spark, self.source), table, days, self._for_reports, bool(self._zone))
+
+    def _stored(self, table: Table) -> Snapshot | None:
+        if not isinstance(self.source, Folder):
+            return None
+        if table.name not in self._snapshots:
+            self._snapshots.setdefault(table.name, store.stored_table(SharedPath(self.spark, self.source), table))
+        return self._snapshots[table.name] if self._snapshots[table.name].version else None
+
+    def _stored_days(self, table: Table) -> set[Day]:
+        return {day for day in self._stored(table).days if day in self.days or not table.time_column}
 
     def _as_declared(self, rows: DataFrame, table: Table, condition: Column | None = None) -> DataFrame:
         columns = table.check(rows.schema, self._for_reports)
         if converted := {field.name: self._converted(field, table) for field in columns if field not in table.schema}:
             rows = rows.withColumns(converted)
         rows = rows if condition is None else rows.where(condition)
-        return self._on_chosen_days(rows.to(StructType([table.schema[name] for name in columns.names])), table)
+        rows = rows.to(StructType([table.schema[name] for name in columns.names]))
+        return self.days.rows_of(rows, table.time_column) if table.time_column else rows
 
     def _converted(self, field: StructField, table: Table) -> Column:
         if isinstance(field.dataType, DayTimeIntervalType):
@@ -151,10 +191,3 @@ class Logs:
         if not self._zone:
             raise SourceError(f"{table.name}.{field.name} has a time zone; name the zone to report in")
         return wall_clock(F.col(field.name), self._zone)
-
-    def _on_chosen_days(self, rows: DataFrame, table: Table) -> DataFrame:
-        if table.time_column and self.first_day:
-            rows = rows.where(F.col(table.time_column) >= day_start(self.first_day))
-        if table.time_column and self.last_day:
-            rows = rows.where(F.col(table.time_column) < day_start(self.last_day + timedelta(days=1)))
-        return rows

@@ -30,13 +30,15 @@ class Table:
     """A source table.
 
     ``id_column`` is never null. It is unique in a lookup table; in a log, rows that share it are exact
-    copies. ``time_column`` holds the start of the logged work, and only logs have one.
+    copies. ``time_column`` holds the start of the logged work, and only logs have one. ``user_column`` holds the id
+    of a user.
     """
 
     name: str
     schema: StructType
     id_column: str | None = None
     time_column: str | None = None
+    user_column: str | None = None
 
     def check(self, found: StructType, for_reports: bool = False, place: str = "") -> StructType:
         """Raise unless ``found`` has every declared column, or ``for_reports`` those that the reports use.
@@ -69,6 +71,7 @@ USERS = Table(
     "users",
     _schema(user_id=LongType(), first_name=StringType(), last_name=StringType()),
     id_column="user_id",
+    user_column="user_id",
 )
 
 SAVED_QUERIES = Table("saved_queries", _schema(query_id=LongType(), title=StringType()), id_column="query_id")
@@ -87,6 +90,7 @@ QUERY_AUDIT = Table(
     ),
     id_column="audit_id",
     time_column="time_of_exec",
+    user_column="run_by",
 )
 
 API_CALLS = Table(
@@ -102,6 +106,7 @@ API_CALLS = Table(
     ),
     id_column="call_id",
     time_column="call_start_time",
+    user_column="user_id",
 )
 
 # query_time and lock_time are in microseconds.
@@ -120,4 +125,5 @@ SLOW_LOG = Table(
 )
 
 LOGS = (QUERY_AUDIT, API_CALLS, SLOW_LOG)
-TABLES = (*LOGS, USERS, SAVED_QUERIES)
+LOOKUPS = (USERS, SAVED_QUERIES)
+TABLES = (*LOGS, *LOOKUPS)
