@@ -1,4 +1,4 @@
-"""A report's history as a stored table."""
+"""A report's history as a stored table, of which every run makes a new version."""
 
 from datetime import date
 
@@ -7,20 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from lagledger.defaults import AS_OF
 from lagledger.files import SharedPath
 from lagledger.plans.reports.standard import MOST_ACTIVE_USERS, Report, report_named
-from lagledger.sinks.scratch import Output, checkpoint, output_folder
-from lagledger.sinks.tables import DayTable
-from lagledger.sources import Logs, Source
+from lagledger.sinks.scratch import Output, output_folder
+from lagledger.sinks.snapshots import Snapshot
+from lagledger.sources import LOGS, Logs, Source
+from lagledger.sources.folder import Folder
 
 
 def store_report(report: Report, logs: Logs, folder: SharedPath, limit: int | None = None) -> DataFrame:
     """Store a report for the days that ``logs`` covers, and return the whole stored history.
 
-    Those days are replaced, and left empty where they have no rows. Other days are not touched.
+    Those days are replaced in one step, and left empty where they have no rows. Other days are not touched, and nor
+    are those whose logs are past retention.
     """
-    rows = checkpoint(report.rank(logs, limit))
-    table = DayTable(folder / report.name, rows.schema, "report_date")
-    table.replace_days(rows, [day for day in table.days() if logs.covers(day)])
-    return table.read()
+    history = Snapshot.latest(folder / report.name, "report_date")
+    expired = set().union(*map(logs.expired_days, LOGS))
+    redone = {day for day in history.days - expired if day in logs.days}
+    return history.without(redone).with_rows(report.rank(logs, limit)).commit().read()
+
+
+def read_report(spark: SparkSession, output: Folder, report: str, version: int | None = None) -> DataFrame:
+    """A report's stored history as it stands, or as an earlier ``version`` left it. Later runs don't disturb it."""
+    path = SharedPath(spark, output) / report
+    history = Snapshot.at(path, version) if version else Snapshot.latest(path)
+    if not history.version:
+        raise FileNotFoundError(f"no report is stored at {path}")
+    return history.read()
 
 
 def write_report(
@@ -34,12 +45,11 @@ def write_report(
 ) -> DataFrame:
     """Keep a report's history as a table divided by day, and rerun yesterday into it with its own limit.
 
-    The first run on an output stores every day of the logs. A rerun replaces its own day and nothing else.
+    The first run on an output stores every day of the logs. A rerun replaces its own day and nothing else. Wherever a
+    run stops, ``read_report`` gives the table as it was before that step or after it.
     """
     chosen = report_named(report)
     folder = output_folder(spark, output)
-    seeded = folder / chosen.name / "_HISTORY_STORED"
-    if not seeded.exists():
+    if not Snapshot.latest(folder / chosen.name).version:
         store_report(chosen, Logs.for_reports(spark, source), folder)
-        seeded.write_text()
     return store_report(chosen, Logs.of_day_before(spark, source, as_of), folder, rerun_limit)

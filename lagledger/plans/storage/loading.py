@@ -1,17 +1,25 @@
-"""Copying a source into typed storage, and keeping that copy up to date."""
+"""Copying a source into the log store, and keeping that copy up to date."""
 
+import logging
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
+from lagledger.functions.text import full_name
 from lagledger.session import run_side_by_side
 from lagledger.sinks.scratch import Output, output_folder
-from lagledger.sinks.tables import DayTable, is_among, overwrite_table
-from lagledger.sources import LOGS, TABLES, Logs, Source, Table
-from lagledger.sources.folder import LOGGED_DATE, log_by_day, table_path
+from lagledger.sinks.snapshots import Buckets, Day, Snapshot
+from lagledger.sinks.tables import is_among, no_rows
+from lagledger.sources import LOGS, LOOKUPS, TABLES, Logs, Source, Table
+from lagledger.sources.schemas import USERS
+from lagledger.sources.store import LOG_DATE, expired_days, noted_checksums, start_day, stored_table, with_source_rows
+
+logger = logging.getLogger(__name__)
+
+STORE_FOLDER = "tables"
 
 
 def scan_log_table(
@@ -20,29 +28,35 @@ def scan_log_table(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    buckets: int | None = None,
     output: Output = None,
 ) -> DataFrame:
-    """Load the five tables into ``<output>/tables``, logs divided by day, and return a manifest of them.
+    """Load the five tables into the store ``<output>/tables``, logs divided by day, and return a manifest of them.
 
     Every row is copied unchanged, and loading again replaces the earlier copy: all of it, or with ``first_day`` or
-    ``last_day`` just those days of the logs. All tables are checked before any is written. The folder can be the
-    source of any job, and daily jobs then read only their own day. The manifest is computed from the stored rows.
+    ``last_day`` just those days of the logs. All tables are checked before any is written, and each changes in one
+    step once all are written. The store can be the source of any job but a stream, and daily jobs then read only
+    their own day. The manifest is computed from the stored rows.
+
+    For users too many to broadcast, ``buckets`` deals them and the two logs that name them into that many files by
+    user, so that joining them needs no shuffle. Later loads and refreshes keep the buckets; 0 gives them up.
     """
+    if buckets is not None and buckets < 0:
+        raise ValueError("buckets must not be negative")
     logs = Logs(spark, source, first_day, last_day)
     logs.check_all_tables()
-    folder = _store_in(output, logs)
+    store = _store_in(output, logs)
 
-    def load(table: Table) -> DataFrame:
-        if table.time_column is None:
-            return _manifest(overwrite_table(logs.read(table), table_path(folder, table)), table)
-        rows, stored = _by_day(logs, table, folder)
-        if logs.is_whole:
-            stored.replace_all(rows)
-        else:
-            stored.replace_days(rows, list(filter(logs.covers, stored.days())))
-        return _manifest(_covered(stored, logs), table)
+    def load(table: Table) -> Snapshot:
+        stored = stored_table(store, table)
+        draft = stored.without(_covered(stored, logs))
+        if buckets is not None and table.user_column:
+            draft = draft.with_buckets(Buckets(table.user_column, buckets) if buckets else None)
+        return with_source_rows(draft, table, logs.read(table))
 
-    return reduce(DataFrame.unionByName, run_side_by_side(spark, load, TABLES))
+    loaded = [draft.commit() for draft in run_side_by_side(spark, load, TABLES)]
+    manifests = (_manifest(stored.read(_covered(stored, logs)), table) for stored, table in zip(loaded, TABLES))
+    return reduce(DataFrame.unionByName, manifests)
 
 
 def refresh_log_store(
@@ -53,57 +67,110 @@ def refresh_log_store(
     last_day: date | None = None,
     output: Output = None,
 ) -> DataFrame:
-    """Bring the logs in ``<output>/tables`` up to date, writing only the days that are new or have changed.
+    """Bring the store ``<output>/tables`` up to date, writing only the days that are new or have changed.
 
-    A day is compared by its number of rows and a checksum over all their values, in any order. Both are computed
-    from the stored rows themselves, so a half-written day differs and is loaded again. Without a range, all days are
-    compared, and the rows without a start as one more. The source needs only the columns that the reports use.
+    A day is compared by its number of rows and a checksum over all their values, in any order. Without a range, all
+    days are compared, and the rows without a start as one more. A log changes in one step, so a half-written day never
+    counts as loaded. If the source has the users and saved queries, they are refreshed too.
+
+    The source needs only the columns that the reports use. Days are then compared by those, and while any stored day
+    lacks a column the whole log is read without it. An expired day is loaded again only if the source has gained or
+    changed rows of it, so that the next expiry can sum it afresh. If the source has lost some, the totals stay.
 
     Returns the compared days that now have rows, with their stored ``row_count`` and whether they were ``replaced``.
     """
     logs = Logs.for_reports(spark, source, first_day, last_day)
-    logs.check_all_tables(LOGS)
-    folder = _store_in(output, logs)
+    lookups = list(filter(logs.has, LOOKUPS))
+    logs.check_all_tables([*LOGS, *lookups])
+    store = _store_in(output, logs)
 
     def refresh(log: Table) -> DataFrame:
-        rows, stored = _by_day(logs, log, folder)
-        changed = {day for day, *_ in _day_checksums(rows) ^ _day_checksums(_covered(stored, logs))}
-        if changed:
-            stored.replace_days(rows.where(is_among(F.col("log_date"), changed)), changed)
-        elif not stored.path.exists():
-            stored.replace_all(stored.no_rows())
-        manifest = _manifest(_covered(stored, logs), log).select("table_name", "log_date", "row_count")
-        return manifest.withColumn("replaced", is_among(F.col("log_date"), changed))
+        stored = stored_table(store, log)
+        changed = _changed_days(stored, logs, log)
+        if changed or not stored.version:
+            stored = with_source_rows(stored.without(changed & stored.days), log, logs.on_days(changed).read(log))
+            stored = stored.commit()
+        counts = stored.read(_covered(stored, logs)).groupBy(F.lit(log.name).alias("table_name"), LOG_DATE)
+        return counts.agg(F.count("*").alias("row_count")).withColumn("replaced", is_among(F.col(LOG_DATE), changed))
+
+    manifests = run_side_by_side(spark, refresh, LOGS)
+    # Copied after the logs, the lookups have every user and saved query that a stored row can name.
+    _refresh_lookups(logs, store, lookups)
+    return reduce(DataFrame.unionByName, manifests)
 
-    return reduce(DataFrame.unionByName, run_side_by_side(spark, refresh, LOGS))
+
+def refresh_lookup_tables(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
+    """Make the users and saved queries in the store ``<output>/tables`` equal to the source's, and list the changes.
+
+    Both are read in full before either is written, and one that is as stored is not written at all. Each changes in
+    one step. The stored logs are not touched.
+
+    Returns every ``id`` stored before or after, with its ``change``: added, removed, changed or same. ``old_label``
+    and ``new_label`` are its title or full name as read from the two versions.
+    """
+    logs = Logs(spark, source)
+    logs.check_all_tables(LOOKUPS)
+    versions = _refresh_lookups(logs, _store_in(output, logs), list(LOOKUPS))
+    return reduce(DataFrame.unionByName, (_changes(table, *pair) for table, pair in zip(LOOKUPS, versions)))
 
 
 def _store_in(output: Output, logs: Logs) -> SharedPath:
-    folder = output_folder(logs.spark, output) / "tables"
+    folder = output_folder(logs.spark, output) / STORE_FOLDER
     logs.check_apart_from(folder)
     return folder
 
 
-def _by_day(logs: Logs, log: Table, folder: SharedPath) -> tuple[DataFrame, DayTable]:
-    """A log's rows as they are to be stored, and the table for them."""
-    rows = logs.read(log)
-    if "logged_at" in rows.columns:
-        rows = rows.withColumn(LOGGED_DATE.name, F.col("logged_at").cast("date"))
-    return rows.withColumn("log_date", F.col(log.time_column).cast("date")), log_by_day(folder, log, rows.schema)
+def _covered(stored: Snapshot, logs: Logs) -> set[Day]:
+    return {day for day in stored.days if day in logs.days or not stored.day_column}
+
+
+def _changed_days(stored: Snapshot, logs: Logs, log: Table) -> set[Day]:
+    given, noted, expired = logs.checksums(log), noted_checksums(stored), expired_days(stored)
+    lacking = set(log.schema.names) - set(logs.read(log).columns)
+
+    def differs(day: Day) -> bool:
+        new, old = given.get(day), noted.get(day)
+        if day in expired:
+            if new and new.n_rows < old.n_rows:
+                logger.warning("the source has only some rows of %s on %s; its totals stay", log.name, day)
+            return bool(new) and new.n_rows >= old.n_rows and new.reported != old.reported
+        if not (new and old and stored.is_intact(day)):
+            return True
+        return new.reported != old.reported if lacking.intersection(stored.parts[day].columns) else new != old
+
+    return {day for day in given.keys() | noted.keys() if day in logs.days and differs(day)}
+
+
+def _refresh_lookups(logs: Logs, store: SharedPath, tables: list[Table]) -> list[tuple[Snapshot, Snapshot]]:
+    """Each lookup table's version before and after."""
+    given = dict(zip(tables, run_side_by_side(logs.spark, logs.checksums, tables)))
+
+    def refresh(table: Table) -> tuple[Snapshot, Snapshot]:
+        stored = stored_table(store, table)
+        if stored.version and noted_checksums(stored) == given[table] and stored.is_intact(None):
+            return stored, stored
+        return stored, with_source_rows(stored, table, logs.read(table)).commit()
+
+    return run_side_by_side(logs.spark, refresh, tables)
 
 
-def _covered(stored: DayTable, logs: Logs) -> DataFrame:
-    return stored.read(None if logs.is_whole else list(filter(logs.covers, stored.days())))
+def _changes(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
+    def keyed(version: Snapshot, name: str) -> DataFrame:
+        rows = version.read() if version.version else no_rows(version.path.spark, table.schema)
+        return rows.select(F.col(table.id_column).alias("id"), F.struct("*").alias(name))
 
+    def label(row: Column) -> Column:
+        return full_name(row["first_name"], row["last_name"]) if table is USERS else row["title"]
 
-def _day_checksums(rows: DataFrame) -> set[tuple]:
-    # The hash passes over nulls, so it is also told where they are.
-    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
-    return set(map(tuple, rows.groupBy("log_date").agg(F.count("*"), F.sum(checksum)).collect()))
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old == new, "same").otherwise("changed")
+    both = keyed(before, "old").join(keyed(after, "new"), "id", "full")
+    changes = both.select(F.lit(table.name), "id", change, label(old), label(new))
+    return changes.toDF("table_name", "id", "change", "old_label", "new_label")
 
 
 def _manifest(stored: DataFrame, table: Table) -> DataFrame:
     time = F.col(table.time_column) if table.time_column else F.lit(None).cast("timestamp_ntz")
-    return stored.groupBy(F.lit(table.name).alias("table_name"), time.cast("date").alias("log_date")).agg(
+    return stored.groupBy(F.lit(table.name).alias("table_name"), start_day(table).alias(LOG_DATE)).agg(
         F.count("*").alias("row_count"), F.min(time).alias("first_time"), F.max(time).alias("last_time")
     )

@@ -1,6 +1,5 @@
 """Retention for the stored logs: totals per user and database stand in for the rows of old days."""
 
-from collections.abc import Collection
 from datetime import date, timedelta
 from functools import reduce
 
@@ -12,25 +11,27 @@ from lagledger.files import SharedPath
 from lagledger.functions.numbers import positive_part
 from lagledger.functions.times import micros_between
 from lagledger.session import run_side_by_side
-from lagledger.sinks.tables import DayTable, is_among
-from lagledger.sources.folder import Folder, log_by_day
-from lagledger.sources.logs import Logs
-from lagledger.sources.schemas import API_CALLS, LOGS, QUERY_AUDIT, SourceError, Table
+from lagledger.sinks.snapshots import Snapshot
+from lagledger.sinks.tables import is_among
+from lagledger.sources.folder import Folder
+from lagledger.sources.schemas import API_CALLS, LOGS, QUERY_AUDIT, TABLES, SourceError, Table
+from lagledger.sources.store import LOG_DATE, expired_days, stored_table
 
-_TOTALS = "log_date date, user_id bigint, db string, log_rows bigint, total_us bigint, longest_us bigint"
+REMOVABLE_FILE = "expired/removable.txt"
 
 
 def expire_old_logs(
     spark: SparkSession, source: Folder, *, as_of: date = DAY_AFTER_HISTORY, keep_days: int = 14
 ) -> DataFrame:
-    """Store totals for the days of a log store that are past retention, so that their rows can be removed.
+    """Replace the rows of a log store's days that are past retention by totals per user and database.
 
     ``source`` is a store that ``scan_log_table`` or ``refresh_log_store`` has filled. A day more than ``keep_days``
-    before ``as_of`` expires; rows without a start never do. A day's totals are written once, to ``expired`` in the
-    store, so running again or after a stop neither loses nor doubles any.
+    before ``as_of`` expires; rows without a start never do. Its totals are stored first, and count only from the step
+    that takes its rows out of the log. So every row counts once, wherever a run stops. If late rows make a refresh load
+    the day again, its rows count in place of its totals until it expires anew.
 
-    The job deletes nothing. ``expired/removable.txt`` lists the folders whose totals are safely stored, and the
-    store shrinks when its owner removes them.
+    No job reads an expired day's files any more, but none deletes them either. ``expired/removable.txt`` lists all
+    folders that the store no longer uses, and it shrinks when its owner removes them.
 
     Returns the whole history by log, day, user and database, from the totals of ``expired`` days and the rows of all
     others. ``total_us`` adds up the positive durations, and ``longest_us`` is the largest of any sign.
@@ -38,54 +39,44 @@ def expire_old_logs(
     if keep_days < 0:
         raise ValueError("keep_days must not be negative")
     store, first_kept = SharedPath(spark, source), as_of - timedelta(days=keep_days)
-    Logs.for_reports(spark, source).check_all_tables(LOGS)
-    logs = [_RetainedLog(store, log) for log in LOGS]
-    run_side_by_side(spark, lambda log: log.expire_before(first_kept), logs)
-    removable = (f"{folder.qualified()}\n" for log in logs for folder in log.removable_folders())
-    (store / "expired/removable.txt").write_text("".join(removable))
-    return reduce(DataFrame.unionByName, (log.history() for log in logs))
-
-
-class _RetainedLog:
-    """A stored log and its totals. A day has expired once it has a marker, which is written after its totals."""
-
-    def __init__(self, store: SharedPath, log: Table):
-        self._log = log
-        self._rows = log_by_day(store, log, log.schema)
-        self._totals = DayTable(store / f"expired/{log.name}/totals", _TOTALS, "log_date")
-        self._markers = store / f"expired/{log.name}/days"
-        if any(not name.startswith(("log_date=", "_", ".")) for name in self._rows.path.list_names()):
-            raise SourceError(f"{self._rows.path} is not divided by day; load it with scan_log_table first")
-
-    def expire_before(self, first_kept: date) -> None:
-        if due := {day for day in self._rows.days() - self._expired_days() if day < first_kept}:
-            self._totals.replace_days(self._summed(self._rows.read(due)), due)
-            self._mark(due)
-
-    def removable_folders(self) -> list[SharedPath]:
-        return [self._rows.day_path(day) for day in sorted(self._rows.days() & self._expired_days())]
-
-    def history(self) -> DataFrame:
-        days = self._expired_days()
-        expired = is_among(F.col("log_date"), days)
-        totals = self._totals.read(days).unionByName(self._summed(self._rows.read().where(~expired)))
-        keys, figures = totals.columns[:3], totals.columns[3:]
-        return totals.select(F.lit(self._log.name).alias("table_name"), *keys, expired.alias("expired"), *figures)
-
-    def _expired_days(self) -> set[date]:
-        return set(map(date.fromisoformat, self._markers.list_names()))
-
-    def _mark(self, days: Collection[date]) -> None:
-        for day in days:
-            (self._markers / day.isoformat()).write_text()
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        user, db, micros = _user_db_and_duration(self._log)
-        return rows.groupBy("log_date", user.cast("long").alias("user_id"), db.cast("string").alias("db")).agg(
-            F.count("*").alias("log_rows"),
-            F.sum(positive_part(micros)).alias("total_us"),
-            F.max(micros).alias("longest_us"),
-        )
+    if absent := [log.name for log in LOGS if not stored_table(store, log).version]:
+        raise SourceError(f"{absent[0]} is not divided by day in {store}; load it with scan_log_table first")
+
+    def expire(log: Table) -> DataFrame:
+        rows, totals = stored_table(store, log), _stored_totals(store, log)
+        if due := {day for day in rows.days if day and day < first_kept}:
+            if damaged := [day for day in due if not rows.is_intact(day)]:
+                raise SourceError(f"{log.name} has lost files of {min(damaged)}; refresh the store first")
+            totals = totals.with_rows(_summed(rows.read(due), log)).commit()
+            rows = rows.without_rows(due).commit()
+        return _history(rows, totals, log)
+
+    histories = run_side_by_side(spark, expire, LOGS)
+    tables = [*(stored_table(store, table) for table in TABLES), *(_stored_totals(store, log) for log in LOGS)]
+    unused = (folder for table in tables for folder in table.unused_folders())
+    (store / REMOVABLE_FILE).write_text("".join(f"{folder.qualified()}\n" for folder in unused))
+    return reduce(DataFrame.unionByName, histories)
+
+
+def _stored_totals(store: SharedPath, log: Table) -> Snapshot:
+    return Snapshot.latest(store / f"expired/{log.name}", LOG_DATE)
+
+
+def _history(rows: Snapshot, totals: Snapshot, log: Table) -> DataFrame:
+    days, history = expired_days(rows), _summed(rows.read(), log)
+    if days:
+        history = history.unionByName(totals.read(days))
+    expired = is_among(F.col(LOG_DATE), days).alias("expired")
+    return history.select(F.lit(log.name).alias("table_name"), *history.columns[:3], expired, *history.columns[3:])
+
+
+def _summed(rows: DataFrame, log: Table) -> DataFrame:
+    user, db, micros = _user_db_and_duration(log)
+    return rows.groupBy(LOG_DATE, user.cast("long").alias("user_id"), db.cast("string").alias("db")).agg(
+        F.count("*").alias("log_rows"),
+        F.sum(positive_part(micros)).alias("total_us"),
+        F.max(micros).alias("longest_us"),
+    )
 
 
 def _user_db_and_duration(log: Table) -> tuple[Column, Column, Column]:

@@ -6,11 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from lagledger.files import SharedPath
-from lagledger.plans.storage.loading import scan_log_table
+from lagledger.plans.reports.digest import daily_digest
+from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
 from lagledger.plans.storage.retention import expire_old_logs
-from lagledger.sources.schemas import SourceError
-from tests.support import at, files_below, records, tuples, write_source
+from lagledger.sources import Logs, SourceError
+from tests.support import Stop, add_rows, at, files_below, records, stopping_at, tuples, write_source
 
 AS_OF, OLD, KEPT = date(2024, 1, 29), date(2024, 1, 14), date(2024, 1, 15)
 HISTORY = [
@@ -39,18 +39,27 @@ def store(spark, tmp_path) -> Path:
     return tmp_path / "tables"
 
 
+def without_removable(store: Path, output: Path) -> Path:
+    """A copy of a store as its owner would leave it, without the folders that are listed as removable."""
+
+    def removed(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"file:{folder}/{name}" in listed]
+
+    listed = (store / "expired/removable.txt").read_text().splitlines()
+    return shutil.copytree(store, output / "tables", ignore=removed)
+
+
 def test_expiry_changes_no_figure_and_no_file_and_the_listed_folders_can_go(spark, store, tmp_path):
     rows = files_below(store)
     assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == HISTORY
     totals = files_below(store / "expired/query_audit")
     listed = (store / "expired/removable.txt").read_text().splitlines()
-    assert sorted(listed) == sorted(f"file:{folder}" for folder in store.glob(f"*.parquet/log_date={OLD}"))
-
-    def removed(folder: str, names: list[str]) -> list[str]:
-        return [name for name in names if f"file:{folder}/{name}" in listed]
+    expired = [*store.glob(f"query_audit/*/log_date={OLD}"), *store.glob("api_calls/w*"), *store.glob("slow_log/w*")]
+    assert listed == [f"file:{folder}" for folder in expired]
+    assert tuples(Logs(spark, store).query_audit.select("audit_id")) == [(4,), (5,)]
 
-    shrunk = shutil.copytree(store, tmp_path / "shrunk", ignore=removed)
-    assert not list(shrunk.glob(f"*.parquet/log_date={OLD}"))
+    shrunk = without_removable(store, tmp_path / "shrunk")
+    assert not list(shrunk.glob(f"*/write=*/log_date={OLD}"))
     assert tuples(expire_old_logs(spark, shrunk, as_of=AS_OF)) == HISTORY
 
     later = expire_old_logs(spark, store, as_of=AS_OF, keep_days=13)
@@ -58,17 +67,41 @@ def test_expiry_changes_no_figure_and_no_file_and_the_listed_folders_can_go(spar
     assert (rows | totals).items() <= files_below(store).items()
 
 
-def test_a_run_that_stops_after_the_totals_is_finished_by_the_next(spark, store, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(SharedPath, "write_text", stop)
+@pytest.mark.parametrize("step", [3, 6, 8])
+def test_a_run_that_stops_is_finished_by_the_next(spark, store, step):
+    with pytest.raises(Stop), stopping_at(step):
         expire_old_logs(spark, store, as_of=AS_OF)
     assert not (store / "expired/removable.txt").exists()
     assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == HISTORY
 
 
+def test_late_rows_of_an_expired_day_count_once_before_and_after_its_folders_go(spark, store, tmp_path):
+    def refresh(source: Path) -> list[tuple]:
+        return tuples(refresh_log_store(spark, source, last_day=OLD, output=store.parent).where("replaced"))
+
+    expire_old_logs(spark, store, as_of=AS_OF)
+    store = without_removable(store, tmp_path / "first")
+    assert refresh(tmp_path / "source") == []
+
+    late = records("audit_id run_by time_of_exec time_to_finish", (6, 1, at("14 08:00"), 20))
+    add_rows(tmp_path / "source", "query_audit", late)
+    assert refresh(tmp_path / "source") == [("query_audit", OLD, 5, True)]
+    history = [HISTORY[0], ("query_audit", OLD, 1, None, True, 4, 30_000, 20_000), *HISTORY[2:]]
+    before_expiry = expire_old_logs(spark, store, as_of=OLD).drop("expired")
+    assert tuples(before_expiry) == [(*row[:4], *row[5:]) for row in history]
+    assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == history
+
+    store = without_removable(store, tmp_path / "second")
+    assert refresh(tmp_path / "source") == refresh(write_source(tmp_path / "purged", query_audit=late)) == []
+    assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == history
+
+
+def test_a_report_on_an_expired_day_fails_instead_of_being_empty(spark, store):
+    expire_old_logs(spark, store, as_of=AS_OF)
+    with pytest.raises(SourceError, match=f"only totals for {OLD}"):
+        daily_digest(spark, store, as_of=KEPT)
+
+
 def test_logs_that_are_not_divided_by_day_are_refused(spark, empty_logs):
     with pytest.raises(SourceError, match="not divided by day"):
         expire_old_logs(spark, empty_logs)

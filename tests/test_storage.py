@@ -7,17 +7,36 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
 from lagledger.plans.quality.validation import validate_logs
 from lagledger.plans.reports.custom import run_sql
-from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
+from lagledger.plans.reports.rankings import daily_most_active_users, most_active_users
+from lagledger.plans.storage.loading import refresh_log_store, refresh_lookup_tables, scan_log_table
 from lagledger.plans.storage.totals import upsert_daily_query_totals
 from lagledger.sinks import tables
 from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
 from lagledger.sinks.tables import DayTable, MergedTable, RevisedTable
-from lagledger.sources import LOGS, TABLES, Logs
-from tests.support import assert_meets_definition, at, files_below, records, tuples, write_source
+from lagledger.sources import LOGS, TABLES, Logs, SourceError
+from lagledger.sources.schemas import NOT_IN_REPORTS
+from lagledger.streaming.api import stream_ingest_api_calls
+from tests.examples import EXAMPLE_TABLES
+from tests.support import Stop, assert_meets_definition, at, files_below, records, stopping_at, tuples, write_source
+
+NEW_USER = {"user_id": 6, "first_name": "Di", "last_name": "New"}
+NEW_USERS_RUN = {"audit_id": 99, "query_id": 10, "run_by": 6, "time_of_exec": at("15 09:00"), "query_sql": "select 1"}
+GROWN_TABLES = {
+    **EXAMPLE_TABLES,
+    "users": [*EXAMPLE_TABLES["users"], NEW_USER],
+    "query_audit": EXAMPLE_TABLES["query_audit"] + [NEW_USERS_RUN] * 9,
+}
+
+
+def day_folder(output: Path, log: str, day: int) -> Path:
+    """Where a day of January was last written."""
+    return max(output.glob(f"tables/{log}/*/log_date=2024-01-{day}"))
 
 
 def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark, awkward_logs, tmp_path):
@@ -27,13 +46,13 @@ def test_loading_twice_keeps_every_row_once_and_daily_jobs_skip_other_days(spark
         assert tuples(Logs(spark, tmp_path / "tables").read(table)) == tuples(Logs(spark, awkward_logs).read(table))
 
     # Reading this made-up, corrupt file of another day would fail.
-    (tmp_path / "tables/api_calls.parquet/log_date=2024-01-29/zz.parquet").write_bytes(b"corrupt")
+    (day_folder(tmp_path, "api_calls", 29) / "zz.parquet").write_bytes(b"corrupt")
     stored, original = (
         Logs.of_day_before(spark, source, date(2024, 1, 16)).api_calls for source in (tmp_path / "tables", awkward_logs)
     )
     assert tuples(stored) == tuples(original)
     assert {Path(file).parent.name for file in stored.inputFiles()} == {"log_date=2024-01-15"}
-    (tmp_path / "tables/query_audit.parquet/log_date=2024-01-29/zz.parquet").write_bytes(b"corrupt")
+    (day_folder(tmp_path, "query_audit", 29) / "zz.parquet").write_bytes(b"corrupt")
     assert_meets_definition(run_sql(spark, tmp_path / "tables"), "run_sql", awkward_logs)
 
 
@@ -54,17 +73,80 @@ def test_a_refresh_writes_exactly_the_days_that_differ(spark, tmp_path):
 
     first = [(10, 1, 1), (11, 5, None), (12, 1, 1), (12, 1, 1), (12, 2, 2), (13, 1, 1), (None, 1, 1)]
     assert refresh("first", first) == [10, 11, 12, 13, None]
-    untouched = files_below(tmp_path / "tables/slow_log.parquet/log_date=2024-01-10")
+    untouched = files_below(day_folder(tmp_path, "slow_log", 10))
     second = [(10, 1, 1), (11, None, 5), (12, 1, 1), (12, 2, 2), (12, 2, 2), (14, 1, 1)]
     assert refresh("one day", second, first_day=date(2024, 1, 12), last_day=date(2024, 1, 12)) == [12]
     assert refresh("all days", second) == [11, 14]
     assert refresh("again", second[::-1]) == []
-    assert files_below(tmp_path / "tables/slow_log.parquet/log_date=2024-01-10") == untouched
+    assert files_below(day_folder(tmp_path, "slow_log", 10)) == untouched
 
-    next(tmp_path.glob("tables/slow_log.parquet/log_date=2024-01-12/*.parquet")).unlink()
+    next(day_folder(tmp_path, "slow_log", 12).glob("*.parquet")).unlink()
     assert refresh("after a stop", second) == [12]
 
 
+def test_a_narrow_source_leaves_one_layout_and_its_new_user_is_in_the_next_report(spark, example_logs, tmp_path):
+    store, grown = tmp_path / "tables", write_source(tmp_path / "grown", **GROWN_TABLES)
+    narrow = {table.name: Logs(spark, grown).read(table).drop(*NOT_IN_REPORTS) for table in TABLES}
+    scan_log_table(spark, example_logs, output=tmp_path)
+
+    replaced = [("query_audit", date(2024, 1, 15), 25, True)]
+    assert tuples(refresh_log_store(spark, narrow, output=tmp_path).where("replaced")) == replaced
+    assert tuples(most_active_users(spark, store))[0] == (1, "Di New", 9)
+    assert_meets_definition(daily_most_active_users(spark, store), "daily_most_active_users", grown)
+    with pytest.raises(SourceError, match="query_audit has no column audit_id"):
+        Logs(spark, store).check_all_tables()
+
+    assert tuples(refresh_log_store(spark, grown, output=tmp_path).where("replaced")) == replaced
+    assert tuples(Logs(spark, store).query_audit) == tuples(Logs(spark, grown).query_audit)
+
+
+def test_refreshed_lookups_equal_the_source_and_leave_the_logs_alone(spark, example_logs, tmp_path):
+    users = records("user_id first_name last_name", (1, "Ann", "Lee"), (2, "ann", "Lee"), (3, "Bob", None))
+    queries = records("query_id title", (20, "A<B & C"), (30, ""), (40, None))
+    source = write_source(tmp_path / "source", users=users, saved_queries=queries)
+    scan_log_table(spark, example_logs, output=tmp_path)
+    logs = [files_below(tmp_path / "tables" / log.name) for log in LOGS]
+
+    assert tuples(refresh_lookup_tables(spark, source, output=tmp_path)) == [
+        ("saved_queries", 10, "removed", "Stock", None),
+        ("saved_queries", 20, "same", "A<B & C", "A<B & C"),
+        ("saved_queries", 30, "changed", None, ""),
+        ("saved_queries", 40, "added", None, None),
+        ("users", 1, "same", "Ann Lee", "Ann Lee"),
+        ("users", 2, "changed", "Ann Lee", "ann Lee"),
+        ("users", 3, "changed", None, None),
+        ("users", 4, "removed", "Cy Diaz", None),
+        ("users", 5, "removed", None, None),
+    ]
+    assert tuples(most_active_users(spark, tmp_path / "tables")) == [(1, "Ann Lee", 3), (2, "ann Lee", 2), (3, None, 1)]
+    assert [files_below(tmp_path / "tables" / log.name) for log in LOGS] == logs
+
+    files = files_below(tmp_path)
+    assert {row.change for row in refresh_lookup_tables(spark, source, output=tmp_path).collect()} == {"same"}
+    assert files_below(tmp_path) == files
+
+
+def test_lookups_stay_as_they_were_if_one_is_unreadable_or_the_run_stops(spark, example_logs, tmp_path):
+    refresh_lookup_tables(spark, example_logs, output=tmp_path)
+    files, given = files_below(tmp_path), Logs(spark, example_logs)
+    fewer = {"users": given.users.limit(1)}
+    unreadable = given.saved_queries.withColumn("title", F.raise_error("disk on fire").cast("string"))
+    with pytest.raises(SourceError, match="saved_queries"):
+        refresh_lookup_tables(spark, fewer, output=tmp_path)
+    with pytest.raises(PySparkException, match="disk on fire"):
+        refresh_lookup_tables(spark, {**fewer, "saved_queries": unreadable}, output=tmp_path)
+    assert files_below(tmp_path) == files
+    with pytest.raises(Stop), stopping_at(1):
+        refresh_lookup_tables(spark, {**fewer, "saved_queries": given.saved_queries}, output=tmp_path)
+    assert tuples(Logs(spark, tmp_path / "tables").users) == tuples(given.users)
+
+
+def test_a_stream_refuses_a_store(spark, empty_logs, tmp_path):
+    refresh_log_store(spark, empty_logs, output=tmp_path)
+    with pytest.raises(SourceError, match="is a log store"):
+        stream_ingest_api_calls(spark, tmp_path / "tables")
+
+
 def test_loading_replaces_days_that_the_source_no_longer_has(spark, awkward_logs, example_logs, tmp_path):
     scan_log_table(spark, awkward_logs, output=tmp_path)
     assert_meets_definition(scan_log_table(spark, example_logs, output=tmp_path), "scan_log_table", example_logs)
