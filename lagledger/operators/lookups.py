@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lagledger.functions.text import full_name
 from lagledger.sinks.scratch import materialize
-from lagledger.sources import Logs
+from lagledger.sources import Logs, Table
+from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT
 
 # The lanes that a key would get if it held every row. It also bounds the number of keys that are split.
 LANES_FOR_ALL_ROWS = 10_000
@@ -18,9 +19,14 @@ _counted_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] =
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Inner or left join to a table that is unique in ``on``.
+    """Inner or left join to a table that is unique in ``on``, or that ``has_copies`` of which only one is to count.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by shuffle, with
     each busy key salted into as many lanes as its share of the rows calls for. Only those keys' table rows
@@ -28,7 +34,7 @@ def lookup(
     give the stored rows that it was filtered or summed from as ``origin``, and those are counted instead.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table.dropDuplicates(list(on)) if has_copies else table), list(on), how)
 
     busy = F.broadcast(_busy_keys(rows if origin is None else origin, tuple(on)))
     lanes = F.coalesce("_lanes", F.lit(1))
@@ -38,9 +44,23 @@ def lookup(
     salted = salted.withColumn("_lane", F.spark_partition_id() % lanes).drop("_key", "_lanes")
     copied = table.withColumn("_key", F.struct(*on)).join(busy, "_key", "left")
     copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_key", "_lanes")
+    # Dropped here, the copies need no shuffle besides that of the join.
+    copied = copied.dropDuplicates([*on, "_lane"]) if has_copies else copied
     return salted.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
+def bucket_lookup(rows: DataFrame, table: DataFrame, on: str, busy: Sequence[int], how: str = "inner") -> DataFrame:
+    """:func:`lookup` where both sides are stored in the same buckets by ``on``, so that neither is shuffled.
+
+    One task joins a whole bucket, and a ``busy`` key would overload it. So the rows of those few keys, and of null, are
+    read apart in ordinary splits, and their rows of the table are broadcast. Files are sorted by key, which lets each
+    of the two scans skip most of the other's row groups.
+    """
+    key, is_busy = F.col(on), F.col(on).isin(list(busy))
+    joined = rows.where(key.isNotNull() & ~is_busy).join(table, on, how)
+    return joined.unionByName(rows.where(key.isNull() | is_busy).join(F.broadcast(table.where(is_busy)), on, how))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner sizes a table within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -68,12 +88,19 @@ def user_names(users: DataFrame, id_column: str = "user_id") -> DataFrame:
 
 def with_runner_name(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:
     """Add the ``name`` of ``run_by`` to rows drawn from the audit log."""
-    return lookup(rows, user_names(logs.users, "run_by"), ["run_by"], how, logs.query_audit)
+    return _with_name(rows, logs, QUERY_AUDIT, how)
 
 
 def with_caller_name(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:
     """Add the ``name`` of ``user_id`` to rows drawn from the API log."""
-    return lookup(rows, user_names(logs.users), ["user_id"], how, logs.api_calls)
+    return _with_name(rows, logs, API_CALLS, how)
+
+
+def _with_name(rows: DataFrame, logs: Logs, log: Table, how: str) -> DataFrame:
+    names, busy = user_names(logs.users, log.user_column), logs.busy_users(log)
+    if busy is None or fits_broadcast(names):
+        return lookup(rows, names, [log.user_column], how, logs.read(log))
+    return bucket_lookup(rows, names, log.user_column, busy, how)
 
 
 def with_title(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:
