@@ -22,6 +22,7 @@ _HELP = {
     "limit": "the number of rows in each list",
     "paging_clause": "the text that marks a first-page fetch, which the reports don't count",
     "rows_per_run": "the number of audit rows that one run of a saved query logs",
+    "fold_names": "merge user names that differ only in case, accents or spacing",
     "every": "keep running, and look for new files at this interval, like '1 minute'",
     "files_per_batch": "the most files to take in at once",
 }
@@ -76,6 +77,8 @@ def _add_source_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     value_type = (get_args(parameter.annotation) or (parameter.annotation,))[0]
+    if value_type is bool:
+        return {"action": "store_true", "help": _HELP.get(parameter.name)}
     option: dict[str, Any] = {"type": date.fromisoformat if value_type is date else value_type}
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "*"

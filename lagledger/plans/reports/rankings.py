@@ -20,6 +20,9 @@ from lagledger.sinks.html import write_html_table
 from lagledger.sinks.scratch import Output, checkpoint, output_folder
 from lagledger.sources import Logs, Source
 
+# What the owner of a database is shown of each statement.
+DATABASE_COLUMNS = ("start_time", "query", "time_taken")
+
 
 def slowest_saved_queries(
     spark: SparkSession,
@@ -28,11 +31,12 @@ def slowest_saved_queries(
     as_of: date = AS_OF,
     limit: int | None = None,
     paging_clause: str = FIRST_PAGE_CLAUSE,
+    fold_names: bool = False,
     link_base: str = LINK_BASE,
     output: Output = None,
 ) -> DataFrame:
     """Yesterday's five saved query and user pairs with the longest single run, in rounded seconds."""
-    report = report_named("slowest_saved_queries", paging_clause)
+    report = report_named("slowest_saved_queries", paging_clause, fold_names=fold_names)
     return _publish(report, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
 
 
@@ -44,11 +48,12 @@ def most_run_saved_queries(
     limit: int | None = None,
     paging_clause: str = FIRST_PAGE_CLAUSE,
     rows_per_run: int = ROWS_PER_RUN,
+    fold_names: bool = False,
     link_base: str = LINK_BASE,
     output: Output = None,
 ) -> DataFrame:
     """Yesterday's five saved query and user pairs with the most runs, at two log rows to a run."""
-    report = report_named("most_run_saved_queries", paging_clause, rows_per_run)
+    report = report_named("most_run_saved_queries", paging_clause, rows_per_run, fold_names)
     return _publish(report, Logs.of_day_before(spark, source, as_of), limit, link_base, output)
 
 
@@ -88,9 +93,10 @@ def daily_slowest_saved_queries(
     last_day: date | None = None,
     limit: int | None = None,
     paging_clause: str = FIRST_PAGE_CLAUSE,
+    fold_names: bool = False,
 ) -> DataFrame:
     """The slowest saved queries report for every day of the history, or of a range."""
-    report = report_named("slowest_saved_queries", paging_clause)
+    report = report_named("slowest_saved_queries", paging_clause, fold_names=fold_names)
     return report.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
@@ -103,9 +109,10 @@ def daily_most_run_saved_queries(
     limit: int | None = None,
     paging_clause: str = FIRST_PAGE_CLAUSE,
     rows_per_run: int = ROWS_PER_RUN,
+    fold_names: bool = False,
 ) -> DataFrame:
     """The most run saved queries report for every day of the history, or of a range."""
-    report = report_named("most_run_saved_queries", paging_clause, rows_per_run)
+    report = report_named("most_run_saved_queries", paging_clause, rows_per_run, fold_names)
     return report.rank(Logs.for_reports(spark, source, first_day, last_day), limit)
 
 
@@ -155,11 +162,14 @@ def render_html_tables(
     last_day: date | None = None,
     limit: int = 5,
 ) -> DataFrame:
-    """An HTML table of the slowest statements per day and database, for that database's owner."""
+    """An HTML table of the slowest statements per day and database, for that database's owner.
+
+    ``publish_database_tables`` writes them as files.
+    """
     statements = dated_statements(Logs.for_reports(spark, source, first_day, last_day))
     ranked = top_k_per_group(statements, ["report_date", "database"], SLOWEST_STATEMENTS.order, limit)
     groups = ["report_date", "db"]
-    rows = ranked.withColumnRenamed("database", "db").select(*groups, "rank", "start_time", "query", "time_taken")
+    rows = ranked.withColumnRenamed("database", "db").select(*groups, "rank", *DATABASE_COLUMNS)
     return html_tables(present(rows, LINK_BASE, keep=[*groups, "rank"]), groups)
 
 

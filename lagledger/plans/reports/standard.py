@@ -16,9 +16,11 @@ from lagledger.functions.text import decode_utf8
 from lagledger.functions.times import elapsed_seconds, micros_to_seconds, millis_to_seconds
 from lagledger.operators.filters import counted_rows, with_report_date, without_backups
 from lagledger.operators.lookups import fits_broadcast, user_names, with_caller_name, with_runner_name, with_title
+from lagledger.operators.namesakes import with_shown_spelling
 from lagledger.operators.ranking import largest_first, top_k, top_k_per_group
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs
+from lagledger.sources.schemas import USERS
 
 PROBED_CALLS = 200
 
@@ -53,7 +55,7 @@ class Report:
         limit = self.limit if limit is None else limit
         rows = self.scan(logs) if scanned is None else scanned
         rows = self.candidates(self.shortlist(rows, logs, limit) if self.shortlist else rows, logs)
-        if logs.first_day and logs.first_day == logs.last_day:
+        if logs.days.first and logs.days.first == logs.days.last:
             rows = top_k(rows, self.order, limit)
         ranked = top_k_per_group(rows, ["report_date"], self.order, limit)
         return ranked.select("report_date", "rank", *self.columns)
@@ -67,10 +69,17 @@ def audit_totals(logs: Logs, paging_clause: str = FIRST_PAGE_CLAUSE) -> DataFram
     )
 
 
-def query_and_name_groups(totals: DataFrame, logs: Logs, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
+def with_group_name(totals: DataFrame, logs: Logs, fold_names: bool = False) -> DataFrame:
+    """Add the ``name`` to group ``run_by`` by. With ``fold_names``, it is one spelling for all that match."""
+    return with_runner_name(totals, logs.with_rows(USERS, with_shown_spelling(logs.users)) if fold_names else logs)
+
+
+def query_and_name_groups(
+    totals: DataFrame, logs: Logs, rows_per_run: int = ROWS_PER_RUN, fold_names: bool = False
+) -> DataFrame:
     """Audit totals per day, saved query and user name. Namesakes merge, and so do users without a name."""
     groups = (
-        with_runner_name(totals, logs)
+        with_group_name(totals, logs, fold_names)
         .groupBy("report_date", "query_id", "name")
         .agg(
             F.count("*").alias("accounts"),
@@ -197,19 +206,26 @@ REPORTS = (
 )
 
 
-def standard_reports(paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN) -> list[Report]:
-    """The reports for an application that pages with a given clause, and logs so many audit rows per run."""
+def standard_reports(
+    paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN, fold_names: bool = False
+) -> list[Report]:
+    """The reports for an application that pages with a given clause, and logs so many audit rows per run.
+
+    With ``fold_names``, the two that group by name also merge names that differ only in case, accents or spacing.
+    """
     scans = {audit_totals: partial(audit_totals, paging_clause=paging_clause)}
-    groups = {query_and_name_groups: partial(query_and_name_groups, rows_per_run=rows_per_run)}
+    groups = {query_and_name_groups: partial(query_and_name_groups, rows_per_run=rows_per_run, fold_names=fold_names)}
     return [
         replace(one, scan=scans.get(one.scan, one.scan), candidates=groups.get(one.candidates, one.candidates))
         for one in REPORTS
     ]
 
 
-def report_named(name: str, paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN) -> Report:
+def report_named(
+    name: str, paging_clause: str = FIRST_PAGE_CLAUSE, rows_per_run: int = ROWS_PER_RUN, fold_names: bool = False
+) -> Report:
     """The standard report of a name."""
-    reports = {report.name: report for report in standard_reports(paging_clause, rows_per_run)}
+    reports = {report.name: report for report in standard_reports(paging_clause, rows_per_run, fold_names)}
     if name not in reports:
         raise ValueError(f"there is no report {name!r}; choose from {', '.join(reports)}")
     return reports[name]

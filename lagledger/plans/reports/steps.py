@@ -19,7 +19,7 @@ from lagledger.operators.filters import counted_rows, only_saved, without_backup
 from lagledger.operators.lookups import user_names, with_caller_name, with_runner_name, with_title
 from lagledger.operators.presentation import format_times, hide_columns, present, relabel_headers
 from lagledger.operators.ranking import largest_first, top_k
-from lagledger.plans.reports.standard import audit_totals, query_and_name_groups
+from lagledger.plans.reports.standard import audit_totals, query_and_name_groups, with_group_name
 from lagledger.sources import Logs, Source
 
 
@@ -100,14 +100,19 @@ def statement_texts(spark: SparkSession, source: Source) -> DataFrame:
     return Logs(spark, source).slow_log.select("start_time", "db", decode_utf8(F.col("sql_text")).alias("query"))
 
 
-def longest_run_by_query_and_name(spark: SparkSession, source: Source) -> DataFrame:
+def longest_run_by_query_and_name(spark: SparkSession, source: Source, *, fold_names: bool = False) -> DataFrame:
     """The longest counted run of each saved query and user name, over the whole history."""
-    return _all_time_groups(Logs(spark, source)).drop("log_rows")
+    return _all_time_groups(Logs(spark, source), fold_names).drop("log_rows")
 
 
-def rows_by_query_and_name(spark: SparkSession, source: Source) -> DataFrame:
+def rows_by_query_and_name(spark: SparkSession, source: Source, *, fold_names: bool = False) -> DataFrame:
     """The counted audit rows of each saved query and user name, over the whole history."""
-    return _all_time_groups(Logs(spark, source)).drop("longest_ms")
+    return _all_time_groups(Logs(spark, source), fold_names).drop("longest_ms")
+
+
+def query_use_by_folded_name(spark: SparkSession, source: Source) -> DataFrame:
+    """The counted rows and the longest run of each saved query and user name, with all spellings of a name merged."""
+    return _all_time_groups(Logs(spark, source), fold_names=True)
 
 
 def runs_by_query(spark: SparkSession, source: Source, *, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
@@ -172,9 +177,9 @@ def presented_query_groups(spark: SparkSession, source: Source, *, link_base: st
     return present(rows, link_base, hidden="query_id")
 
 
-def _all_time_groups(logs: Logs) -> DataFrame:
+def _all_time_groups(logs: Logs, fold_names: bool) -> DataFrame:
     accounts = counted_rows(logs.query_audit).groupBy("query_id", "run_by")
     totals = accounts.agg(F.count("*").alias("log_rows"), F.max("time_to_finish").alias("longest_ms"))
-    names = with_runner_name(totals, logs).groupBy("query_id", "name")
+    names = with_group_name(totals, logs, fold_names).groupBy("query_id", "name")
     groups = names.agg(F.sum("log_rows").alias("log_rows"), F.max("longest_ms").alias("longest_ms"))
     return with_title(groups, logs).select("query_id", "title", "name", "log_rows", "longest_ms")
