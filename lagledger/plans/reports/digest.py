@@ -8,22 +8,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lagledger.defaults import AS_OF, DAY_AFTER_HISTORY, HISTORY_FIRST_DAY, LINK_BASE
+from lagledger.defaults import AS_OF, LINK_BASE
 from lagledger.files import SharedPath
 from lagledger.functions.markup import anchor, element, escape_html, join_in_order
 from lagledger.functions.numbers import ROWS_PER_RUN
 from lagledger.functions.statements import FIRST_PAGE_CLAUSE
 from lagledger.functions.urls import normalize_url
-from lagledger.operators.grids import consecutive_runs, day_grid, days_between
+from lagledger.operators.grids import day_grid
 from lagledger.operators.presentation import TABLE_END, html_rows, present, table_start
 from lagledger.plans.reports.standard import REPORTS, Report, standard_reports
 from lagledger.sinks.scratch import Output, checkpoint, materialize, output_folder
-from lagledger.sinks.tables import DayTable
 from lagledger.sources import Logs, Source
 from lagledger.sources.schemas import QUERY_AUDIT
 
 DIGEST_FILE = "digest.html"
-FINISHED_MARKER = "_FINISHED"
 
 _PAGE = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>Slow query report for {day}</title></head>'
@@ -39,6 +37,7 @@ def daily_digest(
     link_base: str = LINK_BASE,
     paging_clause: str = FIRST_PAGE_CLAUSE,
     rows_per_run: int = ROWS_PER_RUN,
+    fold_names: bool = False,
     output: Output = None,
 ) -> DataFrame:
     """Run the five reports on yesterday's logs, and write an HTML file for each and the digest page.
@@ -47,49 +46,11 @@ def daily_digest(
     failure raises and leaves the previous files as they were.
     """
     logs = Logs.of_day_before(spark, source, as_of)
-    sections = checkpoint(digest_sections(logs, link_base, standard_reports(paging_clause, rows_per_run)))
+    sections = checkpoint(digest_sections(logs, link_base, standard_reports(paging_clause, rows_per_run, fold_names)))
     write_digest_files(sections.collect(), output_folder(spark, output))
     return sections.select("report_date", "section_no", "title", "html")
 
 
-def digest_backfill(
-    spark: SparkSession,
-    source: Source,
-    *,
-    first_day: date = HISTORY_FIRST_DAY,
-    last_day: date = DAY_AFTER_HISTORY,
-    link_base: str = LINK_BASE,
-    paging_clause: str = FIRST_PAGE_CLAUSE,
-    rows_per_run: int = ROWS_PER_RUN,
-    days_per_pass: int = 92,
-    output: Output = None,
-) -> DataFrame:
-    """Store the digest of every day in a range, and return them as stored.
-
-    One pass over the logs serves up to ``days_per_pass`` days. A day is marked as finished only after its
-    digest is written in full, and a later run with the same output produces only the unmarked days. For HTML
-    files instead of a table, see ``publish_report_archive``.
-    """
-    reports = standard_reports(paging_clause, rows_per_run)
-    schema = "report_date date, report_rows bigint, html string"
-    table = DayTable(output_folder(spark, output) / "digests", schema, "report_date")
-
-    days = days_between(first_day, last_day)
-    begun = table.days().intersection(days)
-    finished = {day for day in begun if (table.day_path(day) / FINISHED_MARKER).exists()}
-    for run in consecutive_runs(set(days) - finished, days_per_pass):
-        sections = digest_sections(Logs.for_reports(spark, source, run[0], run[-1]), link_base, reports)
-        table.replace_days(
-            sections.groupBy("report_date").agg(
-                F.sum("report_rows").alias("report_rows"),
-                join_in_order(F.col("section_no"), F.col("html")).alias("html"),
-            )
-        )
-        for day in run:
-            (table.day_path(day) / FINISHED_MARKER).write_text()
-    return table.read().where(F.col("report_date").between(first_day, last_day))
-
-
 def daily_top_k(
     spark: SparkSession,
     source: Source,
@@ -99,10 +60,11 @@ def daily_top_k(
     limit: int | None = None,
     paging_clause: str = FIRST_PAGE_CLAUSE,
     rows_per_run: int = ROWS_PER_RUN,
+    fold_names: bool = False,
 ) -> DataFrame:
     """All five reports for every day of the history, or of a range, in one table. Columns a report lacks are null."""
     logs = Logs.for_reports(spark, source, first_day, last_day)
-    ranked = rank_all_reports(logs, standard_reports(paging_clause, rows_per_run), limit)
+    ranked = rank_all_reports(logs, standard_reports(paging_clause, rows_per_run, fold_names), limit)
     named = (rows.select(F.lit(report.name).alias("report"), "*") for report, rows in zip(REPORTS, ranked))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
@@ -127,7 +89,7 @@ def digest_sections(logs: Logs, link_base: str, reports: Sequence[Report] = REPO
     logs.check_all_tables()
     keep = ["report_date", "rank"]
     section_numbers = F.explode(F.sequence(F.lit(1), F.lit(len(reports))))
-    days = day_grid(logs.spark, logs.first_day, logs.last_day, "report_date")
+    days = logs.days.rows_of(day_grid(logs.spark, logs.days.first, logs.days.last, "report_date"), "report_date")
     lines = days.withColumn("section_no", section_numbers)
     table_starts = []
     for number, (report, ranked) in enumerate(zip(reports, rank_all_reports(logs, reports)), start=1):
@@ -150,6 +112,14 @@ def digest_sections(logs: Logs, link_base: str, reports: Sequence[Report] = REPO
     return sections.withColumns({"html": F.concat(heading, "table", F.lit("<br>")), "server": anchor(server, server)})
 
 
+def digest_pages(sections: DataFrame) -> DataFrame:
+    """The ``html`` of the digest page of each ``report_date`` in some :func:`digest_sections`."""
+    body = join_in_order(F.col("section_no"), F.col("html"))
+    layout = _PAGE.format(day="%s", server="%s", sections="%s")
+    page = F.format_string(layout, F.col("report_date").cast("string"), F.min("server"), body)
+    return sections.groupBy("report_date").agg(page.alias("html"))
+
+
 def write_digest_files(sections: Sequence[Row], folder: SharedPath) -> None:
     """Write one day's :func:`digest_sections` as a file per report and, last of all, the digest page."""
     sections = sorted(sections, key=lambda section: section.section_no)

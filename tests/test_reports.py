@@ -132,49 +132,18 @@ def test_a_failed_report_fails_the_digest(spark, frames, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_backfill_carries_on_with_the_unfinished_days(spark, example_logs, tmp_path, monkeypatch):
-    days = {"first_day": date(2024, 1, 13), "last_day": date(2024, 1, 16)}
-    write_text, digest_sections = SharedPath.write_text, digest.digest_sections
-    produced = []
-
-    def stop_on_the_15th(path: SharedPath, text: str = "") -> None:
-        if "2024-01-15" in str(path):
-            raise KeyboardInterrupt
-        write_text(path, text)
-
-    def note_days(logs: Logs, *arguments):
-        produced.append((logs.first_day.day, logs.last_day.day))
-        return digest_sections(logs, *arguments)
-
-    monkeypatch.setattr(digest, "digest_sections", note_days)
-    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
-        stopping.setattr(SharedPath, "write_text", stop_on_the_15th)
-        digest.digest_backfill(spark, example_logs, output=tmp_path, **days)
-    (tmp_path / "digests/report_date=2024-01-15/half-written.parquet").write_bytes(b"PAR1")
-
-    resumed = tuples(digest.digest_backfill(spark, example_logs, output=tmp_path, **days))
-    assert tuples(digest.digest_backfill(spark, example_logs, output=tmp_path, **days)) == resumed
-    assert produced == [(13, 16), (15, 16)]
-    assert [(day.day, rows, html.count("<h3>")) for day, rows, html in resumed] == [
-        (13, 0, 5),
-        (14, 4, 5),
-        (15, 22, 5),
-        (16, 4, 5),
-    ]
-
-
 def test_a_rerun_replaces_only_its_day_even_when_it_finds_no_rows(spark, frames, tmp_path):
     def rows_per_day(history) -> dict[int, int]:
         return {day.day: rows for day, rows in tuples(history.groupBy("report_date").count())}
 
     assert rows_per_day(write_report(spark, frames, output=tmp_path)) == {14: 1, 15: 3, 16: 1}
-    other_days = set(tmp_path.glob("most_active_users/report_date=2024-01-1[46]/*"))
+    other_days = {f"file://{file}" for file in tmp_path.glob("most_active_users/*/report_date=2024-01-1[46]/part*")}
 
     frames["users"] = frames["users"].limit(0)
     yesterday = Logs.of_day_before(spark, frames, date(2024, 1, 16))
     rerun = store_report(MOST_ACTIVE_USERS, yesterday, SharedPath(spark, tmp_path))
     assert rows_per_day(rerun) == {14: 1, 16: 1}
-    assert set(tmp_path.glob("most_active_users/report_date=2024-01-1[46]/*")) == other_days
+    assert set(rerun.inputFiles()) == other_days
 
 
 def test_custom_sql_gets_the_tables_the_date_and_the_standard_dressing(spark, example_logs, tmp_path):
