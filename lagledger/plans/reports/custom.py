@@ -1,7 +1,7 @@
 """Reports that an administrator writes in SQL."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
 from uuid import uuid4
@@ -13,6 +13,7 @@ from lagledger.operators.presentation import present
 from lagledger.sinks.html import write_html_table
 from lagledger.sinks.scratch import Output, checkpoint, output_folder
 from lagledger.sources import TABLES, Logs, Source
+from lagledger.sources.pruning import days_needed, stand_in
 
 # Yesterday's ad hoc queries per user. The standard reports leave these out.
 AD_HOC_QUERIES_BY_USER = """
@@ -28,6 +29,13 @@ FROM (
 JOIN users USING (user_id)
 """
 
+# The pieces of a statement in which a semicolon or the start of a comment means nothing, and all that may end one.
+_PIECE = re.compile(
+    r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|(?P<filler>--[^\n]*|/\*.*?\*/|[;\s])|\w+|.""",
+    re.DOTALL,
+)
+_READS_CLOCK = re.compile("current|curdate|now|localtime|unix_timestamp|today|yesterday|tomorrow", re.IGNORECASE)
+
 
 def run_sql(
     spark: SparkSession,
@@ -44,27 +52,46 @@ def run_sql(
 ) -> DataFrame:
     """Run a Spark SQL query as one more report, overwrite ``<name>.html`` with it and return its rows.
 
-    The query can name the source tables, and ``:as_of`` is a date parameter. With ``first_day`` or ``last_day`` the
-    logs hold only those days, and a stored log's other days are not read. The file gets the standard links, headers
-    and time formats, without the ``hidden`` columns. Without ``sql``, the report is that of yesterday's ad hoc
-    queries per user.
+    The query can name the source tables, and ``:as_of`` is a date parameter. Each log is read only for the days that
+    the query's own conditions on its start time allow. With ``first_day`` or ``last_day`` the logs hold just those
+    days instead. The file gets the standard links, headers and time formats, without the ``hidden`` columns. Without
+    ``sql``, the report is that of yesterday's ad hoc queries per user.
     """
-    logs = Logs.for_reports(spark, source, first_day, last_day) if sql else Logs.of_day_before(spark, source, as_of)
-    rows = _run_query(sql or AD_HOC_QUERIES_BY_USER, logs, as_of)
+    logs = Logs.for_reports(spark, source, first_day, last_day)
+    rows = checkpoint(plan_query(sql or AD_HOC_QUERIES_BY_USER, logs, as_of))
     write_html_table(present(rows, link_base, hidden), output_folder(spark, output) / f"{name}.html")
     return rows
 
 
-def _run_query(sql: str, logs: Logs, as_of: date) -> DataFrame:
-    """Run a query with the tables as common table expressions, so that the session's own views stay as they are."""
-    spark, definitions = logs.spark, []
+def plan_query(sql: str, logs: Logs, as_of: date) -> DataFrame:
+    """A query over the tables that it names. Unless ``logs`` has days of its own, they are those that it needs."""
+    spark, named = logs.spark, [table for table in TABLES if re.search(rf"\b{table.name}\b", sql, re.IGNORECASE)]
+    if not logs.days.is_all:
+        return _over(spark, sql, {table.name: logs.read(table) for table in named}, as_of)
+
+    unread = logs.on_days(())
+    stand_ins = {table.name: stand_in(spark, table, unread.read(table).schema) for table in named}
+    needed = days_needed(_over(spark, sql, stand_ins, as_of))
+    while True:
+        views = {table: logs.on_days(needed[table.name]) if table.name in needed else unread for table in named}
+        query = _over(spark, sql, {table.name: view.read(table) for table, view in views.items()}, as_of)
+        if not _READS_CLOCK.search(sql):
+            return query
+        # Optimizing fixes the query's reading of the clock. If midnight has passed by then, it may need other days.
+        query._jdf.queryExecution().optimizedPlan()
+        if needed == (needed := days_needed(_over(spark, sql, stand_ins, as_of))):
+            return query
+
+
+def _over(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """A query with the tables as common table expressions, so that the session's own views stay as they are."""
     with ExitStack() as views:
-        for table in TABLES:
-            if re.search(rf"\b{table.name}\b", sql, re.IGNORECASE):
-                view = f"{table.name}_{uuid4().hex}"
-                logs.read(table).createTempView(view)
-                views.callback(spark.catalog.dropTempView, view)
-                definitions.append(f"{table.name} AS (TABLE {view})")
-        query = re.sub(r"[;\s]+$", "", sql)
+        definitions = []
+        for name, rows in tables.items():
+            view = f"{name}_{uuid4().hex}"
+            rows.createTempView(view)
+            views.callback(spark.catalog.dropTempView, view)
+            definitions.append(f"{name} AS (TABLE {view})")
+        query = sql[: max((piece.end() for piece in _PIECE.finditer(sql) if not piece["filler"]), default=0)]
         statement = f"WITH {', '.join(definitions)} ({query}\n)" if definitions else query
-        return checkpoint(spark.sql(statement, args={"as_of": as_of}))
+        return spark.sql(statement, args={"as_of": as_of})
