@@ -2,10 +2,8 @@
 
 import re
 from datetime import date
-from itertools import groupby
-from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.defaults import DAY_AFTER_HISTORY, HISTORY_FIRST_DAY, LINK_BASE
@@ -13,14 +11,18 @@ from lagledger.files import SharedPath
 from lagledger.functions.numbers import ROWS_PER_RUN
 from lagledger.functions.statements import FIRST_PAGE_CLAUSE
 from lagledger.operators.grids import consecutive_runs, days_between
-from lagledger.plans.reports.digest import DIGEST_FILE, digest_sections, write_digest_files
+from lagledger.operators.presentation import TABLE_END, header, table_start
+from lagledger.plans.reports.digest import DIGEST_FILE, digest_pages, digest_sections
+from lagledger.plans.reports.rankings import DATABASE_COLUMNS, render_html_tables
 from lagledger.plans.reports.standard import REPORTS, standard_reports
-from lagledger.session import run_side_by_side
-from lagledger.sinks.scratch import Output, output_folder
+from lagledger.sinks.html import file_name, read_html_files, write_html_files
+from lagledger.sinks.scratch import Output, materialize, output_folder, short_lived_tables
 from lagledger.sources import Logs, Source
 
 INDEX_FILE = "index.html"
+DATABASES_FOLDER = "databases"
 
+_REPORT_FILES = [report.file_name for report in REPORTS]
 _INDEX = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>Slow query reports</title></head>'
     "<body><h3>Slow query reports</h3><ul>{days}</ul></body></html>"
@@ -36,6 +38,7 @@ def publish_report_archive(
     link_base: str = LINK_BASE,
     paging_clause: str = FIRST_PAGE_CLAUSE,
     rows_per_run: int = ROWS_PER_RUN,
+    fold_names: bool = False,
     days_per_pass: int = 92,
     output: Output = None,
 ) -> DataFrame:
@@ -46,16 +49,45 @@ def publish_report_archive(
     range as read back, with their ``path`` in the archive.
     """
     archive, days = output_folder(spark, output), days_between(first_day, last_day)
-    reports = standard_reports(paging_clause, rows_per_run)
+    reports = standard_reports(paging_clause, rows_per_run, fold_names)
     for run in consecutive_runs(days, days_per_pass):
-        # A day's five sections hold thirty rows at most.
-        sections = digest_sections(Logs.for_reports(spark, source, run[0], run[-1]), link_base, reports).collect()
-        by_day = [list(own) for _, own in groupby(sorted(sections), attrgetter("report_date"))]
-        run_side_by_side(spark, lambda own: write_digest_files(own, archive / str(own[0].report_date)), by_day)
+        with short_lived_tables(spark):
+            sections = materialize(digest_sections(Logs.for_reports(spark, source, run[0], run[-1]), link_base, reports))
+            path = _in_day_folder(F.element_at(F.lit(_REPORT_FILES), F.col("section_no")))
+            write_html_files(sections.select(path, F.col("table").alias("html")), archive)
+            write_html_files(digest_pages(sections).select(_in_day_folder(F.lit(DIGEST_FILE)), "html"), archive)
         _write_index(archive)
     return _read_reports(archive, days)
 
 
+def publish_database_tables(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date = HISTORY_FIRST_DAY,
+    last_day: date = DAY_AFTER_HISTORY,
+    limit: int = 5,
+    output: Output = None,
+) -> DataFrame:
+    """Write each database's slowest statements of each day as ``<output>/databases/<day>/<database>.html``.
+
+    Publishing a day again replaces its files and leaves other days alone. A file whose database no longer has
+    statements on that day is left with an empty table. Returns the days and databases that have statements, with the
+    ``path`` of their file and its ``html`` as read back.
+    """
+    folder, days = output_folder(spark, output) / DATABASES_FOLDER, list(map(str, days_between(first_day, last_day)))
+    tables = render_html_tables(spark, source, first_day=first_day, last_day=last_day, limit=limit)
+    tables = materialize(tables.select("*", _in_day_folder(F.concat(file_name(F.col("db")), F.lit(".html")))))
+    outdated = read_html_files(folder, days).join(tables, "path", "left_anti")
+    emptied = outdated.withColumn("html", F.lit(table_start(map(header, DATABASE_COLUMNS)) + TABLE_END))
+    write_html_files(tables.select("path", "html").unionByName(emptied), folder)
+    return tables.drop("html").join(read_html_files(folder, days), "path").select("report_date", "db", "path", "html")
+
+
+def _in_day_folder(name: Column) -> Column:
+    return F.concat_ws("/", "report_date", name).alias("path")
+
+
 def _write_index(archive: SharedPath) -> None:
     folders = (name for name in archive.list_names() if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", name))
     days = sorted((day for day in folders if (archive / day / DIGEST_FILE).exists()), reverse=True)
@@ -64,13 +96,10 @@ def _write_index(archive: SharedPath) -> None:
 
 
 def _read_reports(archive: SharedPath, days: list[date]) -> DataFrame:
-    names = [report.file_name for report in REPORTS]
-    reader = archive.spark.read.format("binaryFile").option("pathGlobFilter", f"{{{','.join(names)}}}")
-    path, html = F.substring_index("path", "/", -2), F.col("content").cast("string")
-    return reader.load([str(archive / str(day)) for day in days]).select(
-        F.substring_index(path, "/", 1).cast("date").alias("report_date"),
-        F.array_position(F.lit(names), F.substring_index(path, "/", -1)).cast("int").alias("section_no"),
-        path.alias("path"),
-        F.regexp_count(html, F.lit("<tr><td>")).cast("long").alias("report_rows"),
-        html.alias("html"),
+    return read_html_files(archive, list(map(str, days)), f"{{{','.join(_REPORT_FILES)}}}").select(
+        F.substring_index("path", "/", 1).cast("date").alias("report_date"),
+        F.array_position(F.lit(_REPORT_FILES), F.substring_index("path", "/", -1)).cast("int").alias("section_no"),
+        "path",
+        F.regexp_count("html", F.lit("<tr><td>")).cast("long").alias("report_rows"),
+        "html",
     )

@@ -1,15 +1,19 @@
 """HTML files."""
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.files import SharedPath
+from lagledger.files import SharedPath, TemporaryFolder
 from lagledger.operators.presentation import TABLE_END, html_rows, table_start
+from lagledger.session import run_side_by_side
 from lagledger.sinks.scratch import scratch_path, short_lived_tables
 
 _ROW_END = "</tr>"
+_LONGEST_NAME = 48
 
 
 def write_html_table(shown: DataFrame, file: SharedPath) -> None:
@@ -26,3 +30,43 @@ def write_html_table(shown: DataFrame, file: SharedPath) -> None:
         names = [name for name in folder.list_names() if name.startswith("part-")]
         names.sort(key=lambda name: [int(number) for number in re.findall("[0-9]+", name)])
         file.write_joined([table_start(shown.columns).encode(), *(folder / name for name in names), TABLE_END.encode()])
+
+
+def write_html_files(pages: DataFrame, folder: SharedPath) -> None:
+    """Write each row's ``html``, which must end in a tag, as the file at its own relative ``path`` in a folder.
+
+    The executors write the files, in a folder of drafts. Only when all are complete is each given its name, which
+    overwrites an earlier file whole. No content passes through the process that runs the job.
+    """
+    # The text writer must put something after each row, so it is left to close the last tag.
+    is_closed, unclosed = F.col("html").endswith(">"), F.left("html", F.length("html") - 1)
+    rows = pages.select("path", F.when(is_closed, unclosed).otherwise(F.raise_error("a page must end in a tag")))
+    with TemporaryFolder(folder) as working:
+        drafts = working / "drafts"
+        n_tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(n_tasks, "path").write.partitionBy("path").text(str(drafts), compression="none", lineSep=">")
+
+        def publish(name: str) -> None:
+            (draft,) = (part for part in (drafts / name).list_names() if part.startswith("part-"))
+            (drafts / name / draft).publish_as(folder / unquote(name.removeprefix("path=")))
+
+        run_side_by_side(folder.spark, publish, [name for name in drafts.list_names() if name.startswith("path=")])
+
+
+def read_html_files(folder: SharedPath, subfolders: Sequence[str], pattern: str = "*.html") -> DataFrame:
+    """The relative ``path`` and the ``html`` of the files in some subfolders. Those that don't exist are left out."""
+    present = [(folder / name).as_pattern() for name in sorted(set(subfolders).intersection(folder.list_names()))]
+    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present)
+    return files.select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string").alias("html"))
+
+
+def file_name(label: Column) -> Column:
+    """A short name of its own for each text or null, which is safe on any file system, even one that ignores case.
+
+    A plain, lower-case text is its own name. Any other is reduced to such a one, and followed by a dot and its digest.
+    """
+    plain = F.left(F.regexp_replace(F.lower(label), "[^a-z0-9_]+", "-"), F.lit(_LONGEST_NAME))
+    # Spark's readers pass over the files whose names start with a dot or an underscore.
+    visible = F.regexp_replace(plain, "^(?![a-z0-9])", "x")
+    marked = F.concat(visible, F.lit("."), F.left(F.sha2(label, 256), F.lit(32)))
+    return F.when(label == visible, label).otherwise(F.coalesce(marked, F.lit("none.null")))
