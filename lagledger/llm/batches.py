@@ -34,11 +34,14 @@ def plain_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def texts_of(documents: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, the :func:`plain_text` of ``text``, and the named columns."""
-    text = plain_text(F.col("text"))
-    quoted = (f"`{name.replace('`', '``')}`" for name in others)
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *quoted)
+def texts_of(documents: DataFrame) -> DataFrame:
+    """``doc_id``, and the :func:`plain_text` of ``text``."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text(F.col("text")).alias("text"))
+
+
+def quoted(name: str) -> Column:
+    """The column of a name, whatever characters that holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def map_batches(

@@ -1,13 +1,17 @@
 """Removal of lines that many documents share, through a sharded minimal perfect hash.
 
-Lines are known by a 128-bit hash of their key. The distinct hashes are dealt into shards, and in each shard a minimal
-perfect hash indexes three arrays: a fingerprint, the number of documents, and the document that keeps the line. A
-hash found in only one document gets no slot, as a failed probe says as much. Documents then probe those arrays; no
-line is ever shuffled or joined.
+Lines are known by a 128-bit hash of their key, and counted over the whole corpus. The hashes that enough documents
+have are dealt into shards, and in each shard a minimal perfect hash indexes three arrays: a fingerprint, the number
+of documents, and the document that keeps the line. Documents then probe those arrays where they are read; no line is
+ever shuffled or joined.
+
+Were the shards cut by hash alone, every task would need all of them. So each *region*, a stretch of an input file, has
+shards of its own, with just the hashes that occur in it. They lie in the shared folder, and a task fetches the few
+that it needs, however large the corpus is.
 """
 
 import io
-from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,28 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from lagledger.functions.numbers import quotient
 from lagledger.llm.arrays import offsets_of, row_numbers, row_sums
-from lagledger.llm.batches import Batches, map_batches, runs, steps, texts_of
+from lagledger.llm.batches import Batches, map_batches, plain_text, quoted, runs, steps
 from lagledger.llm.perfect_hash import PerfectHash
+from lagledger.llm.shared_parts import SharedParts
 from lagledger.llm.words import as_list
-from lagledger.operators.lookups import lookup
 from lagledger.sinks.scratch import materialize
 
 KEYS_PER_SHARD = 250_000
-PROBES_PER_LANE = 5_000_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A task holds at most this many shards, of about 18 bytes a key.
+CACHED_SHARDS = 16
+ROWS_PER_REGION = 100_000
+# Beyond this many, regions share their numbers. That bounds the list of regions in which one line occurs.
+MOST_REGIONS = 1 << 16
 
 _NO_ID = np.iinfo(np.int64).min
-_RESULT = "doc_id long, text string, n_lines long, n_dropped long"
 
 
 def drop_repeated_lines(
-    documents: DataFrame,
-    *,
-    min_chars: int = 20,
-    min_documents: int = 3,
-    keys_per_shard: int = KEYS_PER_SHARD,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    documents: DataFrame, *, min_chars: int = 20, min_documents: int = 3, keys_per_shard: int = KEYS_PER_SHARD
 ) -> DataFrame:
     """Remove each widely repeated line from all documents but one.
 
@@ -47,18 +49,32 @@ def drop_repeated_lines(
     all its lines, except in the largest ``doc_id`` that holds it.
 
     Returns every row with ``text`` set to its remaining lines, ``n_lines`` to their number before, and ``n_dropped``.
-    Other columns pass through. A null or empty text is one empty line. Each row counts as a document, also if it is
-    repeated; rows that share the largest id all keep the line, and a null id is the smallest.
-
-    An index of at most ``broadcast_bytes`` is sent to the documents. A larger one stays in its shards, and the
-    documents send it their hashes. The result is the same.
+    Columns of any other name pass through. A null or empty text is one empty line. Each row counts as a document, also
+    if it is repeated; rows that share the largest id all keep the line, and a null id is the smallest. An empty table
+    gives no rows. The documents are read twice, so unless they come straight from Parquet they are stored first.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    others = documents.drop("doc_id", "text", "n_lines", "n_dropped").schema
-    index = build_line_index(documents, min_chars, keys_per_shard)
-    probe = _probe_in_place if index.n_bytes <= broadcast_bytes else _probe_at_shards
-    return probe(texts_of(documents, *others.names), index, min_documents, f"{_RESULT}, {others.toDDL()}".strip(", "))
+    others = documents.drop("doc_id", "text", "n_lines", "n_dropped").columns
+    texts = _in_regions(documents, others)
+    index = build_line_index(texts, min_chars, min_documents, keys_per_shard)
+
+    def probe(batches: Batches) -> Batches:
+        shard_numbered = lru_cache(CACHED_SHARDS)(index.fetch)
+        for step in steps(batches):
+            lines = Lines(step["text"], min_chars)
+            doc_ids, regions = (step[name].to_numpy()[lines.rows] for name in ("doc_id", "region"))
+            homes = regions * index.shards_per_region + lines.hashes[:, 0] % index.shards_per_region
+            by_home, doomed = np.argsort(homes), np.zeros(len(homes), bool)
+            for start, end in runs(homes[by_home]):
+                own = by_home[start:end]
+                if shard := shard_numbered(int(homes[own[0]])):
+                    doomed[own] = shard.dooms(lines.hashes[own], doc_ids[own], min_documents)
+            yield pa.record_batch({"row": step["row"], **lines.without(doomed)})
+
+    schema = f"{texts.select('row').schema.toNullable().toDDL()}, text string, n_lines long, n_dropped long"
+    passed_on = (F.col("row")[name].alias(name) for name in others)
+    return map_batches(texts, probe, schema).select("row.doc_id", "text", "n_lines", "n_dropped", *passed_on)
 
 
 class Lines:
@@ -114,36 +130,20 @@ class Shard(NamedTuple):
         return known & (self.counts[slots] >= min_documents) & (self.keepers[slots] != doc_ids)
 
 
-@dataclass(frozen=True)
-class LineIndex:
-    """A stored index. ``shards`` has a row per filled ``shard``: its ``arrays``, and the ``n_probes`` that hit it."""
-
-    shards: DataFrame
-    n_shards: int
-    n_bytes: int
-    min_chars: int
+class LineIndex(NamedTuple):
+    """A stored index. A shard's number counts through the shards of region 0, then those of region 1, and so on."""
 
+    shards: SharedParts
+    shards_per_region: int
 
-def build_line_index(documents: DataFrame, min_chars: int, keys_per_shard: int = KEYS_PER_SHARD) -> LineIndex:
-    """Count the documents of every line key, and index the keys that have more than one."""
-    counts = _line_hashes(texts_of(documents), min_chars).groupBy("high", "low")
-    counts = counts.agg(F.count("*").alias("count"), F.max("doc_id").alias("keeper"))
-    repeated = materialize(counts.where(F.col("count") > 1))
-    n_shards = repeated.count() // keys_per_shard + 1
+    def fetch(self, number: int) -> Shard | None:
+        """A shard, or ``None`` if it has no key."""
+        stored = self.shards.fetch(number)
+        return stored and Shard.from_bytes(stored["arrays"][0].as_py())
 
-    def build(keys: pa.Table) -> pa.Table:
-        counts = keys["count"].to_numpy()
-        arrays = Shard.build(_hashes_in(keys), counts, keys["keeper"].to_numpy()).to_bytes()
-        figures = {"n_probes": [counts.sum()], "n_bytes": [len(arrays)]}
-        return pa.table({"shard": keys["shard"][:1], "arrays": [arrays], **figures})
-
-    dealt = repeated.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
-    shards = materialize(dealt.applyInArrow(build, "shard long, arrays binary, n_probes long, n_bytes long"))
-    return LineIndex(shards, n_shards, shards.agg(F.sum("n_bytes")).first()[0] or 0, min_chars)
 
-
-def _line_hashes(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The halves ``high`` and ``low`` of each text's distinct line hashes, in place of the text."""
+def build_line_index(texts: DataFrame, min_chars: int, min_documents: int, keys_per_shard: int) -> LineIndex:
+    """Count the documents of every line key, and index those that have enough in each ``region`` where they occur."""
 
     def hashes(batches: Batches) -> Batches:
         for step in steps(batches):
@@ -153,75 +153,37 @@ def _line_hashes(texts: DataFrame, min_chars: int) -> DataFrame:
                 owners = step.drop_columns("text").take(distinct["row"])
                 yield owners.append_column("high", distinct["high"]).append_column("low", distinct["low"])
 
-    texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-    return map_batches(texts, hashes, f"{texts.drop('text').schema.toDDL()}, high long, low long")
-
-
-def _hashes_in(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows["high"].to_numpy(), rows["low"].to_numpy()])
-
-
-def _rewritten(step: pa.RecordBatch, lines: Lines, doomed: np.ndarray) -> pa.RecordBatch:
-    others = dict(zip(step.column_names[2:], step.columns[2:]))
-    return pa.record_batch({"doc_id": step["doc_id"], **lines.without(doomed), **others})
-
-
-def _probe_in_place(texts: DataFrame, index: LineIndex, min_documents: int, schema: str) -> DataFrame:
-    arrays = texts.sparkSession.sparkContext.broadcast(dict(index.shards.select("shard", "arrays").collect()))
-    n_shards, min_chars = index.n_shards, index.min_chars
-
-    def probe(batches: Batches) -> Batches:
-        shards = {number: Shard.from_bytes(content) for number, content in arrays.value.items()}
-        for step in steps(batches):
-            lines = Lines(step["text"], min_chars)
-            doc_ids = step["doc_id"].fill_null(_NO_ID).to_numpy()[lines.rows]
-            homes, doomed = lines.hashes[:, 0] % n_shards, np.zeros(len(doc_ids), bool)
-            for number, shard in shards.items():
-                own = np.flatnonzero(homes == number)
-                doomed[own] = shard.dooms(lines.hashes[own], doc_ids[own], min_documents)
-            yield _rewritten(step, lines, doomed)
-
-    return map_batches(texts, probe, schema)
-
-
-def _probe_at_shards(texts: DataFrame, index: LineIndex, min_documents: int, schema: str) -> DataFrame:
-    min_chars = index.min_chars
-
-    def rewrite(batches: Batches) -> Batches:
-        for step in steps(batches):
-            lines = Lines(step["text"], min_chars)
-            verdicts = [set(fingerprints or ()) for fingerprints in step.columns[-1].to_pylist()]
-            doomed = [low in verdicts[row] for row, low in zip(lines.rows.tolist(), lines.hashes[:, 1].tolist())]
-            yield _rewritten(step.remove_column(step.num_columns - 1), lines, np.array(doomed, bool))
-
-    # The digest tells apart rows that share an id, so that no verdict is longer than its own text.
-    asking = _line_hashes(texts.select("doc_id", "text", F.xxhash64("text").alias("digest")), min_chars)
-    verdicts = _doomed_hashes(asking, index, min_documents).groupBy("doc_id", "digest").agg(F.collect_set("low"))
-    doc_id, digest, fingerprints = (verdicts[name] for name in verdicts.columns)
-    own = (F.coalesce(texts["doc_id"], F.lit(_NO_ID)) == doc_id) & (F.xxhash64(texts["text"]) == digest)
-    return map_batches(texts.join(verdicts, own, "left").select(texts["*"], fingerprints), rewrite, schema)
-
-
-def _doomed_hashes(probes: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:
-    """Stream probes past the arrays of their shards. A shard with a very common line is copied into several lanes."""
-
-    def answer(batches: Batches) -> Batches:
-        loaded, shard = None, None
-        for batch in batches:
-            for start, end in runs(batch["shard"].to_numpy()):
-                run, number = batch.slice(start, end - start), batch["shard"][start].as_py()
-                if run["arrays"][0].is_valid:
-                    loaded, shard = number, Shard.from_bytes(run["arrays"][0].as_py())
-                if number == loaded:
-                    asked = run.filter(run["arrays"].is_null())
-                    doomed = shard.dooms(_hashes_in(asked), asked["doc_id"].to_numpy(), min_documents)
-                    yield asked.select(["doc_id", "digest", "low"]).filter(doomed)
-
-    shards = index.shards.withColumn("lanes", F.ceil(F.col("n_probes") / PROBES_PER_LANE))
-    busy = materialize(shards.where(F.col("lanes") > 1).select("shard", "lanes"))
-    copies = shards.select("shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "arrays")
-    routed = lookup(probes.withColumn("shard", F.pmod("high", F.lit(index.n_shards))), busy, ["shard"], "left")
-    routed = routed.withColumn("lane", F.pmod(F.xxhash64("doc_id", "digest"), F.coalesce("lanes", F.lit(1))))
-    both = routed.drop("lanes").unionByName(copies, allowMissingColumns=True)
-    arrays_first = both.repartition("shard", "lane").sortWithinPartitions("shard", F.col("arrays").isNull())
-    return map_batches(arrays_first, answer, "doc_id long, digest long, low long")
+    def build(keys: pa.Table) -> pa.Table:
+        high, low, counts, keepers = (keys[name].to_numpy() for name in ("high", "low", "count", "keeper"))
+        arrays = Shard.build(np.column_stack([high, low]), counts, keepers).to_bytes()
+        return pa.table({"part": keys["part"][:1], "arrays": [arrays]})
+
+    lines = map_batches(texts.select("doc_id", "region", "text"), hashes, "doc_id long, region long, high long, low long")
+    counts = lines.groupBy("high", "low").agg(
+        F.count("*").alias("count"), F.max("doc_id").alias("keeper"), F.collect_set("region").alias("region")
+    )
+    repeated = materialize(counts.where(F.col("count") >= min_documents).withColumn("region", F.explode("region")))
+    (most_keys,) = repeated.groupBy("region").agg(F.count("*").alias("n_keys")).agg(F.max("n_keys")).first()
+    n_shards = (most_keys or 0) // keys_per_shard + 1
+    dealt = repeated.withColumn("part", F.col("region") * n_shards + F.pmod("high", F.lit(n_shards))).groupBy("part")
+    return LineIndex(SharedParts(dealt.applyInArrow(build, "part long, arrays binary")), n_shards)
+
+
+def _in_regions(documents: DataFrame, others: list[str]) -> DataFrame:
+    """Each ``text`` with its ``region``, a ``doc_id`` that is never null, and the ``row`` to be passed on."""
+    stored = documents if _is_parquet_scan(documents) else materialize(documents)
+    place, doc_id = stored.metadataColumn("_metadata"), F.col("doc_id").cast("long").alias("doc_id")
+    stretch = F.xxhash64(place["file_path"], quotient(place["row_index"], ROWS_PER_REGION))
+    return stored.select(
+        F.struct(doc_id, *map(quoted, others)).alias("row"),
+        F.coalesce(doc_id, F.lit(_NO_ID)).alias("doc_id"),
+        F.pmod(stretch, F.lit(MOST_REGIONS)).alias("region"),
+        plain_text(F.col("text")).alias("text"),
+    )
+
+
+def _is_parquet_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"

@@ -1,19 +1,20 @@
-"""Repeated lines, against brute force and by either way of probing."""
+"""Repeated lines, against brute force."""
 
 import random
+import re
 import string
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lagledger.llm import line_dedup
+from lagledger.llm import line_dedup, shared_parts
 from lagledger.llm.line_dedup import drop_repeated_lines
 from lagledger.llm.perfect_hash import PerfectHash
 from lagledger.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_TEXTS, assert_meets_definition, documents, prose
-
-BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [10**6, -1], ids=["in place", "at shards"])
+from tests.support import executed_plan
 
 
 def brute_force(rows) -> Counter:
@@ -42,9 +43,11 @@ def test_the_hash_is_minimal_perfect_and_small(n_keys):
     assert perfect_hash.bits.nbytes * 8 <= 4 * n_keys + 512
 
 
-@BOTH_WAYS
-def test_odd_rows_match_brute_force(spark, spread_out, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_LANE", 40)
+@pytest.mark.parametrize("arrow_has_the_file_system", [True, False])
+def test_odd_rows_match_brute_force_over_many_shards(spark, spread_out, monkeypatch, arrow_has_the_file_system):
+    monkeypatch.setattr(shared_parts, "_arrow_can_open", lambda uri: arrow_has_the_file_system)
+    for name, value in {"ROWS_PER_REGION": 10, "MOST_REGIONS": 7, "CACHED_SHARDS": 2}.items():
+        monkeypatch.setattr(line_dedup, name, value)
     chance = random.Random(3)
     pool = [*(prose(seed, 2 + seed % 5) for seed in range(250)), "", "é" * 19, "é" * 20, "É" * 20, "x" * 70_000]
     spellings = [str, str.upper, " {}\r".format, "\xa0{}".format]
@@ -55,17 +58,26 @@ def test_odd_rows_match_brute_force(spark, spread_out, monkeypatch, broadcast_by
     banner = "A banner that is on very many pages"
     rows = list(enumerate([*ODD_TEXTS, banner, *texts, *(f"{banner}\n{text}\n{banner}\n" for text in texts[:50])]))
     rows += [rows[20], rows[-1], (20, texts[0]), (None, texts[1]), *[(None, "only in rows without an id")] * 3]
-    kept = drop_repeated_lines(documents(spark, rows), keys_per_shard=16, broadcast_bytes=broadcast_bytes).collect()
+    kept = drop_repeated_lines(documents(spark, rows), keys_per_shard=16).collect()
     assert Counter(tuple(row[:4]) for row in kept) == brute_force(rows)
     assert {(row.shard, row.digest, row.low) for row in kept} == {("extra",) * 3}
 
 
-@BOTH_WAYS
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "a line that is long but not repeated")]])
-def test_nothing_repeated_leaves_all_lines(spark, rows, broadcast_bytes):
-    kept = drop_repeated_lines(documents(spark, rows), broadcast_bytes=broadcast_bytes).collect()
+def test_nothing_repeated_leaves_all_lines(spark, rows):
+    kept = drop_repeated_lines(documents(spark, rows)).collect()
     assert Counter(tuple(row[:4]) for row in kept) == brute_force(rows)
 
 
+def test_stored_documents_are_probed_where_they_lie_whatever_their_columns_are_called(spark, spread_out, tmp_path):
+    rows = [(n, f"{prose(n % 5, 9)}\n{prose(n + 9, 9)}") for n in range(40)]
+    odd_names = ["row", "region", "_metadata", "a.`b"]
+    documents(spark, rows).withColumns(dict.fromkeys(odd_names, F.lit(7))).write.parquet(str(tmp_path / "documents"))
+    kept = drop_repeated_lines(spark.read.parquet(str(tmp_path / "documents")).where("doc_id > 0"))
+    assert not re.search("Exchange|Join", executed_plan(kept)) and str(tmp_path) in kept.inputFiles()[0]
+    assert Counter(tuple(row[:4]) for row in kept.collect()) == brute_force(rows[1:])
+    assert (kept.columns[-4:], kept.first()[-4:]) == (odd_names, (7, 7, 7, 7))
+
+
 def test_the_job_meets_its_definition(spark, data_dir):
     assert_meets_definition(deduplicated_lines(spark, data_dir / "sf0.01"), "deduplicated_lines", data_dir / "sf0.01")
