@@ -1,19 +1,25 @@
 """Exact top-k search by inner product.
 
-Queries are dealt into blocks and candidates into shards, both of bounded size, and each block meets each shard in a
-task. There the scores come from matrix products, a tile at a time, and only each query's best of a tile are kept.
-The lists of the shards are then merged in a tree. Nothing is broadcast, so the queries may be any number.
+The queries are dealt into blocks of bounded size in the shared folder. The candidates stay where they are read: a task
+holds a shard of them, and fetches the blocks in turn. The scores come from matrix products, a tile at a time, and only
+each query's best of a tile are kept. Just those lists are shuffled, to be merged in a tree. Nothing is broadcast and
+no vector is copied through a shuffle, so the queries may be any number.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.llm.batches import prepare_workers
+from lagledger.functions.numbers import quotient
+from lagledger.llm.batches import Batches, map_batches
+from lagledger.llm.shared_parts import SharedParts
+from lagledger.operators.sieve import Sieve
 
-BLOCK_ROWS = 16_384
+BLOCK_BYTES, SHARD_BYTES = 8 * 1024 * 1024, 48 * 1024 * 1024
 TILE_QUERIES, TILE_CANDIDATES = 256, 4096
 LISTS_PER_MERGE = 32
 
@@ -32,7 +38,8 @@ def top_k_neighbours(
     k: int = 10,
     *,
     skip_own_id: bool = True,
-    block_rows: int = BLOCK_ROWS,
+    block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
     lists_per_merge: int = LISTS_PER_MERGE,
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all of them if there are fewer.
@@ -42,48 +49,68 @@ def top_k_neighbours(
 
     Rows with a null id, a null vector or a null component take no part. A shorter vector counts as padded with
     zeros. Of rows that share an id, only the smallest vector is used. Scores are exact, and one that a 64-bit
-    integer cannot hold fails the job.
+    integer cannot hold fails the job. If either table is empty, there are no rows.
     """
-    if k < 1 or block_rows < 1 or lists_per_merge < 2:
-        raise ValueError("k and block_rows must be positive, and lists_per_merge at least 2")
-    prepare_workers(queries.sparkSession)
-    n_blocks, n_shards = (rows.count() // block_rows + 1 for rows in (queries, candidates))
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        query_ids, query_vectors = _matrix(block)
-        ids, scores = _search_shard(query_ids, query_vectors, *_matrix(shard), k, skip_own_id)
-        found = scores != _NO_SCORE
-        # With the score negated, the natural order of the entries is the order of the result.
-        entries = pa.StructArray.from_arrays([-scores[found], ids[found]], ["cost", "vec_id"])
-        best = pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()), entries)
-        return pa.table({"query_id": query_ids, "shard": block["shard"][: len(query_ids)], "best": best})
-
-    blocks = _dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
-    shards = _dealt(candidates, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    schema = "query_id long, shard long, best array<struct<cost: long, vec_id: long>>"
-    lists = blocks.cogroup(shards).applyInArrow(search, schema)
-    while n_shards > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
-        lists = lists.groupBy("query_id", F.floor(F.col("shard") / lists_per_merge).alias("shard")).agg(merged)
-        n_shards = -(-n_shards // lists_per_merge)
-    entries = lists.select("query_id", F.posexplode(F.sort_array("best")).alias("place", "entry"))
+    if min(k, block_bytes, shard_bytes) < 1 or lists_per_merge < 2:
+        raise ValueError("k, block_bytes and shard_bytes must be positive, and lists_per_merge at least 2")
+    queries = _usable(queries)
+    n_blocks = 8 * (queries.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_bytes + 1
+    blocks = SharedParts(queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).repartition("part"))
+
+    def search(batches: Batches) -> Batches:
+        for shard in _shards(batches, shard_bytes):
+            for query_ids, query_vectors in map(_matrix, filter(None, map(blocks.fetch, range(n_blocks)))):
+                ids, scores = _search_shard(query_ids, query_vectors, *shard, k, skip_own_id)
+                found = scores != _NO_SCORE
+                # With the score negated, the natural order of the entries is the order of the result.
+                entries = pa.StructArray.from_arrays([-scores[found], ids[found]], ["cost", "vec_id"])
+                best = pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()), entries)
+                yield pa.record_batch({"query_id": query_ids, "best": best})
+
+    lists = map_batches(_once_per_id(candidates), search, "query_id long, best array<struct<cost: long, vec_id: long>>")
+    lists = lists.withColumn("branch", F.spark_partition_id())
+    (last_branch,) = candidates.select(F.spark_partition_id().alias("branch")).agg(F.max("branch")).first()
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    while last_branch := (last_branch or 0) // lists_per_merge:
+        lists = lists.groupBy("query_id", quotient(F.col("branch"), lists_per_merge).alias("branch")).agg(merged)
+    entries = lists.groupBy("query_id").agg(merged).select("query_id", F.posexplode("best").alias("place", "entry"))
     rank, score = F.col("place") + 1, -F.col("entry.cost")
     return entries.select("query_id", rank.alias("rank"), "entry.vec_id", score.alias("score"))
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Deal the usable rows into ``n_own`` parts, and copy each for every part of the other side."""
+def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    dealt = usable.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1))))
+    return vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+
+
+def _once_per_id(candidates: DataFrame) -> DataFrame:
+    """The smallest usable vector of each id. Only the vectors of ids that may be repeated are shuffled."""
+    counts = candidates.groupBy(F.col("vec_id").cast("long").alias("vec_id")).count()
+    repeated, usable = Sieve(counts.where(F.col("count") > 1), "vec_id"), _usable(candidates)
+    smallest = repeated.passing(usable, "vec_id").groupBy("vec_id").agg(F.min("vector"))
+    return repeated.stopped(usable, "vec_id").union(smallest)
+
+
+def _shards(batches: Batches, shard_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's candidates as matrices. They are held in the narrowest integers that fit, so that few are needed."""
+    held, size = [], 0
+    for batch in batches:
+        largest = np.abs(pc.list_flatten(batch["vector"]).to_numpy(), dtype=float).max(initial=0)
+        narrow = pa.int16() if largest < 2**15 else pa.int32() if largest < 2**31 else pa.int64()
+        held.append(pa.table({"vec_id": np.array(batch["vec_id"]), "vector": batch["vector"].cast(pa.large_list(narrow))}))
+        if (size := size + held[-1].nbytes) >= shard_bytes:
+            yield _matrix(pa.concat_tables(held, promote_options="permissive"))
+            held, size = [], 0
+    if held:
+        yield _matrix(pa.concat_tables(held, promote_options="permissive"))
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and their vectors as the rows of a matrix."""
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
-    vectors = np.zeros((len(ids), lengths.max(initial=0)), np.int64)
-    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+    components = pc.list_flatten(rows["vector"]).to_numpy()
+    vectors = np.zeros((len(ids), lengths.max(initial=0)), components.dtype)
+    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = components
     distinct, first = np.unique(ids, return_index=True)
     if len(distinct) < len(ids):
         order = np.lexsort([*vectors.T[::-1], ids])

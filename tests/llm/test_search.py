@@ -1,6 +1,7 @@
 """Exact search against brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lagledger.llm.queries import nearest_embeddings
 from lagledger.llm.search import TILE_CANDIDATES, TILE_QUERIES, quantize, top_k_neighbours
 from tests.llm.corpora import assert_meets_definition
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 def vectors(spark, rows):
@@ -33,7 +34,7 @@ def test_odd_rows_over_many_shards_match_brute_force(spark, spread_out, k):
     usable |= {key: [2, 2, 2] for key in range(100, 140)} | {150: [2**30 + 1, 3], 151: [2**31 + 1, -(2**30), 1]}
     unusable = [(None, [1]), (200, None), (201, [1, None]), (100, [2, 2, 2]), (101, [9, 9, 9])]
     rows = vectors(spark, [*usable.items(), *unusable])
-    found = top_k_neighbours(rows, rows, k, block_rows=20, lists_per_merge=2)
+    found = top_k_neighbours(rows, rows, k, block_bytes=600, shard_bytes=200, lists_per_merge=2)
     assert tuples(found) == brute_force(usable, usable, k)
 
 
@@ -45,6 +46,13 @@ def test_ties_are_broken_across_tiles(spark):
     assert tuples(found) == brute_force(queries, candidates, 10)
 
 
+def test_candidates_reach_the_search_without_a_shuffle_however_many_blocks_there_are(spark):
+    rows = vectors(spark, ((key, [key, 1]) for key in range(50)))
+    for block_bytes in (100, 10**6):
+        below_search = executed_plan(top_k_neighbours(rows, rows, block_bytes=block_bytes)).partition("MapInArrow")[2]
+        assert below_search and not re.search("Exchange hash|Generate", below_search)
+
+
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     one, none = vectors(spark, [(1, [3])]), vectors(spark, [])
     assert [top_k_neighbours(*sides).count() for sides in [(one, none), (none, one), (one, one)]] == [0, 0, 0]
