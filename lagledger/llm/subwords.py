@@ -19,12 +19,14 @@ BUCKETS = 1 << 22
 SHORTEST, LONGEST = 3, 8
 
 DIMENSIONS = 8
-TRAINING_STEPS, EXAMPLES_PER_CLASS_AND_STEP = 1000, 64
+TRAINING_STEPS = 100
 # An n-gram is about a thousandth of a text, so its vector must grow far larger than the output layer.
-VECTOR_RATE, LAYER_RATE = 30.0, 0.02
-# With fewer examples the vectors learn more slowly in proportion, so that they don't fit chance.
-EXAMPLES_FOR_FULL_RATE = 7500
+VECTOR_RATE, LAYER_RATE, BIAS_RATE = 1000.0, 0.005, 0.2
+# The shape of the curve along which trust in an n-gram rises from 0 to 1 with its chi-square against the labels.
+TRUST_SCALE, TRUST_POWER = 10.0, 8
+SLOWEST_PACE = 1e-4
 
+_WORDS_AT_ONCE = 1 << 14
 _CHARACTERS_AT_ONCE = 1 << 16
 _PUNCTUATION = f"{string.punctuation}«»“”„‘’¿¡…"
 
@@ -54,15 +56,18 @@ class Subwords:
         return per_text(np.concatenate(sums)) / per_text(self._fits.sum(axis=1)).clip(min=1)
 
     def bags(self) -> "Bags":
-        """Each text's distinct buckets, and their shares of its n-grams."""
+        """The texts as bags of all their n-grams."""
         buckets = np.concatenate([buckets[fits] for buckets, fits in self._stretches()])
-        lengths = row_sums(self._fits.sum(axis=1), self._offsets)
-        starts, items, shares = offsets_of(lengths), [], []
+        present = np.zeros(BUCKETS, bool)
+        present[buckets] = True
+        lengths, words, shares = row_sums(self._fits.sum(axis=1), self._offsets), [], []
         for codes in rows_of(self._codes, self._word_offsets):
-            own, counts = np.unique(buckets[positions_of(starts[codes], lengths[codes])], return_counts=True)
-            items.append(own)
-            shares.append((counts / counts.sum()).astype(np.float32))
-        return Bags(np.concatenate(items), np.concatenate(shares), offsets_of(list(map(len, items))))
+            own, counts = np.unique(codes, return_counts=True)
+            words.append(own)
+            shares.append(counts / max(counts @ lengths[own], 1))
+        items = (np.cumsum(present, dtype=np.int32) - 1)[buckets]
+        texts = np.concatenate(words), np.concatenate(shares), offsets_of(list(map(len, words)))
+        return Bags(np.flatnonzero(present), items, offsets_of(lengths), *texts)
 
     def _stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The bucket of the n-gram of each length that starts at each character, and whether it fits in its word."""
@@ -76,68 +81,137 @@ class Subwords:
 
 
 class Bags(NamedTuple):
-    """Texts as rows of ``items`` with their ``shares``, end to end."""
+    """Texts as bags of n-grams, in two steps so that a word's n-grams are held once however many texts have it.
 
+    A word is a row of ``items``, which are positions in ``buckets``. A text is a row of ``words``, each with the share
+    of the text's n-grams that one n-gram of that word stands for.
+    """
+
+    buckets: np.ndarray
     items: np.ndarray
+    word_offsets: np.ndarray
+    words: np.ndarray
     shares: np.ndarray
-    offsets: np.ndarray
+    text_offsets: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Bags":
-        lengths = np.diff(self.offsets)[rows]
-        positions = positions_of(self.offsets[rows], lengths)
-        return Bags(self.items[positions], self.shares[positions], offsets_of(lengths))
+    def averages(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the mean over its n-grams of a value per bucket."""
+        by_word = np.concatenate([row_sums(values[items], offsets) for _, items, offsets in self._some_words()])
+        return row_sums(by_word[self.words] * self.shares, self.text_offsets)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """The transpose of :meth:`averages`: for each bucket, the sum of its shares of a value per text."""
+        shared = np.repeat(values, np.diff(self.text_offsets)) * self.shares
+        by_word, sums = np.bincount(self.words, shared, len(self.word_offsets) - 1), np.zeros(len(self.buckets))
+        for words, items, offsets in self._some_words():
+            np.add.at(sums, items, np.repeat(by_word[words], np.diff(offsets)))
+        return sums
+
+    def texts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's distinct items, and their shares of its n-grams."""
+        lengths = np.diff(self.word_offsets)
+        for words, shares in zip(rows_of(self.words, self.text_offsets), rows_of(self.shares, self.text_offsets)):
+            items = self.items[positions_of(self.word_offsets[words], lengths[words])]
+            distinct, places = np.unique(items, return_inverse=True)
+            yield distinct, np.bincount(places, np.repeat(shares, lengths[words]))
+
+    def _some_words(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for first in range(0, len(self.word_offsets), _WORDS_AT_ONCE):
+            offsets = self.word_offsets[first : first + _WORDS_AT_ONCE + 1]
+            yield slice(first, first + _WORDS_AT_ONCE), self.items[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+class Scorer(NamedTuple):
+    """A model with its output layer applied to the vectors in advance, which averaging allows as both are linear."""
+
+    evidence: np.ndarray
+    log_odds: float
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of class 1 for each text."""
+        return _second_share(Subwords(texts).averages(self.evidence) + self.log_odds)
 
 
 class SubwordModel(NamedTuple):
-    """A vector for each of ``buckets``, and the softmax over two classes. All other buckets have the zero vector."""
+    """A vector for each of ``buckets``, and the softmax over two classes. No example had any other bucket."""
 
     buckets: np.ndarray
     vectors: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of class 1 for each text."""
-        # Averaging and the output layer are both linear, so the layer can be applied to the vectors first.
+    @property
+    def direction(self) -> np.ndarray:
+        """Where a text's mean vector must move to favour class 1. With two classes nothing else in it matters."""
+        return self.weights[:, 1] - self.weights[:, 0]
+
+    def scorer(self) -> Scorer:
+        """The model in a form of fixed size: four bytes for each of the ``BUCKETS``."""
         evidence = np.zeros(BUCKETS, np.float32)
-        evidence[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
-        log_odds = Subwords(texts).averages(evidence) + self.bias[1] - self.bias[0]
-        return np.exp(-np.logaddexp(0, -log_odds))
+        evidence[self.buckets] = self.vectors @ self.direction
+        return Scorer(evidence, self.bias[1] - self.bias[0])
+
+    def gradients(self, bags: Bags, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradients of the cross-entropy, with both classes weighing the same, by vectors, weights and bias.
+
+        That of each vector is a multiple of ``direction``, and only the factor is returned.
+        """
+        log_odds = bags.averages(self.vectors @ self.direction) + self.bias[1] - self.bias[0]
+        errors = (_second_share(log_odds) - labels) / (2 * np.bincount(labels)[labels])
+        factors, signs = bags.spread(errors).astype(self.vectors.dtype), np.array([-1, 1])
+        return factors, np.outer(factors @ self.vectors, signs), errors.sum() * signs
 
 
-def fit_model(bags: Bags, labels: np.ndarray, buckets: np.ndarray, rates: np.ndarray, seed: int = 0) -> SubwordModel:
-    """Learn the vectors and the softmax together, by Adam on the cross-entropy of class-balanced minibatches.
+def fit_model(bags: Bags, labels: np.ndarray, seed: int = 0) -> SubwordModel:
+    """Learn a vector for every bucket of the examples together with the softmax, by Adam on all examples at once.
 
-    The items of ``bags`` are positions in ``buckets``, and ``rates`` scales the learning rate of each.
+    The rule is the same for any number of examples. Both classes must occur.
     """
-    chance = np.random.default_rng(seed)
-    vectors, weights, bias = np.zeros((len(buckets), DIMENSIONS)), chance.normal(size=(DIMENSIONS, 2)), np.zeros(2)
-    vector_rates = VECTOR_RATE * min(len(labels) / EXAMPLES_FOR_FULL_RATE, 1) * rates[:, None]
-    optimisers = [_Adam(vectors, vector_rates), _Adam(weights, LAYER_RATE), _Adam(bias, LAYER_RATE)]
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+    weights = np.random.default_rng(seed).normal(size=(DIMENSIONS, 2)).astype(np.float32)
+    vectors, bias = np.zeros((len(bags.buckets), DIMENSIONS), np.float32, order="F"), np.zeros(2)
+    model = SubwordModel(bags.buckets, vectors, weights, bias)
+    optimisers = [_Adam(VECTOR_RATE * _paces(bags, labels)), _Adam(LAYER_RATE), _Adam(BIAS_RATE)]
     for _ in range(TRAINING_STEPS):
-        rows = np.concatenate([chance.choice(members, EXAMPLES_PER_CLASS_AND_STEP) for members in classes])
-        batch = bags.take(rows)
-        hidden = row_sums(vectors[batch.items] * batch.shares[:, None], batch.offsets)
-        logits = hidden @ weights + bias
-        errors = (np.exp(logits - np.logaddexp(*logits.T)[:, None]) - np.eye(2)[labels[rows]]) / len(rows)
-        spread = errors[row_numbers(batch.offsets)] * batch.shares[:, None]
-        by_item = np.column_stack([np.bincount(batch.items, column, len(buckets)) for column in spread.T])
-        for optimiser, gradient in zip(optimisers, (by_item @ weights.T, hidden.T @ errors, errors.sum(axis=0))):
-            optimiser.step(gradient)
-    return SubwordModel(buckets, vectors.astype(np.float32), weights, bias)
+        lengths, weights_step, bias_step = map(_Adam.step, optimisers, model.gradients(bags, labels))
+        for column, share in zip(vectors.T, model.direction / (model.direction @ model.direction)):
+            column -= lengths * share
+        weights -= weights_step
+        bias -= bias_step
+    return model
+
+
+def _paces(bags: Bags, labels: np.ndarray) -> np.ndarray:
+    """How fast each bucket's vector learns, up to 1: the faster the more one-sided it is, and the surer that is.
+
+    At one pace for all, the many n-grams that occur in just a few examples would learn those by heart. A bucket's
+    weight in a text is the square root of its share there, which keeps very short texts from dominating.
+    """
+    sums, squares, sizes = np.zeros((2, len(bags.buckets))), np.zeros(len(bags.buckets)), np.bincount(labels)
+    for label, (items, shares) in zip(labels, bags.texts()):
+        sums[label, items] += np.sqrt(shares)
+        squares[items] += shares
+    total, n, (first, second) = sums.sum(axis=0), len(labels), sums / sizes[:, None]
+    chi_square = (second - first) ** 2 / ((squares / n - (total / n) ** 2).clip(min=1e-18) * (1 / sizes).sum())
+    one_more_text = squares / total / n
+    one_sidedness = np.log((second + one_more_text) / (first + one_more_text)) ** 2
+    paces = one_sidedness * (chi_square / (chi_square + TRUST_SCALE)) ** TRUST_POWER
+    return (paces / paces.max(initial=1e-18)).clip(min=SLOWEST_PACE).astype(np.float32)
+
+
+def _second_share(log_odds: np.ndarray) -> np.ndarray:
+    """The softmax's second value, given how far its second logit exceeds the first."""
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 class _Adam:
-    """Updates an array in place, at a rate that falls to zero over the training steps."""
+    """Turns gradients into steps, at a rate that falls to zero over the training steps."""
 
-    def __init__(self, values: np.ndarray, rate: float | np.ndarray):
-        self._values, self._rate, self._steps = values, rate, 0
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+    def __init__(self, rate: float | np.ndarray):
+        self._rate, self._steps, self._mean, self._square = rate, 0, 0.0, 0.0
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, gradient: np.ndarray) -> np.ndarray:
         self._steps += 1
         self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.001 * (gradient**2 - self._square)
-        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.999**self._steps)
-        self._values -= self._rate * (1 - self._steps / TRAINING_STEPS) * mean / (np.sqrt(square) + 1e-12)
+        self._square += 0.01 * (gradient**2 - self._square)
+        scale = (1 - self._steps / TRAINING_STEPS) * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        return scale * self._rate * self._mean / (np.sqrt(self._square) + 1e-14)

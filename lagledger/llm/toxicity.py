@@ -4,129 +4,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagledger.llm.arrays import offsets_of, row_numbers, row_sums
-from lagledger.llm.batches import Batches, map_batches, plain_text, prepare_workers, steps, texts_of
-from lagledger.llm.subwords import BUCKETS, DIMENSIONS, Bags, SubwordModel, Subwords, fit_model
+from lagledger.llm.batches import plain_text, prepare_workers, steps, texts_of
+from lagledger.llm.subwords import DIMENSIONS, SubwordModel, Subwords, fit_model
 from lagledger.sinks.scratch import materialize
 
-# The chi-square that an n-gram unrelated to the labels exceeds once in ten thousand times.
-SIGNIFICANT = 15.1
-
-# Weights are whole numbers up to this, so that their sums don't depend on the order of adding.
-_WEIGHT_STEPS = 4096
-# Bags take about a hundred times the bytes of their texts.
-_BAG_STEP_BYTES = 256 * 1024
-
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    examples_per_class: int = 10_000,
-    max_subwords: int = 20_000,
-    max_bag_items: int = 8_000_000,
+    documents: DataFrame, labels: DataFrame, *, examples_per_class: int = 10_000, bytes_per_class: int = 6_000_000
 ) -> SubwordModel:
     """Fit a subword-bag classifier to ``labels``, which has a ``doc_id`` and ``toxic``, 0 or 1.
 
-    Training uses a bounded sample: the first ``examples_per_class`` labelled ids of each class in a hashed order.
-    Spark sums their n-grams by class, and up to ``max_subwords`` of those that are related to the label get a
-    vector. The examples' bags of those n-grams are then fitted in NumPy, as many whole examples as
-    ``max_bag_items`` allows, at eight bytes an item.
+    Training uses a bounded sample of whole texts: those of each class in a hashed order, up to ``examples_per_class``
+    of them and ``bytes_per_class`` in all. Every hashed n-gram in them gets a vector.
 
     Labels that are null, or whose document is missing, are ignored. An id labelled both ways is toxic, and copies
-    of a text count once. If the labels teach nothing, every text gets the smoothed share of toxic examples; that
-    is 1/3 when there are none at all.
+    of a text count once. If a class has no example, every text gets the smoothed share of toxic ones; that is 1/3
+    when either table is empty.
     """
-    examples = _examples(documents, labels, examples_per_class)
-    class_sizes = np.array(examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
-    buckets, rates = _telling_buckets(examples, class_sizes, max_subwords)
-    bags, bag_labels = _collect_bags(examples, buckets, max_bag_items)
-    if len(buckets) and len(set(bag_labels)) == 2:
-        return fit_model(bags, bag_labels, buckets, rates)
-    return SubwordModel(buckets[:0], np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.log(class_sizes + [2, 1]))
+    examples = _examples(documents, labels, examples_per_class, bytes_per_class)
+    classes = examples["label"].to_numpy()
+    if (sizes := np.bincount(classes, minlength=2)).all():
+        return fit_model(Subwords(examples["text"].combine_chunks()).bags(), classes)
+    return SubwordModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.log(sizes + [2, 1]))
 
 
 def toxicity_score(spark: SparkSession, model: SubwordModel, text: Column) -> Column:
-    """The chance, from 0 to 1, that a whole text is toxic. A null or empty one scores like one of unknown words."""
+    """The chance, from 0 to 1, that a whole text is toxic. A null or empty one scores like one of unknown words.
+
+    A text is an average, so clean words dilute toxic ones. A passage that is caught in a text of the examples' length
+    is mostly missed in one ten times as long.
+    """
     prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(model)
+    scorer = spark.sparkContext.broadcast(model.scorer())
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for step in steps(pa.record_batch({"text": texts}) for texts in batches):
-            yield pa.array(shared.value.probabilities(step["text"]))
+            yield pa.array(scorer.value.probabilities(step["text"]))
 
     return score(plain_text(text))
 
 
 def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose ``text`` scores below the threshold."""
+    """The rows, unchanged and with all their columns, whose ``text`` scores below the threshold.
+
+    Each row is judged alone, also if it is repeated or has a null id. An empty table gives no rows.
+    """
     return documents.where(toxicity_score(documents.sparkSession, model, F.col("text")) < threshold)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+def _examples(documents: DataFrame, labels: DataFrame, per_class: int, bytes_per_class: int) -> pa.Table:
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     clean, toxic = (known.where(F.col("label") == n).orderBy(F.xxhash64("doc_id")).limit(per_class) for n in (0, 1))
     chosen = texts_of(documents).join(F.broadcast(materialize(clean.union(toxic))), "doc_id")
-    return materialize(chosen.select("text", "label").distinct())
-
-
-def _telling_buckets(examples: DataFrame, class_sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets most correlated with the label, and a learning rate for each that grows with how one-sided it is.
-
-    A bucket's weight in a text is the square root of its share there, which keeps very short texts from dominating.
-    """
+    chosen = chosen.select("text", "label", F.octet_length("text").alias("n_bytes")).distinct()
+    chosen = materialize(chosen.where(F.col("n_bytes") <= bytes_per_class).withColumn("order", F.xxhash64("*")))
 
-    def add_up(batches: Batches) -> Batches:
-        sums = np.zeros((3, BUCKETS), np.int64)
-        for step in steps(batches, step_bytes=_BAG_STEP_BYTES):
-            bags = Subwords(step["text"]).bags()
-            weights = np.ceil(np.sqrt(bags.shares) * _WEIGHT_STEPS).astype(np.int64)
-            np.add.at(sums.ravel(), step["label"].to_numpy()[row_numbers(bags.offsets)] * BUCKETS + bags.items, weights)
-            np.add.at(sums[2], bags.items, weights**2)
-        for seen in np.array_split(np.flatnonzero(sums[2]), 64):
-            yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "clean", "toxic", "squares"])
-
-    n_clean, n_toxic = class_sizes.clip(min=1).tolist()
-    clean, toxic, squares, n = F.sum("clean"), F.sum("toxic"), F.sum("squares"), n_clean + n_toxic
-    variance = squares / n - ((clean + toxic) / n) ** 2
-    chi_square = F.try_divide((toxic / n_toxic - clean / n_clean) ** 2, variance * (1 / n_clean + 1 / n_toxic))
-    one_more_text = squares / (clean + toxic) / n
-    log_ratio = F.log((toxic / n_toxic + one_more_text) / (clean / n_clean + one_more_text))
-    telling = (
-        map_batches(examples, add_up, "bucket long, clean long, toxic long, squares long")
-        .groupBy("bucket")
-        .agg(chi_square.alias("chi_square"), log_ratio.alias("log_ratio"))
-        .where(F.col("chi_square") > SIGNIFICANT)
-        .orderBy(F.desc("chi_square"), "bucket")
-        .limit(limit)
-        .toArrow()
-    )
-    one_sidedness = telling["log_ratio"].to_numpy() ** 2
-    return telling["bucket"].to_numpy(), one_sidedness / one_sidedness.max(initial=1e-9)
-
-
-def _collect_bags(examples: DataFrame, buckets: np.ndarray, max_items: int) -> tuple[Bags, np.ndarray]:
-    def restrict(batches: Batches) -> Batches:
-        positions = np.full(BUCKETS, -1, np.int32)
-        positions[buckets] = np.arange(len(buckets))
-        for step in steps(batches, step_bytes=_BAG_STEP_BYTES):
-            bags = Subwords(step["text"]).bags()
-            items = positions[bags.items]
-            offsets = offsets_of(row_sums(items >= 0, bags.offsets))
-            lists = [pa.ListArray.from_arrays(offsets, values[items >= 0]) for values in (items, bags.shares)]
-            yield pa.record_batch([step["order"], step["label"], *lists], ["order", "label", "items", "shares"])
-
-    ordered = examples.withColumn("order", F.xxhash64("text", "label"))
-    bags = materialize(map_batches(ordered, restrict, "order long, label int, items array<int>, shares array<float>"))
-    sizes = sorted(bags.select("order", F.size("items")).collect())
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_items, side="right")
-    table = (bags if fitting == len(sizes) else bags.where(F.col("order") < sizes[fitting].order)).toArrow()
-    table = table.sort_by("order")
-    items, shares = (pc.list_flatten(table[name]).to_numpy() for name in ("items", "shares"))
-    return Bags(items, shares, offsets_of(pc.list_value_length(table["items"]).to_numpy())), table["label"].to_numpy()
+    bytes_so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("order"))
+    fitting = chosen.select("order", (bytes_so_far <= bytes_per_class).alias("fits")).where("fits")
+    return chosen.join(F.broadcast(fitting), "order", "left_semi").toArrow().sort_by("order")

@@ -1,9 +1,16 @@
 """The toxicity classifier on held-out documents. The insults are made up for the tests."""
 
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lagledger.llm import toxicity
+from lagledger.llm.arrays import mix
 from lagledger.llm.queries import is_held_out, read_table, toxicity_scores
+from lagledger.llm.subwords import BUCKETS, LONGEST, SHORTEST, SubwordModel, Subwords, fit_model
 from lagledger.llm.toxicity import drop_toxic, toxicity_score, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -21,6 +28,25 @@ def scores(spark, model, texts) -> list[float]:
     return [score for _, score in tuples(scored)]
 
 
+@cache
+def naive_hash(n_gram: str) -> np.ndarray:
+    return mix(naive_hash(n_gram[:-1]) + ord(n_gram[-1])) if n_gram else np.zeros(1, np.uint64)
+
+
+def naive_buckets(text: str) -> list[int]:
+    words = [f" {word.strip('«»,!')} " for word in text.lower().split()]
+    lengths = range(SHORTEST, LONGEST + 1)
+    n_grams = (word[start : start + n] for word in words for n in lengths for start in range(len(word) - n + 1))
+    return [int(naive_hash(n_gram)[0]) % BUCKETS for n_gram in n_grams]
+
+
+def naive_softmax(model: SubwordModel, text: str) -> np.ndarray:
+    vectors, zero = dict(zip(model.buckets.tolist(), model.vectors)), np.zeros(model.vectors.shape[1])
+    mean = np.mean([vectors.get(bucket, zero) for bucket in naive_buckets(text)] or [zero], axis=0, dtype=float)
+    logits = mean @ model.weights + model.bias
+    return np.exp(logits - np.logaddexp(*logits))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     odd_documents = [(None, "no id"), (300, None), TRAINING[0], TRAINING[1]]
@@ -45,10 +71,43 @@ def test_dropping_leaves_clean_rows_as_they_are(spark, model):
     assert drop_toxic(documents(spark, []), model).count() == 0
 
 
-def test_the_training_bounds_hold(spark):
-    bounds = {"examples_per_class": 30, "max_subwords": 10, "max_bag_items": 200}
-    model = train_toxicity_model(documents(spark, TRAINING), labels(spark, LABELS), **bounds)
-    assert len(model.buckets) == 10 and scores(spark, model, ["grumblewort"])[0] > 0.5
+@pytest.mark.parametrize("bound", [{"examples_per_class": 30}, {"bytes_per_class": 11_000}])
+def test_the_training_bounds_hold(spark, monkeypatch, bound):
+    def note_sizes(bags, classes):
+        class_sizes.extend(np.bincount(classes))
+        return fit_model(bags, classes)
+
+    class_sizes = []
+    monkeypatch.setattr(toxicity, "fit_model", note_sizes)
+    model = train_toxicity_model(documents(spark, TRAINING), labels(spark, LABELS), **bound)
+    assert 25 <= min(class_sizes) <= max(class_sizes) <= 30 and scores(spark, model, ["grumblewort"])[0] > 0.5
+
+
+def test_every_n_gram_of_the_examples_has_a_vector(model):
+    assert set(model.buckets) == {bucket for _, text in TRAINING for bucket in naive_buckets(text)}
+    assert model.vectors.any(axis=1).all()
+
+
+def test_scores_equal_a_naive_forward_pass(spark, model):
+    texts = ["", "a", "«Grumblewort», you! 漢字", *(f"{prose(n, 40 * n)} grumbl" for n in range(1, 6))]
+    assert scores(spark, model, texts) == pytest.approx([naive_softmax(model, text)[1] for text in texts], rel=1e-3)
+
+
+def test_gradients_equal_finite_differences():
+    texts, classes = ["ab abc ab", "abd", "", "b abd c", "abc"], np.array([1, 0, 0, 1, 0])
+    bags, chance = Subwords(pa.array(texts)).bags(), np.random.default_rng(0)
+    model = SubwordModel(bags.buckets, *(chance.normal(size=shape) for shape in [(len(bags.buckets), 3), (3, 2), 2]))
+
+    def loss() -> float:
+        surprises = np.array([-np.log(naive_softmax(model, text)[label]) for text, label in zip(texts, classes)])
+        return (surprises[classes == 0].mean() + surprises[classes == 1].mean()) / 2
+
+    factors, *others = model.gradients(bags, classes)
+    for values, gradient in zip(model[1:], [np.outer(factors, model.direction), *others]):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], 1 / 3), ([(1, 0), (2, 0)], 1 / 5)])
@@ -67,3 +126,10 @@ def test_held_out_documents_are_classified_without_their_labels(spark, data_dir,
     known.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     assert tuples(toxicity_scores(spark, tmp_path)) == tuples(scored)
+
+
+def test_nine_in_ten_held_out_toxic_documents_are_caught_on_the_large_sample(spark, data_dir):
+    folder = data_dir / "sf0.1"
+    held_out = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.02
