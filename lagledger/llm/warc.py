@@ -8,7 +8,9 @@ headers brought up to date by the revisit's (RFC 9111, 3.2).
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 
@@ -49,30 +51,38 @@ OF_THE_PAYLOAD = (
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
+_UNRESERVED_CODE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
     """The bytes of each ``record`` in WARC files, plain or gzipped. Bytes between records are passed over.
 
     A file named ``*.gz``, as crawls are published, streams through its task and may have any size. Any other file is
     held whole while it is read, because Spark would cut it at places that may lie inside a record.
+
+    A file that is cut off or damaged gives the records before that place, and perhaps the start of one more. Spark
+    cannot tell that from a read that fails; with ``strict``, both fail the job if the file is gzipped. Files without
+    records give no rows.
     """
+    damage = () if strict else (EOFError, gzip.BadGzipFile, zlib.error)
 
     def split(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in zip(*map(as_list, batch.columns)))
         held, size = [], 0
         for _, own in groupby(rows, itemgetter(0)):
-            for record in _records_in(io.BufferedReader(_Rejoined(piece for _, piece in own))):
-                held.append(record)
-                if (size := size + len(record)) >= STEP_BYTES:
-                    yield pa.record_batch({"record": held})
-                    held, size = [], 0
+            with suppress(*damage):
+                for record in _records_in(io.BufferedReader(_Rejoined(piece for _, piece in own))):
+                    held.append(record)
+                    if (size := size + len(record)) >= STEP_BYTES:
+                        yield pa.record_batch({"record": held})
+                        held, size = [], 0
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
     file, is_gzip = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
     # Spark never splits a gzipped file, so one task gets all its pieces, in order.
-    streamed = spark.read.text(path, lineSep=_BLANK_LINE).where(is_gzip).select(file, F.col("value").cast("binary"))
+    pieces = spark.read.option("ignoreCorruptFiles", not strict).text(path, lineSep=_BLANK_LINE)
+    streamed = pieces.where(is_gzip).select(file, F.col("value").cast("binary"))
     whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select(file, "content")
     return map_batches(streamed.union(whole), split, "record binary")
 
@@ -82,52 +92,83 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Returns ``record_id``, ``type``, ``url``, ``date``, ``profile``, ``truncated`` and ``payload_digest`` from the WARC
     header, and the HTTP ``status``, ``headers`` (``name`` and ``value``, in order) and ``payload``. Whatever a record
-    lacks or garbles is null, and a record shorter than it claims to be is ``truncated``.
+    lacks or garbles is null, and a record shorter than it claims to be is ``truncated``. Lines may end with or without
+    a carriage return. There is one row for each, so none for an empty table.
     """
-    # The cast leaves the bytes as they are, and substring_index searches them byte by byte.
-    raw = F.col("record").cast("string")
-    heads = records.select(
-        "record",
-        F.substring_index(raw, _BLANK_LINE, 1).alias("warc_head"),
-        F.substring_index(raw, _BLANK_LINE, 2).alias("both_heads"),
-    )
+    record, block = F.col("record"), F.col("block")
+
+    def head_of(message: Column, size: str) -> Column:
+        return F.make_valid_utf8(F.substring(message, 1, F.col(size)).cast("string"))
 
     def field(name: str) -> Column:
-        value = F.regexp_extract(F.make_valid_utf8("warc_head"), rf"(?i)\r\n{name}:[ \t]*<?([^\r]*?)>?[ \t]*(\r|\z)", 1)
+        value = F.regexp_extract("warc_head", rf"(?i)\n{name}:[ \t]*<?([^\r\n]*?)>?[ \t]*([\r\n]|\z)", 1)
         return F.nullif(value, F.lit(""))
 
-    block_start, payload_start = (F.octet_length(name) + len(_BLANK_LINE) for name in ("warc_head", "both_heads"))
-    block_end = block_start + field("Content-Length").try_cast("int").cast("long")
-    http_head = F.make_valid_utf8(F.substring_index("both_heads", _BLANK_LINE, -1))
-    status = F.regexp_extract(http_head, r"^HTTP/[0-9.]+ ([0-9]{3})\b", 1).try_cast("int")
-    payload_size = F.least(block_end, F.length("record")) - payload_start
+    heads = (
+        records.select(record, _head_size(record).alias("warc_size"))
+        .withColumn("warc_head", head_of(record, "warc_size"))
+        .withColumn("block_size", field("Content-Length").try_cast("int"))
+        .withColumn("block", F.substring(record, F.col("warc_size") + 1, F.least("block_size", F.length(record))))
+        .withColumn("http_size", _head_size(block))
+        .withColumn("http_head", head_of(block, "http_size"))
+    )
+    # No filter is moved past a generator, so a caller's filter does not have each record cut up several times.
+    heads = heads.select(F.inline(F.array(F.struct("warc_head", "block_size", "block", "http_size", "http_head"))))
+    status = F.regexp_extract("http_head", r"^HTTP/[0-9.]+ ([0-9]{3})\b", 1).try_cast("int")
+    is_whole = (F.length(block) == F.col("block_size")).eqNullSafe(True)
     return heads.select(
         field("WARC-Record-ID").alias("record_id"),
         F.lower(field("WARC-Type")).alias("type"),
         field("WARC-Target-URI").alias("url"),
         field("WARC-Date").try_cast("timestamp").alias("date"),
         field("WARC-Profile").alias("profile"),
-        (field("WARC-Truncated").isNotNull() | ~(block_end <= F.length("record")).eqNullSafe(True)).alias("truncated"),
+        (field("WARC-Truncated").isNotNull() | ~is_whole).alias("truncated"),
         field("WARC-Payload-Digest").alias("payload_digest"),
         status.alias("status"),
-        F.when(status.isNotNull(), _header_fields(http_head)).alias("headers"),
-        F.when(status.isNotNull(), F.substring("record", payload_start + 1, payload_size.cast("int"))).alias("payload"),
+        F.when(status.isNotNull(), _header_fields(F.col("http_head"))).alias("headers"),
+        F.when(status.isNotNull(), F.substring(block, F.col("http_size") + 1, F.length(block))).alias("payload"),
     )
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for the URLs of a resource; null if there is no scheme.
+    """One spelling for the URLs of a resource (RFC 3986, 6.2); null if there is no scheme.
 
-    Scheme and host are in lower case, and an empty path is ``/``. User, default port, fragment and tracking
-    parameters are removed, and the other parameters are sorted.
+    Scheme and host are in lower case, and an empty path is ``/``. Percent codes are in upper case, and stand for just
+    the characters that need them. Dot segments, user, default port, fragment and tracking parameters are removed, and
+    the other parameters are sorted.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(?:(http:.*):80|(https:.*):443)$", "$1$2")
-    parameters = F.filter(F.split(query, "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
-    resource = F.concat(F.nullif(origin, F.lit("")), F.when(path == "", "/").otherwise(path))
+    resource = F.concat(F.nullif(origin, F.lit("")), _without_dot_segments(_with_plain_codes(path)))
+    parameters = F.filter(F.split(_with_plain_codes(query), "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
     return F.regexp_replace(F.concat(resource, F.lit("?"), F.array_join(F.sort_array(parameters), "&")), r"\?$", "")
 
 
+def _with_plain_codes(part: Column) -> Column:
+    """Decode the codes of unreserved characters, and encode all but printable ASCII."""
+
+    def respelled(piece: Column) -> Column:
+        return (
+            F.when(piece.rlike(_UNRESERVED_CODE), F.unhex(F.right(piece, F.lit(2))).cast("string"))
+            .when(piece.startswith("%"), F.upper(piece))
+            .when(piece.rlike("^[!-~]"), piece)
+            .otherwise(F.regexp_replace(F.hex(piece), "..", "%$0"))
+        )
+
+    pieces = F.regexp_extract_all(part, F.lit(r"%\p{XDigit}{2}|%|[^!-~]+|[!-$&-~]+"), 0)
+    return F.array_join(F.transform(pieces, respelled), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", above).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    # A path that ends in a dot segment names a folder.
+    segments = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)\.\.?$", "$0/"), "/")
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Resolve each ``server-not-modified`` revisit among parsed records; columns beyond those are ignored.
 
@@ -140,10 +181,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``malformed``: the revisit has no usable URL or date.
     - ``no_original``: there is no earlier full response.
     - ``validator_mismatch``: payload digests or entity tags differ, or, without tags on both, the modification dates.
+      Digests are compared only if they are of one algorithm and encoding.
     - ``no_common_validator``: the revisit has validators, and the original has none of those.
 
     A revisit without any validator is resolved, since a server need not repeat them. Records that share an id are
-    taken to be copies and count once, and records without an id are passed over. No URL is given to a single task.
+    taken to be copies and count once, and records without an id are passed over. An empty table gives no rows. No URL
+    is given to a single task.
     """
     named = records.where(F.col("record_id").isNotNull())
     is_full = (F.col("type") == "response") & (F.col("status") == 200) & ~F.coalesce("truncated", F.lit(False))
@@ -181,7 +224,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     resolved = judged.where(F.col("outcome") == "resolved")
     originals = Sieve(resolved, "original_id").passing(named, "record_id").where(is_full)
     originals = originals.select(F.col("record_id").alias("original_id"), F.col("headers").alias("stored"), "payload")
-    filled = lookup(resolved, originals.dropDuplicates(["original_id"]), ["original_id"])
+    filled = lookup(resolved, originals, ["original_id"], has_copies=True)
     filled = filled.withColumn("headers", merge_headers(F.col("stored"), F.col("headers")))
     unresolved = judged.where(F.col("outcome") != "resolved").drop("headers")
     return filled.select(*judged.columns, "payload").unionByName(unresolved, allowMissingColumns=True)
@@ -209,7 +252,7 @@ def _outcome(own: Column, original: Column) -> Column:
     # A strong tag must meet the same strong tag. A weak one also meets the strong tag with its text.
     tags_agree = (own["etag"] == original["etag"]) | (own["etag"] == F.concat(F.lit("W/"), original["etag"]))
     headers_agree = F.coalesce(tags_agree, own["last-modified"] == original["last-modified"])
-    agree = F.least(headers_agree, own["payload_digest"] == original["payload_digest"])
+    agree = F.least(headers_agree, _digests_agree(own["payload_digest"], original["payload_digest"]))
     has_validator = F.coalesce(own["etag"], own["last-modified"], own["payload_digest"]).isNotNull()
     return (
         F.when(F.col("canonical_url").isNull() | own["date"].isNull(), "malformed")
@@ -220,14 +263,30 @@ def _outcome(own: Column, original: Column) -> Column:
     )
 
 
+def _digests_agree(one: Column, other: Column) -> Column:
+    """Null unless both digests have the same algorithm, and the same length and so the same encoding."""
+    one, other = (F.regexp_replace(F.lower(digest), "-(?=[^:]*:)|=+$", "") for digest in (one, other))
+    same_algorithm = F.substring_index(one, ":", 1) == F.substring_index(other, ":", 1)
+    return F.when(same_algorithm & (F.length(one) == F.length(other)), one == other)
+
+
+def _head_size(message: Column) -> Column:
+    """The bytes up to the end of the first blank line; more than there are if there is none."""
+    # The cast leaves the bytes as they are, and substring_index searches them byte by byte.
+    raw = message.cast("string")
+    before_long_break = F.substring_index(raw, "\n\r\n", 1)
+    before_short_break = F.substring_index(F.concat(before_long_break, F.lit("\n")), "\n\n", 1)
+    return F.least(F.octet_length(before_long_break) + 3, F.octet_length(before_short_break) + 2)
+
+
 def _header(headers: Column, name: str) -> Column:
     return F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"]
 
 
 def _header_fields(head: Column) -> Column:
     """The fields after a head's first line. A line that starts with white space continues the one before."""
-    unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
-    field = F.lit(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*[^\r\n \t]|)")
+    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
+    field = F.lit(r"\n([^:\r\n]+):[ \t]*([^\r\n]*[^\r\n \t]|)")
     names, values = (F.regexp_extract_all(unfolded, field, group) for group in (1, 2))
     return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
 

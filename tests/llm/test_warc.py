@@ -3,6 +3,7 @@
 import gzip
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lagledger.llm.warc import canonical_url, parse_records, read_warc, resolve_revisits
@@ -11,8 +12,8 @@ from tests.support import session_settings
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
 
-def record(name, url, second, status, *headers, body=b"", fields=()) -> bytes:
-    block = "\r\n".join([f"HTTP/1.1 {status} Reason", *headers, "", ""]).encode() + body
+def record(name, url, second, status, *headers, body=b"", fields=(), line_end="\r\n") -> bytes:
+    block = line_end.join([f"HTTP/1.1 {status} Reason", *headers, "", ""]).encode() + body
     kind = ["WARC-Type: revisit", NOT_MODIFIED] if status == 304 else ["warc-type: response"]
     head = ["WARC/1.1", *fields, *kind, f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {url}"]
     head += [f"WARC-Date: 2024-01-01T00:00:{second:02}Z", f"Content-Length: {len(block)}", "", ""]
@@ -31,6 +32,10 @@ def test_urls_get_one_spelling(spark):
         "HTTP://me@Example.COM:80?b=2&utm_source=x&a=1#top": "http://example.com/?a=1&b=2",
         "https://example.com:443/A/?": "https://example.com/A/",
         "https://example.com:80/@a?utm_id=1": "https://example.com:80/@a",
+        "http://a/%7Ex/%41%2fb%?%61=%3d%zz": "http://a/~x/A%2Fb%?a=%3D%zz",
+        "http://a/caf%c3%a9 é": "http://a/caf%C3%A9%20%C3%A9",
+        "http://a/p/../q/./r//../%2E%2e": "http://a/q/",
+        "http://a/../../b/.../c.": "http://a/b/.../c.",
         "/no/scheme": None,
         None: None,
     }
@@ -93,18 +98,71 @@ def test_validators_and_odd_records_decide_the_outcome(spark):
     assert all((row.payload is None) == (row.headers is None) == (row.outcome != "resolved") for row in found.values())
 
 
-def test_a_hot_url_matches_brute_force(spark, spread_out):
-    chance = random.Random(1)
-    captures = [
-        (f"{n:03}", f"http://a/{max(0, chance.randint(-20, 20))}", chance.randrange(60), chance.choice([200, 304, 304]))
-        for n in range(500)
+def test_heads_may_end_their_lines_without_a_carriage_return(spark):
+    body = b"\r\nfirst\r\n\r\nsecond\n\nthird"
+    records = [
+        record("bare", "http://a/", 1, 200, 'ETag: "1"', "Server: one", " two", body=body, line_end="\n"),
+        record("again", "http://a/", 2, 304, 'ETag: "1"', line_end="\n").replace(b"\r\n", b"\n"),
+        record("usual", "http://b/", 1, 200, body=b"\n\n" + body),
+        record("once more", "http://b/", 2, 304),
     ]
-    found = resolve(spark, [record(*capture, body=capture[0].encode()) for capture in captures])
-    for name, url, second, status in captures:
-        earlier = [(at, full) for full, same, at, code in captures if (same, code) == (url, 200) and at < second]
-        if status == 304:
-            assert found.pop(name).payload == (max(earlier)[1].encode() if earlier else None)
-    assert not found
+    found = resolve(spark, records)
+    assert (found["again"].payload, found["once more"].payload) == (body, b"\n\n" + body)
+    assert dict(found["again"].headers) == {"Server": "one two", "ETag": '"1"'}
+
+
+def test_digests_are_compared_only_under_one_algorithm_and_encoding(spark):
+    cases = {
+        "SHA-1:abcd==": ([], "resolved"),
+        "sha1:DCBA": (['ETag: "1"'], "validator_mismatch"),
+        "sha256:DC": (['ETag: "1"'], "resolved"),
+        "sha1:0123456789": (['ETag: "1"'], "resolved"),
+        "sha256:ABCD": ([], "no_common_validator"),
+    }
+    records = [record("full", "http://a/", 1, 200, 'ETag: "1"', fields=["WARC-Payload-Digest: sha1:ABCD"])]
+    for digest, (headers, _) in cases.items():
+        records.append(record(digest, "http://a/", 2, 304, *headers, fields=[f"WARC-Payload-Digest: {digest}"]))
+    outcomes = {name: row.outcome for name, row in resolve(spark, records).items()}
+    assert outcomes == {digest: outcome for digest, (_, outcome) in cases.items()}
+
+
+def test_a_hot_url_matches_brute_force(spark, spread_out):
+    chance, records, captures = random.Random(1), [], []
+    for name in map("{:03}".format, range(500)):
+        page, second, status = max(0, chance.randint(-20, 20)), chance.randrange(60), chance.choice([200, 304, 304])
+        fields = chance.sample(["ETag", "Last-Modified", "Expires", "Content-Type", "Upgrade"], chance.randrange(6))
+        headers = {field: chance.choice("aab") for field in fields}
+        url = chance.choice(["http://a/~{}", "HTTP://A:80/x/../%7e{}#y"]).format(page)
+        lines, line_end = map(": ".join, headers.items()), chance.choice(["\n", "\r\n"])
+        records.append(record(name, url, second, status, *lines, body=name.encode(), line_end=line_end))
+        captures.append((page, status, second, name, headers))
+
+    def brute_force(page: int, second: int, fresh: dict) -> tuple:
+        if not (earlier := [other[2:] for other in captures if other[:2] == (page, 200) and other[2] < second]):
+            return "no_original", None, None
+        _, name, stored = max(earlier)
+        validators = [field for field in ("ETag", "Last-Modified") if field in fresh]
+        common = [field for field in validators if field in stored]
+        if validators and not (common and fresh[common[0]] == stored[common[0]]):
+            return "validator_mismatch" if common else "no_common_validator", None, None
+        merged = stored | {field: value for field, value in fresh.items() if field != "Content-Type"}
+        return "resolved", name.encode(), sorted(header for header in merged.items() if header[0] != "Upgrade")
+
+    found = resolve(spark, records)
+    assert {name: (row.outcome, row.payload, row.headers and sorted(row.headers)) for name, row in found.items()} == {
+        name: brute_force(page, second, headers) for page, status, second, name, headers in captures if status == 304
+    }
+
+
+@pytest.mark.parametrize("name", ["cut.warc.gz", "cut"])
+def test_a_cut_off_file_gives_the_records_before_the_cut(spark, tmp_path, name):
+    records = [record(n, "http://a/", n, 200, body=random.Random(n).randbytes(300_000)) for n in range(4)]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(records[0]))
+    (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records[1:]))[:-100_000])
+    parsed = parse_records(read_warc(spark, str(tmp_path))).collect()
+    assert sorted(row.record_id for row in parsed if not row.truncated) == ["0", "1", "2"]
+    with pytest.raises(Exception, match="EOF"):
+        read_warc(spark, str(tmp_path), strict=True).collect()
 
 
 def test_files_are_split_by_declared_length(spark, tmp_path):
