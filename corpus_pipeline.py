@@ -8,6 +8,7 @@ that repeat an id and a text become one in the third. No documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagledger.llm.batches import quoted
 from lagledger.llm.jaccard import drop_near_duplicates
 from lagledger.llm.line_dedup import drop_repeated_lines
 from lagledger.llm.packing import pack_documents
@@ -24,10 +25,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove widely repeated lines, and the documents that this leaves blank. ``n_chars`` follows the new text."""
     # Inside a struct, the other columns are safe from the names that the operator adds.
-    rest = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
+    rest = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", rest.alias("rest")))
     kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select("text", "rest.*")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select([f"`{name}`" for name in docs.columns])
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*map(quoted, docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
