@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagledger.operators.lookups import lookup
-from lagledger.sinks.scratch import materialize
+from lagledger.sinks.scratch import materialize, materialize_with_total
 
 
 def chain_roots(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is never gathered in one place.
     """
     one, other = F.col("one"), F.col("other")
-    remaining = materialize(_merge_nearby(edges))
+    remaining = materialize(_merge_nearby(edges.hint("rebalance")))
+    # Nothing is left to do if the batches agree on the smallest node that each node reaches.
+    ends = remaining.select(F.explode(F.array(one, other)).alias("node"), other).groupBy("node")
+    labels = ends.agg(F.min(other).alias("component"), F.max(other).alias("rival"))
+    labels, n_disputed = materialize_with_total(labels, F.count_if(F.col("component") != F.col("rival")))
+    if not n_disputed:
+        return labels.drop("rival")
+
     collapses = []
     while True:
         hooks = remaining.groupBy(F.greatest(one, other).alias("node")).agg(

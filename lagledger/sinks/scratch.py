@@ -10,7 +10,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lagledger.files import SharedPath, TemporaryFolder
 
@@ -45,9 +45,14 @@ def output_folder(spark: SparkSession, output: Output) -> SharedPath:
     return folder
 
 
-def scratch_path(spark: SparkSession) -> SharedPath:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return SharedPath(spark, _block_folder.get() or _application_folder(spark)) / uuid4().hex
+def scratch_path(spark: SparkSession, lasting: bool = False) -> SharedPath:
+    """An unused path in the shared folder.
+
+    What is written there lasts until the application ends, or unless it is ``lasting``, the current block of
+    :func:`short_lived_tables`.
+    """
+    block = None if lasting else _block_folder.get()
+    return SharedPath(spark, block or _application_folder(spark)) / uuid4().hex
 
 
 def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
@@ -62,6 +67,13 @@ def materialize(rows: DataFrame, folder: TemporaryFolder | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also a count or sum over the rows, taken as they are written; 0 without any."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, and about three times slower, but keeps the rows' order and any column names."""
     context = rows.sparkSession.sparkContext
