@@ -98,7 +98,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(files("lagledger"), "lagledger"):
             archive.writestr(name, module.read_bytes())
-    folder = scratch_path(spark)
+    folder = scratch_path(spark, lasting=True)
     file = folder / f"lagledger-{folder.name}.zip"
     file.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(file.qualified())

@@ -1,37 +1,49 @@
 """An exact Jaccard self-join on word shingles, by a grouped prefix join (Bouros, Ge and Mamoulis, 2012).
 
 With shingles ordered from rare to common, two similar sets must share a *token*: one of the first few shingles of
-each. Documents with the same prefix and size are collapsed into a group. Groups that share a token are filtered as
-pairs, by size and token position. The pairs that remain are expanded into members, which are compared by bitmap and
-only then verified on their whole sets.
-
-A family of near copies shares its tokens, and would give a pair for every two of its members. So a first round tries
-just a few links per member: to the pivot of each crowded token, and to its first partner in the quiet ones. The second
-round verifies all remaining candidates that lie in different components. No link is lost that way, since a pair
-within a component cannot change it.
+each. A token that no other document has is dropped at once, and most documents are then left without any. The others
+are collapsed into groups of the same prefix and size. Groups that share a token are filtered as pairs, by size and
+token position. The pairs that remain are expanded into members, which are compared by signature and only then
+verified on their whole sets.
+
+A family of near copies shares its tokens, and would give a pair for every two of its members. So a first pass tries
+just two links per member, to pivots of its tokens. The second verifies all remaining candidates that lie in different
+components. No link is lost that way, since a pair within a component cannot change it.
+
+No text is shuffled. Whatever concerns a document is stored by region, and fetched where the document is read.
 """
 
+import logging
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagledger.llm.batches import Batches, map_batches, steps, texts_of
-from lagledger.llm.shingles import SIGNATURE_WORDS, shingle_frequencies, shingle_sets
+from lagledger.functions.numbers import quotient
+from lagledger.llm.batches import Batches, map_batches, plain_text
+from lagledger.llm.postings import CANDIDATES, is_enough, pairs_across_sides, pairs_with_pivots
+from lagledger.llm.regions import Regions, on_parquet, place_in, stored_by_region
+from lagledger.llm.shingle_counts import ShingleCounts, level_of
+from lagledger.llm.shingles import shingle_sets
 from lagledger.operators.graphs import connected_components
 from lagledger.operators.lookups import lookup
-from lagledger.operators.sieve import Sieve
-from lagledger.operators.tiles import tiled_join
-from lagledger.sinks.scratch import materialize
+from lagledger.sinks.scratch import materialize, materialize_with_total
+
+logger = logging.getLogger(__name__)
 
-# A token is crowded if more sets than this have it.
-CROWD = 8
-# A large group is handled in parts of about this many members.
+# A token is crowded if more documents than this have it. Its pairs are then cut into tiles of so many groups a side.
+CROWD, TILE_GROUPS = 1024, 512
+# A large group is handled in parts of this many members.
 MEMBERS_PER_PART = 32
+# Candidates are verified in lots whose sets have about this many shingles in all.
+SHINGLES_PER_LOT = 2_000_000
 
-_PROFILE = (
-    "doc_id long, digest long, size long, set_digest binary, signature array<long>, bitmap array<long>, "
-    "prefix_digest binary, prefix array<long>"
-)
+_TILE = ["token", "tile_row", "tile_column"]
+_PROFILE = "row long, doc_id long, size long, set_digest binary, signature array<long>, prefix array<long>, n_quiet long"
 
 
 def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -42,267 +54,225 @@ def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, m
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every input row.
     A null, empty or blank text has an empty set and links with nothing. Each row is a document, also if it is
-    repeated or has a null id; a component without any id has a null ``component_id``.
+    repeated or has a null id; a component without any id has a null ``component_id``. An empty table gives no rows.
+    The documents are read several times, so unless they come straight from Parquet they are stored first.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
-    join = _PrefixJoin(documents, shingle_words, min_percent)
-    return join.named(join.components())
+    keepers = _PrefixJoin(on_parquet(documents), F.col("text"), shingle_words, min_percent).keepers()
+    return keepers.select("doc_id", F.col("size").alias("n_shingles"), F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id in each of the components.
+    """Keep, with all its columns, one row with the smallest id in each of the components.
 
-    Of rows that repeat an id and a text, one stays. Rows with a null id cannot be named, and all stay.
+    Rows without a word link with nothing, and rows with a null id cannot be named, so all of those stay. An empty table
+    gives no rows.
     """
-    identified = documents.where(F.col("doc_id").isNotNull())
-    components = near_duplicate_components(identified, shingle_words=shingle_words, min_percent=min_percent)
-    verdicts = components.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n_rows")
-    )
-    affected = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
-    sieve, key = Sieve(affected, "doc_id"), F.col("doc_id").cast("long")
-    survivors = sieve.passing(identified, key).join(affected.where(~F.col("stays")), "doc_id", "left_anti")
-    untouched = sieve.stopped(identified, key).unionByName(documents.where(F.col("doc_id").isNull()))
-    return untouched.unionByName(survivors.dropDuplicates(["doc_id", "text"]))
+    stored = on_parquet(documents)
+    join = _PrefixJoin(stored, F.when(F.col("doc_id").isNotNull(), F.col("text")), shingle_words, min_percent)
+    losers = stored_by_region(join.keepers().where(F.col("row") != F.col("keeper.row")).select("row"), "row")
+    regions = join.regions
 
+    @F.arrow_udf("boolean")
+    def has_lost(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        losers_in = lru_cache(1)(losers.fetch)
+        for places in batches:
+            for region, _, rows in regions.numbered(places):
+                yield pa.array(np.isin(rows, own["row"] if (own := losers_in(region)) else []))
+
+    return stored.where(~has_lost(place_in(stored)))
 
-class _PrefixJoin:
-    """One run of the join. A pair of groups is two structs, ``one`` and ``other``; a pair of members is two numbers."""
-
-    def __init__(self, documents: DataFrame, width: int, percent: int):
-        self.texts = texts_of(documents).withColumn("digest", F.xxhash64("text"))
-        self.width, self.percent = width, percent
-        self.profiles = self._profiles()
-        self._n_files = max(len(self.profiles.inputFiles()), documents.sparkSession.sparkContext.defaultParallelism)
-        self.sets, self.groups = self._collapsed()
-
-    def components(self) -> DataFrame:
-        """Each member that has a link, and the smallest member of its component."""
-        postings = self._shared_postings()
-        # Two groups that also share the crowded token before this one have met there.
-        previous = F.lag("token").over(Window.partitionBy("group").orderBy("position"))
-        crowded = postings.where("crowded").withColumn("previous", previous)
-        crowded_sets = self._stored(Sieve(crowded, "group").passing(self.sets, "group"))
-
-        quiet_pairs = self._pairs_in_quiet_tokens(postings.where(~F.col("crowded")))
-        first_partners = quiet_pairs.groupBy("other").agg(F.min("one").alias("one"))
-        entries = self._entries(crowded, crowded_sets.withColumn("component", F.col("group")))
-        with_pivots = self._member_pairs(self._pairs_with_pivots(entries))
-        labels = self._stored(connected_components(self._verified(with_pivots.unionByName(first_partners))))
-
-        entries = self._entries(crowded, _labelled(crowded_sets, labels))
-        across = self._member_pairs(self._pairs_across_components(entries))
-        quiet_pairs = _labelled(_labelled(quiet_pairs, labels, "one", "one_label"), labels, "other", "other_label")
-        still_apart = quiet_pairs.where(F.col("one_label") != F.col("other_label")).select("one", "other")
-        links = self._verified(across.union(still_apart))
-        return labels if links.isEmpty() else connected_components(self._stored(links.union(labels)))
-
-    def named(self, labels: DataFrame) -> DataFrame:
-        """Every document with the smallest id in the component of its set."""
-        labelled = self._stored(_labelled(self.sets, labels).select("set_digest", "component", "doc_id"))
-        names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = lookup(labelled, names, ["component"]).select("set_digest", "component_id")
-        return lookup(self.profiles.select("doc_id", "size", "set_digest"), named, ["set_digest"], "left").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
-        )
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        """Store a table drawn from the profiles. It needs no more files than they have."""
-        return materialize(rows.coalesce(self._n_files))
+class _PrefixJoin:
+    """One run of the join. A distinct set is a ``member``, and bears the number of the first row that has it."""
+
+    def __init__(self, stored: DataFrame, text: Column, width: int, percent: int):
+        if width < 1 or not 0 < percent <= 100:
+            raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
+        self.regions, self._width, self._percent = Regions(stored), width, percent
+        texts = stored.select(place_in(stored), F.col("doc_id").cast("long"), plain_text(text))
+        self._texts = texts.toDF("place", "doc_id", "text")
+
+    def keepers(self) -> DataFrame:
+        """Each document's ``row``, ``doc_id`` and ``size``, and the row and id of its component's ``keeper``."""
+        profiles = self._profiles()
+        own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+        profiles, may_link = profiles.withColumn("keeper", own), F.col("set_digest").isNotNull()
+        sets = self._linked(*_distinct_sets(profiles.where(may_link)))
+
+        by_component = materialize(sets.groupBy("component").agg(F.min("keeper").alias("keeper")))
+        by_set = materialize(lookup(sets.select("set_digest", "component"), by_component, ["component"]))
+        columns = ["row", "doc_id", "size", "keeper"]
+        named = lookup(profiles.where(may_link).select(*columns[:3], "set_digest"), by_set, ["set_digest"])
+        return profiles.where(~may_link).select(columns).union(named.select(columns))
 
     def _profiles(self) -> DataFrame:
-        """Each document's ``row`` number, ``size``, ``prefix`` and bitmaps. The whole sets are not stored."""
-        width, percent, context = self.width, self.percent, self.texts.sparkSession.sparkContext
-        frequencies = context.broadcast(shingle_frequencies(self.texts.select("text"), width))
+        """Each document's ``size``. One with tokens also has those as its ``prefix``, the first ``n_quiet`` uncrowded."""
+        regions, width, percent, quiet = self.regions, self._width, self._percent, level_of(CROWD)
+        counts = ShingleCounts(self._texts, regions, width)
 
         def profile(batches: Batches) -> Batches:
-            for step in steps(batches):
+            counts_in = lru_cache(1)(counts.fetch)
+            for region, step in regions.steps(batches):
                 sets = shingle_sets(step["text"], width)
+                levels = counts_in(region).levels_of(sets.hashes)
                 lengths = (sets.sizes * (100 - percent) // 100 + 1).clip(max=sets.sizes)
-                prefixes = sets.rarest(lengths, frequencies.value)
-                yield pa.record_batch(
-                    {
-                        "doc_id": step["doc_id"],
-                        "digest": step["digest"],
-                        "size": sets.sizes,
-                        "set_digest": sets.digests(),
-                        "signature": sets.signatures(),
-                        "bitmap": sets.full_bitmaps(),
-                        "prefix_digest": prefixes.digests(),
-                        "prefix": prefixes.as_lists(),
-                    }
-                )
-
-        profiles = map_batches(self.texts, profile, _PROFILE)
-        return materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
-
-    def _collapsed(self) -> tuple[DataFrame, DataFrame]:
-        """The distinct sets, each a ``member`` of its ``group``, and the groups with their prefixes.
-
-        A set is represented by its document with the smallest id.
-        """
-        profiles, key = self.profiles.where(F.col("size") > 0), ["size", "prefix_digest"]
-        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest", "row", "signature"))
-        sets = profiles.groupBy(*key, "set_digest").agg(first.alias("first")).select(*key, "set_digest", "first.*")
-        sets = self._stored(sets.withColumnRenamed("row", "member").drop("unnamed"))
-        counts = self._stored(sets.groupBy(key).agg(F.min("member").alias("group"), F.count("*").alias("n_members")))
-        groups = counts.drop("prefix_digest").join(profiles.select(F.col("row").alias("group"), "prefix"), "group")
-        return self._stored(lookup(sets, counts, key).drop(*key)), self._stored(groups)
-
-    def _shared_postings(self) -> DataFrame:
-        """A row per group and token of its prefix, for the tokens that more than one set has."""
-        postings = self.groups.select("group", "size", "n_members", F.posexplode("prefix").alias("position", "token"))
-        counts = postings.groupBy("token").agg(F.sum("n_members").alias("n_sets")).where(F.col("n_sets") > 1)
-        tokens = self._stored(counts.select("token", (F.col("n_sets") > CROWD).alias("crowded")))
-        # A token that passes the sieve by chance counts as quiet, and finds no partner.
-        shared = Sieve(tokens, "token").passing(postings.drop("n_members"), "token")
-        marked = lookup(shared, self._stored(tokens.where("crowded")), ["token"], "left")
-        return self._stored(marked.fillna(False, "crowded"))
-
-    def _entries(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
-        """An ``entry`` for each posting and part of its group."""
-        entry = F.struct("position", "part", "size", "previous", "component", "members", "in_all", "in_any")
-        return self._stored(postings.join(_parts(sets), "group").select("token", entry.alias("entry")))
-
-    def _pairs_in_quiet_tokens(self, postings: DataFrame) -> DataFrame:
-        """The pairs of members that pass the filters in tokens of at most ``CROWD`` sets."""
-        one, other = (postings.alias(end) for end in ("one", "other"))
-        pairs = one.join(other, "token").where((F.col("one.group") <= F.col("other.group")) & self._has_room())
-        pairs = pairs.select(F.col("one.group").alias("one"), F.col("other.group").alias("other")).distinct()
-        for end in ("one", "other"):
-            members = self.sets.select(F.col("group").alias(end), "member")
-            pairs = pairs.join(members, end).drop(end).withColumnRenamed("member", end)
-        return self._with_close_bitmaps(pairs)
-
-    def _pairs_with_pivots(self, entries: DataFrame) -> DataFrame:
-        """Pair each entry with one member of its token's pivot: the entry with the fewest rarer shingles."""
-        pivots = self._stored(entries.groupBy("token").agg(F.min("entry").alias("one")))
-        pairs = lookup(entries.withColumnRenamed("entry", "other"), pivots, ["token"])
-        pairs = pairs.where(self._has_room() & self._signatures_agree())
-        return pairs.withColumn("one", F.col("one").withField("members", F.array("one.part")))
-
-    def _pairs_across_components(self, entries: DataFrame) -> DataFrame:
-        """The pairs of entries that share a token, lie in different components and pass the filters.
-
-        One of the two must be a *stray* from outside the pivot's component, so the cost is that of the strays times
-        the crowd, in tiles.
+                n_unique = sets.count(levels == 0)
+                has_tokens = n_unique < lengths
+                some, their_levels = sets.filter(has_tokens), levels[np.repeat(has_tokens, sets.sizes)]
+                details = {
+                    "set_digest": some.digests(),
+                    "signature": some.signatures(),
+                    "prefix": some.by_rarity(their_levels, n_unique[has_tokens], lengths[has_tokens]).as_lists(),
+                    "n_quiet": some.count((their_levels > 0) & (their_levels <= quiet)),
+                }
+                details = pa.record_batch(details).take(pa.array(np.cumsum(has_tokens) - 1, mask=~has_tokens))
+                columns = [step["row"], step["doc_id"], sets.sizes, *details.columns]
+                yield pa.record_batch(columns, ["row", "doc_id", "size", *details.column_names])
+
+        return materialize(map_batches(self._texts, profile, _PROFILE))
+
+    def _linked(self, sets: DataFrame, n_crowded: int) -> DataFrame:
+        """The sets, each with its ``component``."""
+        links = self._verified(self._first_candidates(self._postings(sets.withColumn("component", F.lit(0)))))
+        labelled = _labelled(sets, links)
+        more_links = self._verified(self._candidates_across_components(self._postings(labelled), n_crowded > 0))
+        if more_links is None:
+            return labelled
+        known = labelled.where(F.col("member") != F.col("component")).select("member", "component")
+        return _labelled(sets, more_links.union(known))
+
+    def _postings(self, sets: DataFrame) -> DataFrame:
+        """A row for each token and group, with the groups cut by ``part`` and ``component``."""
+        members = F.sort_array(F.collect_list(F.struct("member", "signature"))).alias("members")
+        groups = sets.groupBy("size", "prefix", "part", "component").agg(members, F.min("n_quiet").alias("n_quiet"))
+        n_unique = quotient(F.col("size") * (100 - self._percent), 100) + 1 - F.size("prefix")
+        return groups.select("*", F.posexplode("prefix").alias("place", "token")).select(
+            "token",
+            "size",
+            (n_unique + F.col("place")).alias("position"),
+            F.get("prefix", F.col("place") - 1).alias("previous"),
+            (F.col("place") >= F.col("n_quiet")).alias("crowded"),
+            "component",
+            "members",
+        )
+
+    def _first_candidates(self, postings: DataFrame) -> DataFrame:
+        """For each member, the best pivot of its most crowded tokens, and any one of them.
+
+        A token's postings are dealt at random over as many batches as they need, each with a pivot of its own. Every
+        token deals them differently, so the second link ties those pivots together.
         """
-        pivots = entries.groupBy("token").agg(
-            F.min("entry")["component"].alias("main"), F.min("entry.size").alias("least_size")
+        percent, order = self._percent, ["token", _drawn_lot()]
+        in_order = postings.drop("previous", "crowded", "component").repartitionByRange(*order).sortWithinPartitions(*order)
+        pairs = map_batches(
+            in_order,
+            lambda batches: (pairs_with_pivots(batch, percent) for batch in batches),
+            f"{CANDIDATES}, position long, crowd long",
         )
-        entry = F.col("entry")
-        crowd = lookup(entries, self._stored(pivots), ["token"])
-        crowd = crowd.where(self._is_enough(entry["size"] - entry["position"], entry["size"] + F.col("least_size")))
-        marked = entry.withField("stray", entry["component"] != F.col("main"))
-        crowd = self._stored(crowd.select("token", marked.alias("one")))
-        pairs = tiled_join(crowd.where("one.stray"), crowd.toDF("token", "other"), ["token"])
-        once = ~F.col("other.stray") | (F.col("one.part") < F.col("other.part"))
-        apart = F.col("one.component") != F.col("other.component")
-        first_meeting = F.coalesce(F.col("one.previous") != F.col("other.previous"), F.lit(True))
-        return pairs.where(apart & once & first_meeting & self._has_room() & self._signatures_agree())
-
-    def _member_pairs(self, entry_pairs: DataFrame) -> DataFrame:
-        pairs = entry_pairs.select(F.explode("one.members").alias("one"), F.col("other.members").alias("other"))
-        return self._with_close_bitmaps(pairs.withColumn("other", F.explode("other")))
-
-    def _with_close_bitmaps(self, pairs: DataFrame) -> DataFrame:
-        """The distinct pairs of members, the smaller first, whose full bitmaps allow a link.
-
-        Long texts often share a token by chance. This stops them at a fortieth of the cost of moving their sets.
+        scarcity, ties = -F.floor(F.log2("crowd")), (F.col("position"), F.xxhash64("one", "other"))
+        choices = (F.min(F.struct(scarcity.alias("scarcity"), tie.alias("tie"), "one", "both_sizes")) for tie in ties)
+        pivots = F.array_distinct(F.array(*(choice.dropFields("scarcity", "tie") for choice in choices)))
+        return pairs.groupBy("other").agg(pivots.alias("pivots")).select("other", F.inline("pivots"))
+
+    def _candidates_across_components(self, postings: DataFrame, any_crowded: bool) -> DataFrame:
+        """All pairs of members that share a token, lie in different components and pass the filters."""
+        percent, whole = self._percent, F.lit(0).cast("long")
+        one_tile = {"tile_row": whole, "tile_column": whole, "side": F.col("component")}
+        tiles = postings.where(~F.col("crowded")).withColumns(one_tile)
+        if any_crowded:
+            tiles = tiles.union(self._in_tiles(materialize(postings.where("crowded"))).select(tiles.columns))
+        in_order = tiles.repartition(_n_tasks(tiles), *_TILE).sortWithinPartitions(*_TILE, "side")
+        pairs = map_batches(in_order, lambda batches: pairs_across_sides(batches, _TILE, percent), CANDIDATES)
+        return pairs.withColumns({"one": F.least("one", "other"), "other": F.greatest("one", "other")}).distinct()
+
+    def _in_tiles(self, postings: DataFrame) -> DataFrame:
+        """The postings of crowded tokens in tiles, with *strays* on one side and the whole crowd on the other.
+
+        Of two groups that must meet, one lies outside the component of the token's pivot, and one comes to the token by
+        another way than the pivot. Whichever of the two kinds is rarer serves as strays.
         """
-        ordered = pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        both = pairs = self._stored(ordered.where(F.col("one") != F.col("other")).distinct())
-        if pairs.isEmpty():
-            return pairs
-        members = pairs.select(F.explode(F.array("one", "other")).alias("row"))
-        needed = Sieve(members, "row").passing(self.profiles, "row")
-        for end in ("one", "other"):
-            own = needed.select(F.col("row").alias(end), F.struct("size", "bitmap").alias(f"{end}_set"))
-            both = lookup(both, own, [end], origin=pairs)
-        both_sizes = F.col("one_set.size") + F.col("other_set.size")
-        differing = _differing_bits(F.col("one_set.bitmap"), F.col("other_set.bitmap"))
-        close = self._is_enough((both_sizes - differing) / 2, both_sizes)
-        return self._stored(both.where(close).select("one", "other"))
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of members whose whole sets are similar enough."""
-        pairs = self._stored(pairs.distinct())
-        if pairs.isEmpty():
-            return pairs
-        ends = pairs.unpivot([], ["one", "other"], "end", "member")
-        ends = ends.groupBy("member").agg(F.collect_set("end").alias("ends"))
-        sources = self.sets.select("member", "doc_id", "digest")
-        shingles = self._shingles_of(self._stored(ends.join(sources, "member")))
-        both = pairs
-        for end in ("one", "other"):
-            own = shingles.where(F.array_contains("ends", end)).select("member", "set")
-            both = lookup(both, own.toDF(end, f"{end}_set"), [end], origin=pairs)
-        overlap = F.size(F.array_intersect("one_set", "other_set"))
-        linked = self._is_enough(overlap, F.size("one_set") + F.size("other_set"))
-        return self._stored(both.where(linked).select("one", "other"))
-
-    def _shingles_of(self, members: DataFrame) -> DataFrame:
-        """Shingle again just the texts that the members stand for."""
-        width = self.width
+        pivot = F.min(F.struct("position", "component", "previous"))
+        tokens = postings.groupBy("token").agg(pivot.alias("pivot"), F.min("size").alias("least_size"))
+        has_room = is_enough(F.col("size") - F.col("position"), F.col("size") + F.col("least_size"), self._percent)
+        is_outside = F.col("component") != F.col("pivot.component")
+        is_new = ~(F.col("previous") == F.col("pivot.previous")).eqNullSafe(True)
+
+        crowds = lookup(postings, materialize(tokens), ["token"]).where(has_room).groupBy(tokens.columns)
+        grids = crowds.agg(
+            (F.count_if(is_outside) <= F.count_if(is_new)).alias("by_component"),
+            F.ceil(F.least(F.count_if(is_outside), F.count_if(is_new)) / TILE_GROUPS).alias("tile_row"),
+            F.ceil(F.count("*") / TILE_GROUPS).alias("tile_column"),
+        )
+        crowd = lookup(postings, materialize(grids.where(F.col("tile_row") > 0)), ["token"]).where(has_room)
+
+        def placed(rows: DataFrame, side: int, own: str, across: str) -> DataFrame:
+            dealt = rows.withColumns({"side": F.lit(side), own: F.pmod(_drawn_lot(), own)})
+            return dealt.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+
+        strays = crowd.where(F.when(F.col("by_component"), is_outside).otherwise(is_new))
+        return placed(strays, 0, "tile_row", "tile_column").union(placed(crowd, 1, "tile_column", "tile_row"))
+
+    def _verified(self, candidates: DataFrame) -> DataFrame | None:
+        """The candidates whose whole sets are similar enough, if any. A set is sent once to each lot that needs it."""
+        percent = self._percent
+
+        def verify(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+            shingles = {member: own.values.to_numpy() for member, own in zip(sets["member"].to_pylist(), sets["set"])}
+            ends = zip(pairs["one"].to_pylist(), pairs["other"].to_pylist())
+            overlaps = [len(np.intersect1d(shingles[one], shingles[other], assume_unique=True)) for one, other in ends]
+            linked = is_enough(np.array(overlaps), pairs["both_sizes"].to_numpy(), percent)
+            return pairs.select(["one", "other"]).filter(linked)
+
+        pairs, n_shingles = materialize_with_total(candidates, F.sum("both_sizes"))
+        logger.info("verifying candidates with %d shingles in all", n_shingles)
+        if not n_shingles:
+            return None
+        n_lots = n_shingles // SHINGLES_PER_LOT + 1
+        pairs = pairs.withColumn("lot", F.pmod(F.xxhash64("one", "other"), F.lit(n_lots)))
+        sets = self._sets_of(pairs.select("lot", F.explode(F.array("one", "other")).alias("member")))
+        links = pairs.groupBy("lot").cogroup(sets.groupBy("lot")).applyInArrow(verify, "one long, other long")
+        links, n_links = materialize_with_total(links, F.count("*"))
+        return links if n_links else None
+
+    def _sets_of(self, requests: DataFrame) -> DataFrame:
+        """Add the ``set`` to each distinct ``lot`` and ``member``, by shingling again just those texts."""
+        regions, width, stored = self.regions, self._width, stored_by_region(requests, "member")
 
         def shingle(batches: Batches) -> Batches:
-            for step in steps(batches):
-                yield step.drop_columns("text").append_column("set", shingle_sets(step["text"], width).as_lists())
-
-        # Structs are equal also where their fields are null.
-        source = F.struct("doc_id", "digest").alias("source")
-        texts = Sieve(members, "doc_id").passing(self.texts, "doc_id").select(source, "text")
-        wanted = texts.dropDuplicates(["source"]).join(members.select(source, "member", "ends"), "source")
-        schema = "member long, ends array<string>, set array<long>"
-        return self._stored(map_batches(wanted.select("member", "ends", "text"), shingle, schema))
-
-    def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
-        return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
-
-    def _has_room(self) -> Column:
-        """Whether two groups have enough shingles left to link, if this token is the first that they share."""
-        remaining = F.least(F.col("one.size") - F.col("one.position"), F.col("other.size") - F.col("other.position"))
-        return self._is_enough(remaining, F.col("one.size") + F.col("other.size"))
-
-    def _signatures_agree(self) -> Column:
-        """Whether the bits in which all members of one group differ from all of the other are few enough."""
-        one, other = F.col("one"), F.col("other")
-        both_sizes = one["size"] + other["size"]
-        differing = sum(
-            F.bit_count(has["in_all"][word].bitwiseAND(F.bitwise_not(lacks["in_any"][word])))
-            for word in range(SIGNATURE_WORDS)
-            for has, lacks in ((one, other), (other, one))
-        )
-        return self._is_enough((both_sizes - differing) / 2, both_sizes)
+            requests_in = lru_cache(1)(stored.fetch)
+            for region, step in regions.steps(batches):
+                if (own := requests_in(region)) and (wanted := step.filter(pc.is_in(step["row"], own["member"]))):
+                    sets = shingle_sets(wanted["text"], width)
+                    at_once = SHINGLES_PER_LOT // (8 * sets.sizes.max()) + 1
+                    for some in own.filter(pc.is_in(own["member"], wanted["row"])).to_batches(at_once):
+                        yield some.append_column("set", sets.as_lists().take(pc.index_in(some["member"], wanted["row"])))
 
+        return map_batches(self._texts.select("place", "text"), shingle, "lot long, member long, set array<long>")
 
-def _differing_bits(one: Column, other: Column) -> Column:
-    """The bits in which two bitmaps differ, with the longer folded to the length of the shorter."""
-    length, zero = F.least(F.size(one), F.size(other)), F.lit(0).cast("long")
 
-    def folded(bitmap: Column, word: Column) -> Column:
-        places = F.sequence(word, F.size(bitmap) - 1, length)
-        return F.aggregate(places, zero, lambda bits, place: bits.bitwiseXOR(bitmap[place]))
+def _distinct_sets(profiles: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``member`` with its best ``keeper`` and the ``part`` of its group, and how many have a crowded token."""
+    first = F.min(F.struct(F.col("row").alias("member"), "size", "signature", "prefix", "n_quiet")).alias("first")
+    sets = profiles.groupBy("set_digest").agg(first, F.min("keeper").alias("keeper"))
+    order = ["size", F.xxhash64("prefix"), "member"]
+    in_order = sets.select("set_digest", "keeper", "first.*").repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = in_order.withColumn("part", quotient(F.monotonically_increasing_id(), MEMBERS_PER_PART))
+    return materialize_with_total(parts, F.count_if(F.size("prefix") > F.col("n_quiet")))
 
-    def add(total: Column, word: Column) -> Column:
-        return total + F.bit_count(folded(one, word).bitwiseXOR(folded(other, word)))
 
-    return F.aggregate(F.sequence(F.lit(0), length - 1), zero, add)
+def _labelled(sets: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Add each member's ``component``. A member without links is its own."""
+    if links is None:
+        return sets.withColumn("component", F.col("member"))
+    labels = connected_components(links).toDF("member", "component").hint("merge")
+    return materialize(sets.join(labels, "member", "left").withColumn("component", F.coalesce("component", "member")))
 
 
-def _parts(sets: DataFrame) -> DataFrame:
-    """Groups cut by ``component`` and into bounded lists of ``members``, with the bits set in all and in any."""
-    lane = F.pmod(F.xxhash64("member"), F.ceil(F.col("n_members") / MEMBERS_PER_PART))
-    words = [F.col("signature")[word] for word in range(SIGNATURE_WORDS)]
-    return sets.groupBy("group", "component", lane.alias("lane")).agg(
-        F.min("member").alias("part"),
-        F.sort_array(F.collect_list("member")).alias("members"),
-        F.array(*map(F.bit_and, words)).alias("in_all"),
-        F.array(*map(F.bit_or, words)).alias("in_any"),
-    )
+def _drawn_lot() -> Column:
+    """A number for each posting that looks random, and differs from token to token."""
+    return F.xxhash64("token", F.col("members")[0]["member"])
 
 
-def _labelled(rows: DataFrame, labels: DataFrame, member: str = "member", label: str = "component") -> DataFrame:
-    """Add each member's component. A member without links is its own."""
-    return rows.join(labels.toDF(member, label), member, "left").withColumn(label, F.coalesce(label, member))
+def _n_tasks(rows: DataFrame) -> int:
+    """A fixed number of tasks, for a step whose cost lies in its pairs and not in the bytes that Spark would go by."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,6 +25,7 @@ from lagledger.functions.numbers import quotient
 from lagledger.llm.arrays import offsets_of, row_numbers, row_sums
 from lagledger.llm.batches import Batches, map_batches, plain_text, quoted, runs, steps
 from lagledger.llm.perfect_hash import PerfectHash
+from lagledger.llm.regions import on_parquet, place_in
 from lagledger.llm.shared_parts import SharedParts
 from lagledger.llm.words import as_list
 from lagledger.sinks.scratch import materialize
@@ -171,19 +172,12 @@ def build_line_index(texts: DataFrame, min_chars: int, min_documents: int, keys_
 
 def _in_regions(documents: DataFrame, others: list[str]) -> DataFrame:
     """Each ``text`` with its ``region``, a ``doc_id`` that is never null, and the ``row`` to be passed on."""
-    stored = documents if _is_parquet_scan(documents) else materialize(documents)
-    place, doc_id = stored.metadataColumn("_metadata"), F.col("doc_id").cast("long").alias("doc_id")
-    stretch = F.xxhash64(place["file_path"], quotient(place["row_index"], ROWS_PER_REGION))
+    stored = on_parquet(documents)
+    place, doc_id = place_in(stored), F.col("doc_id").cast("long").alias("doc_id")
+    stretch = F.xxhash64(place["file"], quotient(place["index"], ROWS_PER_REGION))
     return stored.select(
         F.struct(doc_id, *map(quoted, others)).alias("row"),
         F.coalesce(doc_id, F.lit(_NO_ID)).alias("doc_id"),
         F.pmod(stretch, F.lit(MOST_REGIONS)).alias("region"),
         plain_text(F.col("text")).alias("text"),
     )
-
-
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"

@@ -9,20 +9,22 @@ from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from lagledger.sinks.scratch import scratch_path
+from lagledger.sinks.scratch import scratch_path, shared_folder
 
 
 class SharedParts:
     """Rows stored by their whole-numbered column ``part``. The object itself is only an address, for tasks to carry."""
 
     def __init__(self, rows: DataFrame):
-        folder = scratch_path(rows.sparkSession)
+        spark = rows.sparkSession
+        folder = scratch_path(spark)
+        # Where only Hadoop has the file system, Spark copies the table to the disk of each executor, also a later one.
+        if is_copied := not _arrow_can_open(shared_folder(spark).uri()):
+            folder = scratch_path(spark, lasting=True)
         rows.write.partitionBy("part").parquet(str(folder))
-        self._name, self._uri = folder.name, folder.uri()
-        if not _arrow_can_open(self._uri):
-            # Only Hadoop has this file system, so Spark copies the table to each executor's disk.
-            rows.sparkSession.sparkContext.addFile(self._uri, recursive=True)
-            self._uri = None
+        if is_copied:
+            spark.sparkContext.addFile(folder.uri(), recursive=True)
+        self._name, self._uri = folder.name, None if is_copied else folder.uri()
 
     def fetch(self, part: int) -> pa.Table | None:
         """The other columns of a part's rows, or ``None`` if it has no rows."""
@@ -31,17 +33,17 @@ class SharedParts:
         paths = sorted(entry.path for entry in listed if entry.base_name.startswith("part-"))
         if paths:
             return pa.concat_tables(pq.ParquetFile(path, filesystem=files).read(use_threads=False) for path in paths)
-        if not _is_complete(files, root):
+        if not _is_folder(files, root):
             raise FileNotFoundError(f"{root} is not in a folder that every executor can reach")
         return None
 
 
 def _arrow_can_open(uri: str) -> bool:
     try:
-        return _is_complete(*FileSystem.from_uri(uri))
+        return _is_folder(*FileSystem.from_uri(uri))
     except (OSError, pa.ArrowException):
         return False
 
 
-def _is_complete(files: FileSystem, root: str) -> bool:
-    return files.get_file_info(f"{root}/_SUCCESS").type == FileType.File
+def _is_folder(files: FileSystem, path: str) -> bool:
+    return files.get_file_info(path).type == FileType.Directory

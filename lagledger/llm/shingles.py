@@ -1,20 +1,16 @@
-"""Documents as sets of word shingles, and a corpus-wide order that puts rare shingles first."""
+"""Documents as sets of word shingles."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lagledger.llm.arrays import mix, offsets_of, positions_of, row_numbers, row_sums, rows_of
-from lagledger.llm.batches import Batches, map_batches, steps
 from lagledger.llm.words import as_list, split_words
 
 SIGNATURE_WORDS = 8
-# Shingles are counted in 2 ** SKETCH_BITS cells, which are summed in stripes by separate tasks.
-SKETCH_BITS, SKETCH_STRIPES = 22, 512
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,9 +25,13 @@ class Sets(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    @property
-    def cells(self) -> np.ndarray:
-        return (self.hashes >> np.uint64(64 - SKETCH_BITS)).view(np.int64)
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """How many shingles of each set are marked."""
+        return row_sums(marked, self.offsets)
+
+    def filter(self, chosen: np.ndarray) -> "Sets":
+        """The sets under a mask."""
+        return Sets(self.hashes[np.repeat(chosen, self.sizes)], offsets_of(self.sizes[chosen]))
 
     def as_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self.offsets, self.hashes.view(np.int64))
@@ -39,32 +39,24 @@ class Sets(NamedTuple):
     def digests(self) -> pa.Array:
         return pa.array(map(xxh3_128_digest, rows_of(*self)), pa.binary())
 
-    def bitmaps(self, n_words: np.ndarray) -> pa.Array:
-        """For each set, 64-bit words in which each shingle flips one bit. Their number must be a power of two.
-
-        Two sets differ in at least as many shingles as their bitmaps do in bits. The halves of a bitmap, folded
-        onto each other, give the bitmap of half the length.
-        """
-        offsets, rows = offsets_of(n_words), row_numbers(self.offsets)
-        places = 64 * offsets[rows] + (self.hashes.view(np.int64) & (64 * n_words - 1)[rows])
-        odd = np.bincount(places, minlength=64 * offsets[-1]).astype(np.uint8) & 1
-        return pa.ListArray.from_arrays(offsets, np.packbits(odd).view(np.int64))
-
     def signatures(self) -> pa.Array:
-        """Bitmaps of a fixed length. They tell apart sets of up to a thousand shingles or two."""
-        return self.bitmaps(np.full(len(self.sizes), SIGNATURE_WORDS))
-
-    def full_bitmaps(self) -> pa.Array:
-        """Bitmaps with one to two bits per shingle. They tell apart sets of any size."""
-        return self.bitmaps(1 << np.frexp(self.sizes // 64)[1].astype(np.int64))
+        """For each set, 64-bit words in which each shingle flips one bit.
 
-    def rarest(self, lengths: np.ndarray, frequencies: np.ndarray) -> "Sets":
-        """The first ``lengths`` shingles of each set, in order of estimated frequency and then of hash."""
-        keys = frequencies[self.cells].astype(np.uint64) << np.uint64(32) | np.arange(len(self.hashes), dtype=np.uint64)
+        Two sets differ in at least as many shingles as their signatures do in bits. That tells apart sets of up to a
+        thousand shingles or two.
+        """
+        n_bits, n_sets = 64 * SIGNATURE_WORDS, len(self.sizes)
+        places = n_bits * row_numbers(self.offsets) + self.hashes.view(np.int64) % n_bits
+        odd = np.bincount(places, minlength=n_bits * n_sets).astype(np.uint8) & 1
+        return pa.ListArray.from_arrays(SIGNATURE_WORDS * np.arange(n_sets + 1), np.packbits(odd).view(np.int64))
+
+    def by_rarity(self, levels: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Sets":
+        """A stretch of each set, with its shingles in order of their levels of frequency and then of hash."""
+        keys = levels.astype(np.uint64) << np.uint64(32) | np.arange(len(self.hashes), dtype=np.uint64)
         for row in rows_of(keys, self.offsets):
             row.sort()
-        first = keys[positions_of(self.offsets[:-1], lengths)].astype(np.uint32)
-        return Sets(self.hashes[first], offsets_of(lengths))
+        chosen = keys[positions_of(self.offsets[:-1] + starts, ends - starts)].astype(np.uint32)
+        return Sets(self.hashes[chosen], offsets_of(ends - starts))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
@@ -90,36 +82,3 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     is_new = hashes != np.roll(hashes, 1)
     is_new[offsets[:-1][counts > 0]] = True
     return Sets(hashes[is_new], offsets_of(row_sums(is_new, offsets)))
-
-
-def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """For each cell, how many shingles of all the texts fall into it. The size is fixed: 16 MiB."""
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for step in steps(batches):
-            np.add.at(counts, shingle_sets(step["text"], width).cells, 1)
-        yield _stripe_rows({n: stripe for n, stripe in enumerate(counts.reshape(SKETCH_STRIPES, -1)) if stripe.any()})
-
-    def add(batches: Batches) -> Batches:
-        sums = {}
-        for step in steps(batches, "counts"):
-            for number, content in zip(step["stripe"].to_pylist(), as_list(step["counts"])):
-                sums[number] = sums.get(number, 0) + _stripe_counts(content)
-        yield _stripe_rows(sums)
-
-    schema = "stripe long, counts binary"
-    frequencies = np.zeros(1 << SKETCH_BITS, np.uint32).reshape(SKETCH_STRIPES, -1)
-    for number, content in map_batches(map_batches(texts, count, schema).repartition("stripe"), add, schema).collect():
-        frequencies[number] = np.minimum(_stripe_counts(content), np.iinfo(np.uint32).max)
-    return frequencies.ravel()
-
-
-def _stripe_rows(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Stripes as rows, each in the narrowest integers that hold it."""
-    contents = [counts.astype(np.min_scalar_type(counts.max())).tobytes() for counts in stripes.values()]
-    return pa.record_batch({"stripe": pa.array(list(stripes), pa.int64()), "counts": pa.array(contents, pa.binary())})
-
-
-def _stripe_counts(content: bytes) -> np.ndarray:
-    return np.frombuffer(content, f"u{len(content) * SKETCH_STRIPES >> SKETCH_BITS}").astype(np.int64)

@@ -3,15 +3,15 @@
 import random
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from lagledger.llm import jaccard
+from lagledger.llm import jaccard, regions, shingle_counts
 from lagledger.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from lagledger.llm.queries import read_table, shingle_components
-from lagledger.llm.shingles import SKETCH_BITS
-from lagledger.operators import tiles
+from lagledger.llm.shingle_counts import RegionCounts
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -49,11 +49,14 @@ def families() -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "percent", "flat_order"), [(3, 90, False), (5, 80, False), (3, 90, True)])
 def test_components_match_brute_force(spark, spread_out, monkeypatch, width, percent, flat_order):
-    monkeypatch.setattr(tiles, "TILE_ROWS", 16)
-    monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 4)
+    for name, value in {"CROWD": 8, "TILE_GROUPS": 16, "MEMBERS_PER_PART": 4, "SHINGLES_PER_LOT": 20_000}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    monkeypatch.setattr(regions, "REGION_BYTES", 4000)
+    monkeypatch.setattr(shingle_counts, "BYTES_PER_STRIPE", 20_000)
     if flat_order:
         # Any order of the shingles must do. Without frequencies, many different sets have the same prefix.
-        monkeypatch.setattr(jaccard, "shingle_frequencies", lambda *_: np.zeros(1 << SKETCH_BITS, np.uint32))
+        flat = RegionCounts(np.arange(3, dtype=np.uint64), np.array([99, 99, 0], np.uint8), shift=63)
+        monkeypatch.setattr(jaccard, "ShingleCounts", lambda *_: SimpleNamespace(fetch=lambda region: flat))
     rows = families()
     found = near_duplicate_components(documents(spark, rows), shingle_words=width, min_percent=percent)
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
