@@ -1,29 +1,35 @@
 """From raw documents to packed training sequences: toxicity filter, line dedup, near dedup and packing.
 
 Each stage takes a session, the documents so far and the folder of source tables. All but the last return documents,
-with all the columns that they were given. Null and empty texts are kept, and become empty in the second stage. Rows
-that repeat an id and a text become one in the third. No documents give no rows.
+with all the columns that they were given, whatever those are called. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagledger.files import TemporaryFolder
 from lagledger.llm.batches import quoted
 from lagledger.llm.jaccard import drop_near_duplicates
 from lagledger.llm.line_dedup import drop_repeated_lines
 from lagledger.llm.packing import pack_documents
 from lagledger.llm.queries import read_table, toxicity_model
 from lagledger.llm.toxicity import drop_toxic
-from lagledger.sinks.scratch import materialize
+from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labelled documents finds toxic."""
+    """Drop the documents that a model learned from the folder's labelled documents finds toxic.
+
+    Each row is judged alone. A null or empty text scores like one of unknown words, and without labels all rows stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove widely repeated lines, and the documents that this leaves blank. ``n_chars`` follows the new text."""
+    """Remove widely repeated lines, and the documents that this leaves blank. ``n_chars`` follows the new text.
+
+    A null text becomes empty, and one that was blank already stays. A repeated row counts as another document.
+    """
     # Inside a struct, the other columns are safe from the names that the operator adds.
     rest = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", rest.alias("rest")))
@@ -32,12 +38,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of their five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of their five-word shingles.
+
+    That is the one with the smallest id, and one of its copies if it is repeated. Blank texts and null ids all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and lay out their token ids in sequences of 4096."""
+    """Encode the documents, and lay out their token ids in sequences of 4096.
+
+    Every row is packed, also if it is repeated or has a null id. A null or empty text is the end token alone.
+    """
     return pack_documents(docs)
 
 
@@ -50,8 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each stage's result is stored in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each stage's result is stored in the shared folder and read back. Its working tables, and the result before it, are
+    then removed.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = TemporaryFolder(shared_folder(spark))
+        with short_lived_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
