@@ -39,7 +39,7 @@ def encode_documents(
 
     Returns ``doc_id``, ``ids`` (see :mod:`lagledger.llm.vocabulary`) and ``n_tokens``, one row per input row, also
     for repeated rows and null ids. A null or empty text has no ids. Texts of up to ``leaf_chars`` characters are a
-    single leaf, and are encoded where they are read; only longer ones are shuffled.
+    single leaf, and are encoded where they are read; only longer ones are shuffled. An empty table gives no rows.
 
     With ``decode``, the result also has the ``text`` that :func:`decode_documents` would add. That saves each task a
     second Python worker, with its own copy of the tokenizer.

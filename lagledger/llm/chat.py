@@ -90,6 +90,7 @@ def format_conversations(
 
     Roles and texts are escaped before the template sees them, and null ones are empty. Turns are ordered by
     ``turn``, nulls last, then by role and text. A repeated row is a repeated turn. Null ids form one conversation.
+    An empty table gives no rows.
     """
     compile_template(chat_format.template, chat_format.constants)
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))

@@ -29,7 +29,7 @@ def mark_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     That is the one with the most code points in its original text, and then the smallest id; a null id comes last.
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``, the digest
     of the text without its white space. Null, empty and blank texts form one group. Repeated rows each count in
-    ``group_size``, and ``kept`` is true for all rows that bear the winner's id.
+    ``group_size``, and ``kept`` is true for all rows that bear the winner's id. An empty table gives no rows.
 
     ``counters`` is the size of the summary and so the most rows that are broadcast. It doesn't affect the result.
     """
@@ -53,6 +53,7 @@ def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
 
     Exactly one row of a group stays, also if the winner is repeated; of rows that tie in length and id, one with the
     smallest text. The losers of frequent digests are removed where they are read, so their texts are never shuffled.
+    An empty table gives no rows.
     """
     winners = _heavy_winners(materialize(_digested(documents)), counters)
     rows = _digested(documents, F.struct("*").alias("row")).join(winners, "digest", "left")

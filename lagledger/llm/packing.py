@@ -116,7 +116,8 @@ def pack_documents(
 
     A document is cut only if it is longer than a sequence, or to fill a window that would otherwise be emitted with
     more than ``max_padding`` free places. Set that to ``capacity`` to keep whole all documents that can be. A null
-    or empty text is ``end_id`` alone. Each row is a document, also if it is repeated or has a null id.
+    or empty text is ``end_id`` alone. Each row is a document, also if it is repeated or has a null id. An empty
+    table gives no rows.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding must not be negative")
@@ -153,7 +154,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, padding_id: int = 0) -> DataFrame:
     """Join the pieces of :func:`pack_documents` into ``sequence_id``, ``ids``, ``n_tokens`` and piece ``offsets``.
 
-    ``ids`` is padded to ``capacity``, unless ``n_tokens`` is a power of two.
+    ``ids`` is padded to ``capacity``, unless ``n_tokens`` is a power of two. Each piece must be there once and without
+    nulls, as that function gives them. Other columns are ignored, and no pieces give no rows.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))

@@ -27,7 +27,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile = None) -> DataF
     """Count the tokens that the ``tokenizers`` library gives each text when it adds no special tokens.
 
     Returns ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``, one row per input row, also for repeated rows and null
-    ids, and without a shuffle. A null or empty text counts 0. The string of a special token counts 1.
+    ids, and without a shuffle. A null or empty text counts 0. The string of a special token counts 1. An empty table
+    gives no rows.
 
     A pre-token takes a pass for each distinct merge in it, so an unbroken run of a million varied letters is slow.
     """

@@ -1,12 +1,17 @@
 """Packed pieces give back their documents exactly, in tight sequences."""
 
 from collections import Counter, defaultdict
+from zlib import crc32
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lagledger.llm.packing import Packer, Piece, assemble_sequences, pack_documents
-from lagledger.llm.queries import packed_pieces
+from lagledger.llm.queries import packed_pieces, read_table
 from tests.llm.corpora import ODD_TEXTS, WORD_BPE, documents, library_ids, prose, unpack
 
 TEXTS = [*ODD_TEXTS, *(prose(seed, seed * 7 % 90) for seed in range(200)), prose(0, 4000)]
@@ -41,6 +46,29 @@ def test_a_window_with_too_much_room_is_topped_up():
     assert layout(packer.drain()) == [[5, 3]]
 
 
+def naive_packer(lengths: list[int], capacity: int, max_open: int, max_padding: int) -> tuple[list, list]:
+    """The emitted and the open windows. Of equally full ones, that which was added to first counts as fuller."""
+    emitted, windows = [], []
+    for length in (min(capacity, whole - first) for whole in lengths for first in range(0, whole, capacity)):
+        windows.sort(key=sum, reverse=True)
+        fitting = [place for place, window in enumerate(windows) if sum(window) + length <= capacity]
+        if not fitting and len(windows) == max_open and length < capacity:
+            emitted.append(windows.pop(0))
+            if (room := capacity - sum(emitted[-1])) > max_padding:
+                emitted[-1].append(room)
+                length -= room
+        window = [*(windows.pop(fitting[0]) if fitting else []), length]
+        (emitted if sum(window) == capacity else windows).append(window)
+    return emitted, sorted(windows, key=sum, reverse=True)
+
+
+@given(st.lists(st.integers(1, 45), max_size=60), st.integers(1, 20), st.integers(1, 4), st.integers(0, 20))
+def test_the_packer_equals_a_naive_one(lengths, capacity, max_open, max_padding):
+    packer = Packer(capacity, max_open, max_padding)
+    emitted = layout(packer.pack(pieces_of(*lengths)))
+    assert (emitted, layout(packer.open)) == naive_packer(lengths, capacity, max_open, max_padding)
+
+
 @pytest.mark.parametrize("max_padding", [0, 4, 256])
 def test_pieces_give_back_every_document(spark, spread_out, max_padding):
     rows = documents(spark, enumerate(TEXTS))
@@ -69,10 +97,16 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
 @pytest.mark.parametrize(("text", "padding"), [("a b c", 0), ("a b c d", 11)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
     pieces = pack_documents(documents(spark, [(1, text)]), capacity=16)
+    pieces = pieces.withColumns(dict.fromkeys(["pieces", "n_tokens", "offsets"], F.lit("extra")))
     (sequence,) = assemble_sequences(pieces, capacity=16, padding_id=7).collect()
+    assert assemble_sequences(pieces.limit(0)).count() == 0
     assert unpack(sequence.ids) == [*library_ids(Tokenizer.from_file(str(WORD_BPE)), text), 2, *[7] * padding]
 
 
 def test_the_sample_is_packed_with_little_padding(spark, data_dir):
-    lengths = sequence_lengths(packed_pieces(spark, data_dir / "sf0.01").collect()).values()
+    pieces, tokenizer = packed_pieces(spark, data_dir / "sf0.01").collect(), Tokenizer.from_file(str(WORD_BPE))
+    texts = read_table(spark, data_dir / "sf0.01", "documents").collect()
+    ids = {row.doc_id: np.array([*library_ids(tokenizer, row.text), 2], "<u4") for row in texts}
+    assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+    lengths = sequence_lengths(pieces).values()
     assert max(lengths) <= 4096 and sum(lengths) > 0.99 * 4096 * len(lengths)

@@ -1,12 +1,14 @@
 """The stages of the corpus pipeline, on planted cases. The insult is made up for the test."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from lagledger.sinks.scratch import materialize
+from lagledger.sinks.scratch import materialize, shared_folder
 from tests.llm.corpora import documents, prose
 
 BANNER = "This banner stands on top of many pages"
@@ -22,6 +24,7 @@ PLANTED = [
 
 def write_tables(spark, folder, rows):
     docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
+    docs = docs.withColumns(dict.fromkeys(["a.`b", "rest", "row", "place", "_metadata"], F.lit("extra")))
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = docs.where("doc_id < 135").select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("toxic"))
     labels.write.parquet(str(folder / "labels.parquet"))
@@ -46,6 +49,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_the_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
+def test_the_pipeline_runs_on_next_to_nothing_and_leaves_only_its_result(spark, tmp_path, rows):
+    def stored_tables() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark).uri()).path).glob("lagledger-work-*/*/_SUCCESS"))
+
     write_tables(spark, tmp_path, rows)
+    before = stored_tables()
     assert run(spark, str(tmp_path)).count() == len(rows)
+    assert len(stored_tables() - before) == 1

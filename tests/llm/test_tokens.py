@@ -1,6 +1,7 @@
 """Encoding, decoding and counting agree with the tokenizers library."""
 
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -111,4 +112,10 @@ def test_the_jobs_agree_with_the_library_on_the_sample(spark, data_dir):
     counts = document_token_counts(spark, folder).collect()
     assert {row.doc_id: row.n_tokens for row in counts} == expected
     assert {row.doc_id for row in counts if row.over_limit} == {key for key, n in expected.items() if n > 2048}
-    assert {row.doc_id: row.n_tokens for row in bpe_round_trip(spark, folder).collect()} == expected
+
+    def digests(ids: list[int]) -> tuple[int, str, str]:
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+    found = {row.doc_id: tuple(row[1:]) for row in bpe_round_trip(spark, folder).collect()}
+    assert found == {row.doc_id: digests(library_ids(tokenizer, row.text)) for row in texts}
