@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lagledger.llm.arrays import mix, offsets_of, positions_of, row_numbers, row_sums, rows_of
+from lagledger.llm.arrays import mix, offsets_of, positions_of, row_sums, rows_of
 from lagledger.llm.words import as_list, split_words
 
 BUCKETS = 1 << 22
@@ -43,7 +43,8 @@ class Subwords:
         marked = "".join(f" {word} " for word in as_list(plain.dictionary))
         self._characters = np.frombuffer((marked + " " * LONGEST).encode("utf-32-le"), "<u4")
         self._offsets = offsets_of(pc.utf8_length(plain.dictionary).to_numpy() + 2)
-        room = self._offsets[1:][row_numbers(self._offsets)] - np.arange(len(marked))
+        room = np.repeat(self._offsets[1:].astype(np.int32), np.diff(self._offsets))
+        room -= np.arange(len(marked), dtype=np.int32)
         self._fits = room[:, None] >= np.arange(SHORTEST, LONGEST + 1)
 
     def averages(self, values: np.ndarray) -> np.ndarray:
@@ -57,15 +58,20 @@ class Subwords:
 
     def bags(self) -> "Bags":
         """The texts as bags of all their n-grams."""
-        buckets = np.concatenate([buckets[fits] for buckets, fits in self._stretches()])
-        present = np.zeros(BUCKETS, bool)
-        present[buckets] = True
+        items, present, stretches = np.empty(self._fits.sum(), np.int32), np.zeros(BUCKETS, bool), []
+        for buckets, fits in self._stretches():
+            stretches.append(items[sum(map(len, stretches)) :][: fits.sum()])
+            stretches[-1][:] = buckets[fits]
+            present[stretches[-1]] = True
+        positions = np.cumsum(present, dtype=np.int32)
+        for stretch in stretches:
+            stretch[:] = positions[stretch] - 1
+
         lengths, words, shares = row_sums(self._fits.sum(axis=1), self._offsets), [], []
         for codes in rows_of(self._codes, self._word_offsets):
             own, counts = np.unique(codes, return_counts=True)
             words.append(own)
             shares.append(counts / max(counts @ lengths[own], 1))
-        items = (np.cumsum(present, dtype=np.int32) - 1)[buckets]
         texts = np.concatenate(words), np.concatenate(shares), offsets_of(list(map(len, words)))
         return Bags(np.flatnonzero(present), items, offsets_of(lengths), *texts)
 
@@ -186,7 +192,8 @@ def _paces(bags: Bags, labels: np.ndarray) -> np.ndarray:
     At one pace for all, the many n-grams that occur in just a few examples would learn those by heart. A bucket's
     weight in a text is the square root of its share there, which keeps very short texts from dominating.
     """
-    sums, squares, sizes = np.zeros((2, len(bags.buckets))), np.zeros(len(bags.buckets)), np.bincount(labels)
+    sums, squares = np.zeros((2, len(bags.buckets)), np.float32), np.zeros(len(bags.buckets), np.float32)
+    sizes = np.bincount(labels).astype(np.float32)
     for label, (items, shares) in zip(labels, bags.texts()):
         sums[label, items] += np.sqrt(shares)
         squares[items] += shares
@@ -195,7 +202,7 @@ def _paces(bags: Bags, labels: np.ndarray) -> np.ndarray:
     one_more_text = squares / total / n
     one_sidedness = np.log((second + one_more_text) / (first + one_more_text)) ** 2
     paces = one_sidedness * (chi_square / (chi_square + TRUST_SCALE)) ** TRUST_POWER
-    return (paces / paces.max(initial=1e-18)).clip(min=SLOWEST_PACE).astype(np.float32)
+    return (paces / paces.max(initial=1e-18)).clip(min=SLOWEST_PACE)
 
 
 def _second_share(log_odds: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.llm.batches import plain_text, prepare_workers, steps, texts_of
@@ -64,6 +64,10 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int, bytes_per
     chosen = chosen.select("text", "label", F.octet_length("text").alias("n_bytes")).distinct()
     chosen = materialize(chosen.where(F.col("n_bytes") <= bytes_per_class).withColumn("order", F.xxhash64("*")))
 
-    bytes_so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("order"))
-    fitting = chosen.select("order", (bytes_so_far <= bytes_per_class).alias("fits")).where("fits")
-    return chosen.join(F.broadcast(fitting), "order", "left_semi").toArrow().sort_by("order")
+    # These are two numbers for each of at most ``per_class`` examples of a class.
+    sizes, fits = chosen.drop("text").toArrow().sort_by("order"), F.lit(False)
+    for label in (0, 1):
+        own = sizes.filter(sizes["label"].to_numpy() == label)
+        if n_fitting := np.searchsorted(own["n_bytes"].to_numpy().cumsum(), bytes_per_class, side="right"):
+            fits |= (F.col("label") == label) & (F.col("order") <= own["order"][n_fitting - 1].as_py())
+    return chosen.where(fits).toArrow().sort_by("order")
