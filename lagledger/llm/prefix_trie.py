@@ -5,6 +5,9 @@ A shard numbers its turns through a dictionary, builds a ternary search tree, an
 one traversal. The members of a node are neighbours in that order, so only the nodes on a shard's first and last
 path can go on in another shard. Just those *boundary* nodes are merged afterwards. No text is shuffled, and an
 opening that most conversations share spreads over as many shards as it needs.
+
+A very long conversation is cut into *segments*. Each later one starts from an *anchor*, a digest of all turns before
+it, and the segments with one anchor form a trie of their own. What those tries add up to is passed to the nodes above.
 """
 
 from collections.abc import Iterator
@@ -16,25 +19,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128
 
+from lagledger.functions.numbers import floor_to
 from lagledger.llm.arrays import offsets_of, rows_of
 from lagledger.llm.batches import Batches, map_batches, runs
+from lagledger.llm.long_groups import split_off_long_groups
 from lagledger.llm.ternary_tree import ROOT, TernaryTree
 from lagledger.llm.words import as_list, word_count
 from lagledger.operators.lookups import lookup
 from lagledger.sinks.scratch import materialize
 
-TURNS_PER_SHARD = 100_000
+TURNS_PER_SHARD, TURNS_PER_SEGMENT = 100_000, 10_000
 
 _DIGEST_BYTES = 16
 _DIGESTS_PER_BATCH = 10_000
-_SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_BELOW = ("n_children", "n_leaves", "saved_tokens")
+_SUMS = ("n_convs", *_BELOW)
 _NUMBERS = ("shard", "conv_id", "depth", "parent_conv_id", "n_words", *_SUMS)
 # Only a boundary node has a ``key``, the digest of its prefix, and only the child of one has a ``parent_key``.
-_SHARD_NODES = f"{', '.join(f'{name} long' for name in _NUMBERS)}, key binary, parent_key binary, members array<long>"
+_OTHERS = {"is_leaf": "boolean", "key": "binary", "parent_key": "binary", "members": "array<long>"}
+_SHARD_NODES = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(_NUMBERS, "long") | _OTHERS).items())
 
 
 class PrefixTrie(NamedTuple):
@@ -51,7 +58,11 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, *, turns_per_shard: int = TURNS_PER_SHARD
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    *,
+    turns_per_shard: int = TURNS_PER_SHARD,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> PrefixTrie:
     """The trie of ``turns``, which has a ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
@@ -61,32 +72,18 @@ def build_prefix_trie(
 
     A null role or text is empty. A null ``turn`` comes first, turns with the same number are ordered by digest, and a
     repeated row is a turn again. Rows with a null ``conv_id`` belong to no conversation. Without any conversation
-    there are no rows, not even a root. One conversation is held whole, at some tens of bytes a turn.
+    there are no rows, not even a root. The two sizes bound what a task holds, and change no result.
     """
-    if turns_per_shard < 1:
-        raise ValueError("turns_per_shard must be positive")
-
-    def build(batches: Batches) -> Batches:
-        for number, shard in enumerate(_shards(batches, turns_per_shard), TaskContext.get().partitionId() << 32):
-            yield _shard_nodes(shard, number)
-
-    order = ["path", "conv_id"]
-    paths = _paths(turns, conversations).repartitionByRange(*order).sortWithinPartitions(*order)
-    # The range bounds come from a sample. Storing the nodes makes every reader see the same shards.
-    local = materialize(map_batches(paths, build, _SHARD_NODES))
-    on_boundary = F.col("key").isNotNull()
-    merged = materialize(_merge_boundaries(local.where(on_boundary)))
-    names = merged.select("key", "conv_id")
-
-    columns = ["conv_id", "depth", "parent_conv_id", "n_words", *_SUMS]
-    nodes = local.where(~on_boundary).unionByName(merged, allowMissingColumns=True)
-    adopted = nodes.where(F.col("parent_key").isNotNull()).drop("parent_conv_id")
-    adopted = lookup(adopted, names.toDF("parent_key", "parent_conv_id"), ["parent_key"])
-    nodes = nodes.where(F.col("parent_key").isNull()).select(columns).union(adopted.select(columns))
-
-    columns, ends = ["conv_id", "depth", "members"], local.where(F.size("members") > 0)
-    renamed = lookup(ends.where(on_boundary).drop("conv_id"), names, ["key"])
-    return PrefixTrie(nodes, ends.where(~on_boundary).select(columns).union(renamed.select(columns)))
+    if min(turns_per_shard, turns_per_segment) < 1:
+        raise ValueError("turns_per_shard and turns_per_segment must be positive")
+    segments, any_cut = _segments(_steps(turns, conversations), turns_per_segment)
+    alone = segments.withColumns(dict.fromkeys(_BELOW, F.lit(0).cast("long")))
+    if any_cut:
+        lower_nodes = _forest(alone.where(F.col("start") > 0), turns_per_shard).nodes
+        segments = _with_sums_below(segments, lower_nodes.where(F.isnull("parent_conv_id")))
+    nodes, ends = _forest(segments if any_cut else alone, turns_per_shard)
+    # The root below an anchor is the last node of the segments above it over again.
+    return PrefixTrie(nodes.where(F.isnotnull("parent_conv_id") | (F.col("depth") == 0)), ends)
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -113,23 +110,98 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return map_batches(listed, in_batches, "conv_id long, depth long, ends_sha256 string")
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with its ``path``: the digest and the words of each turn."""
+def _forest(segments: DataFrame, turns_per_shard: int) -> PrefixTrie:
+    """The tries of all anchors."""
+
+    def build(batches: Batches) -> Batches:
+        for number, shard in enumerate(_shards(batches, turns_per_shard), TaskContext.get().partitionId() << 32):
+            yield _shard_nodes(shard, number)
+
+    order = ["anchor", "path", "conv_id"]
+    paths = segments.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The range bounds come from a sample. Storing the nodes makes every reader see the same shards.
+    local = materialize(map_batches(paths, build, _SHARD_NODES))
+    on_boundary = F.col("key").isNotNull()
+    merged = materialize(_merge_boundaries(local.where(on_boundary)))
+    names = merged.select("key", "conv_id")
+
+    columns = ["conv_id", "depth", "parent_conv_id", "n_words", *_SUMS]
+    nodes = local.where(~on_boundary).unionByName(merged, allowMissingColumns=True)
+    adopted = nodes.where(F.col("parent_key").isNotNull()).drop("parent_conv_id")
+    adopted = lookup(adopted, names.toDF("parent_key", "parent_conv_id"), ["parent_key"])
+    nodes = nodes.where(F.col("parent_key").isNull()).select(columns).union(adopted.select(columns))
+
+    columns, ends = ["conv_id", "depth", "members"], local.where(F.size("members") > 0)
+    renamed = lookup(ends.where(on_boundary).drop("conv_id"), names, ["key"])
+    return PrefixTrie(nodes, ends.where(~on_boundary).select(columns).union(renamed.select(columns)))
+
+
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each turn's ``conv_id`` and its ``numbered`` digest and words, and a row without those for each further id."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     content = F.concat_ws(":", F.octet_length(role), role, text)
     digest = F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _DIGEST_BYTES))
     step = F.struct(digest.alias("digest"), word_count(text).alias("n_words"))
     rows = turns.select(F.col("conv_id").cast("long"), F.struct("turn", step.alias("step")).alias("numbered"))
     if conversations is not None:
-        rows = rows.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    path = F.sort_array(F.collect_list("numbered"))["step"]
-    return rows.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(path.alias("path"))
+        ids = conversations.select(F.col("conv_id").cast("long")).distinct()
+        rows = rows.unionByName(ids, allowMissingColumns=True)
+    return materialize(rows.where(F.col("conv_id").isNotNull()))
+
+
+def _segments(steps: DataFrame, length: int) -> tuple[DataFrame, bool]:
+    """Each conversation as paths that ``start`` every ``length`` turns, and whether any may have needed several.
+
+    Only its last path, which ``is_last``, is shorter than that. It may be empty.
+    """
+    short, long = split_off_long_groups(steps, "conv_id", [F.asc_nulls_last("numbered")], length)
+    segments = short.groupBy("conv_id").agg(_path(), F.lit(0).cast("long").alias("start"), F.lit("").alias("anchor"))
+    if long is not None:
+        segments = materialize(segments.unionByName(_cut(long, length)))
+    return segments.withColumn("is_last", F.size("path") < length), long is not None
+
+
+def _cut(steps: DataFrame, length: int) -> DataFrame:
+    """The segments of long conversations, whose steps have their ``place``."""
+    keys, halves = ["conv_id", "start"], ("high", "low")
+    turns = steps.select("conv_id", floor_to(F.col("place"), length).alias("start"), "numbered")
+    cuts = steps.dropna(subset="numbered").select("conv_id", F.col("place") + 1).toDF(*keys)
+    rows = turns.unionByName(cuts.where(F.col("start") % length == 0), allowMissingColumns=True)
+    paths = materialize(rows.groupBy(keys).agg(_path()))
+
+    digests = paths.select(*keys, *(F.xxhash64(F.lit(half), "start", "path").alias(half) for half in halves))
+    earlier = Window.partitionBy("conv_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    anchor = F.concat_ws(":", *(F.bit_xor(half).over(earlier) for half in halves))
+    return paths.join(digests.select(*keys, anchor.alias("anchor")), keys)
+
+
+def _path() -> Column:
+    return F.sort_array(F.collect_list("numbered"))["step"].alias("path")
+
+
+def _with_sums_below(segments: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add what the tries of all anchors give to the last node of each segment above them.
+
+    Each trie is credited through its smallest member, whose segments pass through exactly the nodes above it.
+    """
+    upwards = Window.partitionBy("conv_id").orderBy(F.desc("start"))
+    deeper = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        "n_children": F.lag("n_children").over(upwards),
+        "n_leaves": F.sum(F.col("n_leaves") - 1).over(deeper),
+        "saved_tokens": F.sum("saved_tokens").over(deeper),
+    }
+    keys = ["conv_id", "start"]
+    own = segments.select(keys).join(roots.withColumnRenamed("depth", "start"), keys, "left")
+    return segments.join(own.select(*keys, *(sum_.alias(name) for name, sum_ in sums.items())).fillna(0), keys)
 
 
 def _shards(batches: Batches, turns_per_shard: int) -> Batches:
+    """Sorted segments in slices that have one anchor and a bounded number of turns."""
     for batch in batches:
         sizes = pc.list_value_length(batch["path"]).to_numpy().clip(min=1)
-        for start, end in runs(offsets_of(sizes)[:-1] // turns_per_shard):
+        anchors = batch["anchor"].dictionary_encode().indices.to_numpy()
+        for start, end in runs(anchors + offsets_of(sizes)[:-1] // turns_per_shard):
             yield batch.slice(start, end - start)
 
 
@@ -146,14 +218,18 @@ def _shard_nodes(shard: pa.RecordBatch, number: int) -> pa.RecordBatch:
     words_by_id = np.zeros(len(dictionary), np.int64)
     words_by_id[turn_ids] = turns.field("n_words").to_numpy()
     n_words = np.append(0, words_by_id[tree.symbols[1:]])
-    n_ending = np.bincount(last_nodes, minlength=len(tree))
-    smallest = np.full(len(tree), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, last_nodes, conv_ids)
-    parents, figures = _accumulate(tree, n_words.tolist(), n_ending.tolist(), smallest.tolist())
+    own = {name: np.zeros(len(tree), np.int64) for name in _SUMS} | {"conv_id": np.full(len(tree), conv_ids.max())}
+    np.minimum.at(own["conv_id"], last_nodes, conv_ids)
+    for name in _SUMS:
+        np.add.at(own[name], last_nodes, shard[name].to_numpy() if name in _BELOW else 1)
+    parents, figures = _accumulate(tree, shard["start"][0].as_py(), n_words.tolist(), own)
+    is_last = shard["is_last"].to_numpy(zero_copy_only=False)
+    members = conv_ids[is_last][np.argsort(last_nodes[is_last], kind="stable")]
+    n_members = np.bincount(last_nodes[is_last], minlength=len(tree))
 
     keys = [None] * len(tree)
     for last_node in (last_nodes[0], last_nodes[-1]):
-        for node, key in _prefix_keys(last_node, parents, tree.symbols, dictionary):
+        for node, key in _prefix_keys(shard["anchor"][0].as_py(), last_node, parents, tree.symbols, dictionary):
             keys[node] = key
     keys, above = pa.array(keys, pa.binary()), pa.array(parents, pa.int64())
     columns = {
@@ -161,25 +237,25 @@ def _shard_nodes(shard: pa.RecordBatch, number: int) -> pa.RecordBatch:
         "shard": np.full(len(tree), number),
         "parent_conv_id": figures["conv_id"].take(above),
         "n_words": n_words,
+        "is_leaf": list(map(tree.is_leaf, range(len(tree)))),
         "key": keys,
         "parent_key": keys.take(above),
-        "members": pa.ListArray.from_arrays(offsets_of(n_ending), conv_ids[np.argsort(last_nodes, kind="stable")]),
+        "members": pa.ListArray.from_arrays(offsets_of(n_members), members),
     }
-    return pa.record_batch(columns).select([*_NUMBERS, "key", "parent_key", "members"])
+    return pa.record_batch(columns).select([*_NUMBERS, *_OTHERS])
 
 
 def _accumulate(
-    tree: TernaryTree, n_words: list[int], n_convs: list[int], smallest: list[int]
+    tree: TernaryTree, root_depth: int, n_words: list[int], own: dict[str, np.ndarray]
 ) -> tuple[list[int | None], dict[str, pa.Array]]:
-    """Each node's parent and figures. ``n_convs`` and ``smallest`` start from the conversations that end at it."""
-    parents = [None] * len(tree)
-    depth, n_children, n_leaves, saved = ([0] * len(tree) for _ in range(4))
-    order = [ROOT]
+    """Each node's parent and figures, starting from its ``own``: those of the paths that stop at it."""
+    smallest, n_convs, n_children, n_leaves, saved = (own[name].tolist() for name in ("conv_id", *_SUMS))
+    parents, depth, order = [None] * len(tree), [root_depth] * len(tree), [ROOT]
     for node, parent in tree.top_down():
         parents[node], depth[node] = parent, depth[parent] + 1
         order.append(node)
     for node in reversed(order):
-        n_leaves[node] = n_leaves[node] or 1
+        n_leaves[node] += tree.is_leaf(node)
         saved[node] += (n_convs[node] - 1) * n_words[node]
         if (parent := parents[node]) is not None:
             smallest[parent] = min(smallest[parent], smallest[node])
@@ -192,13 +268,13 @@ def _accumulate(
 
 
 def _prefix_keys(
-    last_node: int, parents: list[int | None], symbols: list[int], dictionary: pa.Array
+    anchor: str, last_node: int, parents: list[int | None], symbols: list[int], dictionary: pa.Array
 ) -> Iterator[tuple[int, bytes]]:
     """The nodes from the root to one node, each with a digest of its prefix that all shards agree on."""
     path = [last_node]
     while path[-1] != ROOT:
         path.append(parents[path[-1]])
-    prefix = xxh3_128()
+    prefix = xxh3_128(anchor.encode())
     for node in reversed(path):
         if node != ROOT:
             prefix.update(dictionary[symbols[node]].as_py())
@@ -212,8 +288,8 @@ def _merge_boundaries(parts: DataFrame) -> DataFrame:
     The shard took each for a new child of its parent, and charged its words to one member again. And a node that was
     a leaf in the shard before is not another one there, or no longer one at all.
     """
-    children_before = F.lag("n_children").over(Window.partitionBy("key").orderBy("shard"))
-    parts = parts.withColumn("was_leaf", children_before == 0).withColumn("inherited", F.col("was_leaf").isNotNull())
+    was_leaf = F.lag("is_leaf").over(Window.partitionBy("key").orderBy("shard"))
+    parts = parts.withColumns({"was_leaf": was_leaf, "inherited": was_leaf.isNotNull()})
     chain = Window.partitionBy("shard", "inherited").orderBy(F.desc("depth"))
     corrections = {
         "n_children": -(F.row_number().over(chain) > 1).cast("long"),

@@ -20,6 +20,9 @@ class TernaryTree:
     def __len__(self) -> int:
         return len(self.symbols)
 
+    def is_leaf(self, node: int) -> bool:
+        return self.equal[node] == _NO_NODE
+
     def insert(self, sequence: Sequence[int]) -> int:
         """Add all prefixes of a sequence, and return the node of the whole."""
         node = ROOT

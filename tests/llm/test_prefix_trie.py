@@ -74,21 +74,23 @@ def test_a_hand_worked_trie(spark):
     assert tuples(ends) == [(2, 0, 8), (2, 1, 7), (2, 2, 2), (2, 2, 9), (4, 2, 4)]
 
 
-@pytest.mark.parametrize("turns_per_shard", [1, 9, 100_000])
-def test_odd_and_very_common_conversations_match_brute_force_over_many_shards(spark, spread_out, turns_per_shard):
-    chance = random.Random(turns_per_shard)
+@pytest.mark.parametrize(("per_shard", "per_segment"), [(1, 100), (9, 100), (100_000, 100), (9, 1), (20, 2)])
+def test_odd_and_very_common_conversations_match_brute_force(spark, spread_out, per_shard, per_segment):
+    chance = random.Random(per_shard)
     common = [("user", "a b"), ("assistant", "a b"), (None, "c"), ("", "c"), ("user", None), ("a:b", ""), ("a", "b:")]
     paths = [chance.choices(common[: chance.randint(1, 7)], k=chance.randrange(6)) for _ in range(200)]
     paths += [common[:3]] * 100 + [[("user", text)] for text in [*ODD_TEXTS, prose(1, 50_000)] * 2]
     conversations = dict(zip(chance.sample(range(-50, 2000), len(paths)), paths))
-    trie = trie_of(spark, conversations, turns_per_shard=turns_per_shard)
+    trie = trie_of(spark, conversations, turns_per_shard=per_shard, turns_per_segment=per_segment)
     assert tuples(describe_trie(trie)) == brute_force(conversations)
     assert trie.ends.agg(F.max(F.size("members"))).first()[0] < 100
 
 
-def test_very_long_conversations_need_no_recursion(spark):
+@pytest.mark.parametrize("per_segment", [1000, 10_000])
+def test_very_long_conversations_need_no_recursion_and_no_single_task(spark, per_segment):
     turns = [("user", f"turn {number}") for number in range(5000)]
-    nodes = trie_of(spark, {1: turns, 2: turns[:-1], 3: turns}, turns_per_shard=6000).nodes
+    sizes = {"turns_per_shard": 6000, "turns_per_segment": per_segment}
+    nodes = trie_of(spark, {1: turns, 2: turns[:-1], 3: turns}, **sizes).nodes
     assert nodes.count() == 5001
     assert tuples(nodes.where("depth = 0")) == [(1, 0, None, 0, 3, 1, 1, 2 * (2 * 4999 + 1))]
 
