@@ -43,7 +43,9 @@ MEMBERS_PER_PART = 32
 SHINGLES_PER_LOT = 2_000_000
 
 _TILE = ["token", "tile_row", "tile_column"]
-_PROFILE = "row long, doc_id long, size long, set_digest binary, signature array<long>, prefix array<long>, n_quiet long"
+_PROFILE = (
+    "row long, doc_id long, size long, set_digest binary, signature array<long>, prefix array<long>, n_quiet long"
+)
 
 
 def near_duplicate_components(documents: DataFrame, *, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -106,7 +108,7 @@ class _PrefixJoin:
         return profiles.where(~may_link).select(columns).union(named.select(columns))
 
     def _profiles(self) -> DataFrame:
-        """Each document's ``size``. One with tokens also has those as its ``prefix``, the first ``n_quiet`` uncrowded."""
+        """Each document's ``size``. One with tokens has them as its ``prefix``, the first ``n_quiet`` uncrowded."""
         regions, width, percent, quiet = self.regions, self._width, self._percent, level_of(CROWD)
         counts = ShingleCounts(self._texts, regions, width)
 
@@ -163,9 +165,8 @@ class _PrefixJoin:
         token deals them differently, so the second link ties those pivots together.
         """
         percent, order = self._percent, ["token", _drawn_lot()]
-        in_order = postings.drop("previous", "crowded", "component").repartitionByRange(*order).sortWithinPartitions(*order)
         pairs = map_batches(
-            in_order,
+            postings.drop("previous", "crowded", "component").repartitionByRange(*order).sortWithinPartitions(*order),
             lambda batches: (pairs_with_pivots(batch, percent) for batch in batches),
             f"{CANDIDATES}, position long, crowd long",
         )
@@ -245,7 +246,8 @@ class _PrefixJoin:
                     sets = shingle_sets(wanted["text"], width)
                     at_once = SHINGLES_PER_LOT // (8 * sets.sizes.max()) + 1
                     for some in own.filter(pc.is_in(own["member"], wanted["row"])).to_batches(at_once):
-                        yield some.append_column("set", sets.as_lists().take(pc.index_in(some["member"], wanted["row"])))
+                        places = pc.index_in(some["member"], wanted["row"])
+                        yield some.append_column("set", sets.as_lists().take(places))
 
         return map_batches(self._texts.select("place", "text"), shingle, "lot long, member long, set array<long>")
 

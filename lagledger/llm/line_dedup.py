@@ -159,7 +159,7 @@ def build_line_index(texts: DataFrame, min_chars: int, min_documents: int, keys_
         arrays = Shard.build(np.column_stack([high, low]), counts, keepers).to_bytes()
         return pa.table({"part": keys["part"][:1], "arrays": [arrays]})
 
-    lines = map_batches(texts.select("doc_id", "region", "text"), hashes, "doc_id long, region long, high long, low long")
+    lines = map_batches(texts.drop("row"), hashes, "doc_id long, region long, high long, low long")
     counts = lines.groupBy("high", "low").agg(
         F.count("*").alias("count"), F.max("doc_id").alias("keeper"), F.collect_set("region").alias("region")
     )

@@ -82,8 +82,8 @@ class _Postings:
         both_sizes = self._member_sizes[ones] + self._member_sizes[others]
         differing = np.bitwise_count(self._signatures[ones] ^ self._signatures[others]).sum(axis=1, dtype=np.int64)
         close = (ones != others) & is_enough((both_sizes - differing) // 2, both_sizes, self._percent)
-        pairs = {"one": self.members[ones[close]], "other": self.members[others[close]], "both_sizes": both_sizes[close]}
-        return pa.record_batch(pairs), np.repeat(postings, lengths)[close]
+        pairs = [self.members[ones[close]], self.members[others[close]], both_sizes[close]]
+        return pa.record_batch(pairs, ["one", "other", "both_sizes"]), np.repeat(postings, lengths)[close]
 
 
 def _run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

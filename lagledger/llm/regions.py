@@ -27,7 +27,8 @@ def on_parquet(rows: DataFrame) -> DataFrame:
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
         plan = plan.child()
-    return rows if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet" else materialize(rows)
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return rows if is_scan else materialize(rows)
 
 
 def place_in(stored: DataFrame) -> Column:
@@ -61,7 +62,7 @@ class Regions:
             yield int(regions[start]), slice(start, end), regions[start] << _PLACE_BITS | within[start:end]
 
     def steps(self, batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-        """Rows with a ``place`` and a ``text`` in slices of bounded size, each from one region and with ``row`` numbers."""
+        """Rows with a ``place`` and a ``text`` in bounded slices, each from one region and with ``row`` numbers."""
         for step in steps(batches):
             for region, own, numbers in self.numbered(step["place"]):
                 yield region, step[own].append_column("row", pa.array(numbers))

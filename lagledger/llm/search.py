@@ -97,7 +97,8 @@ def _shards(batches: Batches, shard_bytes: int) -> Iterator[tuple[np.ndarray, np
     for batch in batches:
         largest = np.abs(pc.list_flatten(batch["vector"]).to_numpy(), dtype=float).max(initial=0)
         narrow = pa.int16() if largest < 2**15 else pa.int32() if largest < 2**31 else pa.int64()
-        held.append(pa.table({"vec_id": np.array(batch["vec_id"]), "vector": batch["vector"].cast(pa.large_list(narrow))}))
+        vectors = batch["vector"].cast(pa.large_list(narrow))
+        held.append(pa.table({"vec_id": np.array(batch["vec_id"]), "vector": vectors}))
         if (size := size + held[-1].nbytes) >= shard_bytes:
             yield _matrix(pa.concat_tables(held, promote_options="permissive"))
             held, size = [], 0

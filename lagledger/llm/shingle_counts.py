@@ -27,6 +27,7 @@ BYTES_PER_STRIPE = 8 * 1024 * 1024
 CELLS_AT_ONCE = 2_000_000
 
 _LEVELS_PER_DOUBLING = 7
+_CELLS = "part long, stripe long, cells binary"
 
 
 def level_of(counts: np.ndarray | int) -> np.ndarray:
@@ -58,8 +59,8 @@ class ShingleCounts:
                 for cells in _gathered(shingle_sets(step["text"], width).hashes >> shift for _, step in own):
                     yield _by_stripe(region, *np.unique(cells, return_counts=True))
 
-        counted = map_batches(texts.select("place", "text"), count, "part long, stripe long, cells binary, counts binary")
-        summed = counted.groupBy("stripe").applyInArrow(_repeated, "part long, stripe long, cells binary, levels binary")
+        counted = map_batches(texts.select("place", "text"), count, f"{_CELLS}, counts binary")
+        summed = counted.groupBy("stripe").applyInArrow(_repeated, f"{_CELLS}, levels binary")
         self._by_region = SharedParts(summed.repartition("part"))
 
     def fetch(self, region: int) -> RegionCounts:
@@ -97,7 +98,8 @@ def _by_stripe(region: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordB
 def _repeated(stripe: pa.Table) -> pa.Table:
     """The rows of a stripe, each with just the cells that are counted more than once in all, and their levels."""
     rows = [np.frombuffer(cells, "<u4") for cells in stripe["cells"].to_pylist()]
-    counts = [np.frombuffer(own, f"u{len(own) // len(cells)}") for cells, own in zip(rows, stripe["counts"].to_pylist())]
+    packed = zip(rows, stripe["counts"].to_pylist())
+    counts = [np.frombuffer(own, f"u{len(own) // len(cells)}") for cells, own in packed]
     places = np.unique(np.concatenate(rows), return_inverse=True)[1]
     levels = level_of(np.bincount(places, np.concatenate(counts)))[places]
     by_row = list(rows_of(levels, offsets_of(list(map(len, rows)))))

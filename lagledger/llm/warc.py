@@ -140,7 +140,8 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(?:(http:.*):80|(https:.*):443)$", "$1$2")
     resource = F.concat(F.nullif(origin, F.lit("")), _without_dot_segments(_with_plain_codes(path)))
-    parameters = F.filter(F.split(_with_plain_codes(query), "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
+    parameters = F.split(_with_plain_codes(query), "&")
+    parameters = F.filter(parameters, lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETER))
     return F.regexp_replace(F.concat(resource, F.lit("?"), F.array_join(F.sort_array(parameters), "&")), r"\?$", "")
 
 
