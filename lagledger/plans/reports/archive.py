@@ -51,8 +51,9 @@ def publish_report_archive(
     archive, days = output_folder(spark, output), days_between(first_day, last_day)
     reports = standard_reports(paging_clause, rows_per_run, fold_names)
     for run in consecutive_runs(days, days_per_pass):
+        logs = Logs.for_reports(spark, source, run[0], run[-1])
         with short_lived_tables(spark):
-            sections = materialize(digest_sections(Logs.for_reports(spark, source, run[0], run[-1]), link_base, reports))
+            sections = materialize(digest_sections(logs, link_base, reports))
             path = _in_day_folder(F.element_at(F.lit(_REPORT_FILES), F.col("section_no")))
             write_html_files(sections.select(path, F.col("table").alias("html")), archive)
             write_html_files(digest_pages(sections).select(_in_day_folder(F.lit(DIGEST_FILE)), "html"), archive)

@@ -93,7 +93,8 @@ def rebuild_stale_digests(
     settings = _Settings(link_base, paging_clause, rows_per_run, fold_names)
     after = _brought_up_to_date(before, logs, days, settings, days_per_pass)
     rebuilt = {day for day in after.days if day not in before.days or before.parts[day].write != after.parts[day].write}
-    earlier = (before.read(days) if before.version else after.read(())).select("report_date", F.col("html").alias("old"))
+    earlier = before.read(days) if before.version else after.read(())
+    earlier = earlier.select("report_date", F.col("html").alias("old"))
     return after.read(days).join(earlier, "report_date", "left").select(
         *after.schema.names,
         is_among(F.col("report_date"), rebuilt).alias("rebuilt"),

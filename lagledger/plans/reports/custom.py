@@ -31,7 +31,8 @@ JOIN users USING (user_id)
 
 # The pieces of a statement in which a semicolon or the start of a comment means nothing, and all that may end one.
 _PIECE = re.compile(
-    r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|(?P<filler>--[^\n]*|/\*.*?\*/|[;\s])|\w+|.""",
+    r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|"""
+    r"(?P<filler>--[^\n]*|/\*.*?\*/|[;\s])|\w+|.",
     re.DOTALL,
 )
 _READS_CLOCK = re.compile("current|curdate|now|localtime|unix_timestamp|today|yesterday|tomorrow", re.IGNORECASE)
@@ -73,8 +74,8 @@ def plan_query(sql: str, logs: Logs, as_of: date) -> DataFrame:
     stand_ins = {table.name: stand_in(spark, table, unread.read(table).schema) for table in named}
     needed = days_needed(_over(spark, sql, stand_ins, as_of))
     while True:
-        views = {table: logs.on_days(needed[table.name]) if table.name in needed else unread for table in named}
-        query = _over(spark, sql, {table.name: view.read(table) for table, view in views.items()}, as_of)
+        tables = {table.name: logs.on_days(needed.get(table.name, logs.days)).read(table) for table in named}
+        query = _over(spark, sql, tables, as_of)
         if not _READS_CLOCK.search(sql):
             return query
         # Optimizing fixes the query's reading of the clock. If midnight has passed by then, it may need other days.

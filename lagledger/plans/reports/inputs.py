@@ -56,7 +56,8 @@ def current_inputs(
         return unchanged
     logs = logs if len(doubtful) == len(own) else logs.on_days(doubtful)
     named = run_side_by_side(logs.spark, lambda table: _named_rows(logs, table), LOOKUPS)
-    return unchanged | {day: DayInputs(own[day], _checksum([one.get(day) for one in named]), lookups) for day in doubtful}
+    found = {day: DayInputs(own[day], _checksum([rows.get(day) for rows in named]), lookups) for day in doubtful}
+    return unchanged | found
 
 
 def _named_rows(logs: Logs, table: Table) -> dict[date, str]:

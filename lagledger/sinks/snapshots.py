@@ -59,7 +59,7 @@ class Snapshot:
     path: SharedPath
     day_column: str | None = None
     version: int = 0
-    last_written: StructType = field(default_factory=StructType)
+    all_columns: StructType = field(default_factory=StructType)
     buckets: Buckets | None = None
     parts: Mapping[Day, Part] = field(default_factory=dict)
 
@@ -87,7 +87,7 @@ class Snapshot:
     def schema(self) -> StructType:
         """The columns that all days have. So a table has one layout, even if some days were written with more."""
         layouts = {frozenset(self.parts[day].columns) for day in self.days}
-        return StructType([column for column in self.last_written if all(column.name in own for own in layouts)])
+        return StructType([column for column in self.all_columns if all(column.name in own for own in layouts)])
 
     def folder(self, day: Day) -> SharedPath:
         """Where a day's rows lie."""
@@ -127,7 +127,8 @@ class Snapshot:
         self._write(rows, self.path / f"{_WRITE.name}={write}")
         sizes = {day: (self.path / self._folder_name(write, day)).total_bytes() for day in self._days_of(write)}
         written = {day: Part(write, n_bytes, rows.columns, {}) for day, n_bytes in sizes.items()}
-        return replace(self, last_written=rows.schema, parts={**self.parts, **written})
+        all_columns = StructType([*rows.schema, *(old for old in self.all_columns if old.name not in rows.columns)])
+        return replace(self, all_columns=all_columns, parts={**self.parts, **written})
 
     def with_notes(self, notes: Mapping[Day, Mapping[str, Any]]) -> "Snapshot":
         """Add to what is noted about some days, in values that JSON can hold. Replacing a day's rows clears that."""
@@ -153,7 +154,7 @@ class Snapshot:
         """Make this draft the table's next version, unless another run has taken that number."""
         marker = {
             "day_column": self.day_column,
-            "schema": self.last_written.jsonValue(),
+            "schema": self.all_columns.jsonValue(),
             "buckets": self.buckets,
             "parts": {str(day or ""): part._asdict() for day, part in self.parts.items()},
         }
@@ -206,7 +207,7 @@ def _marker(table: SharedPath, version: int) -> SharedPath:
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """An unused name for an external table, as Spark knows of buckets only through its catalog. The files outlast it."""
+    """An unused name for an external table, as Spark knows buckets only from its catalog. The files outlast it."""
     name = f"lagledger_{uuid4().hex}"
     try:
         yield name

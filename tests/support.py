@@ -46,7 +46,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(step: int) -> Iterator[None]:
-    """Let so many steps pass, each a write or a commit of a versioned table, and stop the run before any further one."""
+    """Let so many steps pass, each a write or a commit of a versioned table, and stop the run before the next."""
     steps = count()
 
     def stopping(method: Callable) -> Callable:

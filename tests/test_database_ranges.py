@@ -17,12 +17,13 @@ from lagledger.sources.schemas import API_CALLS, SLOW_LOG, USERS
 from tests.support import tuples
 
 N_ROWS, CONNECTIONS = 2000, 8
+VALUES = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 40)
 START = "TIMESTAMP_NTZ '2024-01-15 02:00:00'"
 BURST = f"{START} + make_dt_interval(0, 0, 0, IF(id < 1800, id / 1e6, id * 100))"
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 40), min_size=1), st.integers(2, 9), st.integers(0, 9))
+@given(st.lists(VALUES, min_size=1), st.integers(2, 9), st.integers(0, 9))
 def test_no_range_exceeds_the_mean_by_more_than_half_or_by_one_value(values, n_ranges, n_nulls):
     def histogram(within, edges):
         inside = sorted(value for value in values if any(low <= value <= high for low, high, _ in within))
@@ -39,7 +40,7 @@ def test_no_range_exceeds_the_mean_by_more_than_half_or_by_one_value(values, n_r
 @pytest.mark.parametrize(
     ("table", "values", "day"),
     [
-        (USERS, {"user_id": "CASE id WHEN 0 THEN 9223372036854775807 WHEN 1 THEN -9223372036854775807 ELSE id END"}, None),
+        (USERS, {"user_id": f"CASE id WHEN 0 THEN {2**63 - 1} WHEN 1 THEN {1 - 2**63} ELSE id END"}, None),
         (USERS, {"user_id": "CAST(pow(1.02, id) AS BIGINT) + id"}, None),
         (SLOW_LOG, {"start_time": f"IF(id % 50 = 0, NULL, {BURST})"}, None),
         (SLOW_LOG, {"start_time": BURST}, date(2024, 1, 15)),

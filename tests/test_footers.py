@@ -102,7 +102,8 @@ def test_one_day_reads_only_the_files_that_can_hold_it(spark, tmp_path, address)
     pq.write_table(statements(at("14 23:59:59.999999"), None), folder / "just before.parquet")
     pq.write_table(statements(at("16 00:00")), folder / "just after.parquet", **in_millis)
     pq.write_table(statements(at("15 23:59:59.999")), folder / "[last] {100%}.parquet", **in_millis)
-    pq.write_table(statements(at("02 00:00"), at("15 01:00"), at("03 00:00")), folder / "late.parquet", row_group_size=1)
+    unsorted = statements(at("02 00:00"), at("15 01:00"), at("03 00:00"))
+    pq.write_table(unsorted, folder / "late.parquet", row_group_size=1)
     pq.write_table(statements(at("15 02:00")), folder / "no statistics.parquet", write_statistics=False)
     rows = Logs(spark, address, DAY, DAY).slow_log
     assert (scanned(rows, "numFiles"), rows.count()) == (4, 5)
@@ -113,8 +114,8 @@ def test_one_day_reads_only_the_files_that_can_hold_it(spark, tmp_path, address)
 def test_a_zoned_time_is_found_in_the_file_of_another_day(spark, tmp_path, address):
     (tmp_path / "slow_log.parquet").mkdir()
     for day in range(10, 20):
-        zoned = pa.array([datetime(2024, 1, day, 23, tzinfo=timezone.utc)])
-        pq.write_table(statements(None).set_column(0, "start_time", zoned), tmp_path / f"slow_log.parquet/{day}.parquet")
+        zoned = statements(None).set_column(0, "start_time", [[datetime(2024, 1, day, 23, tzinfo=timezone.utc)]])
+        pq.write_table(zoned, tmp_path / f"slow_log.parquet/{day}.parquet")
     rows = Logs(spark, InZone(address, "Asia/Tokyo"), DAY, DAY).slow_log
     assert (scanned(rows, "numFiles"), tuples(rows.select("start_time"))) == (3, [(at("15 08:00"),)])
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lagledger import cli
+from lagledger.definitions import sql_definition
 from lagledger.plans.reports import rankings, steps
 from lagledger.plans.users.namesakes import match_namesake_accounts
 from tests.support import assert_meets_definition, at, query_source, records, tuples, write_source
@@ -53,8 +54,7 @@ def groups_by_brute_force(folder) -> dict[int, list[tuple]]:
 
 
 def counted_runs(folder) -> list[tuple]:
-    columns = "run_by, query_id, time_to_finish"
-    return rows_of(folder, f"SELECT {columns} FROM query_audit WHERE query_id NOTNULL AND query_sql !~~* '%limit 0, 101%'")
+    return rows_of(folder, f"SELECT run_by, query_id, time_to_finish FROM ({sql_definition('counted_audit_rows')})")
 
 
 def test_accounts_match_whatever_their_case_accents_and_spacing(spark, spellings):
@@ -69,8 +69,8 @@ def test_accounts_match_whatever_their_case_accents_and_spacing(spark, spellings
 
 def test_reports_merge_spellings_only_when_asked_and_show_the_first_accounts(spark, spellings, tmp_path):
     assert_meets_definition(rankings.most_run_saved_queries(spark, spellings), "most_run_saved_queries", spellings)
-    folded = rankings.most_run_saved_queries(spark, spellings, fold_names=True)
-    assert tuples(folded.select("rank", "name", "count")) == [(1, "José Ruiz", 2), (2, "Soren Li", 1), (3, "Søren Li", 1)]
+    folded = rankings.most_run_saved_queries(spark, spellings, fold_names=True).select("rank", "name", "count")
+    assert tuples(folded) == [(1, "José Ruiz", 2), (2, "Soren Li", 1), (3, "Søren Li", 1)]
     assert tuples(steps.longest_run_by_query_and_name(spark, spellings, fold_names=True))[0][2:] == ("José Ruiz", 4000)
 
     options = f"--as-of 2024-01-16 --link-base https://h.example --fold-names --output {tmp_path}"

@@ -17,6 +17,8 @@ AUDIT = "SELECT audit_id FROM query_audit"
 CONDITIONS = {
     "time_of_exec >= '2024-01-15' AND time_of_exec < '2024-01-16'": [15],
     "time_of_exec BETWEEN '2024-01-15' AND '2024-01-16'": [15, 16],
+    "time_of_exec BETWEEN TIMESTAMP '2024-01-15 00:00:00' AND TIMESTAMP '2024-01-15 23:59:59'": [15],
+    "time_of_exec >= date(now() - INTERVAL 1 DAY) + INTERVAL 0 SECOND": [],
     "date(time_of_exec) = date_sub(:as_of, 1)": [15],
     "to_date(time_of_exec) <=> :as_of": [16],
     "date(time_of_exec) > '2024-01-15'": [16, 17],
@@ -43,7 +45,7 @@ QUERIES = {
     "WITH own AS (SELECT date(time_of_exec) AS day FROM query_audit) SELECT * FROM own WHERE day = :as_of": [16],
     f"{AUDIT} JOIN slow_log ON time_of_exec = start_time WHERE start_time >= '2024-01-17'": [17],
     f"{AUDIT} LEFT JOIN users ON run_by = user_id AND date(time_of_exec) = :as_of": ALL,
-    f"{AUDIT} WHERE date(time_of_exec) = :as_of AND audit_id - 2 IN ({AUDIT} WHERE time_of_exec = '2024-01-15')": [15, 16],
+    f"{AUDIT} WHERE time_of_exec = :as_of AND audit_id - 2 IN ({AUDIT} WHERE time_of_exec = '2024-01-15')": [15, 16],
     f"{AUDIT} WHERE date(time_of_exec) = :as_of AND audit_id > (SELECT avg(audit_id) FROM query_audit)": ALL,
     "SELECT * FROM (SELECT *, rank() OVER (ORDER BY audit_id) FROM query_audit) WHERE time_of_exec > :as_of": ALL,
     "SELECT * FROM (SELECT * FROM query_audit ORDER BY audit_id LIMIT 5) WHERE time_of_exec > '2024-01-14'": ALL,
