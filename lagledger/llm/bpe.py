@@ -148,7 +148,8 @@ def _encoded_leaves(texts: DataFrame, definition: Broadcast, leaf_chars: int) ->
         for step in steps(batches):
             yield step.append_column("ids", codec.encode(step["text"]))
 
-    leaves = map_batches(texts.withColumn("digest", F.xxhash64("text")), cut, leaf_schema)
+    # With the partition in the digest, the copies of a much repeated row are not all joined by one task.
+    leaves = map_batches(texts.withColumn("digest", F.xxhash64("text", F.spark_partition_id())), cut, leaf_schema)
     spread = leaves.repartition("doc_id", "digest", "leaf")
     encoded = map_batches(spread, encode, f"{leaf_schema}, ids binary", keeps_state=True)
     return encoded.repartition("doc_id", "digest").sortWithinPartitions("doc_id", "digest", "leaf")

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lagledger.llm.batches import Batches, map_batches, plain_text, steps
+from lagledger.llm.batches import STEP_BYTES, Batches, map_batches, plain_text, steps
 from lagledger.llm.templates import compile_template
 from lagledger.operators.lookups import lookup
 from lagledger.operators.ordered import OrderedRows, running_sum
@@ -178,5 +178,17 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
-    while some := list(islice(rows, ROWS_PER_BATCH)):
+    """Rows in batches that end at ``ROWS_PER_BATCH`` of them, or sooner if their texts are long."""
+    while True:
+        some, n_chars = [], 0
+        while len(some) < ROWS_PER_BATCH and n_chars < STEP_BYTES and (row := next(rows, None)):
+            some.append(row)
+            n_chars += _n_chars(row)
+        if not some:
+            return
         yield pa.record_batch([list(column) for column in zip(*some)], schema)
+
+
+def _n_chars(values: Iterable) -> int:
+    nested = sum(_n_chars(value.values()) for value in values if isinstance(value, dict))
+    return nested + sum(len(value) for value in values if isinstance(value, str))

@@ -24,6 +24,8 @@ from lagledger.sinks.scratch import materialize
 # Expected copies are counted in whole parts, so that their sums don't depend on the order of adding.
 PARTS_PER_COPY = 1 << 40
 
+_WHOLE_TIMES = {"timestampFormat": "yyyyMMdd HHmmss.SSSSSSXXX", "timestampNTZFormat": "yyyyMMdd HHmmss.SSSSSS"}
+
 Weights = DataFrame | Mapping[str | None, float]
 
 
@@ -59,7 +61,7 @@ def mix_documents(documents: DataFrame, weights: Weights, recipe: Recipe = Recip
     shuffled.
     """
     row = F.struct("*")
-    content = F.unhex(F.sha2(F.to_json(row), 256)).alias("content")
+    content = F.unhex(F.sha2(F.to_json(row, _WHOLE_TIMES), 256)).alias("content")
     plan = _plan(documents.select(*_identity(), content), weights, recipe)
     wanted = plan.groupBy("content").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
     distinct = documents.select(content, row.alias("row")).dropDuplicates(["content"])

@@ -157,7 +157,7 @@ def _with_plain_codes(part: Column) -> Column:
         )
 
     pieces = F.regexp_extract_all(part, F.lit(r"%\p{XDigit}{2}|%|[^!-~]+|[!-$&-~]+"), 0)
-    return F.array_join(F.transform(pieces, respelled), "")
+    return F.when(part.rlike("%|[^!-~]"), F.array_join(F.transform(pieces, respelled), "")).otherwise(part)
 
 
 def _without_dot_segments(path: Column) -> Column:

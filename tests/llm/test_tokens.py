@@ -100,6 +100,11 @@ def test_odd_rows_are_counted(spark, spread_out, file, tokenizer):
     )
 
 
+def test_one_long_unbroken_word_is_counted(spark, file, tokenizer):
+    word = jumble(1, 30_000, list("abcdefghijklmnopqrstuvwxyz"))
+    assert count_tokens(documents(spark, [(1, word)]), file).first().n_tokens == len(library_ids(tokenizer, word))
+
+
 def test_no_documents_give_no_rows(spark):
     assert decode_documents(encode_documents(documents(spark, []))).count() == 0
     assert count_tokens(documents(spark, [])).count() == 0
