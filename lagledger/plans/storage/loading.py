@@ -36,7 +36,7 @@ def scan_log_table(
     Every row is copied unchanged, and loading again replaces the earlier copy: all of it, or with ``first_day`` or
     ``last_day`` just those days of the logs. All tables are checked before any is written, and each changes in one
     step once all are written. The store can be the source of any job but a stream, and daily jobs then read only
-    their own day. The manifest is computed from the stored rows.
+    their own day. The manifest is computed from the stored rows. Unlike a refresh, this also loads expired days again.
 
     For users too many to broadcast, ``buckets`` deals them and the two logs that name them into that many files by
     user, so that joining them needs no shuffle. Later loads and refreshes keep the buckets; 0 gives them up.
