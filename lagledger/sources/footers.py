@@ -9,11 +9,10 @@ later run opens only the files that are new. Like Spark's own listing, it has on
 
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from datetime import date
-from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,10 +73,8 @@ def read_footers(spark: SparkSession, files: Collection[str], table: Table) -> l
     Where only Hadoop has the file system or the credentials, they are fetched through it instead, many at a time.
     """
     footers = _read_with_arrow(spark, files, table.time_column)
-    unopened = [footer.file for footer in footers if not footer.layout]
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        fetched = pool.map(partial(_read_with_hadoop, spark, table), unopened)
-        return [*(footer for footer in footers if footer.layout), *fetched]
+    fetched = _read_with_hadoop(spark, [footer.file for footer in footers if not footer.layout], table)
+    return [footer for footer in footers if footer.layout] + fetched
 
 
 def _entries_of(manifest: SharedPath) -> list[tuple]:
@@ -115,24 +112,35 @@ def _read_with_arrow(spark: SparkSession, files: Collection[str], time_column: s
     return [Footer(*row) for row in _rows_of(found.toArrow())]
 
 
-def _read_with_hadoop(spark: SparkSession, table: Table, file: str) -> Footer:
-    path, settings = SharedPath.from_uri(spark, file), spark._jsc.hadoopConfiguration()
-    inputs = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    try:
-        with closing(readers.open(inputs.fromPath(path.in_hadoop(), settings))) as reader:
-            schema, row_groups = reader.getFileMetaData().getSchema(), reader.getRowGroups()
-    except Py4JJavaError as error:
-        raise SourceError(f"{table.name} cannot be read from {path}: {error.java_exception.getMessage()}") from error
-    footer = Footer(file, sha256(schema.toString().encode()).hexdigest())
-    for place, column in enumerate(schema.getColumns()):
-        kind = column.getPrimitiveType()
-        if ".".join(column.getPath()).lower() == table.time_column and kind.getPrimitiveTypeName().name() == "INT64":
-            groups = [group.getColumns().get(place).getStatistics() for group in row_groups]
+def _read_with_hadoop(spark: SparkSession, files: Collection[str], table: Table) -> list[Footer]:
+    # Every call into the JVM costs time, so all that files have in common is looked up once.
+    settings, as_path = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    time_columns: dict[str, list[tuple[int, str]]] = {}
+
+    def describe(file: str) -> Footer:
+        try:
+            footer = read_footer(settings, as_path(unquote(file)))
+        except Py4JJavaError as error:
+            raise SourceError(f"{table.name} cannot be read from {file}: {error.java_exception.toString()}") from error
+        schema = footer.getFileMetaData().getSchema()
+        layout = sha256(schema.toString().encode()).hexdigest()
+        if layout not in time_columns:
+            time_columns[layout] = [
+                (place, str(column.getPrimitiveType().getLogicalTypeAnnotation()))
+                for place, column in enumerate(schema.getColumns())
+                if (".".join(column.getPath()).lower(), column.getType().name()) == (table.time_column, "INT64")
+            ]
+        for place, time_type in time_columns[layout]:
+            blocks = footer.getBlocks()
+            groups = [blocks.get(number).getColumns().get(place).getStatistics() for number in range(blocks.size())]
             if groups and all(group.hasNonNullValue() for group in groups):
                 first, last = min(group.getMin() for group in groups), max(group.getMax() for group in groups)
-                return footer._replace(time_type=str(kind.getLogicalTypeAnnotation()), first_time=first, last_time=last)
-    return footer
+                return Footer(file, layout, time_type, first, last)
+        return Footer(file, layout)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(pool.map(describe, files))
 
 
 def _rows_of(table: pa.Table) -> list[tuple]:
