@@ -73,10 +73,6 @@ class DayTable:
     def no_rows(self) -> DataFrame:
         return no_rows(self.path.spark, self.schema)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Rows without a day get a folder of their own."""
-        self._write(rows, "static", [self.day_column])
-
     def replace_days(self, rows: DataFrame, days: Collection[date | None] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that don't.
 
@@ -85,14 +81,14 @@ class DayTable:
         emptied = {day for day in days if self.day_path(day).exists()}
         if emptied:
             emptied -= days_in(rows, self.day_column)
-        self._write(rows, "dynamic", [self.day_column])
+        self._write(rows, [self.day_column])
         for day in emptied:
             self.no_rows().drop(self.day_column).write.mode("overwrite").parquet(str(self.day_path(day)))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, partition_columns: list[str]) -> None:
+    def _write(self, rows: DataFrame, partition_columns: list[str]) -> None:
         # Rebalancing gathers a quiet day into one file and spreads a busy day over many tasks.
         balanced = rows.select(self.schema.names).hint("rebalance", self.day_column)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_columns).parquet(str(self.path))
 
 
@@ -106,7 +102,7 @@ class AppendTable(DayTable):
         super().__init__(path, f"{schema}, batch bigint", day_column)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        self._write(rows.withColumn("batch", F.lit(batch)), "dynamic", [self.day_column, "batch"])
+        self._write(rows.withColumn("batch", F.lit(batch)), [self.day_column, "batch"])
 
     def read_before(self, batch: int, days: Collection[date]) -> DataFrame:
         """What earlier batches stored on some days, whatever a failed try at ``batch`` left behind."""
@@ -142,7 +138,7 @@ class RevisedTable(DayTable):
             compacted = self._changes_before(batch, [day for day, edition in editions.items() if edition == batch])
             edition = F.map_from_arrays(F.lit(list(editions)), F.lit(list(editions.values())))[F.col(self.day_column)]
             rows = self._net(changes.union(compacted)).withColumns({"edition": edition, "batch": F.lit(batch)})
-            self._write(rows, "dynamic", [self.day_column, "edition", "batch"])
+            self._write(rows, [self.day_column, "edition", "batch"])
 
     def _batches_before(self, batch: int, day: date) -> list[int]:
         """The earlier batches in a day's latest edition, which bears the number of the first."""

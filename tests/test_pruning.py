@@ -21,6 +21,10 @@ CONDITIONS = {
     "time_of_exec >= date(now() - INTERVAL 1 DAY) + INTERVAL 0 SECOND": [],
     "date(time_of_exec) = date_sub(:as_of, 1)": [15],
     "to_date(time_of_exec) <=> :as_of": [16],
+    "date_trunc('DAY', time_of_exec) = '2024-01-15'": [15],
+    "date_trunc('day', time_of_exec) < :as_of": [13, 14, 15],
+    "date_trunc('week', time_of_exec) = '2024-01-15'": ALL,
+    "date(time_of_exec) IN (:as_of, :as_of - 3) AND (date(time_of_exec) < :as_of OR time_of_exec > :as_of)": [13, 16],
     "date(time_of_exec) > '2024-01-15'": [16, 17],
     ":as_of > time_of_exec": [13, 14, 15],
     "time_of_exec > '2024-01-15 23:59:59.999999'": [16, 17],
@@ -45,7 +49,7 @@ QUERIES = {
     "WITH own AS (SELECT date(time_of_exec) AS day FROM query_audit) SELECT * FROM own WHERE day = :as_of": [16],
     f"{AUDIT} JOIN slow_log ON time_of_exec = start_time WHERE start_time >= '2024-01-17'": [17],
     f"{AUDIT} LEFT JOIN users ON run_by = user_id AND date(time_of_exec) = :as_of": ALL,
-    f"{AUDIT} WHERE time_of_exec = :as_of AND audit_id - 2 IN ({AUDIT} WHERE time_of_exec = '2024-01-15')": [15, 16],
+    f"{AUDIT} WHERE time_of_exec = :as_of AND audit_id - 4 IN ({AUDIT} WHERE time_of_exec = '2024-01-14')": [14, 16],
     f"{AUDIT} WHERE date(time_of_exec) = :as_of AND audit_id > (SELECT avg(audit_id) FROM query_audit)": ALL,
     "SELECT * FROM (SELECT *, rank() OVER (ORDER BY audit_id) FROM query_audit) WHERE time_of_exec > :as_of": ALL,
     "SELECT * FROM (SELECT * FROM query_audit ORDER BY audit_id LIMIT 5) WHERE time_of_exec > '2024-01-14'": ALL,
