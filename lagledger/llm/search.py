@@ -2,8 +2,8 @@
 
 The queries are dealt into blocks of bounded size in the shared folder. The candidates stay where they are read: a task
 holds a shard of them, and fetches the blocks in turn. The scores come from matrix products, a tile at a time, and only
-each query's best of a tile are kept. Just those lists are shuffled, to be merged in a tree. Nothing is broadcast and
-no vector is copied through a shuffle, so the queries may be any number.
+each query's best of a tile are kept. Just those lists are shuffled, to be merged in a tree. No vector is broadcast
+or copied through a shuffle, so the queries may be any number.
 """
 
 from collections.abc import Iterator

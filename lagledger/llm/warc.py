@@ -24,6 +24,7 @@ from lagledger.operators.lookups import lookup
 from lagledger.operators.ordered import OrderedRows, running_max
 from lagledger.operators.sieve import Sieve
 from lagledger.sinks.scratch import materialize
+from lagledger.sinks.tables import no_rows
 
 # Header fields that concern only one connection, and are never stored.
 HOP_BY_HOP = (
@@ -51,6 +52,7 @@ OF_THE_PAYLOAD = (
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
+_LARGEST_FILE = 1 << 40
 _UNRESERVED_CODE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
@@ -58,12 +60,9 @@ _URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 def read_warc(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
     """The bytes of each ``record`` in WARC files, plain or gzipped. Bytes between records are passed over.
 
-    A file named ``*.gz``, as crawls are published, streams through its task and may have any size. Any other file is
-    held whole while it is read, because Spark would cut it at places that may lie inside a record.
-
-    A file that is cut off or damaged gives the records before that place, and perhaps the start of one more. Spark
-    cannot tell that from a read that fails; with ``strict``, both fail the job if the file is gzipped. Files without
-    records give no rows.
+    Each file streams through a task of its own, and may have any size. One that is cut off or damaged gives the records
+    before that place, and perhaps the start of one more. Spark cannot tell damaged gzip from a read that fails; with
+    ``strict``, both fail the job. Files without records give no rows.
     """
     damage = () if strict else (EOFError, gzip.BadGzipFile, zlib.error)
 
@@ -79,12 +78,18 @@ def read_warc(spark: SparkSession, path: str, *, strict: bool = False) -> DataFr
                         held, size = [], 0
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
-    file, is_gzip = F.col("_metadata.file_path"), F.col("_metadata.file_name").endswith(".gz")
-    # Spark never splits a gzipped file, so one task gets all its pieces, in order.
-    pieces = spark.read.option("ignoreCorruptFiles", not strict).text(path, lineSep=_BLANK_LINE)
-    streamed = pieces.where(is_gzip).select(file, F.col("value").cast("binary"))
-    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select(file, "content")
-    return map_batches(streamed.union(whole), split, "record binary")
+    reader = _without_file_splits(spark).read.option("ignoreCorruptFiles", not strict)
+    pieces = reader.text(path, lineSep=_BLANK_LINE).select("_metadata.file_path", F.col("value").cast("binary"))
+    # The union brings the scan back into the caller's session.
+    return map_batches(no_rows(spark, pieces.schema).union(pieces), split, "record binary")
+
+
+def _without_file_splits(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose scans give each file whole to one task. Spark would cut it inside a record."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", _LARGEST_FILE)
+    return session
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def test_no_records_give_no_rows(spark):
     assert resolve(spark, []) == {}
 
 
-def test_gzipped_files_stream_across_batches_byte_for_byte(spark, spread_out, tmp_path):
+def test_files_stream_across_batches_byte_for_byte(spark, spread_out, tmp_path):
     chance, fragments = random.Random(3), [b"\r\n", b"\r", b"\n", b"\xff\x00", b"\x1f\x8b", b"WARC/1.1", b"text"]
     bodies = [chance.randbytes(3_000_000), *(b"".join(chance.choices(fragments, k=n % 40)) for n in range(201))]
     records = [record(n, "http://a/", 0, 200, body=body) for n, body in enumerate(bodies)]
@@ -184,6 +184,9 @@ def test_gzipped_files_stream_across_batches_byte_for_byte(spark, spread_out, tm
     (tmp_path / "two.warc.gz").write_bytes(gzip.compress(b"".join(records[110:])))
     (tmp_path / "unnamed").write_bytes(gzip.compress(b"".join(records[100:110])))
     (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100000"}):
-        found = read_warc(spark, str(tmp_path)).collect()
-    assert sorted(row.record + b"\r\n\r\n" for row in found) == sorted(records)
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    small = dict.fromkeys(["spark.sql.sources.binaryFile.maxLength", "spark.sql.files.maxPartitionBytes"], "100000")
+    with session_settings(spark, small):
+        found = read_warc(spark, str(tmp_path))
+        assert sorted(row.record + b"\r\n\r\n" for row in found.collect()) == sorted(records * 2)
+    assert found.sparkSession is spark
