@@ -10,9 +10,12 @@ from lagledger.functions.text import full_name
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Table
 from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT
+from lagledger.sources.store import Bucketing
 
 # The lanes that a key would get if it held every row. It also bounds the number of keys that are split.
 LANES_FOR_ALL_ROWS = 10_000
+# A table's bucket of up to this size is held in memory, so that the rows stream past it without being sorted.
+HASHED_BUCKET_BYTES = 32 * 1024 * 1024
 
 # Busy keys by the rows and columns they were counted in, so that repeated joins count them once.
 _counted_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame]] = WeakKeyDictionary()
@@ -49,22 +52,27 @@ def lookup(
     return salted.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def bucket_lookup(rows: DataFrame, table: DataFrame, on: str, busy: Sequence[int], how: str = "inner") -> DataFrame:
+def bucket_lookup(rows: DataFrame, table: DataFrame, on: str, bucketing: Bucketing, how: str = "inner") -> DataFrame:
     """:func:`lookup` where both sides are stored in the same buckets by ``on``, so that neither is shuffled.
 
     One task joins a whole bucket, and a ``busy`` key would overload it. So the rows of those few keys, and of null, are
     read apart in ordinary splits, and their rows of the table are broadcast. Files are sorted by key, which lets each
     of the two scans skip most of the other's row groups.
     """
-    key, is_busy = F.col(on), F.col(on).isin(list(busy))
-    joined = rows.where(key.isNotNull() & ~is_busy).join(table, on, how)
+    key, is_busy = F.col(on), F.col(on).isin(bucketing.busy_keys)
+    method = "shuffle_hash" if _planned_bytes(table) <= HASHED_BUCKET_BYTES * bucketing.n_buckets else "merge"
+    joined = rows.where(key.isNotNull() & ~is_busy).join(table.hint(method), on, how)
     return joined.unionByName(rows.where(key.isNull() | is_busy).join(F.broadcast(table.where(is_busy)), on, how))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner sizes a table within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _planned_bytes(table) <= threshold
+
+
+def _planned_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _busy_keys(rows: DataFrame, on: tuple[str, ...]) -> DataFrame:
@@ -97,10 +105,10 @@ def with_caller_name(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFra
 
 
 def _with_name(rows: DataFrame, logs: Logs, log: Table, how: str) -> DataFrame:
-    names, busy = user_names(logs.users, log.user_column), logs.busy_users(log)
-    if busy is None or fits_broadcast(names):
+    names, bucketing = user_names(logs.users, log.user_column), logs.user_buckets(log)
+    if bucketing is None or fits_broadcast(names):
         return lookup(rows, names, [log.user_column], how, logs.read(log))
-    return bucket_lookup(rows, names, log.user_column, busy, how)
+    return bucket_lookup(rows, names, log.user_column, bucketing, how)
 
 
 def with_title(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:

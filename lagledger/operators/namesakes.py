@@ -21,6 +21,8 @@ def name_key(name: Column) -> Column:
     """
 
     def fold(text: str) -> str:
+        if text.isascii():
+            return text.upper()
         letters = unicodedata.normalize("NFD", text)
         return "".join(letter for letter in letters if unicodedata.category(letter) != "Mn").upper()
 

@@ -136,11 +136,12 @@ class Logs:
         """The days of which a store has only totals left."""
         return store.expired_days(stored) if (stored := self._stored(log)) else set()
 
-    def busy_users(self, log: Table) -> list[int] | None:
-        """The few users who overfill a bucket of a log, if a store has both in buckets; otherwise ``None``."""
-        if all((stored := self._stored(table)) and stored.buckets for table in (log, USERS)):
-            return store.busy_keys(self._stored(log), self._stored_days(log))
-        return None
+    def user_buckets(self, log: Table) -> store.Bucketing | None:
+        """How a log and the users are dealt into buckets, if a store holds them so."""
+        rows, users = self._stored(log), self._stored(USERS)
+        if not (rows and rows.buckets and users and users.buckets):
+            return None
+        return store.Bucketing(users.buckets.count, store.busy_keys(rows, self._stored_days(log)))
 
     def check_all_tables(self, tables: Iterable[Table] = TABLES) -> None:
         """Raise now if any table is missing or malformed, rather than halfway through a job's writes."""

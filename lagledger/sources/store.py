@@ -30,6 +30,13 @@ class Checksum(NamedTuple):
     reported: str
 
 
+class Bucketing(NamedTuple):
+    """The number of buckets that two tables share, and the few keys that overfill one."""
+
+    n_buckets: int
+    busy_keys: list[int]
+
+
 def stored_table(store: SharedPath, table: Table) -> Snapshot:
     """The latest version of a table in a store; version 0 if it is not there."""
     return Snapshot.latest(store / table.name, LOG_DATE if table.time_column else None)

@@ -25,14 +25,15 @@ def store(spark, awkward_logs, tmp_path_factory):
 @pytest.mark.parametrize(("log", "with_name"), [(API_CALLS, with_caller_name), (QUERY_AUDIT, with_runner_name)])
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("days", [(), (date(2024, 1, 15), date(2024, 1, 16))])
-def test_the_join_has_no_shuffle_and_counts_no_keys(spark, awkward_logs, store, log, with_name, how, days):
+def test_the_join_has_no_shuffle_or_sort_and_counts_no_keys(spark, awkward_logs, store, log, with_name, how, days):
     logs, flat = Logs(spark, store, *days), Logs(spark, awkward_logs, *days)
-    assert logs.busy_users(log)[0] == 1 and len(logs.busy_users(log)) < 4
+    n_buckets, busy_users = logs.user_buckets(log)
+    assert 1 in busy_users and len(busy_users) < n_buckets
     assert count_jobs(spark, lambda: with_name(logs.read(log), logs, how)) == 0
 
     joined = with_name(logs.read(log), logs, how)
     plan = executed_plan(joined)
-    assert "Exchange hash" not in plan and plan.count("BroadcastExchange") == 1
+    assert "Exchange hash" not in plan and "Sort" not in plan and plan.count("BroadcastExchange") == 1
     assert (plan.count("Bucketed: true"), plan.count("Bucketed: false")) == (2, 2)
     assert tuples(joined) == tuples(with_name(flat.read(log), flat, how))
 
@@ -52,4 +53,4 @@ def test_a_refresh_keeps_the_buckets_and_a_whole_load_can_give_them_up(spark, aw
     with pytest.raises(ValueError, match="all of it is written again"):
         scan_log_table(spark, example_logs, first_day=date(2024, 1, 16), buckets=0, output=tmp_path)
     scan_log_table(spark, example_logs, buckets=0, output=tmp_path)
-    assert Logs(spark, tmp_path / "tables").busy_users(API_CALLS) is None
+    assert Logs(spark, tmp_path / "tables").user_buckets(API_CALLS) is None
