@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,11 @@ from tests.awkward import awkward_tables
 from tests.examples import EXAMPLE_TABLES
 from tests.support import SPREAD_OUT, session_settings, write_source
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+    # Hadoop starts a process for every local file that it makes, and on Linux this is the fastest way.
+    + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+)
 
 
 @pytest.fixture(scope="session")
