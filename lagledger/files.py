@@ -4,7 +4,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +44,11 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def for_arrow(self) -> str:
+        """The :meth:`uri` under which Arrow finds an existing path: past any mount of a view, and in Arrow's scheme."""
+        file_system, path = self._resolve()
+        return in_arrow_scheme(self.spark, file_system.resolvePath(path).toUri().toASCIIString())
+
     def as_pattern(self) -> str:
         """The pattern that matches just this path. Spark's readers take every path for a pattern."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
@@ -171,3 +176,12 @@ class TemporaryFolder(SharedPath):
         file_system, path = self._resolve()
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+def in_arrow_scheme(spark: SparkSession, uri: str) -> str:
+    """Arrow knows Hadoop's ``s3a`` as ``s3``. A bucket at a special endpoint keeps it, or Arrow would find another."""
+    scheme, bucket, *_ = urlsplit(uri)
+    endpoints = "fs.s3a.endpoint", f"fs.s3a.bucket.{bucket}.endpoint"
+    if scheme != "s3a" or any(map(spark._jsc.hadoopConfiguration().get, endpoints)):
+        return uri
+    return "s3" + uri[len(scheme) :]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagledger.operators.sieve import Sieve
+
 COPIES_PER_BUNDLE = 100_000
 
 
@@ -11,6 +13,12 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """The distinct rows. Only those whose id may occur twice are shuffled whole, for which ``rows`` is read again."""
+    repeats = Sieve.of_repeats(rows, id_column)
+    return repeats.stopped(rows, id_column).union(repeats.passing(rows, id_column).distinct())
+
+
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row as often as ``copies`` says, and drop that column.
 

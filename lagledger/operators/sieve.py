@@ -21,6 +21,11 @@ class Sieve:
         words = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits"))
         self._words = materialize(words.repartition(1))
 
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: str) -> "Sieve":
+        """The keys that more than one of some rows has. Only the keys are shuffled to find them."""
+        return cls(rows.groupBy(key).agg((F.count("*") > 1).alias("_repeats")).where("_repeats"), key)
+
     def passing(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """The rows that may have a wanted key."""
         return self._join(rows, keys, "left_semi")

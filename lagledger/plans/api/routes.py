@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lagledger.functions.times import MINUTE, to_micros
 from lagledger.functions.urls import api_route, normalize_url
+from lagledger.operators.copies import drop_copies
 from lagledger.operators.filters import call_millis
 from lagledger.operators.lookups import lookup
 from lagledger.operators.ordered import OrderedRows, running_max
@@ -15,7 +16,7 @@ from lagledger.sources import Logs, Source
 
 def normalize_urls(spark: SparkSession, source: Source) -> DataFrame:
     """Each call's URL reduced to scheme, authority and path, as the digest shows its server's address."""
-    calls = Logs(spark, source).api_calls.select("call_id", "url").distinct()
+    calls = drop_copies(Logs(spark, source).api_calls.select("call_id", "url"), "call_id")
     return calls.select("call_id", normalize_url(F.col("url")).alias("normalized_url"))
 
 

@@ -9,6 +9,7 @@ from lagledger.functions.text import fingerprint
 from lagledger.functions.times import SECOND
 from lagledger.operators.graphs import mark_paths
 from lagledger.operators.ordered import OrderedRows, running_min
+from lagledger.operators.sieve import Sieve
 from lagledger.plans.saved_queries.runs import span_columns
 from lagledger.sinks.scratch import materialize
 from lagledger.sources import Logs, Source
@@ -24,7 +25,8 @@ def result_cache_savings(
     Ad hoc queries appear under a null ``query_id``.
 
     Each start is linked to the first one at or after its own expiry. The misses are the path from a text's first
-    start, which is found without walking through a common text's rows in one task.
+    start, which is found without walking through a common text's rows in one task. A text with a single start is a
+    miss under any lifetime, and skips all that.
     """
     if min(lifetimes, default=0) <= 0:
         raise ValueError("give one or more positive lifetimes")
@@ -38,8 +40,11 @@ def result_cache_savings(
     totals = statements.groupBy("query_id").agg(count.alias("statements"), millis.alias("total_ms"))
     # Of the statements with one text and start, only the first can be a miss.
     first = F.min(F.struct("audit_id", "query_id", "time_to_finish", "end")).alias("first")
-    starts = statements.groupBy("text", "start").agg(first).select("text", "start", "first.*", lifetime)
-    missed = _misses(starts).groupBy("lifetime_seconds", "query_id").agg(count.alias("misses"), millis.alias("miss_ms"))
+    starts = materialize(statements.groupBy("text", "start").agg(first).select("text", "start", "first.*"))
+    repeats = Sieve.of_repeats(starts, "text")
+    lone, repeated = (side(starts, "text").select("*", lifetime) for side in (repeats.stopped, repeats.passing))
+    misses = _misses(repeated).unionByName(lone, allowMissingColumns=True)
+    missed = misses.groupBy("lifetime_seconds", "query_id").agg(count.alias("misses"), millis.alias("miss_ms"))
     return (
         totals.select("*", lifetime)
         .unionByName(missed, allowMissingColumns=True)

@@ -1,6 +1,5 @@
 """Copying a source into the log store, and keeping that copy up to date."""
 
-import logging
 from datetime import date
 from functools import reduce
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath
 from lagledger.functions.text import full_name
+from lagledger.plans.storage.retention import count_late_rows
 from lagledger.session import run_side_by_side
 from lagledger.sinks.scratch import Output, output_folder
 from lagledger.sinks.snapshots import Buckets, Day, Snapshot
@@ -17,8 +17,6 @@ from lagledger.sources import LOGS, LOOKUPS, TABLES, Logs, Source, Table
 from lagledger.sources.schemas import USERS
 from lagledger.sources.store import LOG_DATE, expired_days, noted_checksums, start_day, stored_table, with_source_rows
 
-logger = logging.getLogger(__name__)
-
 STORE_FOLDER = "tables"
 
 
@@ -75,7 +73,8 @@ def refresh_log_store(
 
     The source needs only the columns that the reports use. Days are then compared by those, and while any stored day
     lacks a column the whole log is read without it. An expired day is loaded again only if the source has gained or
-    changed rows of it, so that the next expiry can sum it afresh. If the source has lost some, the totals stay.
+    changed rows of it, so that the next expiry can sum it afresh. If the source has purged some, the totals stay, and
+    gain the rows that were logged since.
 
     Returns the compared days that now have rows, with their stored ``row_count`` and whether they were ``replaced``.
     """
@@ -87,6 +86,7 @@ def refresh_log_store(
     def refresh(log: Table) -> DataFrame:
         stored = stored_table(store, log)
         changed = _changed_days(stored, logs, log)
+        changed -= count_late_rows(store, logs, log, changed & expired_days(stored))
         if changed or not stored.version:
             stored = with_source_rows(stored.without(changed & stored.days), log, logs.on_days(changed).read(log))
             stored = stored.commit()
@@ -131,9 +131,7 @@ def _changed_days(stored: Snapshot, logs: Logs, log: Table) -> set[Day]:
     def differs(day: Day) -> bool:
         new, old = given.get(day), noted.get(day)
         if day in expired:
-            if new and new.n_rows < old.n_rows:
-                logger.warning("the source has only some rows of %s on %s; its totals stay", log.name, day)
-            return bool(new) and new.n_rows >= old.n_rows and new.reported != old.reported
+            return bool(new) and new.reported != old.reported
         if not (new and old and stored.is_intact(day)):
             return True
         return new.reported != old.reported if lacking.intersection(stored.parts[day].columns) else new != old

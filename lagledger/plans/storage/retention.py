@@ -1,5 +1,7 @@
 """Retention for the stored logs: totals per user and database stand in for the rows of old days."""
 
+import logging
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import reduce
 
@@ -11,14 +13,20 @@ from lagledger.files import SharedPath
 from lagledger.functions.numbers import positive_part
 from lagledger.functions.times import micros_between
 from lagledger.session import run_side_by_side
+from lagledger.sinks.scratch import materialize
 from lagledger.sinks.snapshots import Snapshot
 from lagledger.sinks.tables import is_among
+from lagledger.sources import Logs
 from lagledger.sources.folder import Folder
 from lagledger.sources.schemas import API_CALLS, LOGS, QUERY_AUDIT, TABLES, SourceError, Table
-from lagledger.sources.store import LOG_DATE, expired_days, stored_table
+from lagledger.sources.store import LOG_DATE, expired_days, start_day, stored_table
+
+logger = logging.getLogger(__name__)
 
 REMOVABLE_FILE = "expired/removable.txt"
 
+_KEYS = (LOG_DATE, "user_id", "db")
+
 
 def expire_old_logs(
     spark: SparkSession, source: Folder, *, as_of: date = DAY_AFTER_HISTORY, keep_days: int = 14
@@ -28,7 +36,8 @@ def expire_old_logs(
     ``source`` is a store that ``scan_log_table`` or ``refresh_log_store`` has filled. A day more than ``keep_days``
     before ``as_of`` expires; rows without a start never do. Its totals are stored first, and count only from the step
     that takes its rows out of the log. So every row counts once, wherever a run stops. If late rows make a refresh load
-    the day again, its rows count in place of its totals until it expires anew.
+    the day again, its rows count in place of its totals until it expires anew. If the source has purged the day by
+    then, the refresh adds the late rows to its totals; see :func:`count_late_rows`.
 
     No job reads an expired day's files any more, but none deletes them either. ``expired/removable.txt`` lists all
     folders that the store no longer uses, and it shrinks when its owner removes them.
@@ -58,6 +67,35 @@ def expire_old_logs(
     return reduce(DataFrame.unionByName, histories)
 
 
+def count_late_rows(store: SharedPath, logs: Logs, log: Table, days: Collection[date]) -> set[date]:
+    """Find which of some expired days the source has purged, wholly or in part, and add their late rows to the totals.
+
+    Totals record how many rows they cover, and when the last of those was logged. A day is purged if the source has
+    fewer rows up to that time, so loading it again would lose some. The rows logged after it are new. They join the
+    totals in the same step that moves the time on, and so count once. A row without ``logged_at``, like all in the slow
+    log, cannot be told from those that are counted, and is left out of a purged day with a warning.
+    """
+    if not days:
+        return set()
+    totals, rows = _stored_totals(store, log), logs.on_days(days).read(log).withColumn(LOG_DATE, start_day(log))
+    n_rows, is_late = F.col("log_rows"), F.col("is_late")
+    covered = F.sum(n_rows).alias("counted"), F.max("last_logged").alias("until")
+    # The calendar bounds this broadcast, and what is collected below.
+    rows = rows.join(F.broadcast(totals.read(days).groupBy(LOG_DATE).agg(*covered)), LOG_DATE)
+    rows = rows.withColumn("is_late", F.coalesce(_logged_at(rows) > F.col("until"), F.lit(False)))
+    given = materialize(_summed(rows, log, "is_late", "counted"))
+
+    lost = F.max("counted") - F.sum(F.when(is_late, 0).otherwise(n_rows))
+    by_day = given.groupBy(LOG_DATE).agg(F.bool_or(is_late), lost.alias("lost"))
+    purged = dict(by_day.where(F.col("lost") > 0).drop("lost").collect())
+    for day in sorted(purged):
+        logger.warning("the source has only some rows of %s on %s; only those logged since can count", log.name, day)
+    if grown := [day for day, has_late_rows in purged.items() if has_late_rows]:
+        late = given.where(is_late & F.col(LOG_DATE).isin(grown)).drop("is_late", "counted")
+        totals.with_rows(_added_up(totals.read(grown).unionByName(late))).commit()
+    return set(purged)
+
+
 def _stored_totals(store: SharedPath, log: Table) -> Snapshot:
     return Snapshot.latest(store / f"expired/{log.name}", LOG_DATE)
 
@@ -67,16 +105,30 @@ def _history(rows: Snapshot, totals: Snapshot, log: Table) -> DataFrame:
     if days:
         history = history.unionByName(totals.read(days))
     expired = is_among(F.col(LOG_DATE), days).alias("expired")
-    return history.select(F.lit(log.name).alias("table_name"), *history.columns[:3], expired, *history.columns[3:])
+    return history.select(F.lit(log.name).alias("table_name"), *_KEYS, expired, "log_rows", "total_us", "longest_us")
 
 
-def _summed(rows: DataFrame, log: Table) -> DataFrame:
+def _summed(rows: DataFrame, log: Table, *further_keys: str) -> DataFrame:
     user, db, micros = _user_db_and_duration(log)
-    return rows.groupBy(LOG_DATE, user.cast("long").alias("user_id"), db.cast("string").alias("db")).agg(
-        F.count("*").alias("log_rows"),
-        F.sum(positive_part(micros)).alias("total_us"),
-        F.max(micros).alias("longest_us"),
-    )
+    figures = {
+        "user_id": user.cast("long"),
+        "db": db.cast("string"),
+        "log_rows": F.lit(1),
+        "total_us": positive_part(micros),
+        "longest_us": micros,
+        "last_logged": _logged_at(rows),
+    }
+    return _added_up(rows.withColumns(figures), *further_keys)
+
+
+def _added_up(totals: DataFrame, *further_keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("log_rows", "total_us"))
+    maxima = (F.max(name).alias(name) for name in ("longest_us", "last_logged"))
+    return totals.groupBy(*_KEYS, *further_keys).agg(*sums, *maxima)
+
+
+def _logged_at(rows: DataFrame) -> Column:
+    return F.col("logged_at") if "logged_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
 
 
 def _user_db_and_duration(log: Table) -> tuple[Column, Column, Column]:

@@ -70,7 +70,8 @@ def folder_footers(listing: DataFrame, folder: SharedPath, table: Table) -> list
 def read_footers(spark: SparkSession, files: Collection[str], table: Table) -> list[Footer]:
     """Read footers in one Spark job, with Arrow on the executors.
 
-    Where only Hadoop has the file system or the credentials, they are fetched through it instead, many at a time.
+    Hadoop first says where each folder really lies, so that also serves views and S3. Where only Hadoop has the file
+    system or the credentials, the footers are fetched through it instead, many at a time.
     """
     footers = _read_with_arrow(spark, files, table.time_column)
     fetched = _read_with_hadoop(spark, [footer.file for footer in footers if not footer.layout], table)
@@ -89,9 +90,9 @@ def _read_with_arrow(spark: SparkSession, files: Collection[str], time_column: s
     schema = pa.schema(zip(Footer._fields, [pa.string()] * 3 + [pa.int64()] * 2))
 
     # These functions use nothing of this library, which need not be installed on the executors.
-    def describe(file: str) -> dict:
+    def describe(file: str, address: str) -> dict:
         try:
-            footer = pq.read_metadata(file)
+            footer = pq.read_metadata(address)
         except (OSError, pa.ArrowException):
             return {"file": file}
         columns = [(column.path.lower(), column.physical_type, str(column.logical_type)) for column in footer.schema]
@@ -106,10 +107,17 @@ def _read_with_arrow(spark: SparkSession, files: Collection[str], time_column: s
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(describe, batch["file"].to_pylist())), schema)
+            yield pa.RecordBatch.from_pylist([describe(**row) for row in batch.to_pylist()], schema)
 
-    found = spark.createDataFrame(pa.table({"file": list(files)})).mapInArrow(describe_all, _FOOTERS)
-    return [Footer(*row) for row in _rows_of(found.toArrow())]
+    addressed = spark.createDataFrame(pa.table({"file": list(files), "address": _arrow_addresses(spark, files)}))
+    return [Footer(*row) for row in _rows_of(addressed.mapInArrow(describe_all, _FOOTERS).toArrow())]
+
+
+def _arrow_addresses(spark: SparkSession, files: Collection[str]) -> list[str]:
+    """Where Arrow finds each file. Hadoop is asked once per folder."""
+    places = [file.rsplit("/", 1) for file in files]
+    folders = {folder: SharedPath.from_uri(spark, folder).for_arrow() for folder in {folder for folder, _ in places}}
+    return [f"{folders[folder].rstrip('/')}/{name}" for folder, name in places]
 
 
 def _read_with_hadoop(spark: SparkSession, files: Collection[str], table: Table) -> list[Footer]:

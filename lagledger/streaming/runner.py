@@ -1,6 +1,7 @@
 """Feeding a stream's batches to a handler."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,12 @@ def run_stream(
     After a stop the unfinished batch comes again, with the same rows and number, so handling a batch twice
     must change nothing. Only filters and projections made on ``rows`` reach the scan, not those made on a batch.
     """
+    handled = count()
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
-        arrivals.check_new_files()
+        # A run that stops by itself has chosen all its files by the first batch, so later ones need no new listing.
+        if every or next(handled) == 0:
+            arrivals.check_new_files()
         with short_lived_tables(folder.spark):
             handle(batch, number)
 

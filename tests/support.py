@@ -101,6 +101,13 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """A folder's address in a new Hadoop view, which needs no server and which Arrow cannot open as it stands."""
+    view = f"view{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{view}.link./mount", folder.as_uri())
+    return f"viewfs://{view}/mount"
+
+
 def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add a file to a source table. Columns that a row leaves out are null."""
     directory = folder / f"{name}.parquet"

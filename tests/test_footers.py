@@ -2,12 +2,12 @@
 
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lagledger.files import SharedPath, in_arrow_scheme
 from lagledger.plans.reports.digest import daily_digest
 from lagledger.plans.storage.loading import scan_log_table
 from lagledger.sources import InZone, Logs, SourceError, footers
@@ -19,6 +19,7 @@ from tests.support import (
     assert_meets_definition,
     at,
     count_jobs,
+    mounted,
     scanned,
     tuples,
     write_source,
@@ -27,14 +28,12 @@ from tests.support import (
 DAY = date(2024, 1, 15)
 
 
-@pytest.fixture(params=["file", "viewfs"])
-def address(request, spark, tmp_path) -> str:
-    """The test's folder, by itself or through a Hadoop view, which needs no server and which Arrow cannot open."""
-    if request.param == "file":
-        return str(tmp_path)
-    view = f"view{uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{view}.link./mount", tmp_path.as_uri())
-    return f"viewfs://{view}/mount"
+@pytest.fixture(params=["file", "view", "hadoop_only"])
+def address(request, spark, tmp_path, monkeypatch) -> str:
+    """The test's folder by itself, through a view, or through a view that stands for a file system Arrow lacks."""
+    if request.param == "hadoop_only":
+        monkeypatch.setattr(SharedPath, "for_arrow", SharedPath.uri)
+    return str(tmp_path) if request.param == "file" else mounted(spark, tmp_path)
 
 
 def statements(*times: datetime | None) -> pa.Table:
@@ -54,6 +53,26 @@ def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path, addres
     assert jobs_to_open(3) == jobs_to_open(90) <= 3
 
 
+def test_the_executors_read_the_footers_behind_a_view(spark, tmp_path, monkeypatch):
+    def fetch_none(session, files, table):
+        assert not files
+        return []
+
+    monkeypatch.setattr(footers, "_read_with_hadoop", fetch_none)
+    add_days(tmp_path / "año 100%", 20)
+    pq.write_table(statements(at("15 02:00")), tmp_path / "año 100%/slow_log.parquet/[más] 50%.parquet")
+    rows = Logs(spark, f"{mounted(spark, tmp_path)}/año 100%", DAY, DAY).slow_log
+    assert (scanned(rows, "numFiles"), rows.count()) == (2, 3)
+
+
+def test_a_bucket_gets_arrows_scheme_unless_it_has_its_own_endpoint(spark):
+    # The buckets and the endpoint are made up for the test, and never contacted.
+    spark._jsc.hadoopConfiguration().set("fs.s3a.bucket.on-site.endpoint", "https://objects.example")
+    assert in_arrow_scheme(spark, "s3a://logs/s3a%20copy") == "s3://logs/s3a%20copy"
+    for uri in ("s3a://on-site/logs", "hdfs://names/logs", "file:/logs"):
+        assert in_arrow_scheme(spark, uri) == uri
+
+
 def test_a_footer_is_read_once_until_its_file_changes(spark, tmp_path, address, monkeypatch):
     def note_files(session, files, table):
         opened.append(sorted(Path(file).stem for file in files))

@@ -96,6 +96,35 @@ def test_late_rows_of_an_expired_day_count_once_before_and_after_its_folders_go(
     assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == history
 
 
+def test_late_rows_count_once_although_the_source_has_purged_their_day(spark, tmp_path):
+    def source(name: str, *days_logged: int) -> Path:
+        rows = ((day, 1, at("14 08:00"), day, at(f"{day} 09:00")) for day in days_logged)
+        columns = "audit_id run_by time_of_exec time_to_finish logged_at"
+        return write_source(tmp_path / name, query_audit=records(columns, *rows))
+
+    def totals_after(name: str, *days_logged: int) -> tuple:
+        refresh_log_store(spark, source(name, *days_logged), output=tmp_path)
+        ((*_, expired, n_rows, total, longest),) = tuples(expire_old_logs(spark, tmp_path / "tables", as_of=AS_OF))
+        assert expired
+        return n_rows, total // 1000, longest // 1000
+
+    assert totals_after("first", 14, 15) == (2, 29, 15)
+    with pytest.raises(Stop), stopping_at(1):
+        refresh_log_store(spark, source("stopped", 15, 16), output=tmp_path)
+    assert totals_after("as many rows as were counted", 15, 16) == (3, 45, 16)
+    assert totals_after("the same again", 15, 16) == (3, 45, 16)
+    assert totals_after("more rows than were counted", 17, 17, 18, 19) == (7, 116, 19)
+    assert totals_after("restored", 14, 15, 16, 17, 17, 18, 19, 20) == (8, 136, 20)
+
+
+def test_a_purged_day_of_the_slow_log_keeps_its_totals_with_a_warning(spark, store, tmp_path, caplog):
+    expire_old_logs(spark, store, as_of=AS_OF)
+    purged = write_source(tmp_path / "purged", slow_log=records("start_time query_time", (at("14 01:00"), 9)))
+    refresh_log_store(spark, purged, last_day=OLD, output=tmp_path)
+    assert f"only some rows of slow_log on {OLD}" in caplog.text
+    assert tuples(expire_old_logs(spark, store, as_of=AS_OF)) == HISTORY
+
+
 def test_a_report_on_an_expired_day_fails_instead_of_being_empty(spark, store):
     expire_old_logs(spark, store, as_of=AS_OF)
     with pytest.raises(SourceError, match=f"only totals for {OLD}"):

@@ -2,12 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lagledger.jobs import all_jobs
 from lagledger.sinks.tables import DayTable
+from lagledger.sources.folder import Arrivals
 from lagledger.streaming.alerts import stream_slow_run_alerts
 from lagledger.streaming.api import stream_ingest_api_calls
 from lagledger.streaming.matches import stream_statement_matches
@@ -118,6 +120,14 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert tuples(job.result().select("call_id")) == [(1,), (2,)]
 
 
+def test_working_off_a_backlog_does_not_list_the_source_for_each_batch(spark, tmp_path):
+    for call_id in range(4):
+        add_rows(tmp_path / "source", "api_calls", records("call_id call_start_time", (call_id, at("15 12:00"))))
+    with patch.object(Arrivals, "check_new_files", autospec=True, side_effect=Arrivals.check_new_files) as check:
+        assert stream_ingest_api_calls(spark, tmp_path / "source", output=tmp_path, files_per_batch=1).count() == 4
+    assert check.call_count == 2
+
+
 def test_calls_without_a_start_are_quarantined(spark, tmp_path):
     calls = records("call_id call_start_time", (1, at("15 12:00:00")), (2, None))
     stored = stream_ingest_api_calls(spark, write_source(tmp_path / "source", api_calls=calls), output=tmp_path)
