@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from hashlib import sha256
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -117,7 +117,7 @@ def _arrow_addresses(spark: SparkSession, files: Collection[str]) -> list[str]:
     """Where Arrow finds each file. Hadoop is asked once per folder."""
     places = [file.rsplit("/", 1) for file in files]
     folders = {folder: SharedPath.from_uri(spark, folder).for_arrow() for folder in {folder for folder, _ in places}}
-    return [f"{folders[folder].rstrip('/')}/{name}" for folder, name in places]
+    return [f"{folders[folder].rstrip('/')}/{quote(unquote(name))}" for folder, name in places]
 
 
 def _read_with_hadoop(spark: SparkSession, files: Collection[str], table: Table) -> list[Footer]:
