@@ -19,12 +19,12 @@ class SharedParts:
         spark = rows.sparkSession
         folder = scratch_path(spark)
         # Where only Hadoop has the file system, Spark copies the table to the disk of each executor, also a later one.
-        if is_copied := not _arrow_can_open(shared_folder(spark).uri()):
+        if is_copied := not _arrow_can_open(shared_folder(spark).for_arrow()):
             folder = scratch_path(spark, lasting=True)
         rows.write.partitionBy("part").parquet(str(folder))
         if is_copied:
             spark.sparkContext.addFile(folder.uri(), recursive=True)
-        self._name, self._uri = folder.name, None if is_copied else folder.uri()
+        self._name, self._uri = folder.name, None if is_copied else folder.for_arrow()
 
     def fetch(self, part: int) -> pa.Table | None:
         """The other columns of a part's rows, or ``None`` if it has no rows."""
