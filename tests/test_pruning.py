@@ -42,6 +42,18 @@ CONDITIONS = {
     "time_of_exec < logged_at": ALL,
     "day(time_of_exec) = 15": ALL,
     "time_of_exec + INTERVAL 1 DAY < '2024-01-15'": ALL,
+    "datediff(:as_of, time_of_exec) = 1": [15],
+    "datediff(:as_of, time_of_exec) < 2": [15, 16, 17],
+    "year(time_of_exec) = 2024 AND month(time_of_exec) = 1 AND day(time_of_exec) IN (14, 17)": [14, 17],
+    "year(time_of_exec) = 2023": [],
+    "extract(YEAR FROM time_of_exec) = 2024 AND weekofyear(time_of_exec) = 2 AND run_by = 1": [13, 14],
+    "weekday(time_of_exec) < 2 AND time_of_exec BETWEEN '2024-01-01' AND '2024-02-01'": [15, 16],
+    "trunc(time_of_exec, 'week') = '2024-01-15' AND hour(time_of_exec) = 23": [15, 16, 17],
+    "coalesce(date(time_of_exec), :as_of) = :as_of": ALL,
+    "year(time_of_exec) IS NULL": ALL,
+    "datediff(:as_of, time_of_exec) = run_by": ALL,
+    "datediff(:as_of, time_of_exec) = (SELECT max(user_id) FROM users)": ALL,
+    "30 / datediff(time_of_exec, '2023-12-16') = 1": ALL,
 }
 QUERIES = {
     **{f"{AUDIT} WHERE {condition}": days for condition, days in CONDITIONS.items()},
