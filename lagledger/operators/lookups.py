@@ -65,6 +65,13 @@ def bucket_lookup(rows: DataFrame, table: DataFrame, on: str, bucketing: Bucketi
     return joined.unionByName(rows.where(key.isNull() | is_busy).join(F.broadcast(table.where(is_busy)), on, how))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, skew: Bucketing, how: str = "inner") -> DataFrame:
+    """:func:`lookup` where the busy keys are known, so that none are counted. They and null get a lane per bucket."""
+    lanes = F.when(F.isnull(on) | F.col(on).isin(skew.busy_keys), skew.n_buckets).otherwise(1)
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.withColumn("_lane", F.spark_partition_id() % lanes).join(copied, [on, "_lane"], how).drop("_lane")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner sizes a table within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -113,7 +120,10 @@ def _with_name(rows: DataFrame, logs: Logs, log: Table, how: str) -> DataFrame:
 
 def with_title(rows: DataFrame, logs: Logs, how: str = "inner") -> DataFrame:
     """Add the saved query's ``title`` to rows drawn from the audit log."""
-    return lookup(rows, logs.saved_queries, ["query_id"], how, logs.query_audit)
+    skew = logs.noted_skew(QUERY_AUDIT, "query_id")
+    if skew is None or fits_broadcast(logs.saved_queries):
+        return lookup(rows, logs.saved_queries, ["query_id"], how, logs.query_audit)
+    return salted_lookup(rows, logs.saved_queries, "query_id", skew, how)
 
 
 def with_known_flag(rows: DataFrame, key: str, ids: DataFrame, flag: str, origin: DataFrame) -> DataFrame:

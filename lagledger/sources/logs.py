@@ -138,10 +138,14 @@ class Logs:
 
     def user_buckets(self, log: Table) -> store.Bucketing | None:
         """How a log and the users are dealt into buckets, if a store holds them so."""
-        rows, users = self._stored(log), self._stored(USERS)
-        if not (rows and rows.buckets and users and users.buckets):
+        users = self._stored(USERS)
+        return self.noted_skew(log, log.user_column) if users and users.buckets else None
+
+    def noted_skew(self, log: Table, column: str) -> store.Bucketing | None:
+        """The busy users or saved queries of a log, which a store with buckets noted when it wrote the rows."""
+        if not ((rows := self._stored(log)) and rows.buckets):
             return None
-        return store.Bucketing(users.buckets.count, store.busy_keys(rows, self._stored_days(log)))
+        return store.Bucketing(rows.buckets.count, store.busy_keys(rows, column, self._stored_days(log)))
 
     def check_all_tables(self, tables: Iterable[Table] = TABLES) -> None:
         """Raise now if any table is missing or malformed, rather than halfway through a job's writes."""

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField
 
 from lagledger.files import SharedPath
 from lagledger.sinks.snapshots import Day, Snapshot
-from lagledger.sources.schemas import NOT_IN_REPORTS, Table
+from lagledger.sources.schemas import NOT_IN_REPORTS, SAVED_QUERIES, Table
 
 LOG_DATE = "log_date"
 # The date of ``logged_at``, kept in stored logs because Spark skips row groups by a date but not by a zoneless time.
@@ -31,7 +31,7 @@ class Checksum(NamedTuple):
 
 
 class Bucketing(NamedTuple):
-    """The number of buckets that two tables share, and the few keys that overfill one."""
+    """A log's number of buckets, and the few keys of some column that have too many rows for one."""
 
     n_buckets: int
     busy_keys: list[int]
@@ -51,8 +51,12 @@ def with_source_rows(stored: Snapshot, table: Table, rows: DataFrame) -> Snapsho
     days = [day for day, part in draft.parts.items() if part is not stored.parts.get(day)]
     written = draft.read(days).select(columns)
     sums = checksums_of(written, table)
-    busy = _busy_keys_by_day(written, table, sums, draft.buckets.count) if draft.buckets and table.time_column else {}
-    return draft.with_notes({day: {"checksum": own, "busy_keys": busy.get(day, [])} for day, own in sums.items()})
+    notes = {day: {"checksum": own, "busy_keys": {}} for day, own in sums.items()}
+    if draft.buckets and table.time_column:
+        for key in {table.user_column, SAVED_QUERIES.id_column}.intersection(columns):
+            for day, busy in _busy_keys_by_day(written, table, key, sums, draft.buckets.count).items():
+                notes[day]["busy_keys"][key] = busy
+    return draft.with_notes(notes)
 
 
 def start_day(table: Table) -> Column:
@@ -83,22 +87,24 @@ def expired_days(stored: Snapshot) -> set[date]:
     return stored.parts.keys() - stored.days
 
 
-def busy_keys(stored: Snapshot, days: Collection[Day]) -> list[int]:
-    """The keys that overfill a bucket of a log on some days taken together. They are fewer than the buckets.
+def busy_keys(stored: Snapshot, column: str, days: Collection[Day]) -> list[int]:
+    """The users or saved queries that overfill a bucket of a log on some days taken together: fewer than the buckets.
 
     Any other key has at most twice a bucket's fair share of those rows.
     """
     n_rows, counts = sum(own.n_rows for day, own in noted_checksums(stored).items() if day in days), Counter()
     for day in days:
-        counts.update(dict(stored.parts[day].notes["busy_keys"]))
+        counts.update(dict(stored.parts[day].notes["busy_keys"].get(column, [])))
     return sorted(key for key, count in counts.items() if count * stored.buckets.count > n_rows)
 
 
-def _busy_keys_by_day(rows: DataFrame, log: Table, sums: dict[Day, Checksum], n_buckets: int) -> dict[Day, list]:
+def _busy_keys_by_day(
+    rows: DataFrame, log: Table, column: str, sums: dict[Day, Checksum], n_buckets: int
+) -> dict[Day, list]:
     """Each day's keys that have more rows than a bucket's fair share, with their rows."""
     days = F.lit([str(day or "") for day in sums]).cast("array<string>")
     day_rows = F.map_from_arrays(days, F.lit([own.n_rows for own in sums.values()]).cast("array<long>"))
-    counts = rows.dropna(subset=log.user_column).groupBy(start_day(log).alias(LOG_DATE), log.user_column).count()
+    counts = rows.dropna(subset=column).groupBy(start_day(log).alias(LOG_DATE), column).count()
     busy = defaultdict(list)
     for day, *entry in counts.where(F.col("count") * n_buckets > day_rows[F.concat_ws("", LOG_DATE)]).collect():
         busy[day].append(entry)

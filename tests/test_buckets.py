@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from lagledger.jobs import all_jobs
-from lagledger.operators.lookups import with_caller_name, with_runner_name
+from lagledger.operators.lookups import with_caller_name, with_runner_name, with_title
 from lagledger.plans.reports.steps import calls_with_users
 from lagledger.plans.storage.loading import refresh_log_store, scan_log_table
 from lagledger.sources import Logs
@@ -38,6 +38,20 @@ def test_the_join_has_no_shuffle_or_sort_and_counts_no_keys(spark, awkward_logs,
     assert tuples(joined) == tuples(with_name(flat.read(log), flat, how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_join_to_saved_queries_salts_the_noted_keys_and_counts_none(spark, awkward_logs, store, how):
+    logs, flat = Logs(spark, store), Logs(spark, awkward_logs)
+    n_buckets, busy_queries = logs.noted_skew(QUERY_AUDIT, "query_id")
+    counts = dict(tuples(flat.query_audit.groupBy("query_id").count()))
+    buckets_filled = {key: n * n_buckets / sum(counts.values()) for key, n in counts.items() if key is not None}
+    assert busy_queries and all(n > 1 if key in busy_queries else n <= 2 for key, n in buckets_filled.items())
+    assert count_jobs(spark, lambda: with_title(logs.query_audit, logs, how)) == 0
+
+    joined = with_title(logs.query_audit, logs, how)
+    assert "_lane" in executed_plan(joined)
+    assert tuples(joined) == tuples(with_title(flat.query_audit, flat, how))
+
+
 @pytest.mark.parametrize("name", ["runs_with_users_and_titles", "enriched_api_calls", "daily_digest", "run_sql"])
 def test_jobs_give_the_same_rows_on_buckets(spark, awkward_logs, store, name):
     assert_meets_definition(all_jobs()[name](spark, store), name, awkward_logs)
