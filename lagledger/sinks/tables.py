@@ -5,6 +5,8 @@ import re
 import sys
 from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from lagledger.files import SharedPath
 from lagledger.sinks.scratch import materialize
 
 BATCHES_PER_EDITION = 32
+PIECES_PER_BUNDLE = 32
+# One task writes a bundle, and pieces that add up to more than this are large enough as they are.
+BUNDLE_BYTES = 256 * 1024 * 1024
 
 # What Spark calls the folder of a null partition value.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -92,10 +97,23 @@ class DayTable:
         writer.partitionBy(partition_columns).parquet(str(self.path))
 
 
+class _Piece(NamedTuple):
+    """A day's rows from the ``first`` batch through the ``last``: one batch at ``level`` 0, and above that a bundle."""
+
+    level: int
+    first: int
+    last: int
+    folder: SharedPath
+
+
 class AppendTable(DayTable):
     """A table that grows by numbered batches, held in a ``batch`` column.
 
     Each batch has its own folder within a day, so writing it again replaces its rows and never doubles them.
+
+    Once a day ends in ``PIECES_PER_BUNDLE`` small batches, they are copied into one file, and so are that many bundles
+    in turn. The files that a read opens then grow only with the logarithm of the batches. Bundles lie in a folder that
+    plain Parquet readers pass over, and count from the moment that they are marked as done. No batch is removed.
     """
 
     def __init__(self, path: SharedPath, schema: str, day_column: str):
@@ -103,11 +121,52 @@ class AppendTable(DayTable):
 
     def append(self, batch: int, rows: DataFrame) -> None:
         self._write(rows.withColumn("batch", F.lit(batch)), [self.day_column, "batch"])
+        if batch >= PIECES_PER_BUNDLE:
+            for day in self.days():
+                if (self.day_path(day) / f"batch={batch}").exists():
+                    self._bundle_before(batch, day)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        chosen = sorted(self.days() if days is None else self.days().intersection(days))
+        bundled = [day for day in chosen if (self.day_path(day) / "_bundles").exists()]
+        plain = self._read_folders([self.day_path(day) for day in chosen if day not in bundled])
+        pieces = [piece for day in bundled for piece in self._pieces(day)]
+        return plain.union(self._read_pieces(pieces)) if pieces else plain
 
     def read_before(self, batch: int, days: Collection[date]) -> DataFrame:
         """What earlier batches stored on some days, whatever a failed try at ``batch`` left behind."""
         return self.read(days).where(F.col("batch") < batch).drop("batch")
 
+    def _bundle_before(self, batch: int, day: date) -> None:
+        """Bundle what is due. The running batch is left out, since it may be written again."""
+        while True:
+            tail = [piece for piece in self._pieces(day) if piece.last < batch][-PIECES_PER_BUNDLE:]
+            is_due = len(tail) == PIECES_PER_BUNDLE and len({piece.level for piece in tail}) == 1
+            if not is_due or sum(piece.folder.total_bytes() for piece in tail) > BUNDLE_BYTES:
+                return
+            name = f"_bundles/{tail[0].level + 1}-{tail[0].first}-{tail[-1].last}-{uuid4().hex}"
+            self._read_pieces(tail).coalesce(1).write.parquet(str(self.day_path(day) / name))
+            (self.day_path(day) / f"{name}.done").write_text()
+
+    def _pieces(self, day: date) -> list[_Piece]:
+        """The fewest pieces that hold each of a day's batches once, in order."""
+        folder, found, pieces = self.day_path(day), [], []
+        for name in folder.list_names():
+            if batch := re.fullmatch("batch=([0-9]+)", name):
+                found.append(_Piece(0, int(batch[1]), int(batch[1]), folder / name))
+        for name in (folder / "_bundles").list_names():
+            if name.endswith(".done"):
+                found.append(_Piece(*map(int, name.split("-")[:3]), folder / "_bundles" / name.removesuffix(".done")))
+        for piece in sorted(found, key=lambda piece: (piece.first, -piece.level)):
+            if not pieces or piece.first > pieces[-1].last:
+                pieces.append(piece)
+        return pieces
+
+    def _read_pieces(self, pieces: list[_Piece]) -> DataFrame:
+        batches = self._read_folders([piece.folder for piece in pieces if not piece.level])
+        bundles = [str(piece.folder) for piece in pieces if piece.level]
+        return batches.union(self.path.spark.read.schema(self.schema).parquet(*bundles)) if bundles else batches
+
 
 class RevisedTable(DayTable):
     """A table of distinct rows, stored as the changes to it, so that a batch writes only the rows it alters.

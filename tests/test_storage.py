@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -18,7 +19,7 @@ from lagledger.plans.storage.loading import refresh_log_store, refresh_lookup_ta
 from lagledger.plans.storage.totals import upsert_daily_query_totals
 from lagledger.sinks import tables
 from lagledger.sinks.scratch import materialize, shared_folder, short_lived_tables
-from lagledger.sinks.tables import DayTable, MergedTable, RevisedTable
+from lagledger.sinks.tables import AppendTable, DayTable, MergedTable, RevisedTable
 from lagledger.sources import LOGS, TABLES, Logs, SourceError
 from lagledger.sources.schemas import NOT_IN_REPORTS
 from lagledger.streaming.api import stream_ingest_api_calls
@@ -212,6 +213,32 @@ def test_changes_are_compacted_and_a_repeated_batch_doubles_nothing(spark, tmp_p
     assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"edition=2"}
 
 
+def test_small_batches_are_bundled_and_count_once_wherever_a_run_stops(spark, tmp_path, monkeypatch):
+    def append(batch: int) -> None:
+        table.append(batch, spark.sql("SELECT :day AS day, :n AS n", args={"day": day, "n": batch}))
+
+    monkeypatch.setattr(tables, "PIECES_PER_BUNDLE", 2)
+    table, day = AppendTable(SharedPath(spark, tmp_path), "day date, n bigint", "day"), date(2024, 1, 15)
+    table.append(0, spark.sql("SELECT explode(array(:day, :day - 1)) AS day, 0L AS n", args={"day": day}))
+    append(1)
+    with patch.object(SharedPath, "write_text", side_effect=Stop), pytest.raises(Stop):
+        append(2)
+    assert tuples(table.read_before(2, [day])) == [(day, 0), (day, 1)]
+    for batch in (2, 3, 4, 4):
+        append(batch)
+
+    rows = [(date(2024, 1, 14), 0, 0), *((day, batch, batch) for batch in range(5))]
+    assert tuples(table.read()) == rows
+    assert tuples(spark.read.schema(table.schema).parquet(str(tmp_path)).to(table.schema)) == rows
+    assert tuples(table.read_before(3, [day])) == [(day, 0), (day, 1), (day, 2)]
+    assert len(table.read([day]).inputFiles()) == 2
+
+    monkeypatch.setattr(tables, "BUNDLE_BYTES", 1)
+    append(5)
+    append(6)
+    assert (len(table.read([day]).inputFiles()), table.read([day]).count()) == (4, 7)
+
+
 def test_a_table_that_was_never_written_reads_as_empty(spark, tmp_path):
     rows = DayTable(SharedPath(spark, tmp_path / "absent"), "day date, total bigint", "day").read()
     assert (rows.dtypes, rows.count()) == ([("day", "date"), ("total", "bigint")], 0)
