@@ -7,6 +7,8 @@ from contextlib import closing, contextmanager
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +59,14 @@ class SharedPath:
         """The path as an object of the JVM."""
         return self._hadoop_class("Path")(self._location)
 
+    def in_arrow(self) -> SubTreeFileSystem | None:
+        """An existing folder as a file system for tasks to carry, or ``None`` if only Hadoop can open it."""
+        try:
+            files, root = FileSystem.from_uri(self.for_arrow())
+            return SubTreeFileSystem(root, files) if files.get_file_info(root).type == FileType.Directory else None
+        except (OSError, ArrowException):
+            return None
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

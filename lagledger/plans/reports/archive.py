@@ -82,7 +82,8 @@ def publish_database_tables(
     outdated = read_html_files(folder, days).join(tables, "path", "left_anti")
     emptied = outdated.withColumn("html", F.lit(table_start(map(header, DATABASE_COLUMNS)) + TABLE_END))
     write_html_files(tables.select("path", "html").unionByName(emptied), folder)
-    return tables.drop("html").join(read_html_files(folder, days), "path").select("report_date", "db", "path", "html")
+    written = read_html_files(folder, days).hint("merge")
+    return tables.drop("html").join(written, "path").select("report_date", "db", "path", "html")
 
 
 def _in_day_folder(name: Column) -> Column:

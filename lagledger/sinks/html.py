@@ -1,19 +1,25 @@
 """HTML files."""
 
 import re
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
+from uuid import uuid4
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector, LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lagledger.files import SharedPath, TemporaryFolder
 from lagledger.operators.presentation import TABLE_END, html_rows, table_start
 from lagledger.session import run_side_by_side
-from lagledger.sinks.scratch import scratch_path, short_lived_tables
+from lagledger.sinks.scratch import materialize, scratch_path, short_lived_tables
 
 _ROW_END = "</tr>"
 _LONGEST_NAME = 48
+_BYTES_PER_CHECKSUM = 512
 
 
 def write_html_table(shown: DataFrame, file: SharedPath) -> None:
@@ -36,28 +42,31 @@ def write_html_files(pages: DataFrame, folder: SharedPath) -> None:
     """Write each row's ``html``, which must end in a tag, as the file at its own relative ``path`` in a folder.
 
     The executors write the files, in a folder of drafts. Only when all are complete is each given its name, which
-    overwrites an earlier file whole. No content passes through the process that runs the job.
+    overwrites an earlier file whole. No content passes through the process that runs the job. The executors also
+    give the names, unless Arrow cannot open the folder: then that process does, which suits only fewer files.
     """
-    # The text writer must put something after each row, so it is left to close the last tag.
-    is_closed, unclosed = F.col("html").endswith(">"), F.left("html", F.length("html") - 1)
-    rows = pages.select("path", F.when(is_closed, unclosed).otherwise(F.raise_error("a page must end in a tag")))
+    html = F.when(F.col("html").endswith(">"), F.col("html")).otherwise(F.raise_error("a page must end in a tag"))
+    rows = _spread_by_path(pages.select("path", html.alias("html")))
     with TemporaryFolder(folder) as working:
-        drafts = working / "drafts"
-        n_tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-        rows.repartition(n_tasks, "path").write.partitionBy("path").text(str(drafts), compression="none", lineSep=">")
-
-        def publish(name: str) -> None:
-            (draft,) = (part for part in (drafts / name).list_names() if part.startswith("part-"))
-            (drafts / name / draft).publish_as(folder / unquote(name.removeprefix("path=")))
-
-        run_side_by_side(folder.spark, publish, [name for name in drafts.list_names() if name.startswith("path=")])
+        if files := folder.in_arrow():
+            with short_lived_tables(folder.spark):
+                _publish_drafts(_write_drafts(rows, files, working.name), files)
+        else:
+            _write_with_hadoop(rows, folder, working / "drafts")
 
 
 def read_html_files(folder: SharedPath, subfolders: Sequence[str], pattern: str = "*.html") -> DataFrame:
-    """The relative ``path`` and the ``html`` of the files in some subfolders. Those that don't exist are left out."""
-    present = [(folder / name).as_pattern() for name in sorted(set(subfolders).intersection(folder.list_names()))]
-    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(present)
-    return files.select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string").alias("html"))
+    """The relative ``path`` and the ``html`` of the files in some subfolders. Those that don't exist are left out.
+
+    The planner may take the result for far smaller than it is, so a join should be told not to broadcast it.
+    """
+    present = sorted(set(subfolders).intersection(folder.list_names()))
+    if present and (files := folder.in_arrow()):
+        found = _read_with_arrow(folder.spark, files, present, pattern)
+    else:
+        reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+        found = reader.load([(folder / name).as_pattern() for name in present])
+    return found.select(F.substring_index("path", "/", -2).alias("path"), F.col("content").cast("string").alias("html"))
 
 
 def file_name(label: Column) -> Column:
@@ -70,3 +79,88 @@ def file_name(label: Column) -> Column:
     visible = F.regexp_replace(plain, "^(?![a-z0-9])", "x")
     marked = F.concat(visible, F.lit("."), F.left(F.sha2(label, 256), F.lit(32)))
     return F.when(label == visible, label).otherwise(F.coalesce(marked, F.lit("none.null")))
+
+
+def _spread_by_path(rows: DataFrame) -> DataFrame:
+    """The number of tasks is fixed, as Spark would go by bytes, and the work goes by the number of files."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
+def _write_drafts(pages: DataFrame, files: SubTreeFileSystem, working: str) -> DataFrame:
+    """Write all pages below the folder ``working``, and return each ``draft`` with the ``path`` that it is to get."""
+    is_local = isinstance(files.base_fs, LocalFileSystem)
+
+    # The functions that tasks run use nothing of this library, which need not be installed on the executors.
+    def contents(path: str, html: bytes) -> Iterator[tuple[str, bytes]]:
+        yield path, html
+        # A local file that Hadoop wrote has checksums beside it, and Hadoop refuses to read it once they don't match.
+        if is_local and files.get_file_info(checksums := re.sub("[^/]+$", r".\g<0>.crc", path)).is_file:
+            sums = [crc32(html[at : at + _BYTES_PER_CHECKSUM]) for at in range(0, len(html), _BYTES_PER_CHECKSUM)]
+            yield checksums, b"crc\0" + struct.pack(f">I{len(sums)}I", _BYTES_PER_CHECKSUM, *sums)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Two attempts at one task never share a draft.
+            own, drafts = f"{working}/{uuid4().hex}", []
+            files.create_dir(own, recursive=False)
+            for page, html in zip(batch["path"], batch["html"]):
+                for path, content in contents(page.as_py(), html.as_py()):
+                    with files.open_output_stream(draft := f"{own}/{len(drafts)}") as stream:
+                        stream.write(content)
+                    drafts.append({"draft": draft, "path": path})
+            yield pa.RecordBatch.from_pylist(drafts)
+
+    # Rows with one path share its file, as with Spark's text writer.
+    encoded = pages.groupBy("path").agg(F.array_join(F.collect_list("html"), "").cast("binary").alias("html"))
+    return materialize(encoded.mapInArrow(write, "draft string, path string"))
+
+
+def _publish_drafts(drafts: DataFrame, files: SubTreeFileSystem) -> None:
+    def publish(rows: Iterator[Row]) -> None:
+        folders = {""}
+        for draft, path in rows:
+            if (parent := path.rpartition("/")[0]) not in folders:
+                files.create_dir(parent)
+                folders.add(parent)
+            try:
+                files.move(draft, path)
+            except OSError:
+                # An earlier attempt at this task may have moved it already.
+                if files.get_file_info(draft).is_file or not files.get_file_info(path).is_file:
+                    raise
+
+    drafts.foreachPartition(publish)
+
+
+def _write_with_hadoop(pages: DataFrame, folder: SharedPath, drafts: SharedPath) -> None:
+    # The text writer must put something after each row, so it is left to close the last tag.
+    unclosed = pages.select("path", F.left("html", F.length("html") - 1))
+    unclosed.write.partitionBy("path").text(str(drafts), compression="none", lineSep=">")
+
+    def publish(name: str) -> None:
+        (draft,) = (part for part in (drafts / name).list_names() if part.startswith("part-"))
+        (drafts / name / draft).publish_as(folder / unquote(name.removeprefix("path=")))
+
+    run_side_by_side(folder.spark, publish, [name for name in drafts.list_names() if name.startswith("path=")])
+
+
+def _read_with_arrow(spark: SparkSession, files: SubTreeFileSystem, subfolders: list[str], pattern: str) -> DataFrame:
+    """The ``path`` and ``content`` of files, which tasks list, and open only if the content is used."""
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for subfolder in (name for batch in batches for name in batch["subfolder"].to_pylist()):
+            # Empty and hidden files are passed over, as by Spark's readers.
+            names = (one.base_name for one in files.get_file_info(FileSelector(subfolder)) if one.is_file and one.size)
+            paths = [f"{subfolder}/{name}" for name in names if not name.startswith((".", "_"))]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    # A whole Arrow batch of paths could bring more content than a task can hold.
+    @F.udf("binary", useArrow=False)
+    def content(path: str) -> bytes:
+        with files.open_input_file(path) as stream:
+            return stream.read()
+
+    name = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(pattern).pattern()
+    listed = spark.createDataFrame(pa.table({"subfolder": subfolders})).mapInArrow(list_files, "path string")
+    matching = listed.where(F.substring_index("path", "/", -1).rlike(rf"(?s)\A(?:{name})\z"))
+    return _spread_by_path(matching).withColumn("content", content("path"))

@@ -3,13 +3,14 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.classic.dataframe import DataFrame
 
 from lagledger.files import SharedPath
 from lagledger.plans.reports.archive import publish_database_tables, publish_report_archive
-from lagledger.sinks.html import write_html_files
-from tests.support import assert_meets_definition, at, files_below, records, write_source
+from lagledger.sinks.html import read_html_files, write_html_files
+from tests.support import assert_meets_definition, at, executed_plan, files_below, mounted, records, write_source
 
 # These database names are made up to trouble a file system.
 DATABASES = [None, "", "lab", "Lab", "LAB", "../up", "a/b", "a b", "a-b", "_x", ".x", "é", "none.null", "x" * 300]
@@ -19,6 +20,10 @@ def slow_log(*rows: tuple) -> list[dict]:
     return records("start_time db sql_text", *((at(f"{day} 12:00"), db, b"select\r\n'<\xc3\xa9>'") for day, db in rows))
 
 
+def write_pages(folder: SharedPath, pages: dict[str, str]) -> None:
+    write_html_files(folder.spark.createDataFrame(list(pages.items()), "path string, html string"), folder)
+
+
 def test_every_day_and_database_gets_one_file_with_exactly_its_table(spark, tmp_path):
     source = write_source(tmp_path / "source", slow_log=slow_log(*((day, db) for day in (14, 15) for db in DATABASES)))
     tables = publish_database_tables(spark, source, output=tmp_path)
@@ -60,3 +65,77 @@ def test_one_failed_page_leaves_all_files_as_they_were(spark, tmp_path):
     with pytest.raises(PySparkException, match="must end in a tag"):
         write(("a/one.html", "<p>new</p>"), ("a/two.html", "<p>cut o"))
     assert files_below(tmp_path) == before
+
+
+@pytest.mark.parametrize("in_view", [False, True])
+def test_more_databases_take_no_more_file_system_calls_outside_the_tasks(spark, tmp_path, monkeypatch, in_view):
+    calls, in_hadoop = [], SharedPath.in_hadoop
+    monkeypatch.setattr(SharedPath, "in_hadoop", lambda path: calls.append(str(path)) or in_hadoop(path))
+    root = mounted(spark, tmp_path) if in_view else tmp_path
+
+    def calls_for(n_databases: int) -> int:
+        rows = slow_log(*((15, f"site_{number}") for number in range(n_databases)))
+        source, output = write_source(tmp_path / f"source{n_databases}", slow_log=rows), f"{root}/é [{n_databases}]"
+        assert len(publish_database_tables(spark, source, output=output).collect()) == n_databases
+        return sum(path.startswith(output) for path in calls)
+
+    assert calls_for(60) == calls_for(2) > 0
+
+
+def test_many_small_files_are_read_by_a_fixed_number_of_tasks(spark, tmp_path):
+    pages = {f"a/{number}.html": f"<p>{number}</p>" for number in range(1000)}
+    (tmp_path / "a").mkdir()
+    for path, html in pages.items():
+        (tmp_path / path).write_text(html)
+
+    found = read_html_files(SharedPath(spark, tmp_path), ["a"])
+    assert dict(found.collect()) == pages
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_pages_are_not_broadcast_and_not_opened_for_their_paths(spark, example_logs, tmp_path):
+    assert "Broadcast" not in executed_plan(publish_database_tables(spark, example_logs, output=tmp_path))
+    found = read_html_files(SharedPath(spark, tmp_path / "databases"), ["2024-01-15"])
+    assert "content(" in executed_plan(found) and "content(" not in executed_plan(found.select("path"))
+
+
+@pytest.mark.parametrize("arrow_has_the_file_system", [True, False])
+def test_only_the_visible_files_asked_for_are_read_back(spark, tmp_path, monkeypatch, arrow_has_the_file_system):
+    if not arrow_has_the_file_system:
+        monkeypatch.setattr(SharedPath, "for_arrow", lambda path: "unknown://store/folder")
+    folder, pages = SharedPath(spark, tmp_path), {"a/one.html": "<p>é\r\n</p>", "a/50% b.html": "<p>2</p>"}
+    write_pages(folder, pages | dict.fromkeys(["a/_x.html", "a/.x.html", "a/one.html.bak", "b/one.html"], "<p>3</p>"))
+    (tmp_path / "a/empty.html").touch()
+    (tmp_path / "bare").mkdir()
+
+    assert dict(read_html_files(folder, ["a", "bare", "absent"]).collect()) == pages
+    assert set(dict(read_html_files(folder, ["a", "b"], "{one,two}.html").collect())) == {"a/one.html", "b/one.html"}
+    assert read_html_files(folder / "absent", ["a"]).count() == 0
+
+
+def test_a_file_that_hadoop_wrote_stays_readable_to_it_when_overwritten(spark, tmp_path):
+    folder, html = SharedPath(spark, tmp_path), f"<p>{'é' * 700}</p>"
+    (folder / "a/one.html").write_text("<p>old</p>")
+    write_pages(folder, {"a/one.html": html})
+    assert (folder / "a/one.html").read_text() == html
+
+
+def test_rows_with_one_path_share_its_file(spark, tmp_path):
+    pages = spark.createDataFrame([("one.html", "<p>1</p>")] * 2, "path string, html string")
+    write_html_files(pages, SharedPath(spark, tmp_path))
+    assert (tmp_path / "one.html").read_text() == "<p>1</p>" * 2
+
+
+def test_tasks_that_name_the_drafts_can_be_repeated(spark, tmp_path, monkeypatch):
+    once = DataFrame.foreachPartition
+    monkeypatch.setattr(DataFrame, "foreachPartition", lambda rows, action: [once(rows, action) for _ in range(2)])
+    pages = {"one.html": "<p>1</p>", "a/b/two.html": "<p>2</p>"}
+    write_pages(SharedPath(spark, tmp_path), pages)
+    assert {file.relative_to(tmp_path).as_posix(): file.read_text() for file in files_below(tmp_path)} == pages
+
+
+def test_a_draft_that_cannot_get_its_name_fails_the_write(spark, tmp_path):
+    (tmp_path / "a/one.html/taken").mkdir(parents=True)
+    with pytest.raises(Py4JJavaError, match="one.html"):
+        write_pages(SharedPath(spark, tmp_path), {"a/one.html": "<p>1</p>"})
+    assert not files_below(tmp_path)
