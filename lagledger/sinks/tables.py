Make fewer passes over each batch in stream_statement_matches

Symptom: stream_statement_matches read 16.1 million rows to pair up 1.6 million log rows.
Evidence: Each batch went to a working copy that was scanned nine times, once to store it again and four times to look for and join earlier rows, even when there were none.
Fix: Store the batch once and pair it from there. Look back only after the first batch, and run the second join only if an earlier statement is in reach.
Effect: at 1 GB of input CPU 873 -> 640 s, shuffle 5.67 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3526 -> 2531 s, shuffle 34.58 -> 26.27 GB, spill 0.00 -> 0.00 GB, read 38.86 -> 20.85 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 786 -> 644 s, shuffle 5.63 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 3.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -137,6 +137,11 @@ class AppendTable(DayTable):
         """What earlier batches stored on some days, whatever a failed try at ``batch`` left behind."""
         return self.read(days).where(F.col("batch") < batch).drop("batch")
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """What one batch stored, from its own folders alone."""
+        folders = (self.day_path(day) / f"batch={batch}" for day in sorted(self.days()))
+        return self._read_folders([folder for folder in folders if folder.exists()]).drop("batch")
+
     def _bundle_before(self, batch: int, day: date) -> None:
         """Bundle what is due. The running batch is left out, since it may be written again."""
         while True:

@@ -9,7 +9,7 @@ from lagledger.operators.copies import count_copies, expand_copies
 from lagledger.operators.sieve import Sieve
 from lagledger.operators.tiles import tiled_join
 from lagledger.plans.statements.attribution import MATCH_TOLERANCE, matchable_audit_rows, matchable_statements
-from lagledger.sinks.scratch import Output, materialize, output_folder
+from lagledger.sinks.scratch import Output, materialize, materialize_with_total, output_folder
 from lagledger.sinks.tables import AppendTable, days_in
 from lagledger.sources.folder import Arrivals, Folder
 from lagledger.sources.schemas import QUERY_AUDIT, SLOW_LOG
@@ -44,14 +44,14 @@ def stream_statement_matches(
     at = F.col("at")
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = materialize(count_copies(batch))
-        days_in_reach = F.explode(F.array(*(from_micros(at + shift).cast("date") for shift in _REACH)))
-        stored = seen.read_before(number, days_in(arrived.select(days_in_reach.alias("day")), "day"))
-        sieve = Sieve(arrived.select("text", _cells_in_reach(at)), "text", "cell")
-        earlier = materialize(sieve.passing(stored, "text", floor_to(at, _CELL)))
-        pairs = _pair_up(arrived, arrived.unionByName(earlier)).unionByName(_pair_up(earlier, arrived))
+        seen.append(number, count_copies(batch))
+        arrived = seen.read_batch(number)
+        # The first batch, which by default holds the whole backlog, has nothing to look back on.
+        earlier, n_statements = _earlier_in_reach(seen, number, arrived) if number else (arrived.limit(0), 0)
+        pairs = _pair_up(arrived, arrived.unionByName(earlier))
+        if n_statements:
+            pairs = pairs.unionByName(_pair_up(earlier, arrived))
         matches.append(number, expand_copies(materialize(pairs)))
-        seen.append(number, arrived)
 
     statements = matchable_statements(arrivals.read(SLOW_LOG))
     audit_rows = matchable_audit_rows(arrivals.read(QUERY_AUDIT))
@@ -60,6 +60,15 @@ def stream_statement_matches(
     return matches.read().drop("log_date", "batch")
 
 
+def _earlier_in_reach(seen: AppendTable, batch: int, arrived: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of earlier batches that may pair up with those that have arrived, and how many are statements."""
+    at = F.col("at")
+    days_in_reach = F.explode(F.array(*(from_micros(at + shift).cast("date") for shift in _REACH)))
+    stored = seen.read_before(batch, days_in(arrived.select(days_in_reach.alias("day")), "day"))
+    sieve = Sieve(arrived.select("text", _cells_in_reach(at)), "text", "cell")
+    return materialize_with_total(sieve.passing(stored, "text", floor_to(at, _CELL)), F.count("start_time"))
+
+
 def _pair_up(with_statements: DataFrame, with_audit_rows: DataFrame) -> DataFrame:
     """Pair the statements in one set of rows with the audit rows in another.
 

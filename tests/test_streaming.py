@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lagledger.jobs import all_jobs
+from lagledger.operators.sieve import Sieve
+from lagledger.operators.tiles import tiled_join
 from lagledger.sinks.tables import DayTable
 from lagledger.sources.folder import Arrivals
 from lagledger.streaming.alerts import stream_slow_run_alerts
@@ -101,6 +103,41 @@ def test_a_match_is_found_across_midnight_whichever_side_comes_first(spark, tmp_
     assert tuples(matches.select("start_time")) == [(at("15 00:00:01"),), (at("20 23:59:59"),)]
 
 
+def test_a_batch_is_joined_to_earlier_statements_only_if_some_are_in_reach(spark, tmp_path):
+    def sieves_and_joins() -> tuple[int, int]:
+        with (
+            patch("lagledger.streaming.matches.Sieve", wraps=Sieve) as sieve,
+            patch("lagledger.streaming.matches.tiled_join", wraps=tiled_join) as join,
+        ):
+            matches = stream_statement_matches(spark, source, output=tmp_path)
+        assert_meets_definition(matches, "stream_statement_matches", source)
+        return sieve.call_count, join.call_count
+
+    noon, texts = at("15 12:00"), ["select 1", "select 1", "", None]
+    runs = records("audit_id time_of_exec query_sql", *((1, noon, text) for text in texts), (2, None, "select 1"))
+    statements = records("start_time sql_text", *((noon, text) for text in texts), (None, "select 1"))
+    source = write_source(tmp_path / "source", query_audit=runs, slow_log=statements)
+    assert sieves_and_joins() == (0, 1)
+    add_rows(source, "query_audit", runs[2:])
+    assert sieves_and_joins() == (1, 1)
+    add_rows(source, "query_audit", slow_runs("15 13:00"))
+    assert sieves_and_joins() == (1, 1)
+    add_rows(source, "query_audit", runs)
+    assert sieves_and_joins() == (1, 2)
+
+
+def test_a_stop_between_storing_a_batch_and_its_matches_loses_and_doubles_none(spark, tmp_path):
+    statements = records("start_time sql_text", (at("15 12:00:01"), b"select 1"))
+    source = write_source(tmp_path / "source")
+    for n_pairs in (1, 4):
+        add_rows(source, "slow_log", statements)
+        add_rows(source, "query_audit", slow_runs("15 12:00"))
+        stopping = patch("lagledger.streaming.matches.expand_copies", side_effect=OSError("power cut"))
+        with stopping, pytest.raises(StreamingQueryException, match="power cut"):
+            stream_statement_matches(spark, source, output=tmp_path)
+        assert stream_statement_matches(spark, source, output=tmp_path).count() == n_pairs
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     first, second = records("call_id call_start_time", (1, at("15 12:00")), (2, at("14 12:00")))
     source = write_source(tmp_path / "source", api_calls=[first])
