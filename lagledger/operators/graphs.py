Search only undecided statements in result_cache_savings

Symptom: result_cache_savings read 43.7 million rows for an audit log of 1.1 million.
Evidence: Every start of a repeated text entered the path search as eight rows, and the search's working tables were scanned again and again, though only one start in six hangs on a chain of earlier misses.
Fix: Keep out of the search what cannot change it. One ordering shared by all lifetimes settles the evident hits and misses, and only the jumps that a path can take are doubled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1902 -> 956 s, shuffle 7.66 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 3.94 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 10496 -> 3629 s, shuffle 61.39 -> 17.70 GB, spill 0.00 -> 0.26 GB, read 46.49 -> 25.43 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1850 -> 959 s, shuffle 7.65 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.96 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 772 -> 218 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagledger.operators.lookups import lookup
+from lagledger.operators.sieve import Sieve
 from lagledger.sinks.scratch import materialize, materialize_with_total
 
 
@@ -76,11 +77,7 @@ def mark_paths(nodes: DataFrame, origins: DataFrame, keys: Sequence[str]) -> Dat
     columns, in_order = nodes.columns, materialize(nodes).repartitionByRange(*own).sortWithinPartitions(*own)
     blocks = in_order.mapInArrow(find_exits, f"{in_order.schema.toDDL()}, exit bigint, block bigint")
     blocks = materialize(blocks.withColumn("slice", F.spark_partition_id()))
-    entries, jumps = materialize(origins.select(own)), blocks.dropna(subset="exit").select(*own, "exit")
-    while not (further := materialize(entries.join(jumps, own).select(*keys, "exit"))).isEmpty():
-        entries = entries.union(further)
-        twice = lookup(jumps, jumps.toDF(*keys, "exit", "beyond"), [*keys, "exit"])
-        jumps = materialize(twice.select(*own, F.col("beyond").alias("exit")))
+    entries = _block_entries(blocks.dropna(subset="exit").select(*own, "exit"), materialize(origins.select(own)), keys)
     entered = blocks.join(entries.withColumn("entered", F.lit(True)), own, "left")
     return entered.groupBy("slice", "block").applyInArrow(walk, in_order.schema)
 
@@ -122,6 +119,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(members.withColumn("node", F.col("component")).distinct())
 
 
+def _block_entries(jumps: DataFrame, origins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The origins, and every ``node`` that is reached from them by jumping from ``node`` to ``exit``."""
+    own, landing = [*keys, "node"], [*keys, "exit"]
+    # A path enters a block only at its origin or where a jump lands, so no other node's jump needs doubling.
+    landings = origins.union(jumps.select(landing)).to(jumps.select(own).schema)
+    jumps = materialize(Sieve(landings, *own).passing(jumps, *own))
+    # A reached node is listed as a jump from null, so that one join both extends the paths and doubles the jumps.
+    known = jumps.unionByName(origins.join(jumps, own).select(landing), allowMissingColumns=True)
+    while True:
+        known, n_jumps = materialize_with_total(known, F.count("node"))
+        if not n_jumps:
+            return origins.union(known.select(landing))
+        onward = known.dropna(subset="node").toDF(*landing, "beyond")
+        reached = F.when(F.isnull("node"), F.array("exit", "beyond")).otherwise(F.array("beyond"))
+        known = lookup(known, onward, landing, "left").select(*own, F.explode(reached).alias("exit"))
+        known = known.dropna(subset="exit")
+
+
 def _shorten_nearby(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow links as far as they stay within one Arrow batch of neighbouring nodes. Most chains end there."""
 

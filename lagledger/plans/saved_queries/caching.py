@@ -1,6 +1,7 @@
 """What a cache of query results would have saved."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from lagledger.functions.text import fingerprint
 from lagledger.functions.times import SECOND
 from lagledger.operators.graphs import mark_paths
-from lagledger.operators.ordered import OrderedRows, running_min
+from lagledger.operators.ordered import OrderedRows, running_max, running_min
 from lagledger.operators.sieve import Sieve
 from lagledger.plans.saved_queries.runs import span_columns
 from lagledger.sinks.scratch import materialize
@@ -24,9 +25,10 @@ def result_cache_savings(
     expires a lifetime after it ends. A statement that starts before then is a hit, and the next one a miss again.
     Ad hoc queries appear under a null ``query_id``.
 
-    Each start is linked to the first one at or after its own expiry. The misses are the path from a text's first
-    start, which is found without walking through a common text's rows in one task. A text with a single start is a
-    miss under any lifetime, and skips all that.
+    A text that is sent only once is a miss under any lifetime. One ordered pass over the other statements, shared by
+    all lifetimes, settles those whose outcome does not hang on a chain of earlier misses. Each remaining start is
+    linked to the first one at or after its own expiry. Their misses are the path from a text's first such start,
+    which is found without walking through a common text's rows in one task.
     """
     if min(lifetimes, default=0) <= 0:
         raise ValueError("give one or more positive lifetimes")
@@ -34,22 +36,24 @@ def result_cache_savings(
     used = audit.where((F.col("query_sql") != "") & (F.col("time_to_finish") >= 0))
     text = fingerprint(F.col("query_sql")).alias("text")
     statements = materialize(used.select("audit_id", "query_id", "time_to_finish", text, *span_columns()).distinct())
-    lifetime = F.explode(F.lit(sorted(set(lifetimes)))).alias("lifetime_seconds")
-
-    count, millis = F.count("*"), F.sum("time_to_finish")
-    totals = statements.groupBy("query_id").agg(count.alias("statements"), millis.alias("total_ms"))
-    # Of the statements with one text and start, only the first can be a miss.
-    first = F.min(F.struct("audit_id", "query_id", "time_to_finish", "end")).alias("first")
-    starts = materialize(statements.groupBy("text", "start").agg(first).select("text", "start", "first.*"))
-    repeats = Sieve.of_repeats(starts, "text")
-    lone, repeated = (side(starts, "text").select("*", lifetime) for side in (repeats.stopped, repeats.passing))
-    misses = _misses(repeated).unionByName(lone, allowMissingColumns=True)
-    missed = misses.groupBy("lifetime_seconds", "query_id").agg(count.alias("misses"), millis.alias("miss_ms"))
+    lifetimes = sorted(set(lifetimes))
+
+    repeats = Sieve.of_repeats(statements, "text")
+    lone = repeats.stopped(statements, "text").withColumn("is_miss", F.lit(True))
+    repeated = _with_evident_outcomes(repeats.passing(statements, "text"), lifetimes)
+    chained = _misses(repeated.where(F.isnull("is_miss")).drop("is_miss")).withColumn("is_miss", F.lit(True))
+
+    keys, millis, is_miss = ["lifetime_seconds", "query_id"], F.col("time_to_finish"), F.col("is_miss")
+    totals = F.count("*").alias("statements"), F.sum(millis).alias("total_ms")
+    missed = F.count_if(is_miss).alias("misses"), F.sum(F.when(is_miss, millis)).alias("miss_ms")
     return (
-        totals.select("*", lifetime)
-        .unionByName(missed, allowMissingColumns=True)
+        lone.groupBy("query_id")
+        .agg(*totals, *missed)
+        .withColumn("lifetime_seconds", F.explode(F.lit(lifetimes)))
+        .unionByName(repeated.groupBy(keys).agg(*totals, *missed))
+        .unionByName(chained.groupBy(keys).agg(*missed), allowMissingColumns=True)
         .fillna(0, ["misses", "miss_ms"])
-        .groupBy("lifetime_seconds", "query_id")
+        .groupBy(keys)
         .agg(
             F.sum("statements").alias("statements"),
             (F.sum("statements") - F.sum("misses")).alias("hits"),
@@ -59,6 +63,31 @@ def result_cache_savings(
     )
 
 
+def _with_evident_outcomes(statements: DataFrame, lifetimes: list[int]) -> DataFrame:
+    """Each statement under each ``lifetime_seconds``, with ``is_miss``, which is null where that is not evident.
+
+    A statement that starts a lifetime or more after all earlier ones have ended is a miss, whichever of them were
+    cached, and opens a spell. Those that start before it expires are hits, as are all but the first at one instant.
+    The first statement that this leaves in a spell is a miss again, so what is left can be followed by itself.
+    """
+    start, reach = F.col("start"), F.col("reach")
+    in_order = OrderedRows.of(statements, ["text"], ["start", "audit_id", "query_id", "time_to_finish"])
+    earlier = in_order.before(previous_start=running_max("start"), reach=running_max("end"))
+    placed = replace(in_order, rows=materialize(earlier.rows))
+
+    expiries, outcomes = {}, {}
+    for seconds in lifetimes:
+        opens_spell, expiry = reach.isNull() | (start >= reach + seconds * SECOND), f"expiry_{seconds}"
+        expiries[expiry] = running_max(F.when(opens_spell, F.col("end") + seconds * SECOND))
+        is_hit = (start < F.col(expiry)) | (start == F.col("previous_start"))
+        outcomes[f"is_miss_{seconds}"] = F.when(opens_spell, True).when(is_hit, False)
+
+    columns = ["text", "start", "end", "query_id", "time_to_finish"]
+    settled = materialize(placed.before(**expiries).rows.withColumns(outcomes).select(*columns, *outcomes))
+    by_lifetime = F.map_from_arrays(F.lit(lifetimes), F.array(*outcomes))
+    return settled.select(*columns, F.explode(by_lifetime).alias("lifetime_seconds", "is_miss"))
+
+
 def _misses(starts: DataFrame) -> DataFrame:
     keys, is_expiry = ["text", "lifetime_seconds"], F.col("is_expiry")
     expiry = F.col("end") + F.col("lifetime_seconds").cast("long") * SECOND
