@@ -11,17 +11,18 @@ from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lagledger.session import run_side_by_side
 from lagledger.sources import LOGS, LOOKUPS, TABLES, Logs, Table
 from lagledger.sources.schemas import API_CALLS, QUERY_AUDIT, SAVED_QUERIES, USERS
 from lagledger.sources.store import LOG_DATE, hash_sum, start_day
 
-# The columns of the logs that name the rows of each lookup table.
-_REFERENCES = {
-    USERS.name: ((QUERY_AUDIT, "run_by"), (API_CALLS, "user_id")),
-    SAVED_QUERIES.name: ((QUERY_AUDIT, "query_id"),),
-}
+# The columns of each log that name the rows of a lookup table.
+_REFERENCES = (
+    (QUERY_AUDIT, {"run_by": USERS, "query_id": SAVED_QUERIES}),
+    (API_CALLS, {"user_id": USERS}),
+)
 
 
 class DayInputs(NamedTuple):
@@ -55,18 +56,32 @@ def current_inputs(
     if not (doubtful := own.keys() - unchanged.keys()):
         return unchanged
     logs = logs if len(doubtful) == len(own) else logs.on_days(doubtful)
-    named = run_side_by_side(logs.spark, lambda table: _named_rows(logs, table), LOOKUPS)
+    named = _named_rows(logs)
     found = {day: DayInputs(own[day], _checksum([rows.get(day) for rows in named]), lookups) for day in doubtful}
     return unchanged | found
 
 
-def _named_rows(logs: Logs, table: Table) -> dict[date, str]:
-    """For each day, a sum of hashes over the rows of a lookup table that its logs name."""
-    ids = (logs.read(log).select(start_day(log), column) for log, column in _REFERENCES[table.name])
-    # An id occurs once a day at most after this, so no key of the join is busy.
-    distinct = reduce(DataFrame.union, ids).toDF(LOG_DATE, table.id_column).distinct()
-    named = distinct.join(logs.read(table), table.id_column)
-    return dict(named.groupBy(LOG_DATE).agg(hash_sum(table.schema.names)).collect())
+def _named_rows(logs: Logs) -> list[dict[date, str]]:
+    """For each lookup table and day, a sum of hashes over the table's rows that the day's logs name."""
+    # An id occurs once a day and table at most after this, so no key of the joins is busy.
+    named = reduce(DataFrame.union, (_named_ids(logs, log, columns) for log, columns in _REFERENCES)).distinct()
+    for table in LOOKUPS:
+        # Both joins are on the one id column, so tables too large to broadcast share a shuffle of the ids.
+        names_row = (F.col("lookup") == LOOKUPS.index(table)) & (F.col("id") == F.col(table.id_column))
+        named = named.join(logs.read(table), names_row, "left")
+    found = named.dropna(how="all", subset=[table.id_column for table in LOOKUPS])
+    sums = found.groupBy("lookup", LOG_DATE).agg(*(hash_sum(table.schema.names) for table in LOOKUPS))
+    by_table = [{} for _ in LOOKUPS]
+    for lookup, day, *hashes in sums.collect():
+        by_table[lookup][day] = hashes[lookup]
+    return by_table
+
+
+def _named_ids(logs: Logs, log: Table, columns: dict[str, Table]) -> DataFrame:
+    """The day of each row of a log, with every ``id`` that it names and the number of its ``lookup``, in one scan."""
+    pairs = (part for column, table in columns.items() for part in (F.lit(LOOKUPS.index(table)), F.col(column)))
+    ids = F.stack(F.lit(len(columns)), *pairs).alias("lookup", "id")
+    return logs.read(log).select(start_day(log).alias(LOG_DATE), ids).dropna(subset="id")
 
 
 def _checksum(values: list) -> str:

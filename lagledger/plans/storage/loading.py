@@ -85,11 +85,15 @@ def refresh_log_store(
 
     def refresh(log: Table) -> DataFrame:
         stored = stored_table(store, log)
-        changed = _changed_days(stored, logs, log)
-        changed -= count_late_rows(store, logs, log, changed & expired_days(stored))
-        if changed or not stored.version:
-            stored = with_source_rows(stored.without(changed & stored.days), log, logs.on_days(changed).read(log))
-            stored = stored.commit()
+        if _is_all_new(stored, logs, log):
+            stored = with_source_rows(stored, log, logs.read(log)).commit()
+            changed = _covered(stored, logs)
+        else:
+            changed = _changed_days(stored, logs, log)
+            changed -= count_late_rows(store, logs, log, changed & expired_days(stored))
+            if changed:
+                stored = with_source_rows(stored.without(changed & stored.days), log, logs.on_days(changed).read(log))
+                stored = stored.commit()
         counts = stored.read(_covered(stored, logs)).groupBy(F.lit(log.name).alias("table_name"), LOG_DATE)
         return counts.agg(F.count("*").alias("row_count")).withColumn("replaced", is_among(F.col(LOG_DATE), changed))
 
@@ -124,6 +128,13 @@ def _covered(stored: Snapshot, logs: Logs) -> set[Day]:
     return {day for day in stored.days if day in logs.days or not stored.day_column}
 
 
+def _is_all_new(stored: Snapshot, logs: Logs, log: Table) -> bool:
+    """Whether a log must be written and has no stored day to compare with, so that its source needs no checksums."""
+    if any(day in logs.days for day in stored.parts):
+        return False
+    return not stored.version or not logs.read(log).isEmpty()
+
+
 def _changed_days(stored: Snapshot, logs: Logs, log: Table) -> set[Day]:
     given, noted, expired = logs.checksums(log), noted_checksums(stored), expired_days(stored)
     lacking = set(log.schema.names) - set(logs.read(log).columns)

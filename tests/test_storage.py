@@ -85,6 +85,24 @@ def test_a_refresh_writes_exactly_the_days_that_differ(spark, tmp_path):
     assert refresh("after a stop", second) == [12]
 
 
+def test_the_source_is_read_for_checksums_only_if_a_stored_day_can_be_compared(spark, awkward_logs, tmp_path):
+    def compared_logs(day: date | None, output: Path) -> set[str]:
+        with patch.object(Logs, "checksums", autospec=True, side_effect=Logs.checksums) as checksums:
+            refresh_log_store(spark, source, first_day=day, last_day=day, output=output)
+        return {call.args[1].name for call in checksums.call_args_list}
+
+    source = {log.name: Logs(spark, awkward_logs).read(log) for log in LOGS}
+    assert compared_logs(None, tmp_path / "whole") == set()
+    for log in LOGS:
+        assert Logs(spark, tmp_path / "whole/tables").checksums(log) == Logs(spark, source).checksums(log)
+
+    assert compared_logs(date(2024, 1, 15), tmp_path) == compared_logs(date(2024, 1, 29), tmp_path) == set()
+    files = files_below(tmp_path)
+    assert compared_logs(date(2024, 1, 15), tmp_path) == set(source)
+    refresh_log_store(spark, source, first_day=date(1990, 1, 1), last_day=date(1990, 1, 1), output=tmp_path)
+    assert files_below(tmp_path) == files
+
+
 def test_a_narrow_source_leaves_one_layout_and_its_new_user_is_in_the_next_report(spark, example_logs, tmp_path):
     store, grown = tmp_path / "tables", write_source(tmp_path / "grown", **GROWN_TABLES)
     narrow = {table.name: Logs(spark, grown).read(table).drop(*NOT_IN_REPORTS) for table in TABLES}
